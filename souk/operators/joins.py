@@ -1,0 +1,27 @@
+"""Join helpers with a proven size bound for broadcasting.
+
+A dimension is broadcast only after a bounded count shows it holds at most
+``max_rows`` rows; a larger one is left to the planner (sort-merge join, or an
+AQE broadcast if its measured shuffle output turns out small). The bounded
+count reads at most ``max_rows + 1`` rows, so the check itself stays cheap.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# About 2M narrow dimension rows stay well under the default 8 GB broadcast
+# limit and the executors' memory; master data (products, centres, pins) is
+# sized by catalogue, not by report volume, so it normally fits.
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def fits(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when its size is proven small, else unchanged."""
+    return F.broadcast(df) if fits(df, max_rows) else df
