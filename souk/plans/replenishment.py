@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from souk.functions import cleaning as C
 from souk.functions.formatting import percent_text
-from souk.operators.dedupe import first_by
+from souk.operators.dedupe import first_by, first_non_null
 from souk.operators.joins import small
 from souk.plans import windows as W
 
@@ -126,7 +126,7 @@ def sales_cluster_summary(shipped_orders: DataFrame, pin_directory: DataFrame) -
          .agg(F.sum("qty").alias("sales_qty"), F.sum("amount").alias("amount"),
               F.count_distinct("amazon_order_id").alias("unique_order_count"),
               F.count_distinct("pin").alias("unique_pincode_count"),
-              F.min_by("zone", "row_seq").alias("demand_zone")))
+              first_non_null(F.col("zone"), F.col("row_seq")).alias("demand_zone")))
     # the span is a one-row aggregate, so broadcasting it is bounded by construction
     out = g.crossJoin(F.broadcast(span))
     return out.select(
