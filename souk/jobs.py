@@ -333,3 +333,67 @@ def validation_summary(spark, base, as_of=None):
 
 def replenishment_plan(spark, base, as_of=None, p0: int = 15, p1: int = 30, p2: int = 60):
     return replenishment(spark, base, as_of, p0, p1, p2).plan
+
+
+# ---------------------------------------------------------------- stateful jobs
+
+def work_root(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one run under the shared checkpoint folder of the cluster.
+
+    Only when the session names no checkpoint folder (a laptop, a test) is a
+    private scratch folder created for it.
+    """
+    import tempfile
+    import uuid
+
+    from souk.session import ensure_checkpoint_dir
+    root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="souk-"))
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def report_upload_batch(spark, base, store_root: str | None = None, batch: int = 1):
+    """Ingest all report tables as one upload batch, rebuild both marts, return them stacked."""
+    from souk.operators.upsert import TableStore
+    from souk.plans import upload
+    store = TableStore(spark, store_root or work_root(spark, "upload"))
+    unified = upload.run_upload_batch(Tables(spark, base), store, batch)
+    return edge(unified.select("channel", "date", "product_id", "revenue_net", "total_spend",
+                               "units"))
+
+
+def stream_sales_ingest(spark, base, root: str | None = None, max_files: int | None = None):
+    """Channel-A daily report files streamed into the keyed sales table."""
+    from souk.streaming import pipelines as P
+    out = P.sales_ingest(spark, P.table_files(base, "asin_daily"),
+                         root or work_root(spark, "stream-sales"), max_files)
+    return edge(out.select("date", "asin", "pageviews", "units", "orders", "revenue"))
+
+
+def _mart_stream(spark, base, root, max_files):
+    from souk.streaming import pipelines as P
+    return P.mart_refresh(spark, P.table_files(base, "asin_daily"),
+                          P.table_files(base, "asin_ad_spend"), base,
+                          root or work_root(spark, "stream-mart"), max_files)
+
+
+def stream_mart_refresh(spark, base, root: str | None = None, max_files: int | None = None):
+    """Channel-A mart kept current from streamed sales and spend files."""
+    mart, _ = _mart_stream(spark, base, root, max_files)
+    return edge(mart.select("date", "asin", "revenue", "total_spend", "units", "pageviews"))
+
+
+def stream_daily_trend(spark, base, root: str | None = None, max_files: int | None = None):
+    """Channel-A daily trend corrected by every streamed batch, late files included."""
+    _, trend = _mart_stream(spark, base, root, max_files)
+    return edge(trend.select("date", "revenue", "spend", F.col("pageviews").cast("bigint"),
+                             F.col("orders").cast("bigint")))
+
+
+def stream_order_line_quarantine(spark, base, root: str | None = None, as_of=None,
+                                 max_files: int | None = None):
+    """Quarantine rows of streamed order lines (clean lines go to an accepted table)."""
+    from souk.streaming import pipelines as P
+    _, quarantine = P.order_line_quarantine(spark, P.table_files(base, "shipped_orders"), base,
+                                            root or work_root(spark, "stream-orders"), as_of,
+                                            max_files)
+    return quarantine.select("report", "row", "column", "value", "message", "asin")

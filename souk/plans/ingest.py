@@ -36,6 +36,19 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 
+# Key of every report table maintained by upsert.
+KEYS: dict[str, list[str]] = {
+    "sales": ["date", "asin"],
+    "spend": ["date", "asin", "ad_account", "ad_type"],
+    "category": ["channel", "product_id"],
+    "price": ["channel", "product_id"],
+    "coupons": ["fsn"],
+    "traffic": ["fsn", "date"],
+    "campaign_spend": ["campaign_id", "fsn_id"],
+    "invoices": ["order_id", "order_item_id"],
+}
+
+
 class MissingColumns(ValueError):
     """A report lacks columns its cleaning needs."""
 
@@ -48,18 +61,23 @@ def require_columns(df: DataFrame, report: str) -> DataFrame:
     return df
 
 
+def _finish(table: DataFrame, keep_seq: bool) -> DataFrame:
+    """Keep ``row_seq`` of the winning line when the table will be merged again later."""
+    return table if keep_seq else table.drop("row_seq")
+
+
 def report_day(file_name) -> "F.Column":
     """Report day from a daily file name 'DD-MM-YYYY*.csv' (first ten characters)."""
     return F.try_to_date(F.substring(C.col(file_name), 1, 10), "dd-MM-yyyy")
 
 
-def clean_asin_daily(raw: DataFrame) -> DataFrame:
-    """Channel-A daily business report -> sales table keyed by (date, asin).
+def asin_daily_lines(raw: DataFrame) -> DataFrame:
+    """Cleaned channel-A daily report lines (with ``row_seq``).
 
     Lines of files whose name carries no valid day are rejected.
     """
     require_columns(raw, "asin_daily")
-    lines = (raw.select(
+    return (raw.select(
         report_day("file_name").alias("date"),
         C.key("child_asin").alias("asin"),
         C.count("page_views_total").alias("pageviews"),
@@ -68,13 +86,17 @@ def clean_asin_daily(raw: DataFrame) -> DataFrame:
         C.money("ordered_product_sales").alias("revenue"),
         "row_seq")
         .where(F.col("date").isNotNull() & F.col("asin").isNotNull()))
-    return latest_by(lines, ["date", "asin"]).drop("row_seq")
 
 
-def clean_asin_ad_spend(raw: DataFrame) -> DataFrame:
-    """Channel-A spend lines -> spend table keyed by (date, asin, ad_account, ad_type)."""
+def clean_asin_daily(raw: DataFrame, keep_seq: bool = False) -> DataFrame:
+    """Channel-A daily business report -> sales table keyed by (date, asin)."""
+    return _finish(latest_by(asin_daily_lines(raw), KEYS["sales"]), keep_seq)
+
+
+def asin_ad_spend_lines(raw: DataFrame) -> DataFrame:
+    """Cleaned channel-A spend lines with normalised ad types (with ``row_seq``)."""
     require_columns(raw, "asin_ad_spend")
-    lines = (raw.select(
+    return (raw.select(
         C.date_of("report_date", "yyyy-MM-dd", "MMM dd, yyyy").alias("date"),
         C.key("asin").alias("asin"),
         C.strip("ad_account").alias("ad_account"),
@@ -82,10 +104,14 @@ def clean_asin_ad_spend(raw: DataFrame) -> DataFrame:
         C.money("spend").alias("spend"),
         "row_seq")
         .where(F.col("date").isNotNull() & F.col("asin").isNotNull()))
-    return latest_by(lines, ["date", "asin", "ad_account", "ad_type"]).drop("row_seq")
 
 
-def clean_category_map(listing: DataFrame) -> DataFrame:
+def clean_asin_ad_spend(raw: DataFrame, keep_seq: bool = False) -> DataFrame:
+    """Channel-A spend lines -> spend table keyed by (date, asin, ad_account, ad_type)."""
+    return _finish(latest_by(asin_ad_spend_lines(raw), KEYS["spend"]), keep_seq)
+
+
+def clean_category_map(listing: DataFrame, keep_seq: bool = False) -> DataFrame:
     """Category lines of both channels -> one row per (channel, product_id)."""
     lines = (listing.where(F.col("report") == "category").select(
         F.col("channel"),
@@ -96,10 +122,10 @@ def clean_category_map(listing: DataFrame) -> DataFrame:
         C.text("subcategory").alias("subcategory"),
         "row_seq")
         .where(F.col("product_id").isNotNull()))
-    return latest_by(lines, ["channel", "product_id"]).drop("row_seq")
+    return _finish(latest_by(lines, ["channel", "product_id"]), keep_seq)
 
 
-def clean_price_list(listing: DataFrame) -> DataFrame:
+def clean_price_list(listing: DataFrame, keep_seq: bool = False) -> DataFrame:
     """Price lines of both channels -> one row per (channel, product_id)."""
     pid = F.when(F.col("channel") == "B", C.unquote("product_id")).otherwise(F.col("product_id"))
     lines = (listing.where(F.col("report") == "price").select(
@@ -108,17 +134,17 @@ def clean_price_list(listing: DataFrame) -> DataFrame:
         C.money("amount").alias("price"),
         "row_seq")
         .where(F.col("product_id").isNotNull()))
-    return latest_by(lines, ["channel", "product_id"]).drop("row_seq")
+    return _finish(latest_by(lines, ["channel", "product_id"]), keep_seq)
 
 
-def clean_coupons(listing: DataFrame) -> DataFrame:
+def clean_coupons(listing: DataFrame, keep_seq: bool = False) -> DataFrame:
     """Channel-B coupon lines -> one coupon value per FSN."""
     lines = (listing.where((F.col("channel") == "B") & (F.col("report") == "coupon")).select(
         C.key(C.unquote("product_id")).alias("fsn"),
         C.money("amount").alias("coupon_value"),
         "row_seq")
         .where(F.col("fsn").isNotNull()))
-    return latest_by(lines, ["fsn"]).drop("row_seq")
+    return _finish(latest_by(lines, ["fsn"]), keep_seq)
 
 
 def fsn_of_listing(listing_id) -> "F.Column":
@@ -133,7 +159,7 @@ def clean_sku(c) -> "F.Column":
     return F.coalesce(F.regexp_replace(t, r"(?i)^SKU:\s*", ""), F.lit(""))
 
 
-def clean_fsn_traffic(raw: DataFrame) -> DataFrame:
+def clean_fsn_traffic(raw: DataFrame, keep_seq: bool = False) -> DataFrame:
     """Channel-B search traffic -> traffic table keyed by (fsn, date)."""
     require_columns(raw, "fsn_traffic")
     clicks = C.count("product_clicks")
@@ -148,7 +174,7 @@ def clean_fsn_traffic(raw: DataFrame) -> DataFrame:
         C.money("revenue").alias("revenue"),
         "row_seq")
         .where(F.col("fsn").isNotNull() & F.col("date").isNotNull()))
-    return latest_by(lines, ["fsn", "date"]).drop("row_seq")
+    return _finish(latest_by(lines, ["fsn", "date"]), keep_seq)
 
 
 def _campaign_lines(campaign_rows: DataFrame, report: str) -> DataFrame:
@@ -158,7 +184,7 @@ def _campaign_lines(campaign_rows: DataFrame, report: str) -> DataFrame:
             .where(F.col("campaign_id").isNotNull() & F.col("fsn_id").isNotNull()))
 
 
-def clean_campaign_map(campaign_rows: DataFrame) -> DataFrame:
+def clean_campaign_map(campaign_rows: DataFrame, keep_seq: bool = False) -> DataFrame:
     """PCA lines -> campaign-to-FSN map with report dates.
 
     Dated lines collapse to one row per (campaign, FSN, date); lines whose date
@@ -172,18 +198,18 @@ def clean_campaign_map(campaign_rows: DataFrame) -> DataFrame:
     dated = latest_by(lines.where(F.col("date").isNotNull()),
                       ["campaign_id", "fsn_id", "date"], values=["campaign_name"])
     undated = lines.where(F.col("date").isNull())
-    cols = ["campaign_id", "fsn_id", "date", "campaign_name"]
+    cols = ["campaign_id", "fsn_id", "date", "campaign_name"] + (["row_seq"] if keep_seq else [])
     return dated.select(*cols).unionByName(undated.select(*cols))
 
 
-def clean_campaign_spend(campaign_rows: DataFrame) -> DataFrame:
+def clean_campaign_spend(campaign_rows: DataFrame, keep_seq: bool = False) -> DataFrame:
     """PLA lines -> ad spend per (campaign, FSN), last line wins."""
     lines = _campaign_lines(campaign_rows, "PLA").select(
         "campaign_id", "fsn_id", C.money("ad_spend").alias("ad_spend"), "row_seq")
-    return latest_by(lines, ["campaign_id", "fsn_id"]).drop("row_seq")
+    return _finish(latest_by(lines, ["campaign_id", "fsn_id"]), keep_seq)
 
 
-def clean_invoices(invoice_lines: DataFrame) -> DataFrame:
+def clean_invoices(invoice_lines: DataFrame, keep_seq: bool = False) -> DataFrame:
     """Both workbook sheets -> one invoice row per (order_id, order_item_id).
 
     The 'Sales Report' sheet supplies FSN and quantity per item id (last line
@@ -204,10 +230,10 @@ def clean_invoices(invoice_lines: DataFrame) -> DataFrame:
         C.money("invoice_amount").alias("invoice_amount"),
         "row_seq")
         .where(F.col("order_id").isNotNull()))
-    invoices = latest_by(cash, ["order_id", "order_item_id"]).drop("row_seq")
+    invoices = latest_by(cash, ["order_id", "order_item_id"])
     joined = invoices.join(lookup, invoices.order_item_id == lookup.item_id, "left")
     return joined.select(
         "order_id", "order_item_id",
         F.coalesce(lookup.fsn, F.lit("")).alias("fsn"),
         F.coalesce(lookup.item_quantity, F.lit(0).cast("bigint")).alias("item_quantity"),
-        "taxable_value", "invoice_amount")
+        "taxable_value", "invoice_amount", *(["row_seq"] if keep_seq else []))
