@@ -397,3 +397,73 @@ def stream_order_line_quarantine(spark, base, root: str | None = None, as_of=Non
                                             root or work_root(spark, "stream-orders"), as_of,
                                             max_files)
     return quarantine.select("report", "row", "column", "value", "message", "asin")
+
+
+# ---------------------------------------------------------------- entry jobs
+
+def dashboard_payload(spark, base, window: dict | None = None, top_k: int = 5, **filters):
+    """Every dashboard section for one filter set, stacked as (section, row, data)."""
+    from souk.plans import payload
+    window = window or {}
+    return payload.dashboard_payload(marts(spark, base).unified(), _win(**window),
+                                     window.get("as_of"), top_k, **filters)
+
+
+def lis_by_cluster(spark, base):
+    from souk.plans import master as MR
+    t = Tables(spark, base)
+    return MR.lis_by_cluster(t.shipped_orders, t.pin_directory, t.fc_directory)
+
+
+def master_report(spark, base, as_of=None, p0: int = 15, p1: int = 30, p2: int = 60):
+    from souk.plans import master as MR
+    rep = replenishment(spark, base, as_of, p0, p1, p2)
+    return edge(MR.master_report(rep, marts(spark, base).sales))
+
+
+def run_replenishment(spark, base, out: str, as_of=None, p0: int = 15, p1: int = 30,
+                      p2: int = 60, progress=None) -> DataFrame:
+    """Entry job: validate the inputs, write the error report, then write the plan
+    (with its column dictionary) and the master report. Returns the plan as written."""
+    import logging
+
+    from souk.operators import sinks
+    from souk.plans import master as MR
+    from souk.plans import validation as V
+    say = progress or logging.getLogger(__name__).info
+    errors = validation_errors(spark, base, as_of)
+    say("validating sales, shipment and stock inputs")
+    sinks.write_by_report(errors, f"{out}/validation_errors")
+    summary = V.validation_summary(spark.read.option("header", True)
+                                   .csv(f"{out}/validation_errors"))
+    sinks.write_csv(summary, f"{out}/validation_summary")
+    say("validation report written")
+    rep = replenishment(spark, base, as_of, p0, p1, p2)
+    dictionary = spark.createDataFrame(MR.PLAN_DICTIONARY, "column string, meaning string")
+    sinks.write_export(rep.plan, f"{out}/plan", dictionary, "column_dictionary")
+    say("replenishment plan written")
+    sinks.write_export(edge(MR.master_report(rep, marts(spark, base).sales)), f"{out}/master_report",
+                       dictionary, "column_dictionary", headers=MR.MASTER_HEADERS)
+    say("master report written")
+    return spark.read.option("header", True).schema(rep.plan.schema).csv(f"{out}/plan/data")
+
+
+def replenishment_plan_run(spark, base):
+    """The replenishment entry job run end to end into a fresh shared folder."""
+    return run_replenishment(spark, base, work_root(spark, "replenishment"))
+
+
+def export_sku_table(spark, base, out: str, window: dict | None = None, **filters) -> dict:
+    """Write the SKU export and its metric annexure under ``out``."""
+    from souk.operators import sinks
+    from souk.plans import export as X
+    return sinks.write_export(sku_export(spark, base, window, **filters), out,
+                              X.annexure(spark), "annexure")
+
+
+def export_monthly_report(spark, base, out: str, month: str = "2026-03") -> dict:
+    """Write the monthly channel-A report and its annexure under ``out``."""
+    from souk.operators import sinks
+    from souk.plans import export as X
+    return sinks.write_export(monthly_sku_report(spark, base, month), out, X.annexure(spark),
+                              "annexure")
