@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 # order rows arrive in, so re-runs on a different partitioning agree to the paisa.
 MONEY = "decimal(18,4)"
 
-# Unicode-aware white space (covers the no-break spaces spreadsheets leave behind).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode white-space characters (those Python's str.strip removes), so the
+# no-break spaces spreadsheets leave behind are trimmed like ordinary spaces.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003"
+               "\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
 
 def col(c: str | Column) -> Column:
@@ -25,7 +27,7 @@ def col(c: str | Column) -> Column:
 
 def strip(c: str | Column) -> Column:
     """Trim white space, including Unicode spaces, from both ends."""
-    return F.regexp_replace(col(c), _EDGE_SPACE, "")
+    return F.btrim(col(c), F.lit(WHITE_SPACE))
 
 
 def unquote(c: str | Column) -> Column:

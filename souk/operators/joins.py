@@ -1,9 +1,15 @@
-"""Join helpers with a proven size bound for broadcasting.
-
-A dimension is broadcast only after a bounded count shows it holds at most
-``max_rows`` rows; a larger one is left to the planner (sort-merge join, or an
-AQE broadcast if its measured shuffle output turns out small). The bounded
-count reads at most ``max_rows + 1`` rows, so the check itself stays cheap.
+"""How dimension joins are sized.
+
+Lookups against master data (pins, fulfilment centres, category and price
+lists) are written as plain joins. Spark chooses a broadcast hash join only
+when the side's size is known to be small: at planning time from its
+estimated size (derived from file sizes, an upper bound for filters and
+aggregates) against ``spark.sql.autoBroadcastJoinThreshold``, and again at run
+time from the measured shuffle output against
+``spark.sql.adaptive.autoBroadcastJoinThreshold``. Anything larger falls back
+to a sort-merge join, so a dimension that outgrows memory degrades to a
+shuffle instead of failing. :func:`fits` offers an explicit bounded check for
+callers that want to decide themselves.
 """
 
 from __future__ import annotations
@@ -11,17 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# About 2M narrow dimension rows stay well under the default 8 GB broadcast
-# limit and the executors' memory; master data (products, centres, pins) is
-# sized by catalogue, not by report volume, so it normally fits.
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+# Broadcast limits set on the session (see souk.session.DEFAULT_CONF).
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def fits(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its size is proven small, else unchanged."""
+def broadcast_if_fits(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` with a broadcast hint when a bounded count proves it small, else unchanged."""
     return F.broadcast(df) if fits(df, max_rows) else df

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from souk.functions import cleaning as C
 from souk.functions.formatting import percent_text
 from souk.operators.dedupe import first_by
-from souk.operators.joins import small
 from souk.plans import replenishment as R
 
 
@@ -30,8 +29,8 @@ def lis_by_cluster(shipped_orders: DataFrame, pin_directory: DataFrame,
     pins = R.pin_map(pin_directory).select("pin", F.col("fulfilment_cluster").alias("cluster"))
     fcs = R.fc_map(fc_directory).select(F.col("fc_code"), F.col("cluster_name").alias("fc_cluster"))
     j = (lines.withColumn("pin", C.pin("shipment_to_postal_code"))
-         .join(small(pins), "pin", "inner")
-         .join(small(fcs), "fc_code", "left"))
+         .join(pins, "pin", "inner")
+         .join(fcs, "fc_code", "left"))
     qty = C.number("quantity")
     return (j.where(F.col("asin").isNotNull() & F.col("cluster").isNotNull())
             .groupBy("asin", "cluster")
@@ -87,12 +86,9 @@ def master_report(rep: R.Replenishment, sales: DataFrame, flex: DataFrame | None
     the column stays empty.
     """
     t = rep.t
-    demand = rep.demand
-    plan = rep.plan.select("asin", "cluster", "zone", "national_doc", "stock_out_date",
-                           "cover_alert")
     product = first_by(t.assortment.where(F.col("asin").isNotNull())
                        .select("asin", *PRODUCT_COLUMNS, "row_seq"), ["asin"]).drop("row_seq")
-    ship = rep.shipments.where(F.col("cluster").isNotNull())
+    ship = rep.summary.where((F.col("source") == "ship") & F.col("cluster").isNotNull())
     by_type = ship.groupBy("asin", "cluster").agg(
         *[F.max(F.when(F.col("type") == "DFC", F.col(c))).alias(f"dfc_{n}")
           for c, n in (("pending_qty", "pending_qty"), ("upcoming_qty", "upcoming_qty"),
@@ -103,8 +99,7 @@ def master_report(rep: R.Replenishment, sales: DataFrame, flex: DataFrame | None
                        ("receiving_intransit_qty", "receiving_intransit_qty"),
                        ("details", "shipment_ids"))])
     lis = lis_by_cluster(t.shipped_orders, t.pin_directory, t.fc_directory)
-    j = (demand.join(plan, ["asin", "cluster"], "left")
-         .join(by_type, ["asin", "cluster"], "left")
+    j = (rep.plan_detail.join(by_type, ["asin", "cluster"], "left")
          .join(lis, ["asin", "cluster"], "left")
          .join(product, "asin", "left")
          .join(business_totals(sales), "asin", "left"))

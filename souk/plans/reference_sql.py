@@ -376,6 +376,194 @@ FROM y, span WHERE asin IS NOT NULL GROUP BY asin, cluster
 
 
 
+AS_OF = "DATE '2026-06-30'"
+_IXD = "('RQX1', 'MWT4', 'PLZ5', 'PLZ3', 'HGV1', 'HGV2')"
+
+SHIPMENT_SUMMARY = f"""
+WITH l AS (SELECT DISTINCT row_seq, shipment_id, asin, cluster, fc, status, final_qty,
+                           appointment_date FROM inbound_shipments),
+o AS (SELECT * FROM l WHERE status IS NOT NULL
+      AND NOT regexp_matches(lower(status), 'closed|\\(blanks\\)|status')),
+f AS (SELECT fc_code, fc_type FROM fc_directory WHERE fc_code IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY fc_code ORDER BY row_seq) = 1),
+x AS (SELECT o.row_seq, o.asin,
+             CASE WHEN {strip('o.cluster')} = '' THEN NULL ELSE o.cluster END AS cluster,
+             CASE WHEN {strip('o.fc')} IN {_IXD} THEN 'IXD'
+                  WHEN f.fc_type = 'AMAZON' THEN 'DFC' ELSE '' END AS type,
+             {strip('o.status')} AS s, {_num('o.final_qty')} AS qty,
+             '"' || coalesce({strip('o.shipment_id')}, '') || '":"'
+                 || coalesce(split_part({strip('o.appointment_date')}, ' ', 1), '') || '"' AS detail,
+             try_strptime(split_part({strip('o.appointment_date')}, ' ', 1), '%Y-%m-%d')::DATE AS appt
+      FROM o LEFT JOIN f ON {strip('o.fc')} = f.fc_code),
+d AS (SELECT asin, cluster, type, detail, min(row_seq) AS first_seq FROM x
+      GROUP BY asin, cluster, type, detail),
+dl AS (SELECT asin, cluster, type, '[' || string_agg(detail, ', ' ORDER BY first_seq) || ']' AS details
+       FROM d GROUP BY asin, cluster, type)
+SELECT x.asin, x.cluster, x.type,
+       sum(CASE WHEN s = 'Appointment Pending' THEN qty ELSE 0 END) AS pending_qty,
+       sum(CASE WHEN s = 'Upcoming' THEN qty ELSE 0 END) AS upcoming_qty,
+       sum(CASE WHEN s IN ('Receiving', 'Intransit', 'In Transit', 'Inbound') THEN qty ELSE 0 END)
+         AS receiving_intransit_qty,
+       sum(CASE WHEN s = 'Receiving' THEN qty ELSE 0 END) AS receiving_qty,
+       sum(CASE WHEN s IN ('Intransit', 'In Transit', 'Inbound') THEN qty ELSE 0 END) AS intransit_qty,
+       any_value(dl.details) AS details,
+       coalesce(strftime(min(CASE WHEN x.type = 'DFC' AND appt >= {AS_OF} THEN appt END), '%Y-%m-%d'), '')
+         AS dfc_next_arrival
+FROM x JOIN dl ON x.asin IS NOT DISTINCT FROM dl.asin AND x.cluster IS NOT DISTINCT FROM dl.cluster
+              AND x.type = dl.type
+GROUP BY x.asin, x.cluster, x.type
+"""
+
+SKU_CLUSTER_GRID = f"""
+WITH a AS (SELECT asin FROM ({SALES_CLUSTER_SUMMARY}) UNION SELECT asin FROM ({STOCK_BY_CLUSTER})
+           UNION SELECT asin FROM ({SHIPMENT_SUMMARY}) UNION SELECT {key('child_asin')} FROM asin_daily
+           UNION SELECT asin FROM assortment),
+c AS (SELECT cluster FROM ({SALES_CLUSTER_SUMMARY}) UNION SELECT cluster FROM ({STOCK_BY_CLUSTER})
+      UNION SELECT cluster FROM ({SHIPMENT_SUMMARY}) UNION SELECT fulfilment_cluster FROM pin_directory
+      UNION SELECT ideal_cluster FROM pin_directory UNION SELECT cluster_name FROM fc_directory)
+SELECT a.asin, c.cluster FROM a, c
+WHERE a.asin IS NOT NULL AND c.cluster IS NOT NULL
+  AND lower({strip('c.cluster')}) NOT IN ('', 'nan', 'none')
+  AND NOT contains(upper(c.cluster), '_SF') AND c.cluster <> 'N/A'
+"""
+
+DEMAND_PLAN = f"""
+WITH g AS ({SKU_CLUSTER_GRID}),
+s AS ({SALES_CLUSTER_SUMMARY}), k AS ({STOCK_BY_CLUSTER}),
+h AS (SELECT * FROM ({SHIPMENT_SUMMARY}) WHERE type = 'DFC' AND cluster IS NOT NULL),
+j AS (SELECT g.asin, g.cluster, coalesce(s.drr, 0) AS drr, coalesce(s.sales_qty, 0) AS sales_qty,
+             coalesce(k.stock_qty, 0) AS stock_qty, coalesce(k.transfer_qty, 0) AS transfer_qty,
+             coalesce(h.receiving_qty, 0) AS receiving_qty,
+             coalesce(h.pending_qty + h.upcoming_qty + h.intransit_qty, 0) AS shipment_qty
+      FROM g LEFT JOIN s ON g.asin = s.asin AND g.cluster = s.cluster
+      LEFT JOIN k ON g.asin = k.asin AND g.cluster = k.cluster
+      LEFT JOIN h ON g.asin = h.asin AND g.cluster = h.cluster),
+q0 AS (SELECT *, stock_qty + receiving_qty + transfer_qty + shipment_qty AS base,
+              round(greatest(0, drr * 15 - (stock_qty + receiving_qty + transfer_qty + shipment_qty)), 2)
+                AS p0_qty FROM j),
+q1 AS (SELECT *, round(greatest(0, drr * 30 - base - p0_qty), 2) AS p1_qty FROM q0)
+SELECT asin, cluster, drr, sales_qty, stock_qty, transfer_qty, receiving_qty, shipment_qty,
+       p0_qty, p1_qty, round(greatest(0, drr * 60 - base - p1_qty - p0_qty), 2) AS p2_qty,
+       CASE WHEN drr <> 0 THEN stock_qty / drr WHEN stock_qty > 0 THEN 999.0 ELSE 0.0 END
+         AS days_of_cover
+FROM q1
+"""
+
+NATIONAL_DOC = f"""
+SELECT asin, national_stock, national_drr,
+       CASE WHEN national_drr <> 0 THEN round(national_stock / national_drr, 2) ELSE 0 END AS national_doc
+FROM (SELECT asin, sum(stock_qty) AS national_stock,
+             sum(CAST(drr AS DECIMAL(20,2)))::DOUBLE AS national_drr
+      FROM ({DEMAND_PLAN}) GROUP BY asin)
+"""
+
+STOCKOUT_ALERTS = f"""
+WITH d AS ({DEMAND_PLAN}),
+a AS (SELECT asin, cluster, min(CAST(dfc_next_arrival AS DATE)) AS arrival FROM ({SHIPMENT_SUMMARY})
+      WHERE type = 'DFC' AND dfc_next_arrival <> '' GROUP BY asin, cluster),
+v AS (SELECT d.*, a.arrival,
+             CASE WHEN drr = 0 THEN 999.0 ELSE (stock_qty + receiving_qty) / drr END AS da,
+             CASE WHEN drr = 0 THEN 999.0 ELSE (stock_qty + receiving_qty + shipment_qty) / drr END AS db
+      FROM d LEFT JOIN a ON d.asin = a.asin AND d.cluster = a.cluster),
+w AS (SELECT *, CASE WHEN arrival IS NOT NULL AND da > date_diff('day', {AS_OF}, arrival)
+                     THEN db ELSE da END AS days FROM v)
+SELECT asin, cluster,
+       CASE WHEN days >= 999 THEN 'Never'
+            ELSE strftime({AS_OF} + CAST(round_even(least(days, 998), 0) AS INTEGER), '%Y-%m-%d')
+       END AS stock_out_date,
+       CASE WHEN days_of_cover < 30 THEN '<30 Days' WHEN days_of_cover < 45 THEN '<45 Days'
+            WHEN days_of_cover < 60 THEN 'Healthy' WHEN days_of_cover < 90 THEN '>60 Days'
+            WHEN days_of_cover < 120 THEN '>90 Days' ELSE '>120 Days' END AS cover_alert
+FROM w
+"""
+
+REPLENISHMENT_PLAN = f"""
+SELECT d.asin, d.cluster, coalesce(z.zone, '') AS zone, d.drr, d.stock_qty, d.shipment_qty,
+       d.receiving_qty, d.p0_qty, d.p1_qty, d.p2_qty, d.days_of_cover, n.national_doc,
+       s.stock_out_date, s.cover_alert
+FROM ({DEMAND_PLAN}) d JOIN ({NATIONAL_DOC}) n ON d.asin = n.asin
+JOIN ({STOCKOUT_ALERTS}) s ON d.asin = s.asin AND d.cluster = s.cluster
+LEFT JOIN ({ZONE_OF_CLUSTER}) z ON d.cluster = z.cluster
+"""
+
+_MASTER_FC = "(SELECT DISTINCT fc_code FROM fc_directory WHERE fc_code IS NOT NULL AND fc_type IN ('AMAZON', 'FLEX'))"
+_MASTER_ASIN = "(SELECT DISTINCT asin FROM assortment WHERE asin IS NOT NULL)"
+_MASTER_CLUSTER = "(SELECT DISTINCT fulfilment_cluster FROM pin_directory WHERE fulfilment_cluster IS NOT NULL)"
+_MASTER_PIN = f"(SELECT DISTINCT try_cast({strip('pin_code')} AS DOUBLE) AS p FROM pin_directory)"
+
+VALIDATE_ORDER_LINES = f"""
+WITH l AS (SELECT DISTINCT row_seq, asin, fc_code, shipment_to_postal_code AS postal,
+                           customer_shipment_date AS sd FROM shipped_orders),
+x AS (SELECT *, try_cast({strip('postal')} AS DOUBLE) AS pn,
+             coalesce(try_strptime(split_part({strip('sd')}, 'T', 1), '%Y-%m-%d')::DATE,
+                      try_strptime({strip('sd')}, '%d/%m/%Y')::DATE) AS d
+      FROM l)
+SELECT 'sales' AS report, row_seq AS row, 'FC CODE' AS "column", fc_code AS value,
+       'FC CODE not found in master' AS message, asin FROM x
+WHERE fc_code IS NOT NULL AND fc_code NOT IN {_MASTER_FC}
+UNION ALL
+SELECT 'sales', row_seq, 'Shipment To Postal Code', postal, 'Invalid Pincode format', asin FROM x
+WHERE postal IS NOT NULL AND {strip('postal')} <> '' AND pn IS NULL
+UNION ALL
+SELECT 'sales', row_seq, 'Shipment To Postal Code', postal, 'Pincode not found in master', asin FROM x
+WHERE postal IS NOT NULL AND {strip('postal')} <> '' AND pn IS NOT NULL
+  AND pn NOT IN (SELECT p FROM {_MASTER_PIN} WHERE p IS NOT NULL)
+UNION ALL
+SELECT 'sales', row_seq, 'ASIN', asin, 'ASIN not found in master', asin FROM x
+WHERE asin IS NULL OR asin NOT IN {_MASTER_ASIN}
+UNION ALL
+SELECT 'sales', row_seq, 'Customer Shipment Date', sd,
+       'Date is before Today - 120 days (' || strftime({AS_OF} - 120, '%Y-%m-%d') || ')', asin FROM x
+WHERE d < {AS_OF} - 120
+"""
+
+VALIDATE_INBOUND_SHIPMENTS = f"""
+WITH l AS (SELECT DISTINCT row_seq, asin, fc, cluster, status, loading_date FROM inbound_shipments),
+x AS (SELECT *, try_strptime({strip('loading_date')}, '%d/%m/%Y')::DATE AS d FROM l
+      WHERE status IS NOT NULL AND {strip('status')} NOT IN ('Closed', 'STATUS', '(Blanks)'))
+SELECT 'shipment' AS report, row_seq AS row, 'ASIN' AS "column", asin AS value,
+       'ASIN not found in master' AS message, asin FROM x
+WHERE asin IS NOT NULL AND asin NOT IN {_MASTER_ASIN}
+UNION ALL
+SELECT 'shipment', row_seq, 'FC', fc, 'FC CODE/FC not found in master', asin FROM x
+WHERE fc IS NOT NULL AND fc NOT IN {_MASTER_FC}
+UNION ALL
+SELECT 'shipment', row_seq, 'CLUSTER', cluster, 'Cluster not found in master', asin FROM x
+WHERE cluster IS NOT NULL AND {strip('cluster')} <> '' AND cluster NOT IN {_MASTER_CLUSTER}
+UNION ALL
+SELECT 'shipment', row_seq, 'LOADING DATE', loading_date,
+       'Loading Date is before Today-15 days (' || strftime({AS_OF} - 15, '%Y-%m-%d')
+         || '), flagged as too old', asin FROM x
+WHERE d < {AS_OF} - 15
+"""
+
+VALIDATE_FC_STOCK = f"""
+WITH l AS (SELECT DISTINCT row_seq, asin, location, snapshot_date FROM fc_stock),
+x AS (SELECT *, try_strptime({strip('snapshot_date')}, '%m/%d/%Y')::DATE AS d FROM l)
+SELECT 'stock' AS report, row_seq AS row, 'ASIN' AS "column", asin AS value,
+       'ASIN not found in master' AS message, asin FROM x
+WHERE asin IS NOT NULL AND asin NOT IN {_MASTER_ASIN}
+UNION ALL
+SELECT 'stock', row_seq, 'Location', location, 'FC CODE/Location not found in master', asin FROM x
+WHERE location IS NOT NULL AND location NOT IN {_MASTER_FC}
+UNION ALL
+SELECT 'stock', row_seq, 'Date', snapshot_date,
+       'Date not in range Today-5 to Today (' || strftime({AS_OF} - 5, '%Y-%m-%d') || ' to '
+         || strftime({AS_OF}, '%Y-%m-%d') || ')', asin FROM x
+WHERE d < {AS_OF} - 5 OR d > {AS_OF}
+"""
+
+VALIDATION_SUMMARY = f"""
+WITH e AS (SELECT * FROM ({VALIDATE_ORDER_LINES}) UNION ALL SELECT * FROM ({VALIDATE_INBOUND_SHIPMENTS})
+           UNION ALL SELECT * FROM ({VALIDATE_FC_STOCK})),
+r AS (SELECT * FROM (VALUES (0, 'sales'), (1, 'shipment'), (2, 'stock')) AS t(i, report)),
+c AS (SELECT r.i, r.report, count(e.report) AS errors FROM r LEFT JOIN e ON r.report = e.report
+      GROUP BY r.i, r.report)
+SELECT report, errors FROM c
+UNION ALL SELECT 'total', sum(errors) FROM c
+"""
+
+
 # Output layout of each query with a reference: column name and DuckDB type.
 LAYOUTS: dict[str, tuple[str, str]] = {
     "ingest_asin_daily": (SALES_TABLE, "date DATE, asin VARCHAR, pageviews BIGINT, units BIGINT, "
@@ -439,6 +627,31 @@ LAYOUTS: dict[str, tuple[str, str]] = {
                               "sales_qty DOUBLE, sales_day_count BIGINT, drr DOUBLE, "
                               "total DOUBLE, unique_order_count BIGINT, "
                               "unique_pincode_count BIGINT, demand_zone VARCHAR"),
+    "shipment_summary": (SHIPMENT_SUMMARY, "asin VARCHAR, cluster VARCHAR, type VARCHAR, "
+                         "pending_qty DOUBLE, upcoming_qty DOUBLE, receiving_intransit_qty DOUBLE, "
+                         "receiving_qty DOUBLE, intransit_qty DOUBLE, details VARCHAR, "
+                         "dfc_next_arrival VARCHAR"),
+    "sku_cluster_grid": (SKU_CLUSTER_GRID, "asin VARCHAR, cluster VARCHAR"),
+    "demand_plan": (DEMAND_PLAN, "asin VARCHAR, cluster VARCHAR, drr DOUBLE, sales_qty DOUBLE, "
+                    "stock_qty DOUBLE, transfer_qty DOUBLE, receiving_qty DOUBLE, "
+                    "shipment_qty DOUBLE, p0_qty DOUBLE, p1_qty DOUBLE, p2_qty DOUBLE, "
+                    "days_of_cover DOUBLE"),
+    "national_doc": (NATIONAL_DOC, "asin VARCHAR, national_stock DOUBLE, national_drr DOUBLE, "
+                     "national_doc DOUBLE"),
+    "stockout_alerts": (STOCKOUT_ALERTS, "asin VARCHAR, cluster VARCHAR, stock_out_date VARCHAR, "
+                        "cover_alert VARCHAR"),
+    "replenishment_plan": (REPLENISHMENT_PLAN, "asin VARCHAR, cluster VARCHAR, zone VARCHAR, "
+                           "drr DOUBLE, stock_qty DOUBLE, shipment_qty DOUBLE, "
+                           "receiving_qty DOUBLE, p0_qty DOUBLE, p1_qty DOUBLE, p2_qty DOUBLE, "
+                           "days_of_cover DOUBLE, national_doc DOUBLE, stock_out_date VARCHAR, "
+                           "cover_alert VARCHAR"),
+    "validate_order_lines": (VALIDATE_ORDER_LINES, 'report VARCHAR, row BIGINT, "column" VARCHAR, '
+                             "value VARCHAR, message VARCHAR, asin VARCHAR"),
+    "validate_inbound_shipments": (VALIDATE_INBOUND_SHIPMENTS, 'report VARCHAR, row BIGINT, '
+                                   '"column" VARCHAR, value VARCHAR, message VARCHAR, asin VARCHAR'),
+    "validate_fc_stock": (VALIDATE_FC_STOCK, 'report VARCHAR, row BIGINT, "column" VARCHAR, '
+                          "value VARCHAR, message VARCHAR, asin VARCHAR"),
+    "validation_summary": (VALIDATION_SUMMARY, "report VARCHAR, errors BIGINT"),
 }
 
 
@@ -447,7 +660,7 @@ def typed(sql: str, layout: str) -> str:
     cols = []
     for part in layout.split(","):
         name, typ = part.split()
-        cols.append(f"CAST({name} AS {typ}) AS {name}")
+        cols.append(f"CAST(q.{name} AS {typ}) AS {name}")
     return f"SELECT {', '.join(cols)} FROM ({sql}) AS q"
 
 

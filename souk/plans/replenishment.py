@@ -14,13 +14,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions import cleaning as C
 from souk.functions.formatting import percent_text
 from souk.operators.dedupe import first_by, first_non_null
-from souk.operators.joins import small
+from souk.operators.materialize import materialize
 from souk.plans import windows as W
 
 # Cross-dock (IXD) hubs: stock passes through them to other centres, so their
@@ -110,7 +110,7 @@ def order_lines(shipped_orders: DataFrame, pins: DataFrame) -> DataFrame:
         .alias("amount"))
     p = pins.select("pin", F.col("fulfilment_cluster").alias("m_cluster"),
                     F.col("zone").alias("m_zone"), F.lit(True).alias("matched"))
-    j = lines.join(small(p), "pin", "left")
+    j = lines.join(p, "pin", "left")
     return j.select(
         "row_seq", "asin", "amazon_order_id", "date", "pin", "qty", "amount",
         F.when(F.col("matched"), F.col("m_cluster")).otherwise(F.lit("N/A")).alias("cluster"),
@@ -119,8 +119,11 @@ def order_lines(shipped_orders: DataFrame, pins: DataFrame) -> DataFrame:
 
 def sales_cluster_summary(shipped_orders: DataFrame, pin_directory: DataFrame) -> DataFrame:
     lines = order_lines(shipped_orders, pin_map(pin_directory))
-    span = lines.agg(F.greatest(F.lit(1), F.coalesce(F.datediff(F.max("date"), F.min("date")),
-                                                     F.lit(0))).cast("bigint").alias("span"))
+    # earliest and latest day do not change when a line is read twice, so the
+    # span reads only the date column of the raw lines (no de-duplication pass)
+    day = C.iso_date_part("customer_shipment_date")
+    span = shipped_orders.agg(F.greatest(F.lit(1), F.coalesce(F.datediff(F.max(day), F.min(day)),
+                                                              F.lit(0))).cast("bigint").alias("span"))
     g = (lines.where(F.col("asin").isNotNull())
          .groupBy("asin", "cluster")
          .agg(F.sum("qty").alias("sales_qty"), F.sum("amount").alias("amount"),
@@ -144,7 +147,7 @@ def ideal_cluster_map(shipped_orders: DataFrame, pin_directory: DataFrame) -> Da
         F.col("row_seq").alias("order_seq"), "asin", C.pin("shipment_to_postal_code").alias("pin"))
     pins = pin_directory.select(C.pin("pin_code").alias("pin"), "fulfilment_cluster",
                                 "ideal_cluster", F.col("row_seq").alias("pin_seq"))
-    j = lines.join(small(pins), "pin", "inner")
+    j = lines.join(pins, "pin", "inner")
     order = F.struct(F.col("order_seq"), F.col("pin_seq"))
     return (j.groupBy("asin", "fulfilment_cluster")
             .agg(F.min_by("ideal_cluster", F.when(F.col("ideal_cluster").isNotNull(), order))
@@ -159,7 +162,7 @@ def stock_by_cluster(fc_stock: DataFrame, fc_directory: DataFrame) -> DataFrame:
     sellable = lines.where(F.lower(C.strip("disposition")) == "sellable")
     fcs = fc_map(fc_directory).select(F.col("fc_code").alias("location"),
                                       F.col("cluster_name").alias("cluster"))
-    j = sellable.join(small(fcs), "location", "inner")
+    j = sellable.join(fcs, "location", "inner")
     return (j.groupBy("asin", "cluster")
             .agg(F.sum(C.number("ending_warehouse_balance")).alias("stock_qty"),
                  F.sum(C.number("in_transit_between_warehouses")).alias("transfer_qty"))
@@ -190,7 +193,7 @@ def shipment_summary(inbound_shipments: DataFrame, fc_directory: DataFrame, as_o
                              & ~F.col("status").rlike(OPEN_STATUS_EXCLUDED))
     kinds = fc_types(fc_directory)
     j = open_lines.withColumn("fc_t", C.strip("fc")).join(
-        small(kinds), F.col("fc_t") == kinds.fc_code, "left")
+        kinds, F.col("fc_t") == kinds.fc_code, "left")
     fc_t = F.col("fc_t")
     typ = (F.when(fc_t.isin(*CROSS_DOCK_FCS), F.lit("IXD"))
            .when(F.col("fc_kind") == "DFC", F.lit("DFC")).otherwise(F.lit("")))
@@ -246,7 +249,7 @@ def sku_cluster_grid(asins: DataFrame, clusters: DataFrame) -> DataFrame:
     """
     a = asins.where(F.col("asin").isNotNull()).distinct()
     c = clusters.where(_valid_cluster(F.col("cluster"))).distinct()
-    return a.crossJoin(small(c, 100_000))
+    return a.crossJoin(c)
 
 
 class Replenishment:
@@ -277,16 +280,41 @@ class Replenishment:
         return self._get("ship", lambda: shipment_summary(self.t.inbound_shipments,
                                                           self.t.fc_directory, self.as_of))
 
+    @property
+    def summary(self):
+        """Sales, stock and shipment summaries stacked with a ``source`` tag, written once.
+
+        The grid's ASIN and cluster lists, the plan figures and the arrival
+        dates all read this one result, so each summary is computed once.
+        """
+        def build():
+            n_d, n_s = F.lit(None).cast("double"), F.lit(None).cast("string")
+            ship_cols = ["pending_qty", "upcoming_qty", "receiving_intransit_qty",
+                         "receiving_qty", "intransit_qty"]
+
+            def row(source, df, typ=n_s, **given):
+                cols = {"drr": n_d, "sales_qty": n_d, "stock_qty": n_d, "transfer_qty": n_d,
+                        **{c: n_d for c in ship_cols}, "details": n_s, "dfc_next_arrival": n_s}
+                cols.update(given)
+                return df.select(F.lit(source).alias("source"), "asin", "cluster",
+                                 typ.alias("type"), *[v.alias(k) for k, v in cols.items()])
+
+            sales = row("sales", self.sales, drr=F.col("drr"), sales_qty=F.col("sales_qty"))
+            stock = row("stock", self.stock, stock_qty=F.col("stock_qty"),
+                        transfer_qty=F.col("transfer_qty"))
+            ship = row("ship", self.shipments, F.col("type"),
+                       **{c: F.col(c) for c in ship_cols + ["details", "dfc_next_arrival"]})
+            return materialize(sales.unionByName(stock).unionByName(ship))
+        return self._get("summary", build)
+
     @property
     def grid(self):
         def build():
-            t = self.t
-            asins = (self.sales.select("asin").unionByName(self.stock.select("asin"))
-                     .unionByName(self.shipments.select("asin"))
+            t, s = self.t, self.summary
+            asins = (s.select("asin")
                      .unionByName(t.asin_daily.select(C.key("child_asin").alias("asin")))
                      .unionByName(t.assortment.select("asin")))
-            clusters = (self.sales.select("cluster").unionByName(self.stock.select("cluster"))
-                        .unionByName(self.shipments.select("cluster"))
+            clusters = (s.select("cluster")
                         .unionByName(t.pin_directory.select(F.col("fulfilment_cluster").alias("cluster")))
                         .unionByName(t.pin_directory.select(F.col("ideal_cluster").alias("cluster")))
                         .unionByName(t.fc_directory.select(F.col("cluster_name").alias("cluster"))))
@@ -297,32 +325,27 @@ class Replenishment:
     def facts(self):
         """Sales, stock and DFC shipment figures folded into one row per (asin, cluster)."""
         def build():
-            n = F.lit(None).cast("double")
-            s = self.sales.select("asin", "cluster", "drr", "sales_qty",
-                                  n.alias("stock_qty"), n.alias("transfer_qty"),
-                                  n.alias("receiving_qty"), n.alias("shipment_qty"))
-            k = self.stock.select("asin", "cluster", n.alias("drr"), n.alias("sales_qty"),
-                                  "stock_qty", "transfer_qty", n.alias("receiving_qty"),
-                                  n.alias("shipment_qty"))
-            d = self.shipments.where((F.col("type") == "DFC") & F.col("cluster").isNotNull())
-            h = d.select("asin", "cluster", n.alias("drr"), n.alias("sales_qty"),
-                         n.alias("stock_qty"), n.alias("transfer_qty"),
-                         F.col("receiving_qty").alias("receiving_qty"),
-                         (F.col("pending_qty") + F.col("upcoming_qty") + F.col("intransit_qty"))
-                         .alias("shipment_qty"))
-            cols = ["drr", "sales_qty", "stock_qty", "transfer_qty", "receiving_qty", "shipment_qty"]
-            return (s.unionByName(k).unionByName(h).groupBy("asin", "cluster")
-                    .agg(*[F.max(c).alias(c) for c in cols]))
+            s = self.summary.where(F.col("cluster").isNotNull())
+            dfc = (F.col("source") == "ship") & (F.col("type") == "DFC")
+            return s.groupBy("asin", "cluster").agg(
+                F.max("drr").alias("drr"), F.max("sales_qty").alias("sales_qty"),
+                F.max("stock_qty").alias("stock_qty"), F.max("transfer_qty").alias("transfer_qty"),
+                F.max(F.when(dfc, F.col("receiving_qty"))).alias("receiving_qty"),
+                F.max(F.when(dfc, F.col("pending_qty") + F.col("upcoming_qty")
+                             + F.col("intransit_qty"))).alias("shipment_qty"),
+                F.min(F.when(dfc & (F.col("dfc_next_arrival") != ""),
+                             F.to_date("dfc_next_arrival"))).alias("arrival"))
         return self._get("facts", build)
 
     @property
     def demand(self):
+        """Grid rows with plan figures, P0/P1/P2 quantities, cover and next DFC arrival."""
         def build():
             p0, p1, p2 = self.days
             j = self.grid.join(self.facts, ["asin", "cluster"], "left")
             z = [F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in
                  ("drr", "sales_qty", "stock_qty", "transfer_qty", "receiving_qty", "shipment_qty")]
-            j = j.select("asin", "cluster", *z)
+            j = j.select("asin", "cluster", *z, "arrival")
             drr, stock = F.col("drr"), F.col("stock_qty")
             base = stock + F.col("receiving_qty") + F.col("transfer_qty") + F.col("shipment_qty")
             q0 = F.round(F.greatest(F.lit(0.0), drr * p0 - base), 2)
@@ -338,35 +361,51 @@ class Replenishment:
     def national(self):
         def build():
             g = self.demand.groupBy("asin").agg(F.sum("stock_qty").alias("national_stock"),
-                                                F.sum("drr").alias("national_drr"))
-            return g.withColumn("national_doc", F.when(
-                F.col("national_drr") != 0,
-                F.round(F.col("national_stock") / F.col("national_drr"), 2)).otherwise(F.lit(0.0)))
+                                                exact_drr_sum(F.col("drr")).alias("national_drr"))
+            return g.withColumn("national_doc", national_doc(F.col("national_stock"),
+                                                             F.col("national_drr")))
         return self._get("national", build)
 
     @property
     def stockout(self):
-        def build():
-            arrivals = (self.shipments.where((F.col("type") == "DFC") & (F.col("dfc_next_arrival") != ""))
-                        .groupBy("asin", "cluster")
-                        .agg(F.min(F.to_date("dfc_next_arrival")).alias("arrival")))
-            j = self.demand.join(arrivals, ["asin", "cluster"], "left")
-            return j.select("asin", "cluster", *stockout_columns(self.as_of))
-        return self._get("stockout", build)
+        return self._get("stockout", lambda: self.demand.select(
+            "asin", "cluster", *stockout_columns(self.as_of)))
 
     @property
-    def plan(self):
+    def plan_detail(self):
+        """Demand rows with national cover, stock-out date, alert and zone.
+
+        One reading of the demand rows: national cover is a window over the
+        ASIN's cluster rows (a few dozen per ASIN), so no second aggregate is
+        joined back."""
         def build():
             zones = zone_of_cluster(self.t.fc_directory)
-            d = self.demand.join(self.national.select("asin", "national_doc"), "asin", "left")
-            d = d.join(self.stockout, ["asin", "cluster"], "left")
-            d = d.join(small(zones, 100_000), "cluster", "left")
-            return d.select(
-                "asin", "cluster", F.coalesce("zone", F.lit("")).alias("zone"), "drr",
-                "stock_qty", "shipment_qty", "receiving_qty", "p0_qty", "p1_qty", "p2_qty",
-                "days_of_cover", F.coalesce("national_doc", F.lit(0.0)).alias("national_doc"),
-                "stock_out_date", "cover_alert")
-        return self._get("plan", build)
+            per_asin = Window.partitionBy("asin")
+            d = self.demand.select(
+                "*", national_doc(F.sum("stock_qty").over(per_asin),
+                                  exact_drr_sum(F.col("drr"), per_asin)).alias("national_doc"),
+                *stockout_columns(self.as_of))
+            d = d.join(zones, "cluster", "left")
+            return d.withColumn("zone", F.coalesce("zone", F.lit("")))
+        return self._get("plan_detail", build)
+
+    @property
+    def plan(self):
+        return self.plan_detail.select(
+            "asin", "cluster", "zone", "drr", "stock_qty", "shipment_qty", "receiving_qty",
+            "p0_qty", "p1_qty", "p2_qty", "days_of_cover", "national_doc", "stock_out_date",
+            "cover_alert")
+
+
+def exact_drr_sum(drr: Column, window=None) -> Column:
+    """Sum of run rates (already rounded to 2 decimals) without float drift, as double."""
+    total = F.sum(drr.cast("decimal(20,2)"))
+    return (total if window is None else total.over(window)).cast("double")
+
+
+def national_doc(stock: Column, drr: Column) -> Column:
+    """All-cluster stock over all-cluster run rate, 2 decimals; 0 without sales."""
+    return F.when(drr != 0, F.round(stock / drr, 2)).otherwise(F.lit(0.0))
 
 
 COVER_BINS = [(30, "<30 Days"), (45, "<45 Days"), (60, "Healthy"), (90, ">60 Days"),

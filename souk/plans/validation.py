@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions import cleaning as C
-from souk.operators.joins import small
 from souk.plans import windows as W
 from souk.plans.replenishment import lines_once
 
@@ -44,7 +43,7 @@ class Masters:
 
 def _flag(df: DataFrame, on: Column, master: DataFrame, name: str) -> DataFrame:
     """Add boolean ``name``: the value ``on`` is in ``master``."""
-    m = small(master.withColumn(name, F.lit(True)))
+    m = master.withColumn(name, F.lit(True))
     out = df.withColumn("__k", on).join(m, F.col("__k") == m.value, "left").drop("value", "__k")
     return out.withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 

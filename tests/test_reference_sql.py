@@ -26,7 +26,7 @@ def test_matches_reference(spark, data_root, name, size):
     base = f"{data_root}/{size}"
     want = duck(base).execute(R.reference(name)).fetchall()
     df = getattr(jobs, name)(spark, base)
-    cols = [c.split()[0] for c in R.LAYOUTS[name][1].split(",")]
+    cols = [c.split()[0].strip('"') for c in R.LAYOUTS[name][1].split(",")]
     got = [tuple(r) for r in df.select(*cols).collect()]
     ok, msg = same_rows(got, want)
     assert ok, f"{name} on {size}: {msg}"
