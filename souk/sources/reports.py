@@ -1,0 +1,166 @@
+"""Checks and parsing of uploaded report files (CSV as exported by the marketplaces).
+
+Uploaded files are checked together in a few distributed passes:
+
+* the file list with sizes comes from the ``binaryFile`` source with only
+  ``path`` and ``length`` selected, so no content is read for it;
+* one text scan gives every line with its file, split start and read order;
+  the first lines of each file are the lines of its first split with the
+  smallest ids, found with a per-file minimum (no sort of the file);
+* a file is read as ISO-8859-1 when any of its lines is not valid UTF-8
+  (the encoding fallback);
+* the header is the first of the leading lines that names every required
+  column; the lines before it are the preamble some reports carry.
+
+The result has one row per file with a status; ``error`` is set for every
+file that cannot be ingested (empty, unknown type, header not found).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Required header names per report type, as they appear in the exported files.
+REQUIRED_HEADERS: dict[str, list[str]] = {
+    "asin_daily": ["(Child) ASIN", "Page Views - Total", "Units Ordered", "Ordered Product Sales",
+                   "Total Order Items"],
+    "asin_ad_spend": ["Date", "Ad Account", "Ad Type", "ASIN", "Spend"],
+    "asin_category": ["ASIN", "Portfolio", "Category", "Subcategory", "Skus"],
+    "asin_price": ["ASIN", "Price"],
+    "fsn_traffic": ["Listing Id", "SKU Id", "Vertical", "Impression Date", "Product Clicks", "Sales",
+                    "Revenue"],
+    "fsn_category": ["FSN ID", "Portfolio", "Cat", "Subcat"],
+    "fsn_price": ["Flipkart Serial Number", "Deal"],
+    "campaign_map": ["campaign_id", "campaign_name", "Date", "fsn_id"],
+    "campaign_spend": ["Campaign ID", "Advertised FSN ID", "Ad Spend"],
+    "coupons": ["Flipkart Serial Number", "Coupon Value"],
+    "shipped_orders": ["ASIN", "Customer Shipment Date", "Quantity", "Amazon Order Id",
+                       "Shipment To Postal Code"],
+    "fc_stock": ["ASIN", "Location", "Disposition", "Ending Warehouse Balance"],
+    "inbound_shipments": ["ASIN", "CLUSTER", "FC", "STATUS", "FINAL QTY", "ID", "APPOINTMENT DATE"],
+    "fc_directory": ["FC CODE", "FC TYPE", "CLUSTER NAME", "ZONE"],
+    "pin_directory": ["PIN CODE", "Fulfilment Cluster", "Ideal Cluster", "ZONE"],
+}
+
+# Reports exported with lines above the header.
+PREAMBLE_LINES = {"campaign_map": 2, "campaign_spend": 2, "coupons": 2}
+
+LEADING_LINES = 5
+
+
+def _report_headers(spark: SparkSession) -> DataFrame:
+    rows = [(rep, cols) for rep, cols in REQUIRED_HEADERS.items()]
+    return spark.createDataFrame(rows, "report string, required array<string>")
+
+
+def report_from_folder(path: Column) -> Column:
+    """Report type of an uploaded file stored under ``.../report=<type>/...``."""
+    t = F.regexp_extract(path, r"/report=([^/]+)/", 1)
+    return F.when(t != "", t)
+
+
+def header_names(line: Column) -> Column:
+    """Column names of a CSV header line (quotes removed, trimmed)."""
+    return F.transform(F.split(line, ","), lambda x: F.trim(F.regexp_replace(x, '"', "")))
+
+
+def plain_path(uri: Column) -> Column:
+    """File path as listed by the file system, from the URI form of ``_metadata.file_path``."""
+    return F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
+
+
+def file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every file with its file, split start and read order."""
+    return spark.read.option("recursiveFileLookup", True).text(folder).select(
+        F.col("value"), plain_path(F.col("_metadata.file_path")).alias("path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"))
+
+
+def check_report_files(spark: SparkSession, folder: str, report_of=report_from_folder,
+                       uploaded: list[str] | None = None) -> DataFrame:
+    """One row per file under ``folder``: report type, size, encoding, preamble, header status.
+
+    ``report_of`` maps a file's path (a Column) to its report type; by default
+    the type is the ``report=<type>`` folder the file was uploaded into.
+    ``uploaded`` is the upload manifest (file paths); file listings skip
+    zero-byte files, so a listed file that the scan never sees is reported
+    as empty.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+             .select(F.col("path"), F.col("length").alias("bytes")))
+    if uploaded:
+        manifest = spark.createDataFrame([(p,) for p in uploaded], "path string")
+        files = manifest.unionByName(files.select("path")).distinct() \
+            .join(files, "path", "left").withColumn("bytes", F.coalesce("bytes", F.lit(0).cast("bigint")))
+    files = files.withColumn("report", report_of(F.col("path")))
+    lines = file_lines(spark, folder)
+    per_file = lines.groupBy("path").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_if(~F.is_valid_utf8("value")).alias("bad_chars"))
+    first = lines.where(F.col("block") == 0)
+    start = first.groupBy("path").agg(F.min("id").alias("first_id"))
+    leading = (first.join(start, "path")
+               .where(F.col("id") < F.col("first_id") + LEADING_LINES)
+               .select("path", (F.col("id") - F.col("first_id")).alias("idx"), "value"))
+    # the header catalogue has one row per report type, so it is broadcast
+    reports = F.broadcast(_report_headers(spark))
+    cand = (leading.withColumn("report", report_of(F.col("path")))
+            .join(reports, "report", "inner")
+            .withColumn("missing", F.array_except("required", header_names(F.col("value")))))
+    header = cand.groupBy("path").agg(
+        F.min(F.when(F.size("missing") == 0, F.col("idx"))).alias("header_idx"),
+        F.min_by("missing", F.col("idx")).alias("missing_in_first"))
+    out = (files.join(reports, "report", "left")
+           .join(per_file, "path", "left").join(header, "path", "left"))
+    expected = F.coalesce(F.element_at(F.create_map(
+        *[x for k, v in PREAMBLE_LINES.items() for x in (F.lit(k), F.lit(v))]), F.col("report")),
+        F.lit(0))
+    line_count = F.coalesce("line_count", F.lit(0))
+    missing = F.array_join(F.coalesce(F.col("missing_in_first"), F.col("required")), ", ")
+    error = (F.when(F.col("required").isNull(), F.lit("Unknown report type"))
+             .when((F.col("bytes") == 0) | (line_count == 0), F.lit("File is empty or unreadable"))
+             .when(F.col("header_idx").isNull(),
+                   F.concat(F.lit("Missing required columns: "), missing)))
+    return out.select(
+        F.col("path").alias("file"), "report", "bytes",
+        (line_count > 0).alias("readable"),
+        F.when(F.col("bad_chars") > 0, F.lit("ISO-8859-1")).otherwise(F.lit("UTF-8")).alias("encoding"),
+        F.col("header_idx").cast("int").alias("preamble_lines"),
+        expected.cast("int").alias("expected_preamble"),
+        F.greatest(line_count - F.coalesce("header_idx", F.lit(0)) - 1, F.lit(0))
+        .cast("bigint").alias("data_lines"),
+        error.alias("error")).orderBy("file")
+
+
+def file_errors(checks: DataFrame) -> DataFrame:
+    """One error row per file that cannot be ingested."""
+    return checks.where(F.col("error").isNotNull()).select("file", "report", "error")
+
+
+def report_lines(spark: SparkSession, folder: str, checks: DataFrame, report: str) -> DataFrame:
+    """Data lines (after preamble and header) of the good files of one report type.
+
+    Each file is decoded with the encoding its check settled on; parse the
+    lines with ``F.from_csv(line, schema)`` in the order of the file's header.
+    """
+    good = checks.where((F.col("report") == report) & F.col("error").isNull()).select(
+        "file", "encoding", "preamble_lines")
+    parts = []
+    for encoding in ("UTF-8", "ISO-8859-1"):
+        # the CSV source decodes the charset; an unused separator and quote keep each line whole
+        raw = (spark.read.option("encoding", encoding).option("sep", "\u0001")
+               .option("quote", "\u0000").option("header", False)
+               .option("recursiveFileLookup", True).csv(folder)
+               .select(F.col("_c0").alias("line"), plain_path(F.col("_metadata.file_path")).alias("file"),
+                       F.col("_metadata.file_block_start").alias("block"),
+                       F.monotonically_increasing_id().alias("id")))
+        # the file list is upload metadata (one row per file), so it is broadcast
+        rows = raw.join(F.broadcast(good.where(F.col("encoding") == encoding)), "file", "inner")
+        start = rows.where(F.col("block") == 0).groupBy("file").agg(F.min("id").alias("first_id"))
+        rows = rows.join(start, "file", "left").where(
+            (F.col("block") > 0) | (F.col("id") > F.col("first_id") + F.col("preamble_lines")))
+        parts.append(rows.select("file", "line"))
+    return parts[0].unionByName(parts[1])

@@ -1,0 +1,47 @@
+"""Checks of uploaded report files on small hand-made files.
+
+The file contents below are made up for the test.
+"""
+
+from __future__ import annotations
+
+import os
+
+from souk.sources import reports
+
+
+def _write(root, report, name, data: bytes):
+    folder = os.path.join(root, f"report={report}")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "wb") as f:
+        f.write(data)
+
+
+def test_file_checks(spark, tmp_path):
+    root = str(tmp_path)
+    header = "(Child) ASIN,Page Views - Total,Units Ordered,Ordered Product Sales,Total Order Items\n"
+    _write(root, "asin_daily", "01-03-2026.csv",
+           (header + 'B0TEST0001,12,1,"₹1,299.00",1\nB0TEST0002,3,0,-,0\n').encode("utf-8"))
+    _write(root, "coupons", "coupons 1.csv",
+           b"Coupon report\nGenerated 2026-03-01\nFlipkart Serial Number,Coupon Value\nFSNTEST000000001,25\n")
+    _write(root, "pin_directory", "pins+latin.csv",
+           "PIN CODE,Fulfilment Cluster,Ideal Cluster,ZONE\n560001\xa0,ALPHA_CLUSTER,ALPHA_CLUSTER,SOUTH\n"
+           .encode("latin-1"))
+    _write(root, "asin_ad_spend", "spend.csv", b"Date,Ad Account,Ad Type,ASIN\n2026-03-01,A,SP,B0TEST0001\n")
+    _write(root, "fsn_traffic", "empty.csv", b"")
+    _write(root, "mystery", "x.csv", b"a,b\n1,2\n")
+    uploaded = ["file:" + os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs]
+    got = {os.path.basename(r.file): r
+           for r in reports.check_report_files(spark, root, uploaded=uploaded).collect()}
+    assert got["01-03-2026.csv"].error is None and got["01-03-2026.csv"].data_lines == 2
+    assert got["coupons 1.csv"].preamble_lines == 2 and got["coupons 1.csv"].error is None
+    assert got["coupons 1.csv"].data_lines == 1
+    assert got["pins+latin.csv"].encoding == "ISO-8859-1" and got["pins+latin.csv"].error is None
+    assert got["spend.csv"].error == "Missing required columns: Spend"
+    assert got["empty.csv"].error == "File is empty or unreadable" and not got["empty.csv"].readable
+    assert got["x.csv"].error == "Unknown report type"
+    checks = reports.check_report_files(spark, root)
+    lines = {r.line for r in reports.report_lines(spark, root, checks, "pin_directory").collect()}
+    assert lines == {"560001\xa0,ALPHA_CLUSTER,ALPHA_CLUSTER,SOUTH"}
+    coupon_lines = [r.line for r in reports.report_lines(spark, root, checks, "coupons").collect()]
+    assert coupon_lines == ["FSNTEST000000001,25"]
