@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from souk.functions import formatting as fmt
 from souk.functions.metrics import (clamp, conversion, dbl, growth, ratio, roas, tacos)
+from souk.operators.materialize import materialize
 from souk.plans import windows as W
 
 CUR, PREV = "current", "previous"
@@ -138,15 +139,27 @@ def kpi_rows(sku_by_period: DataFrame, names: list[str]) -> DataFrame:
         "ad_spend_sku_count", "selling_sku_count", "zero_sales_pageviews")
 
 
-def kpi_row(unified: DataFrame, start=None, end=None) -> DataFrame:
-    """Headline KPIs of one window."""
-    rng = (W.as_date(start), W.as_date(end))
-    return kpi_rows(sku_table_by_period(unified, {CUR: rng}), [CUR]).select(*KPI_COLUMNS)
+def kpi_row(unified: DataFrame, start=None, end=None, sku: DataFrame | None = None) -> DataFrame:
+    """Headline KPIs of one window (``sku``: a precomputed tagged SKU table to reuse)."""
+    if sku is None:
+        sku = sku_table_by_period(unified, {CUR: (W.as_date(start), W.as_date(end))})
+    return kpi_rows(sku, [CUR]).select(*KPI_COLUMNS)
+
+
+def sku_tables(unified: DataFrame, win: W.Windows) -> DataFrame:
+    """SKU tables of the current and the comparison window, tagged by ``period``."""
+    return sku_table_by_period(unified, {CUR: win.current, PREV: win.previous})
+
 
+def current(sku: DataFrame) -> DataFrame:
+    """The current window's rows of a tagged SKU table."""
+    return sku.where(F.col("period") == CUR).select(*SKU_COLUMNS)
 
-def _both(unified: DataFrame, win: W.Windows) -> tuple[DataFrame, DataFrame]:
+
+def _both(unified: DataFrame, win: W.Windows,
+          sku: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """SKU tables (tagged) and KPI rows of the current and comparison windows."""
-    sku = sku_table_by_period(unified, {CUR: win.current, PREV: win.previous})
+    sku = sku if sku is not None else sku_tables(unified, win)
     return sku, kpi_rows(sku, [CUR, PREV])
 
 
@@ -157,8 +170,8 @@ def _cur_prev(kpis: DataFrame) -> DataFrame:
     return c.crossJoin(p)  # both sides have exactly one row
 
 
-def period_comparison(unified: DataFrame, win: W.Windows) -> DataFrame:
-    _, kpis = _both(unified, win)
+def period_comparison(unified: DataFrame, win: W.Windows, sku: DataFrame | None = None) -> DataFrame:
+    _, kpis = _both(unified, win, sku)
     cp = _cur_prev(kpis)
     pairs = [("revenue_change", "revenue"), ("orders_change", "orders"),
              ("units_change", "units"), ("spend_change", "spend"), ("roas_change", "roas"),
@@ -166,8 +179,8 @@ def period_comparison(unified: DataFrame, win: W.Windows) -> DataFrame:
     return cp.select(*[growth(f"c_{k}", f"p_{k}").alias(name) for name, k in pairs])
 
 
-def platform_split(unified: DataFrame, win: W.Windows) -> DataFrame:
-    _, kpis = _both(unified, win)
+def platform_split(unified: DataFrame, win: W.Windows, sku: DataFrame | None = None) -> DataFrame:
+    _, kpis = _both(unified, win, sku)
     cp = _cur_prev(kpis)
     total = F.col("c_revenue")
     rows = F.array(
@@ -284,8 +297,8 @@ def _ranked(df: DataFrame, k: int, *order: Column) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def portfolio_units_top10(unified: DataFrame, start=None, end=None) -> DataFrame:
-    sku = sku_table(unified, start, end)
+def portfolio_units_top10(unified: DataFrame, start=None, end=None, sku: DataFrame | None = None) -> DataFrame:
+    sku = current(sku) if sku is not None else sku_table(unified, start, end)
     p = F.when(F.col("portfolio").isNull() | (F.col("portfolio") == ""), F.lit("Unmapped")) \
         .otherwise(F.col("portfolio"))
     g = sku.groupBy(p.alias("portfolio")).agg(F.sum("units").cast("bigint").alias("units"))
@@ -293,8 +306,8 @@ def portfolio_units_top10(unified: DataFrame, start=None, end=None) -> DataFrame
         .select("rank", "portfolio", "units").orderBy("rank")
 
 
-def ad_type_split(unified: DataFrame, start=None, end=None) -> DataFrame:
-    sku = sku_table(unified, start, end)
+def ad_type_split(unified: DataFrame, start=None, end=None, sku: DataFrame | None = None) -> DataFrame:
+    sku = current(sku) if sku is not None else sku_table(unified, start, end)
     s = sku.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(c)
                   for c in ("spend_sp", "spend_sb", "spend_sd")])
     total = F.col("spend_sp") + F.col("spend_sb") + F.col("spend_sd")
@@ -308,11 +321,12 @@ def ad_type_split(unified: DataFrame, start=None, end=None) -> DataFrame:
         .otherwise(F.lit(0.0)).alias("pct"), F.col("r.i").alias("i")).orderBy("i").drop("i")
 
 
-def month_forecast_series(unified: DataFrame, as_of=None, start=None, end=None) -> DataFrame:
+def month_forecast_series(unified: DataFrame, as_of=None, start=None, end=None,
+                          sku: DataFrame | None = None) -> DataFrame:
     """Run-rate forecast for ``as_of``'s month, one row per day."""
     as_of = W.as_date(as_of) or W.DEFAULT_AS_OF
     days, e = W.days_in_month(as_of), as_of.day
-    rev = kpi_row(unified, start, end).select(F.col("revenue").alias("rev"))
+    rev = kpi_row(unified, start, end, sku).select(F.col("revenue").alias("rev"))
     if e <= 5:
         _, last = W.prev_month(as_of)
         w = (unified.where((F.col("date") >= F.lit(last - dt.timedelta(days=6)))
@@ -332,8 +346,9 @@ def month_forecast_series(unified: DataFrame, as_of=None, start=None, end=None)
         F.round(F.col("rate"), 2).alias("daily_avg")).orderBy("day")
 
 
-def profit_waterfall(unified: DataFrame, start=None, end=None) -> DataFrame:
-    k = kpi_row(unified, start, end)
+def profit_waterfall(unified: DataFrame, start=None, end=None,
+                     sku: DataFrame | None = None) -> DataFrame:
+    k = kpi_row(unified, start, end, sku)
     def step(i, label, v):
         return F.struct(F.lit(i).alias("step"), F.lit(label).alias("label"),
                         v.cast("double").alias("v"))
@@ -369,8 +384,8 @@ def inventory_status_of(sku: DataFrame) -> DataFrame:
         status_class.alias("status_class"), F.round("avg", 1).alias("avg_units"))
 
 
-def inventory_status(unified: DataFrame, win: W.Windows) -> DataFrame:
-    return inventory_status_of(sku_table(unified, *win.current))
+def inventory_status(unified: DataFrame, win: W.Windows, sku: DataFrame | None = None) -> DataFrame:
+    return inventory_status_of(current(sku) if sku is not None else sku_table(unified, *win.current))
 
 
 def inventory_summary_of(status: DataFrame) -> DataFrame:
@@ -386,16 +401,16 @@ def inventory_summary_of(status: DataFrame) -> DataFrame:
                     F.lit(0).cast("bigint").alias("orders_lost"))
 
 
-def inventory_summary(unified: DataFrame, win: W.Windows) -> DataFrame:
-    return inventory_summary_of(inventory_status(unified, win))
+def inventory_summary(unified: DataFrame, win: W.Windows, sku: DataFrame | None = None) -> DataFrame:
+    return inventory_summary_of(inventory_status(unified, win, sku))
 
 
 POSITION_BUCKETS = ["In Stock (>30 Days)", "Low Stock (15–30D)", "Critical (<15 Days)",
                     "Out of Stock"]
 
 
-def inventory_position(unified: DataFrame, win: W.Windows) -> DataFrame:
-    sku = sku_table(unified, *win.current)
+def inventory_position(unified: DataFrame, win: W.Windows, sku: DataFrame | None = None) -> DataFrame:
+    sku = current(sku) if sku is not None else sku_table(unified, *win.current)
     u = F.col("units")
     conds = [u > 30, (u >= 11) & (u <= 30), (u >= 1) & (u <= 10), u == 0]
     s = sku.agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("total"),
@@ -420,8 +435,9 @@ def _grouped_performance(sku: DataFrame, dim: str) -> DataFrame:
     return sku.groupBy("period", name.alias(dim)).agg(F.sum("revenue").cast("double").alias("revenue"))
 
 
-def category_performance(unified: DataFrame, win: W.Windows) -> DataFrame:
-    sku = sku_table_by_period(unified, {CUR: win.current})
+def category_performance(unified: DataFrame, win: W.Windows, sku: DataFrame | None = None) -> DataFrame:
+    sku = sku.where(F.col("period") == CUR) if sku is not None else \
+        sku_table_by_period(unified, {CUR: win.current})
     g = with_total(_grouped_performance(sku, "category"), "revenue")
     total = F.col("total")
     return g.select(
@@ -430,8 +446,8 @@ def category_performance(unified: DataFrame, win: W.Windows) -> DataFrame:
         .alias("contribution")).orderBy(F.col("revenue").desc(), F.col("category"))
 
 
-def portfolio_performance(unified: DataFrame, win: W.Windows) -> DataFrame:
-    sku, _ = _both(unified, win)
+def portfolio_performance(unified: DataFrame, win: W.Windows, sku: DataFrame | None = None) -> DataFrame:
+    sku = sku if sku is not None else sku_tables(unified, win)
     g = _grouped_performance(sku, "portfolio")
     per = g.groupBy("portfolio").agg(
         F.sum(F.when(F.col("period") == CUR, F.col("revenue"))).alias("revenue"),
@@ -444,8 +460,9 @@ def portfolio_performance(unified: DataFrame, win: W.Windows) -> DataFrame:
         .alias("contribution")).orderBy(F.col("revenue").desc(), F.col("portfolio"))
 
 
-def top_products(unified: DataFrame, win: W.Windows, k: int = 5) -> DataFrame:
-    sku, _ = _both(unified, win)
+def top_products(unified: DataFrame, win: W.Windows, k: int = 5,
+                 sku: DataFrame | None = None) -> DataFrame:
+    sku = sku if sku is not None else sku_tables(unified, win)
     per = sku.groupBy("product_id").agg(
         F.max(F.when(F.col("period") == CUR, F.col("portfolio"))).alias("portfolio"),
         F.sum(F.when(F.col("period") == CUR, F.col("revenue"))).cast("double").alias("revenue"),
@@ -460,11 +477,13 @@ def top_products(unified: DataFrame, win: W.Windows, k: int = 5) -> DataFrame:
             .select("rank", "product_id", "portfolio", "revenue", "growth").orderBy("rank"))
 
 
-def declining_products(unified: DataFrame, win: W.Windows, k: int = 5, as_of=None) -> DataFrame:
+def declining_products(unified: DataFrame, win: W.Windows, k: int = 5, as_of=None,
+                       sku: DataFrame | None = None) -> DataFrame:
     as_of = W.as_date(as_of) or W.DEFAULT_AS_OF
     cm = (W.month_start(as_of), as_of)
     pm = W.prev_month(as_of)
-    candidates = sku_table(unified, *win.current).select("product_id")
+    candidates = (current(sku) if sku is not None else sku_table(unified, *win.current)) \
+        .select("product_id")
     d = F.col("date")
     monthly = (unified.where((d >= F.lit(pm[0])) & (d <= F.lit(as_of)))
                .groupBy("product_id").agg(
@@ -479,13 +498,14 @@ def declining_products(unified: DataFrame, win: W.Windows, k: int = 5, as_of=Non
             .select("rank", "product_id", "cm_revenue", "pm_revenue", "mom_growth").orderBy("rank"))
 
 
-def business_health_score(unified: DataFrame, win: W.Windows) -> DataFrame:
-    sku, kpis = _both(unified, win)
+def business_health_score(unified: DataFrame, win: W.Windows, sku: DataFrame | None = None) -> DataFrame:
+    # the SKU tables feed both the KPI rows and the inventory counts: written once
+    sku, kpis = _both(unified, win, sku if sku is not None else materialize(sku_tables(unified, win)))
     cp = _cur_prev(kpis).select(growth("c_revenue", "p_revenue").alias("revenue_change"),
                                 F.col("c_gross_margin_pct").alias("gm"),
                                 F.col("c_conversion").alias("conv"))
     inv = inventory_summary_of(inventory_status_of(
-        sku.where(F.col("period") == CUR).select(*SKU_COLUMNS)))
+        current(sku)))
     row = cp.crossJoin(inv)
     total = F.col("in_stock") + F.col("low_stock") + F.col("oos") + F.col("overstock")
     total = F.when(total == 0, F.lit(1)).otherwise(total)
@@ -501,13 +521,14 @@ def business_health_score(unified: DataFrame, win: W.Windows) -> DataFrame:
                           for c in ("growth", "profitability", "inventory", "operations")])
 
 
-def priority_actions(unified: DataFrame, win: W.Windows) -> DataFrame:
-    sku, kpis = _both(unified, win)
+def priority_actions(unified: DataFrame, win: W.Windows, sku: DataFrame | None = None) -> DataFrame:
+    # the SKU tables feed both the KPI rows and the inventory counts: written once
+    sku, kpis = _both(unified, win, sku if sku is not None else materialize(sku_tables(unified, win)))
     cp = _cur_prev(kpis).select(growth("c_revenue", "p_revenue").alias("rc"),
                                 F.col("c_tacos").alias("tacos"),
                                 F.col("c_gross_margin_pct").alias("gm"))
     inv = inventory_summary_of(inventory_status_of(
-        sku.where(F.col("period") == CUR).select(*SKU_COLUMNS)))
+        current(sku)))
     row = cp.crossJoin(inv)
 
     def rule(cond, title, prio):
@@ -530,8 +551,9 @@ def priority_actions(unified: DataFrame, win: W.Windows) -> DataFrame:
         .orderBy("rank")
 
 
-def marketing_card(unified: DataFrame, win: W.Windows, as_of=None) -> DataFrame:
-    k = kpi_row(unified, *win.current)
+def marketing_card(unified: DataFrame, win: W.Windows, as_of=None,
+                   sku: DataFrame | None = None) -> DataFrame:
+    k = kpi_row(unified, *win.current, sku=sku)
     g = kpi_growth(unified, as_of)
     return k.crossJoin(g).select(
         F.col("spend").alias("ad_spend"), F.col("mom_spend_growth").alias("ad_spend_change"),
@@ -579,8 +601,8 @@ def entity_filtered_kpis(unified: DataFrame, win: W.Windows, **filters) -> DataF
         .select(*ENTITY_KPI_COLUMNS)
 
 
-def formatted_kpis(unified: DataFrame, win: W.Windows) -> DataFrame:
-    k = kpi_row(unified, *win.current)
+def formatted_kpis(unified: DataFrame, win: W.Windows, sku: DataFrame | None = None) -> DataFrame:
+    k = kpi_row(unified, *win.current, sku=sku)
     metrics = ([(m, fmt.rupee_compact) for m in ("revenue", "spend", "net_profit")]
                + [(m, fmt.whole_number) for m in ("orders", "units", "pageviews")]
                + [(m, fmt.percent1) for m in ("conversion", "tacos", "gross_margin_pct")])

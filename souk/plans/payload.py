@@ -1,56 +1,64 @@
 """One dashboard request: every section for one filter set, computed together.
 
-The filtered unified mart is persisted once and every section reads it, so
-the raw reports are scanned and cleaned once per request instead of once per
-section. The result stacks the sections as (section, row, data) where
+The filtered unified mart and its SKU tables are written once and every
+section reads them, so the raw reports are scanned and cleaned once per
+request instead of once per section. The result stacks the sections as (section, row, data) where
 ``data`` is the section row as JSON, the shape a web page consumes.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from souk.operators.materialize import materialize
 from souk.plans import dashboard as D
 from souk.plans import windows as W
 
 
-def sections(unified: DataFrame, win: W.Windows, as_of=None, top_k: int = 5) -> dict[str, DataFrame]:
+def sections(unified: DataFrame, win: W.Windows, as_of=None, top_k: int = 5,
+             sku: DataFrame | None = None) -> dict[str, DataFrame]:
     c = win.current
     return {
-        "kpis": D.kpi_row(unified, *c),
+        "kpis": D.kpi_row(unified, *c, sku=sku),
         "growth": D.kpi_growth(unified, as_of),
-        "comparison": D.period_comparison(unified, win),
-        "platforms": D.platform_split(unified, win),
+        "comparison": D.period_comparison(unified, win, sku),
+        "platforms": D.platform_split(unified, win, sku),
         "trend_daily": D.trend_daily(unified, *c),
         "trend_weekly": D.trend_bucketed(unified, 7, *c),
         "trend_monthly": D.trend_bucketed(unified, 30, *c),
-        "portfolio_units": D.portfolio_units_top10(unified, *c),
-        "ad_types": D.ad_type_split(unified, *c),
-        "forecast": D.month_forecast_series(unified, as_of, *c),
-        "waterfall": D.profit_waterfall(unified, *c),
-        "priorities": D.priority_actions(unified, win),
-        "marketing": D.marketing_card(unified, win, as_of),
-        "formatted": D.formatted_kpis(unified, win),
-        "categories": D.category_performance(unified, win),
-        "portfolios": D.portfolio_performance(unified, win),
-        "top_products": D.top_products(unified, win, top_k),
-        "declining_products": D.declining_products(unified, win, top_k, as_of),
-        "inventory_position": D.inventory_position(unified, win),
-        "inventory_summary": D.inventory_summary(unified, win),
-        "health": D.business_health_score(unified, win),
+        "portfolio_units": D.portfolio_units_top10(unified, *c, sku=sku),
+        "ad_types": D.ad_type_split(unified, *c, sku=sku),
+        "forecast": D.month_forecast_series(unified, as_of, *c, sku=sku),
+        "waterfall": D.profit_waterfall(unified, *c, sku=sku),
+        "priorities": D.priority_actions(unified, win, sku),
+        "marketing": D.marketing_card(unified, win, as_of, sku),
+        "formatted": D.formatted_kpis(unified, win, sku),
+        "categories": D.category_performance(unified, win, sku),
+        "portfolios": D.portfolio_performance(unified, win, sku),
+        "top_products": D.top_products(unified, win, top_k, sku),
+        "declining_products": D.declining_products(unified, win, top_k, as_of, sku),
+        "inventory_position": D.inventory_position(unified, win, sku),
+        "inventory_summary": D.inventory_summary(unified, win, sku),
+        "health": D.business_health_score(unified, win, sku),
     }
 
 
 def dashboard_payload(unified: DataFrame, win: W.Windows, as_of=None, top_k: int = 5,
                       **filters) -> DataFrame:
-    """All sections of one request stacked as (section, row, data JSON)."""
-    rows = D.apply_entity_filters(unified, **filters).persist(StorageLevel.MEMORY_AND_DISK)
+    """All sections of one request stacked as (section, row, data JSON).
+
+    The filtered mart and its SKU tables are written once (checkpoint folder)
+    and every section reads them, instead of each section re-deriving them
+    from the raw reports.
+    """
+    rows = materialize(D.apply_entity_filters(unified, **filters))
+    sku = materialize(D.sku_tables(rows, win))
     parts = []
-    for name, df in sections(rows, win, as_of, top_k).items():
+    for name, df in sections(rows, win, as_of, top_k, sku).items():
         data = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
-        # sections are small (at most one row per product); numbering keeps their order
+        # sections are small (at most k rows, one row per day, category or portfolio);
+        # numbering keeps their presentation order
         parts.append(df.select(F.lit(name).alias("section"), data.alias("data"))
                      .withColumn("row", F.row_number().over(Window.orderBy(F.monotonically_increasing_id()))))
     out = parts[0]
