@@ -564,6 +564,309 @@ UNION ALL SELECT 'total', sum(errors) FROM c
 """
 
 
+
+def rnd(x: str, d: int) -> str:
+    """Round half away from zero on the decimal form of the value (as Spark's round does)."""
+    return f"round(CAST({x} AS DECIMAL(38,10)), {d})::DOUBLE"
+
+
+def growth(c: str, p: str) -> str:
+    return f"(CASE WHEN ({p}) = 0 THEN 0.0 ELSE {rnd(f'(({c}) - ({p})) / abs({p}) * 100', 1)} END)"
+
+
+_MONTHS = f"""
+SELECT date_trunc('month', {AS_OF})::DATE AS cm0, {AS_OF} AS cm1,
+       (date_trunc('month', {AS_OF}) - INTERVAL 1 MONTH)::DATE AS pm0,
+       (date_trunc('month', {AS_OF}) - INTERVAL 1 DAY)::DATE AS pm1,
+       (date_trunc('month', {AS_OF}) - INTERVAL 2 MONTH)::DATE AS ppm0,
+       (date_trunc('month', {AS_OF}) - INTERVAL 1 MONTH - INTERVAL 1 DAY)::DATE AS ppm1
+"""
+
+KPI_GROWTH = f"""
+WITH m AS ({_MONTHS}),
+u AS ({UNIFIED_MART}),
+s AS (SELECT
+  coalesce(sum(revenue_net) FILTER (WHERE date BETWEEN m.cm0 AND m.cm1), 0)::DOUBLE AS rc,
+  coalesce(sum(revenue_net) FILTER (WHERE date BETWEEN m.pm0 AND m.pm1), 0)::DOUBLE AS rp,
+  coalesce(sum(revenue_net) FILTER (WHERE date BETWEEN m.ppm0 AND m.ppm1), 0)::DOUBLE AS rpp,
+  coalesce(sum(revenue_net) FILTER (WHERE date BETWEEN (m.cm0 - INTERVAL 1 YEAR)::DATE
+                                        AND (m.cm1 - INTERVAL 1 YEAR)::DATE), 0)::DOUBLE AS ryc,
+  coalesce(sum(revenue_net) FILTER (WHERE date BETWEEN (m.pm0 - INTERVAL 1 YEAR)::DATE
+                                        AND (m.pm1 - INTERVAL 1 YEAR)::DATE), 0)::DOUBLE AS ryp,
+  coalesce(sum(total_spend) FILTER (WHERE date BETWEEN m.cm0 AND m.cm1), 0)::DOUBLE AS sc,
+  coalesce(sum(total_spend) FILTER (WHERE date BETWEEN m.pm0 AND m.pm1), 0)::DOUBLE AS sp
+  FROM u, m)
+SELECT rc AS cm_revenue, rp AS pm_revenue, {growth('rc', 'rp')} AS mom_growth,
+       {growth('rc', 'ryc')} AS yoy_growth, {growth('rp', 'rpp')} AS prev_mom,
+       {growth('rp', 'ryp')} AS prev_yoy, {growth('sc', 'sp')} AS mom_spend_growth,
+       {rnd("(CASE WHEN sc > 0 THEN 0.7 * rc / sc ELSE 0 END) - (CASE WHEN sp > 0 THEN 0.7 * rp / sp ELSE 0 END)", 2)}
+         AS mom_roas_change,
+       {rnd("(CASE WHEN rc > 0 THEN sc / (0.7 * rc) * 100 ELSE 0 END) - (CASE WHEN rp > 0 THEN sp / (0.7 * rp) * 100 ELSE 0 END)", 1)}
+         AS mom_tacos_change
+FROM s
+"""
+
+PLATFORM_SPLIT = f"""
+WITH k AS ({KPI_ROW})
+SELECT channel, revenue,
+       CASE WHEN total > 0 THEN {rnd('revenue / total * 100', 1)} ELSE 0.0 END AS pct, 0.0 AS growth
+FROM (SELECT 'A' AS channel, az_revenue AS revenue, revenue AS total FROM k
+      UNION ALL SELECT 'B', fk_revenue, revenue FROM k)
+WHERE revenue > 0
+"""
+
+PORTFOLIO_UNITS_TOP10 = f"""
+SELECT row_number() OVER (ORDER BY units DESC, portfolio) AS rank, portfolio, units FROM (
+  SELECT CASE WHEN portfolio IS NULL OR portfolio = '' THEN 'Unmapped' ELSE portfolio END AS portfolio,
+         sum(units)::BIGINT AS units
+  FROM ({SKU_TABLE}) GROUP BY 1)
+ORDER BY units DESC, portfolio LIMIT 10
+"""
+
+MONTH_FORECAST_SERIES = f"""
+WITH k AS ({KPI_ROW}),
+r AS (SELECT revenue AS rev, revenue / day({AS_OF}) AS rate, day({AS_OF}) AS e,
+             day(last_day({AS_OF})) AS dm FROM k)
+SELECT d AS day,
+       CASE WHEN d <= e THEN {rnd('rate * d', 2)} END AS actual,
+       CASE WHEN d > e THEN {rnd('rev + rate * (d - e)', 2)} END AS forecast,
+       {rnd('rate * dm', 2)} AS target, {rnd('rate', 2)} AS daily_avg
+FROM r, range(1, 32) t(d) WHERE d <= dm
+"""
+
+PROFIT_WATERFALL = f"""
+WITH k AS ({KPI_ROW})
+SELECT 1 AS step, 'Revenue' AS label, {rnd('revenue', 2)} AS value FROM k
+UNION ALL SELECT 2, 'Ad Spend', {rnd('-spend', 2)} FROM k
+UNION ALL SELECT 3, 'Gross Profit', {rnd('gross_margin', 2)} FROM k
+UNION ALL SELECT 4, 'Net Profit', {rnd('net_profit', 2)} FROM k
+"""
+
+INVENTORY_STATUS = f"""
+WITH s AS ({SKU_TABLE}),
+a AS (SELECT coalesce(avg(units) FILTER (WHERE units > 0), 1.0) AS avg FROM s),
+x AS (SELECT s.*, a.avg,
+             CASE WHEN units = 0 THEN 'OOS' WHEN units >= 2 * avg THEN 'Overstock'
+                  WHEN units <= 0.25 * avg THEN 'Low Stock' ELSE 'In Stock' END AS status FROM s, a)
+SELECT product_id, CASE WHEN category IS NULL OR category = '' THEN 'Unknown' ELSE category END AS category,
+       units, {rnd('revenue', 2)} AS revenue, status,
+       CASE status WHEN 'OOS' THEN 'danger' WHEN 'Overstock' THEN 'neutral'
+                   WHEN 'Low Stock' THEN 'warn' ELSE 'good' END AS status_class,
+       {rnd('avg', 1)} AS avg_units
+FROM x
+"""
+
+INVENTORY_SUMMARY = f"""
+WITH i AS ({INVENTORY_STATUS})
+SELECT count(*) FILTER (WHERE status = 'In Stock') AS in_stock,
+       count(*) FILTER (WHERE status = 'Low Stock') AS low_stock,
+       count(*) FILTER (WHERE status = 'OOS') AS oos,
+       count(*) FILTER (WHERE status = 'Overstock') AS overstock,
+       count(*) FILTER (WHERE status IN ('In Stock', 'Low Stock', 'Overstock')) AS active_skus,
+       {rnd("coalesce(sum(revenue) FILTER (WHERE status = 'OOS'), 0)", 2)} AS lost_sales,
+       count(*) FILTER (WHERE status = 'OOS') AS skus_affected, 0 AS orders_lost
+FROM i
+"""
+
+INVENTORY_POSITION = f"""
+WITH s AS ({SKU_TABLE}),
+t AS (SELECT coalesce(sum(revenue), 0) AS total,
+             coalesce(sum(az_revenue) FILTER (WHERE units > 30), 0) AS b0,
+             coalesce(sum(az_revenue) FILTER (WHERE units BETWEEN 11 AND 30), 0) AS b1,
+             coalesce(sum(az_revenue) FILTER (WHERE units BETWEEN 1 AND 10), 0) AS b2,
+             coalesce(sum(az_revenue) FILTER (WHERE units = 0), 0) AS b3 FROM s)
+SELECT label, revenue, {rnd('revenue / total * 100', 1)} AS pct FROM (
+  SELECT 0 AS i, 'In Stock (>30 Days)' AS label, b0 AS revenue, total FROM t
+  UNION ALL SELECT 1, 'Low Stock (15–30D)', b1, total FROM t
+  UNION ALL SELECT 2, 'Critical (<15 Days)', b2, total FROM t
+  UNION ALL SELECT 3, 'Out of Stock', b3, total FROM t)
+WHERE total > 0 ORDER BY i
+"""
+
+BUSINESS_HEALTH_SCORE = f"""
+WITH k AS ({KPI_ROW}), v AS ({INVENTORY_SUMMARY}),
+p AS (SELECT greatest(0, least(100, 50 + 0.0)) AS g, greatest(0, least(100, k.gross_margin_pct)) AS pr,
+             least(100, floor(v.in_stock / CASE WHEN v.in_stock + v.low_stock + v.oos + v.overstock = 0
+                                                THEN 1 ELSE v.in_stock + v.low_stock + v.oos + v.overstock END
+                              * 100)) AS inv,
+             least(100, floor(k.conversion * 10)) AS ops
+      FROM k, v)
+SELECT round_even(0.3 * g + 0.3 * pr + 0.25 * inv + 0.15 * ops, 0)::BIGINT AS score,
+       round_even(g, 0)::BIGINT AS growth, round_even(pr, 0)::BIGINT AS profitability,
+       round_even(inv, 0)::BIGINT AS inventory, round_even(ops, 0)::BIGINT AS operations
+FROM p
+"""
+
+PRIORITY_ACTIONS = f"""
+WITH k AS ({KPI_ROW}), v AS ({INVENTORY_SUMMARY}),
+r AS (SELECT 1 AS o, 'Reduce Ad Spend' AS title, 'High' AS priority FROM k WHERE tacos > 15
+      UNION ALL SELECT 2, 'Restock ' || oos || ' Out-of-Stock SKUs', 'High' FROM v WHERE oos > 0
+      UNION ALL SELECT 3, 'Replenish ' || low_stock || ' Low-Stock SKUs', 'Medium' FROM v WHERE low_stock > 0
+      UNION ALL SELECT 5, 'Improve Gross Margins', 'Medium' FROM k WHERE gross_margin_pct < 20),
+a AS (SELECT * FROM r UNION ALL
+      SELECT 6, 'Review Dashboard Metrics', 'Low' WHERE NOT EXISTS (SELECT 1 FROM r))
+SELECT row_number() OVER (ORDER BY o) AS rank, title, priority FROM a
+"""
+
+MARKETING_CARD = f"""
+SELECT k.spend AS ad_spend, g.mom_spend_growth AS ad_spend_change, k.roas,
+       g.mom_roas_change AS roas_change_pct, k.tacos, g.mom_tacos_change AS tacos_change,
+       k.ad_spend_sku_count, k.selling_sku_count, k.zero_sales_pageviews
+FROM ({KPI_ROW}) k, ({KPI_GROWTH}) g
+"""
+
+FILTER_VALUES = f"""
+WITH a AS ({MART_A}), b AS ({MART_B}),
+v AS (SELECT 'asin' AS field, asin AS value FROM a
+      UNION ALL SELECT 'fsn', fsn FROM b
+      UNION ALL SELECT 'category', category FROM a UNION ALL SELECT 'category', category FROM b
+      UNION ALL SELECT 'portfolio', portfolio FROM a UNION ALL SELECT 'portfolio', portfolio FROM b
+      UNION ALL SELECT 'subcategory', subcategory FROM a UNION ALL SELECT 'subcategory', subcategory FROM b),
+c AS (SELECT DISTINCT field, value FROM v
+      WHERE value IS NOT NULL AND trim(value) <> '' AND value NOT IN ('nan', 'None', 'null'))
+SELECT field, value FROM c
+UNION ALL SELECT DISTINCT 'platform', CASE WHEN field = 'asin' THEN 'A' ELSE 'B' END FROM c
+WHERE field IN ('asin', 'fsn')
+"""
+
+CATEGORY_PERFORMANCE = f"""
+WITH s AS ({SKU_TABLE}),
+c AS (SELECT CASE WHEN category IS NULL OR category = '' THEN 'Unknown' ELSE category END AS category,
+             sum(revenue) AS revenue FROM s GROUP BY 1),
+t AS (SELECT sum(revenue) AS total FROM c)
+SELECT category, revenue, 0.0 AS growth,
+       CASE WHEN total > 0 THEN {rnd('revenue / total * 100', 1)} ELSE 0.0 END AS contribution
+FROM c, t
+"""
+
+PORTFOLIO_PERFORMANCE = f"""
+WITH s AS ({SKU_TABLE}),
+c AS (SELECT CASE WHEN portfolio IS NULL OR portfolio = '' THEN 'Unknown' ELSE portfolio END AS portfolio,
+             sum(revenue) AS revenue FROM s GROUP BY 1),
+t AS (SELECT sum(revenue) AS total FROM c)
+SELECT portfolio, revenue, 0.0 AS growth,
+       CASE WHEN total > 0 THEN {rnd('revenue / total * 100', 1)} ELSE 0.0 END AS contribution
+FROM c, t
+"""
+
+TOP_PRODUCTS = f"""
+SELECT row_number() OVER (ORDER BY revenue DESC, product_id) AS rank, product_id,
+       CASE WHEN portfolio = '' THEN 'Standard' ELSE portfolio END AS portfolio, revenue, 0.0 AS growth
+FROM ({SKU_TABLE}) ORDER BY revenue DESC, product_id LIMIT 5
+"""
+
+DECLINING_PRODUCTS = f"""
+WITH m AS ({_MONTHS}), u AS ({UNIFIED_MART}),
+r AS (SELECT s.product_id,
+             coalesce(sum(u.revenue_net) FILTER (WHERE u.date BETWEEN m.cm0 AND m.cm1), 0)::DOUBLE AS cm,
+             coalesce(sum(u.revenue_net) FILTER (WHERE u.date BETWEEN m.pm0 AND m.pm1), 0)::DOUBLE AS pm
+      FROM (SELECT DISTINCT product_id FROM u) s CROSS JOIN m
+      LEFT JOIN u ON u.product_id = s.product_id
+      GROUP BY s.product_id),
+g AS (SELECT product_id, cm AS cm_revenue, pm AS pm_revenue, {growth('cm', 'pm')} AS mom_growth FROM r)
+SELECT row_number() OVER (ORDER BY mom_growth, product_id) AS rank, product_id, cm_revenue, pm_revenue,
+       mom_growth
+FROM g WHERE mom_growth < 0 ORDER BY mom_growth, product_id LIMIT 5
+"""
+
+AVERAGE_ORDER_VALUE = f"""
+SELECT product_id, revenue, orders, CASE WHEN orders > 0 THEN revenue / orders ELSE 0.0 END AS aov
+FROM ({SKU_TABLE})
+"""
+
+DOCUMENTED_STOCK_FLAGS = f"""
+SELECT product_id, pageviews, orders, units, pageviews > 20 AND orders = 0 AS oos,
+       orders BETWEEN 1 AND 3 AND pageviews > 50 AS low,
+       units > 50 AND orders > 0 AND units > 10 * orders AS "over"
+FROM ({SKU_TABLE})
+"""
+
+DOCUMENTED_DAYS_OF_COVER = f"""
+SELECT product_id, units, pageviews,
+       (units * 1.5 + pageviews / 10) / greatest(units / 30, 0.1) AS days_of_cover
+FROM ({SKU_TABLE})
+"""
+
+_PCT_TEXT = "regexp_replace(CAST(round(CAST({x} AS DECIMAL(38,10)), 2) AS VARCHAR), '0+$', '')"
+ASIN_CONVERSION = f"""
+WITH c AS ({ASIN_CONVERSION_COUNTS}),
+t AS (SELECT *, {_PCT_TEXT.format(x='CASE WHEN pageviews > 0 THEN orders / pageviews * 100 ELSE 0 END')} AS txt
+      FROM c)
+SELECT asin, pageviews, orders,
+       (CASE WHEN ends_with(txt, '.') THEN txt || '0' ELSE txt END) || '%' AS conversion_pct
+FROM t
+"""
+
+IDEAL_CLUSTER_MAP = f"""
+WITH l AS (SELECT DISTINCT row_seq, asin, shipment_to_postal_code FROM shipped_orders),
+p AS (SELECT {_pin('pin_code')} AS pin, fulfilment_cluster, ideal_cluster, row_seq AS pin_seq
+      FROM pin_directory),
+j AS (SELECT l.asin, p.fulfilment_cluster, p.ideal_cluster, l.row_seq AS order_seq, p.pin_seq
+      FROM l JOIN p ON {_pin('l.shipment_to_postal_code')} = p.pin)
+SELECT asin, fulfilment_cluster,
+       arg_min(ideal_cluster, (order_seq, pin_seq)) FILTER (WHERE ideal_cluster IS NOT NULL) AS ideal_cluster
+FROM j GROUP BY asin, fulfilment_cluster
+"""
+
+_EXPORT_METRICS = f"""
+       {rnd("CASE WHEN spend > 0 THEN revenue * 0.7 / spend ELSE 0 END", 2)} AS roas,
+       {rnd("CASE WHEN revenue > 0 THEN spend / (revenue * 0.7) * 100 ELSE 0 END", 2)} AS tacos_pct,
+       {rnd("CASE WHEN page_views > 0 THEN orders / page_views * 100 ELSE 0 END", 2)} AS cvr_pct,
+       units * price AS cogs_total,
+       {rnd("revenue - units * price", 2)} AS gross_margin,
+       {rnd("CASE WHEN revenue > 0 THEN (revenue - units * price) / revenue * 100 ELSE 0 END", 2)}
+         AS gross_margin_pct,
+       {rnd("revenue - units * price - spend", 2)} AS net_profit,
+       {rnd("(CASE WHEN revenue > 0 THEN (revenue - units * price) / revenue * 100 ELSE 0 END) - (CASE WHEN revenue > 0 THEN spend / (revenue * 0.7) * 100 ELSE 0 END)", 2)}
+         AS contribution_margin_pct"""
+
+SKU_EXPORT = f"""
+WITH g AS (SELECT product_id, max(channel) AS platform, coalesce(max(portfolio), 'Unknown') AS portfolio,
+                  coalesce(max(category), 'Unknown') AS category,
+                  coalesce(max(subcategory), 'Unknown') AS subcategory, max(price)::DOUBLE AS price,
+                  sum(pageviews)::BIGINT AS page_views, sum(units)::BIGINT AS units,
+                  sum(orders)::BIGINT AS orders, sum(revenue_gross)::DOUBLE AS revenue,
+                  sum(total_spend)::DOUBLE AS spend, sum(spend_sp)::DOUBLE AS spend_sp,
+                  sum(spend_sb)::DOUBLE AS spend_sb, sum(spend_sd)::DOUBLE AS spend_sd
+           FROM ({UNIFIED_MART}) GROUP BY product_id)
+SELECT platform, product_id, portfolio, category, subcategory, page_views, units, orders,
+       {rnd('revenue', 2)} AS revenue, price, {rnd('spend', 2)} AS spend, {_EXPORT_METRICS},
+       {rnd('spend_sp', 2)} AS spend_sp, {rnd('spend_sb', 2)} AS spend_sb, {rnd('spend_sd', 2)} AS spend_sd
+FROM g
+"""
+
+MONTHLY_SKU_REPORT = f"""
+WITH d AS (SELECT DISTINCT row_seq, child_asin, page_views_total, units_ordered, ordered_product_sales,
+                           total_order_items FROM asin_daily WHERE ends_with(file_name, '-03-2026.csv')),
+s AS (SELECT {key('child_asin')} AS asin, sum({count('page_views_total')}) AS page_views,
+             sum({count('units_ordered')}) AS units, sum({count('total_order_items')}) AS orders,
+             sum({money('ordered_product_sales')}) AS revenue
+      FROM d WHERE {key('child_asin')} IS NOT NULL GROUP BY 1),
+p AS (SELECT {strip('asin')} AS asin, sum({money('spend')}) AS spend FROM asin_ad_spend
+      WHERE {date('report_date', '%Y-%m-%d', '%b %d, %Y')} BETWEEN DATE '2026-03-01' AND DATE '2026-03-31'
+        AND {strip('asin')} IS NOT NULL GROUP BY 1),
+l AS (SELECT *, {strip('product_id')} AS pid FROM listing_reports WHERE channel = 'A'),
+c AS (SELECT pid AS asin, portfolio, category, subcategory FROM l WHERE report = 'category' AND pid IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY pid ORDER BY row_seq) = 1),
+r AS (SELECT pid AS asin, {money('amount')} AS price FROM l WHERE report = 'price' AND pid IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY pid ORDER BY row_seq) = 1),
+k AS (SELECT asin FROM s UNION SELECT asin FROM p UNION SELECT asin FROM c UNION SELECT asin FROM r),
+j AS (SELECT k.asin,
+             CASE WHEN c.portfolio IS NULL OR {strip('c.portfolio')} = '' THEN 'Unknown' ELSE c.portfolio END AS portfolio,
+             CASE WHEN c.category IS NULL OR {strip('c.category')} = '' THEN 'Unknown' ELSE c.category END AS category,
+             CASE WHEN c.subcategory IS NULL OR {strip('c.subcategory')} = '' THEN 'Unknown' ELSE c.subcategory END
+               AS subcategory,
+             coalesce(s.page_views, 0)::BIGINT AS page_views, coalesce(s.units, 0)::BIGINT AS units,
+             coalesce(s.orders, 0)::BIGINT AS orders, coalesce(s.revenue, 0)::DOUBLE AS revenue,
+             coalesce(r.price, 0)::DOUBLE AS price, coalesce(p.spend, 0)::DOUBLE AS spend
+      FROM k LEFT JOIN s ON k.asin = s.asin LEFT JOIN p ON k.asin = p.asin
+      LEFT JOIN c ON k.asin = c.asin LEFT JOIN r ON k.asin = r.asin)
+SELECT asin, portfolio, category, subcategory, page_views, units, orders, {rnd('revenue', 2)} AS revenue,
+       price, {rnd('spend', 2)} AS spend, {_EXPORT_METRICS}
+FROM j
+"""
+
+
 # Output layout of each query with a reference: column name and DuckDB type.
 LAYOUTS: dict[str, tuple[str, str]] = {
     "ingest_asin_daily": (SALES_TABLE, "date DATE, asin VARCHAR, pageviews BIGINT, units BIGINT, "
@@ -652,6 +955,57 @@ LAYOUTS: dict[str, tuple[str, str]] = {
     "validate_fc_stock": (VALIDATE_FC_STOCK, 'report VARCHAR, row BIGINT, "column" VARCHAR, '
                           "value VARCHAR, message VARCHAR, asin VARCHAR"),
     "validation_summary": (VALIDATION_SUMMARY, "report VARCHAR, errors BIGINT"),
+    "kpi_growth": (KPI_GROWTH, "cm_revenue DOUBLE, pm_revenue DOUBLE, mom_growth DOUBLE, "
+                   "yoy_growth DOUBLE, prev_mom DOUBLE, prev_yoy DOUBLE, mom_spend_growth DOUBLE, "
+                   "mom_roas_change DOUBLE, mom_tacos_change DOUBLE"),
+    "platform_split": (PLATFORM_SPLIT, "channel VARCHAR, revenue DOUBLE, pct DOUBLE, growth DOUBLE"),
+    "portfolio_units_top10": (PORTFOLIO_UNITS_TOP10, "rank INTEGER, portfolio VARCHAR, units BIGINT"),
+    "month_forecast_series": (MONTH_FORECAST_SERIES, "day INTEGER, actual DOUBLE, forecast DOUBLE, "
+                              "target DOUBLE, daily_avg DOUBLE"),
+    "profit_waterfall": (PROFIT_WATERFALL, "step INTEGER, label VARCHAR, value DOUBLE"),
+    "inventory_status": (INVENTORY_STATUS, "product_id VARCHAR, category VARCHAR, units BIGINT, "
+                         "revenue DOUBLE, status VARCHAR, status_class VARCHAR, avg_units DOUBLE"),
+    "inventory_summary": (INVENTORY_SUMMARY, "in_stock BIGINT, low_stock BIGINT, oos BIGINT, "
+                          "overstock BIGINT, active_skus BIGINT, lost_sales DOUBLE, "
+                          "skus_affected BIGINT, orders_lost BIGINT"),
+    "inventory_position": (INVENTORY_POSITION, "label VARCHAR, revenue DOUBLE, pct DOUBLE"),
+    "business_health_score": (BUSINESS_HEALTH_SCORE, "score BIGINT, growth BIGINT, "
+                              "profitability BIGINT, inventory BIGINT, operations BIGINT"),
+    "priority_actions": (PRIORITY_ACTIONS, "rank INTEGER, title VARCHAR, priority VARCHAR"),
+    "marketing_card": (MARKETING_CARD, "ad_spend DOUBLE, ad_spend_change DOUBLE, roas DOUBLE, "
+                       "roas_change_pct DOUBLE, tacos DOUBLE, tacos_change DOUBLE, "
+                       "ad_spend_sku_count BIGINT, selling_sku_count BIGINT, "
+                       "zero_sales_pageviews BIGINT"),
+    "filter_values": (FILTER_VALUES, "field VARCHAR, value VARCHAR"),
+    "category_performance": (CATEGORY_PERFORMANCE, "category VARCHAR, revenue DOUBLE, growth DOUBLE, "
+                             "contribution DOUBLE"),
+    "portfolio_performance": (PORTFOLIO_PERFORMANCE, "portfolio VARCHAR, revenue DOUBLE, "
+                              "growth DOUBLE, contribution DOUBLE"),
+    "top_products": (TOP_PRODUCTS, "rank INTEGER, product_id VARCHAR, portfolio VARCHAR, "
+                     "revenue DOUBLE, growth DOUBLE"),
+    "declining_products": (DECLINING_PRODUCTS, "rank INTEGER, product_id VARCHAR, "
+                           "cm_revenue DOUBLE, pm_revenue DOUBLE, mom_growth DOUBLE"),
+    "average_order_value": (AVERAGE_ORDER_VALUE, "product_id VARCHAR, revenue DOUBLE, orders BIGINT, "
+                            "aov DOUBLE"),
+    "documented_stock_flags": (DOCUMENTED_STOCK_FLAGS, 'product_id VARCHAR, pageviews BIGINT, '
+                               'orders BIGINT, units BIGINT, oos BOOLEAN, low BOOLEAN, "over" BOOLEAN'),
+    "documented_days_of_cover": (DOCUMENTED_DAYS_OF_COVER, "product_id VARCHAR, units BIGINT, "
+                                 "pageviews BIGINT, days_of_cover DOUBLE"),
+    "asin_conversion": (ASIN_CONVERSION, "asin VARCHAR, pageviews BIGINT, orders BIGINT, "
+                        "conversion_pct VARCHAR"),
+    "ideal_cluster_map": (IDEAL_CLUSTER_MAP, "asin VARCHAR, fulfilment_cluster VARCHAR, "
+                          "ideal_cluster VARCHAR"),
+    "sku_export": (SKU_EXPORT, "platform VARCHAR, product_id VARCHAR, portfolio VARCHAR, "
+                   "category VARCHAR, subcategory VARCHAR, page_views BIGINT, units BIGINT, "
+                   "orders BIGINT, revenue DOUBLE, price DOUBLE, spend DOUBLE, roas DOUBLE, "
+                   "tacos_pct DOUBLE, cvr_pct DOUBLE, cogs_total DOUBLE, gross_margin DOUBLE, "
+                   "gross_margin_pct DOUBLE, net_profit DOUBLE, contribution_margin_pct DOUBLE, "
+                   "spend_sp DOUBLE, spend_sb DOUBLE, spend_sd DOUBLE"),
+    "monthly_sku_report": (MONTHLY_SKU_REPORT, "asin VARCHAR, portfolio VARCHAR, category VARCHAR, "
+                           "subcategory VARCHAR, page_views BIGINT, units BIGINT, orders BIGINT, "
+                           "revenue DOUBLE, price DOUBLE, spend DOUBLE, roas DOUBLE, tacos_pct DOUBLE, "
+                           "cvr_pct DOUBLE, cogs_total DOUBLE, gross_margin DOUBLE, "
+                           "gross_margin_pct DOUBLE, net_profit DOUBLE, contribution_margin_pct DOUBLE"),
 }
 
 
