@@ -47,9 +47,17 @@ class TableStore:
         except AnalysisException:
             return None
 
-    def write(self, name: str, batch: int, df: DataFrame) -> DataFrame:
-        """Write version ``batch`` (replacing a partial earlier attempt) and read it back."""
-        df.write.mode("overwrite").parquet(self.path(name, batch))
+    def write(self, name: str, batch: int, df: DataFrame,
+              partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write version ``batch`` (replacing a partial earlier attempt) and read it back.
+
+        ``partition_by`` lays the version out in folders per value (e.g. per
+        day for marts) so readers filtering on it skip whole folders.
+        """
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.path(name, batch))
         return self.spark.read.parquet(self.path(name, batch))
 
     def upsert(self, name: str, batch: int, incoming: DataFrame, keys: Sequence[str],

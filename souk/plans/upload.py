@@ -90,11 +90,24 @@ def run_upload_batch(tables, store: TableStore, batch: int = 1,
             stored[name] = store.upsert(name, batch, incoming, keys)
         say(f"batch {batch}: {name} upserted from {raw_name}")
     built = StoredMarts(stored)
-    mart_a = store.write("mart_a", batch, built.mart_a)
-    mart_b = store.write("mart_b", batch, built.mart_b)
+    # marts are laid out per day: dashboard windows read only the days they cover
+    mart_a = store.write("mart_a", batch, built.mart_a, partition_by=["date"])
+    mart_b = store.write("mart_b", batch, built.mart_b, partition_by=["date"])
     say(f"batch {batch}: marts rebuilt")
     store.write("data_version", batch,
                 store.spark.range(1).select(F.lit(batch).alias("batch"),
                                             F.current_timestamp().alias("built_at")))
     say(f"batch {batch}: cached dashboard results marked stale")
     return marts.unify(mart_a, mart_b)
+
+
+def stored_unified(store: TableStore, batch: int, platform: str | None = None) -> DataFrame:
+    """The unified mart of the marts written by upload batch ``batch``.
+
+    Dashboard sections run on it exactly as on marts built from raw reports;
+    their date windows become partition filters on the per-day folders.
+    """
+    mart_a, mart_b = store.read("mart_a", batch), store.read("mart_b", batch)
+    if mart_a is None or mart_b is None:
+        raise FileNotFoundError(f"no marts written for batch {batch} under {store.root}")
+    return marts.unify(mart_a, mart_b, platform)

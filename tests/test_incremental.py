@@ -128,3 +128,17 @@ def test_upload_batch_equals_unified_mart(spark, base, tmp_path):
     for got in (first, second):
         ok, msg = same_rows(got, want)
         assert ok, msg
+
+
+def test_dashboard_on_stored_marts(spark, base, tmp_path):
+    from souk.plans import dashboard as D
+    from souk.plans import upload
+    root = str(tmp_path / "upload")
+    jobs.report_upload_batch(spark, base, root, batch=1)
+    stored = upload.stored_unified(TableStore(spark, root), 1)
+    got = D.kpi_row(stored, "2026-04-01", "2026-04-30")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "date" in plan
+    want = jobs.kpi_row(spark, base, "2026-04-01", "2026-04-30")
+    ok, msg = same_rows([tuple(got.first())], [tuple(want.first())])
+    assert ok, msg
