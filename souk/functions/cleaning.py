@@ -101,3 +101,9 @@ def ad_type(c: str | Column) -> Column:
     for name, code in AD_TYPE_NAMES.items():
         out = F.when(u == name, F.lit(code)).otherwise(out)
     return out
+
+
+def day_count(c: str | Column) -> Column:
+    """Whole days from text such as '15 days' or '30'; anything else gives 0."""
+    first = F.element_at(F.split(strip(c), r"\s+"), 1)
+    return F.coalesce(first.try_cast("int"), F.lit(0))
