@@ -613,27 +613,33 @@ def formatted_kpis(unified: DataFrame, win: W.Windows, sku: DataFrame | None = N
 
 
 def filter_values(mart_a: DataFrame, mart_b: DataFrame, platform: str | None = None) -> DataFrame:
-    """Distinct filter options per field across both marts."""
+    """Distinct filter options per field across both marts.
+
+    Every mart row emits its candidate (field, value) pairs, including the
+    platform of a listed product, so one distinct over one scan of each mart
+    yields all fields.
+    """
+    def usable(v: Column) -> Column:
+        return v.isNotNull() & (F.trim(v) != "") & ~v.isin("nan", "None", "null")
+
+    def pairs(df: DataFrame, key: str, code: str) -> DataFrame:
+        k = F.col(key)
+        cands = [F.struct(F.lit(key).alias("field"), k.alias("value")),
+                 F.struct(F.lit("platform").alias("field"),
+                          F.when(usable(k), F.lit(code)).alias("value"))]
+        cands += [F.struct(F.lit(f).alias("field"), F.col(f).alias("value"))
+                  for f in ("category", "portfolio", "subcategory")]
+        return df.select(F.explode(F.array(*cands)).alias("r")).select("r.*")
+
     parts = []
     if platform in (None, "A"):
-        parts.append(mart_a.select(F.col("asin").alias("asin"), F.lit(None).cast("string").alias("fsn"),
-                                   "category", "portfolio", "subcategory"))
+        parts.append(pairs(mart_a, "asin", "A"))
     if platform in (None, "B"):
-        parts.append(mart_b.select(F.lit(None).cast("string").alias("asin"), F.col("fsn").alias("fsn"),
-                                   "category", "portfolio", "subcategory"))
+        parts.append(pairs(mart_b, "fsn", "B"))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    fields = ["asin", "fsn", "category", "portfolio", "subcategory"]
-    long = rows.select(F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value"))
-                                           for f in fields])).alias("r")).select("r.*")
-    v = F.col("value")
-    clean = long.where(v.isNotNull() & (F.trim(v) != "") & ~v.isin("nan", "None", "null")).distinct()
-    platforms = (clean.where(F.col("field").isin("asin", "fsn"))
-                 .select(F.lit("platform").alias("field"),
-                         F.when(F.col("field") == "asin", F.lit("A")).otherwise(F.lit("B")).alias("value"))
-                 .distinct())
-    return clean.unionByName(platforms).orderBy("field", "value")
+    return rows.where(usable(F.col("value"))).distinct().orderBy("field", "value")
 
 
 def average_order_value(unified: DataFrame, start=None, end=None) -> DataFrame:

@@ -128,10 +128,37 @@ def monthly_sku_report(asin_daily: DataFrame, asin_ad_spend: DataFrame, listing_
     prc = first_by(listing.where(F.col("report") == "price")
                    .select(F.col("pid").alias("asin"), C.money("amount").alias("price"), "row_seq"),
                    ["asin"]).drop("row_seq")
-    keys = (sales.select("asin").unionByName(spend.select("asin"))
-            .unionByName(cat.select("asin")).unionByName(prc.select("asin")).distinct())
-    j = (keys.join(sales, "asin", "left").join(spend, "asin", "left")
-         .join(cat, "asin", "left").join(prc, "asin", "left"))
+    # each input is read once: stack them per ASIN and merge with one aggregation
+    # (every input has at most one row per ASIN, so max/first pick its value)
+    n = F.lit(None)
+    parts = [
+        sales.select("asin", "page_views", "units", "orders", "revenue",
+                     n.cast(TOTAL).alias("spend"), n.cast("string").alias("portfolio"),
+                     n.cast("string").alias("category"), n.cast("string").alias("subcategory"),
+                     n.cast(C.MONEY).alias("price")),
+        spend.select("asin", n.cast("bigint").alias("page_views"), n.cast("bigint").alias("units"),
+                     n.cast("bigint").alias("orders"), n.cast(TOTAL).alias("revenue"), "spend",
+                     n.cast("string").alias("portfolio"), n.cast("string").alias("category"),
+                     n.cast("string").alias("subcategory"), n.cast(C.MONEY).alias("price")),
+        cat.select("asin", n.cast("bigint").alias("page_views"), n.cast("bigint").alias("units"),
+                   n.cast("bigint").alias("orders"), n.cast(TOTAL).alias("revenue"),
+                   n.cast(TOTAL).alias("spend"), "portfolio", "category", "subcategory",
+                   n.cast(C.MONEY).alias("price")),
+        prc.select("asin", n.cast("bigint").alias("page_views"), n.cast("bigint").alias("units"),
+                   n.cast("bigint").alias("orders"), n.cast(TOTAL).alias("revenue"),
+                   n.cast(TOTAL).alias("spend"), n.cast("string").alias("portfolio"),
+                   n.cast("string").alias("category"), n.cast("string").alias("subcategory"), "price"),
+    ]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    has_dims = F.col("portfolio").isNotNull() | F.col("category").isNotNull() | \
+        F.col("subcategory").isNotNull()
+    j = stacked.groupBy("asin").agg(
+        *[F.max(c).alias(c) for c in ("page_views", "units", "orders", "revenue", "spend", "price")],
+        # dimensions come from the category line as a whole (never mixed across inputs)
+        F.max_by(F.struct("portfolio", "category", "subcategory"), has_dims.cast("int")).alias("d"))
+    j = j.select("*", "d.portfolio", "d.category", "d.subcategory").drop("d")
 
     def dim(c):
         return F.when(F.col(c).isNull() | (C.strip(c) == ""), F.lit("Unknown")).otherwise(F.col(c))
