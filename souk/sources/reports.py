@@ -21,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Required header names per report type, as they appear in the exported files.
+# Required header names per report type, as they appear in the exported files;
+# "A|B" accepts either name. Names are compared trimmed and case-insensitively.
 REQUIRED_HEADERS: dict[str, list[str]] = {
     "asin_daily": ["(Child) ASIN", "Page Views - Total", "Units Ordered", "Ordered Product Sales",
                    "Total Order Items"],
@@ -35,8 +36,8 @@ REQUIRED_HEADERS: dict[str, list[str]] = {
     "campaign_map": ["campaign_id", "campaign_name", "Date", "fsn_id"],
     "campaign_spend": ["Campaign ID", "Advertised FSN ID", "Ad Spend"],
     "coupons": ["Flipkart Serial Number", "Coupon Value"],
-    "shipped_orders": ["ASIN", "Customer Shipment Date", "Quantity", "Amazon Order Id",
-                       "Shipment To Postal Code"],
+    "shipped_orders": ["ASIN|Child ASIN", "Customer Shipment Date", "Quantity|Qty",
+                       "Amazon Order Id|Order Id", "Shipment To Postal Code|Postal Code"],
     "fc_stock": ["ASIN", "Location", "Disposition", "Ending Warehouse Balance"],
     "inbound_shipments": ["ASIN", "CLUSTER", "FC", "STATUS", "FINAL QTY", "ID", "APPOINTMENT DATE"],
     "fc_directory": ["FC CODE", "FC TYPE", "CLUSTER NAME", "ZONE"],
@@ -54,6 +55,13 @@ def _report_headers(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "report string, required array<string>")
 
 
+def missing_headers(required: Column, names: Column) -> Column:
+    """Required entries (each 'A|B|...') of which no alternative is among ``names``."""
+    have = F.transform(names, lambda x: F.upper(x))
+    return F.filter(required, lambda req: ~F.exists(
+        F.split(req, r"\|"), lambda alt: F.array_contains(have, F.upper(F.trim(alt)))))
+
+
 def report_from_folder(path: Column) -> Column:
     """Report type of an uploaded file stored under ``.../report=<type>/...``."""
     t = F.regexp_extract(path, r"/report=([^/]+)/", 1)
@@ -61,7 +69,7 @@ def report_from_folder(path: Column) -> Column:
 
 
 def header_names(line: Column) -> Column:
-    """Column names of a CSV header line (quotes removed, trimmed)."""
+    """Column names of a CSV header line (quotes removed, trimmed; case is compared later)."""
     return F.transform(F.split(line, ","), lambda x: F.trim(F.regexp_replace(x, '"', "")))
 
 
@@ -109,7 +117,7 @@ def check_report_files(spark: SparkSession, folder: str, report_of=report_from_f
     reports = F.broadcast(_report_headers(spark))
     cand = (leading.withColumn("report", report_of(F.col("path")))
             .join(reports, "report", "inner")
-            .withColumn("missing", F.array_except("required", header_names(F.col("value")))))
+            .withColumn("missing", missing_headers(F.col("required"), header_names(F.col("value")))))
     header = cand.groupBy("path").agg(
         F.min(F.when(F.size("missing") == 0, F.col("idx"))).alias("header_idx"),
         F.min_by("missing", F.col("idx")).alias("missing_in_first"))

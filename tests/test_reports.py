@@ -30,6 +30,8 @@ def test_file_checks(spark, tmp_path):
     _write(root, "asin_ad_spend", "spend.csv", b"Date,Ad Account,Ad Type,ASIN\n2026-03-01,A,SP,B0TEST0001\n")
     _write(root, "fsn_traffic", "empty.csv", b"")
     _write(root, "mystery", "x.csv", b"a,b\n1,2\n")
+    _write(root, "shipped_orders", "orders.csv",
+           b" child asin ,CUSTOMER SHIPMENT DATE,Qty,Order Id,Postal Code\nB0TEST0001,2026-03-01T10:00:00+05:30,1,O-1,560001\n")
     uploaded = ["file:" + os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs]
     got = {os.path.basename(r.file): r
            for r in reports.check_report_files(spark, root, uploaded=uploaded).collect()}
@@ -40,6 +42,7 @@ def test_file_checks(spark, tmp_path):
     assert got["spend.csv"].error == "Missing required columns: Spend"
     assert got["empty.csv"].error == "File is empty or unreadable" and not got["empty.csv"].readable
     assert got["x.csv"].error == "Unknown report type"
+    assert got["orders.csv"].error is None and got["orders.csv"].data_lines == 1
     checks = reports.check_report_files(spark, root)
     lines = {r.line for r in reports.report_lines(spark, root, checks, "pin_directory").collect()}
     assert lines == {"560001\xa0,ALPHA_CLUSTER,ALPHA_CLUSTER,SOUTH"}
