@@ -57,6 +57,18 @@ def fc_map(fc_directory: DataFrame) -> DataFrame:
     return first_by(fc_directory.where(F.col("fc_code").isNotNull()), ["fc_code"]).drop("row_seq")
 
 
+# Zones of the standard clusters, used only when the fulfilment-centre
+# directory lists none at all (cluster code and the zone it is reported under).
+STANDARD_CLUSTER_ZONES = [
+    ("CHN_CLUSTER", "CHENNAI"), ("NAG_CLUSTER", "NAGPUR"), ("GAA_CLUSTER", "GUWAHATI"),
+    ("PAT_CLUSTER", "PATNA"), ("SAT_CLUSTER", "LUDHIANA"), ("PUN_CLUSTER", "PUNE"),
+    ("AMD_CLUSTER", "AHMEDABAD"), ("HRA_CLUSTER", "DELHI"), ("BLR_CLUSTER", "BANGALORE"),
+    ("IND_CLUSTER", "INDORE"), ("BOM_CLUSTER", "MUMBAI"), ("BHU_CLUSTER", "BHUBANESWAR"),
+    ("JAI_CLUSTER", "JAIPUR"), ("COI_CLUSTER", "COIMBATORE"), ("HYD_CLUSTER", "HYDERABAD"),
+    ("LKO_CLUSTER", "LUCKNOW"), ("KOL_CLUSTER", "KOLKATA"), ("HUB_CLUSTER", "HUBLI"),
+]
+
+
 def zone_of_cluster(fc_directory: DataFrame) -> DataFrame:
     """Zone of each cluster name from its first directory line."""
     rows = fc_directory.where(F.col("cluster_name").isNotNull()).select(
@@ -64,6 +76,19 @@ def zone_of_cluster(fc_directory: DataFrame) -> DataFrame:
     return first_by(rows, ["cluster"]).drop("row_seq")
 
 
+def plan_zones(fc_directory: DataFrame) -> DataFrame:
+    """Zones for the plan: the directory's, or the standard table when it has no zones.
+
+    The fallback is chosen inside the plan (a one-row count joined to the
+    18-row table), so no job runs just to decide it.
+    """
+    found = zone_of_cluster(fc_directory).where(F.col("zone").isNotNull())
+    spark = fc_directory.sparkSession
+    standard = spark.createDataFrame(STANDARD_CLUSTER_ZONES, "cluster string, zone string")
+    none_found = found.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 0)
+    return found.unionByName(standard.crossJoin(F.broadcast(none_found)).drop("n"))
+
+
 def master_sets(fc_directory: DataFrame, pin_directory: DataFrame,
                 assortment: DataFrame) -> DataFrame:
     """Reference value lists used by validation and the plan, one row per (set, value)."""
@@ -379,7 +404,7 @@ class Replenishment:
         ASIN's cluster rows (a few dozen per ASIN), so no second aggregate is
         joined back."""
         def build():
-            zones = zone_of_cluster(self.t.fc_directory)
+            zones = plan_zones(self.t.fc_directory)
             per_asin = Window.partitionBy("asin")
             d = self.demand.select(
                 "*", national_doc(F.sum("stock_qty").over(per_asin),

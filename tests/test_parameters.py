@@ -25,3 +25,15 @@ def test_tenant_scope(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b"), (1, "c")], "tenant_id int, v string")
     assert sorted(r.v for r in tenant_scope(rows, users, 3).collect()) == ["a", "c"]
     assert [r.v for r in tenant_scope(rows, users, 2).collect()] == ["b"]
+
+
+def test_plan_zones_fall_back_only_without_directory_zones(spark):
+    from souk.plans.replenishment import plan_zones
+    from souk.sources.tables import SCHEMAS
+    # made-up directory rows for the test
+    fc = spark.createDataFrame([(1, "AB1", "AMAZON", "NORTH_CLUSTER", "NORTH"),
+                                (2, "AB2", "AMAZON", "NORTH_CLUSTER", "EAST")], SCHEMAS["fc_directory"])
+    assert [tuple(r) for r in plan_zones(fc).collect()] == [("NORTH_CLUSTER", "NORTH")]
+    empty = spark.createDataFrame([], SCHEMAS["fc_directory"])
+    zones = dict(tuple(r) for r in plan_zones(empty).collect())
+    assert len(zones) == 18 and zones["BLR_CLUSTER"] == "BANGALORE"
