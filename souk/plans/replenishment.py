@@ -5,9 +5,10 @@ expected stock-out dates.
 Plan shape: every per-(asin, cluster) summary is an aggregate partitioned on
 its key; the three summaries are folded into one fact row per key (one
 shuffle) and joined once to the plan grid. Master data (pins, fulfilment
-centres) is joined with a size-checked broadcast so the large order table is
-never shuffled for a lookup. The hot ASIN that holds a large share of order
-lines only meets hash aggregates with map-side combine.
+centres) is catalogue-sized: Spark broadcasts it when its size is under the
+broadcast threshold, so the large order table is not shuffled for a lookup
+(a larger directory falls back to a sort-merge join). The hot ASIN that holds
+a large share of order lines only meets hash aggregates with map-side combine.
 """
 
 from __future__ import annotations
@@ -120,8 +121,8 @@ def master_sets(fc_directory: DataFrame, pin_directory: DataFrame,
 def order_lines(shipped_orders: DataFrame, pins: DataFrame) -> DataFrame:
     """Order lines once each, with date, normalised pin, cluster and zone.
 
-    Unknown pins get cluster and zone 'N/A'. The pin map is broadcast after a
-    bounded size check; the order table is not shuffled for this lookup.
+    Unknown pins get cluster and zone 'N/A'. The pin map (one row per pin) is
+    broadcast by size, so the order table is not shuffled for this lookup.
     """
     lines = lines_once(shipped_orders, "amazon_order_id", "asin", "customer_shipment_date",
                        "quantity", "shipment_to_postal_code", "product_amount",
@@ -268,9 +269,9 @@ def _valid_cluster(c: Column) -> Column:
 def sku_cluster_grid(asins: DataFrame, clusters: DataFrame) -> DataFrame:
     """Every ASIN paired with every valid cluster.
 
-    The cluster list is a catalogue of a few dozen warehouse regions; it is
-    broadcast after a bounded size check, so each ASIN partition expands
-    locally and nothing is shuffled for the pairing itself.
+    The cluster list is a catalogue of a few dozen warehouse regions, read
+    from the written summary, so Spark knows its size and broadcasts it: each
+    ASIN partition expands locally and nothing is shuffled for the pairing.
     """
     a = asins.where(F.col("asin").isNotNull()).distinct()
     c = clusters.where(_valid_cluster(F.col("cluster"))).distinct()

@@ -1,8 +1,9 @@
 """Validation of warehouse inputs against master data and recency rules.
 
 Each report is checked in one pass: the master lists (FC codes, ASINs,
-clusters, pins) are attached by broadcast left joins after a size check, every
-rule yields an optional error struct, and ``explode`` over the non-null ones
+clusters, pins) are attached by left joins that Spark broadcasts while they are
+under the broadcast threshold, every rule yields an optional error struct, and
+``explode`` over the non-null ones
 emits one error row per failed check per line. Lines read twice (same
 ``row_seq``) are checked once.
 """
