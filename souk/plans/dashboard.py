@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions import formatting as fmt
@@ -91,59 +91,71 @@ def present_sku_table(sku: DataFrame) -> DataFrame:
     return out.orderBy(F.col("revenue").desc(), F.col("product_id"))
 
 
-def _period_names(spark: SparkSession, names: list[str]) -> DataFrame:
-    return spark.range(1).select(F.explode(F.array(*[F.lit(n) for n in names])).alias("period"))
-
-
 KPI_COLUMNS = ["revenue", "az_revenue", "fk_revenue", "orders", "az_orders", "fk_orders",
                "units", "az_units", "fk_units", "pageviews", "spend", "az_spend", "fk_spend",
                "active_skus", "cogs", "roas", "conversion", "tacos", "gross_margin",
                "gross_margin_pct", "net_profit", "contribution_margin", "ad_spend_sku_count",
                "selling_sku_count", "zero_sales_pageviews"]
 
+# KPI sums: output name -> (SKU-table column, rows counted) ; None column = count of rows
+_MONEY_SUMS = {"revenue": "revenue", "az_revenue": "az_revenue", "fk_revenue": "fk_revenue",
+               "spend": "total_spend", "az_spend": "az_spend", "fk_spend": "fk_spend"}
+_COUNT_SUMS = {"orders": "orders", "az_orders": "az_orders", "fk_orders": "fk_orders",
+               "units": "units", "az_units": "az_units", "fk_units": "fk_units",
+               "pageviews": "pageviews"}
+
 
-def kpi_rows(sku_by_period: DataFrame, names: list[str]) -> DataFrame:
-    """One KPI row per window name (zeros for a window without rows)."""
-    sums = (sku_by_period.groupBy("period").agg(
-        F.sum("revenue").alias("revenue"), F.sum("az_revenue").alias("az_revenue"),
-        F.sum("fk_revenue").alias("fk_revenue"), F.sum("orders").alias("orders"),
-        F.sum("az_orders").alias("az_orders"), F.sum("fk_orders").alias("fk_orders"),
-        F.sum("units").alias("units"), F.sum("az_units").alias("az_units"),
-        F.sum("fk_units").alias("fk_units"), F.sum("pageviews").alias("pageviews"),
-        F.sum("total_spend").alias("spend"), F.sum("az_spend").alias("az_spend"),
-        F.sum("fk_spend").alias("fk_spend"), F.count(F.lit(1)).alias("active_skus"),
-        F.count_if(F.col("total_spend") > 0).alias("ad_spend_sku_count"),
-        F.count_if(F.col("orders") > 0).alias("selling_sku_count"),
-        F.sum(F.when(F.col("orders") == 0, F.col("pageviews"))).alias("zero_sales_pageviews")))
-    base = _period_names(sku_by_period.sparkSession, names).join(sums, "period", "left")
-    money = ["revenue", "az_revenue", "fk_revenue", "spend", "az_spend", "fk_spend"]
-    counts = ["orders", "az_orders", "fk_orders", "units", "az_units", "fk_units", "pageviews",
-              "active_skus", "ad_spend_sku_count", "selling_sku_count", "zero_sales_pageviews"]
-    filled = base.select(
-        "period",
-        *[F.coalesce(dbl(c), F.lit(0.0)).alias(c) for c in money],
-        *[F.coalesce(F.col(c).cast("bigint"), F.lit(0).cast("bigint")).alias(c) for c in counts])
-    rev, spend = F.col("revenue"), F.col("spend")
-    gm_pct = F.when(rev > 0, F.lit(100.0)).otherwise(F.lit(0.0))
-    t = tacos(spend, rev)
-    return filled.select(
-        "period", *[F.col(c) for c in KPI_COLUMNS[:13]], "active_skus",
-        F.lit(0.0).alias("cogs"),
-        F.round(roas(rev, spend), 2).alias("roas"),
-        F.round(conversion("orders", "pageviews"), 2).alias("conversion"),
-        F.round(t, 2).alias("tacos"),
-        rev.alias("gross_margin"),
-        F.round(gm_pct, 2).alias("gross_margin_pct"),
-        (rev - spend).alias("net_profit"),
-        F.round(gm_pct - t, 1).alias("contribution_margin"),
-        "ad_spend_sku_count", "selling_sku_count", "zero_sales_pageviews")
+def kpi_wide(sku_by_period: DataFrame, prefixes: dict[str, str]) -> DataFrame:
+    """KPI rows of several windows side by side in one row (columns ``<prefix><kpi>``).
+
+    One global aggregation with conditional sums per window reads the SKU
+    table once, so current and comparison KPIs never re-plan their input
+    twice; a window without rows gives zeros.
+    """
+    aggs = []
+    for prefix, period in prefixes.items():
+        mine = F.col("period") == period
+
+        def s(c, mine=mine):
+            return F.sum(F.when(mine, F.col(c)))
+
+        aggs += [s(src).alias(f"{prefix}{name}") for name, src in _MONEY_SUMS.items()]
+        aggs += [s(src).alias(f"{prefix}{name}") for name, src in _COUNT_SUMS.items()]
+        aggs += [F.count_if(mine).alias(f"{prefix}active_skus"),
+                 F.count_if(mine & (F.col("total_spend") > 0)).alias(f"{prefix}ad_spend_sku_count"),
+                 F.count_if(mine & (F.col("orders") > 0)).alias(f"{prefix}selling_sku_count"),
+                 F.sum(F.when(mine & (F.col("orders") == 0), F.col("pageviews")))
+                 .alias(f"{prefix}zero_sales_pageviews")]
+    sums = sku_by_period.agg(*aggs)
+    cols = []
+    for prefix in prefixes:
+        def c(name, prefix=prefix):
+            return F.col(f"{prefix}{name}")
+        money = {n: F.coalesce(dbl(c(n)), F.lit(0.0)) for n in _MONEY_SUMS}
+        counts = {n: F.coalesce(c(n).cast("bigint"), F.lit(0).cast("bigint"))
+                  for n in list(_COUNT_SUMS) + ["active_skus", "ad_spend_sku_count",
+                                                "selling_sku_count", "zero_sales_pageviews"]}
+        rev, spend = money["revenue"], money["spend"]
+        gm_pct = F.when(rev > 0, F.lit(100.0)).otherwise(F.lit(0.0))
+        t = tacos(spend, rev)
+        values = {**money, **counts,
+                  "cogs": F.lit(0.0),
+                  "roas": F.round(roas(rev, spend), 2),
+                  "conversion": F.round(conversion(counts["orders"], counts["pageviews"]), 2),
+                  "tacos": F.round(t, 2),
+                  "gross_margin": rev,
+                  "gross_margin_pct": F.round(gm_pct, 2),
+                  "net_profit": rev - spend,
+                  "contribution_margin": F.round(gm_pct - t, 1)}
+        cols += [values[k].alias(f"{prefix}{k}") for k in KPI_COLUMNS]
+    return sums.select(*cols)
 
 
 def kpi_row(unified: DataFrame, start=None, end=None, sku: DataFrame | None = None) -> DataFrame:
     """Headline KPIs of one window (``sku``: a precomputed tagged SKU table to reuse)."""
     if sku is None:
         sku = sku_table_by_period(unified, {CUR: (W.as_date(start), W.as_date(end))})
-    return kpi_rows(sku, [CUR]).select(*KPI_COLUMNS)
+    return kpi_wide(sku, {"": CUR})
 
 
 def sku_tables(unified: DataFrame, win: W.Windows) -> DataFrame:
@@ -158,16 +170,14 @@ def current(sku: DataFrame) -> DataFrame:
 
 def _both(unified: DataFrame, win: W.Windows,
           sku: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """SKU tables (tagged) and KPI rows of the current and comparison windows."""
+    """SKU tables (tagged) and one row of KPIs of both windows (``c_`` / ``p_`` columns)."""
     sku = sku if sku is not None else sku_tables(unified, win)
-    return sku, kpi_rows(sku, [CUR, PREV])
+    return sku, kpi_wide(sku, {"c_": CUR, "p_": PREV})
 
 
 def _cur_prev(kpis: DataFrame) -> DataFrame:
-    """KPI rows of both windows as one row with ``c_`` / ``p_`` prefixed columns."""
-    c = kpis.where(F.col("period") == CUR).select(*[F.col(k).alias(f"c_{k}") for k in KPI_COLUMNS])
-    p = kpis.where(F.col("period") == PREV).select(*[F.col(k).alias(f"p_{k}") for k in KPI_COLUMNS])
-    return c.crossJoin(p)  # both sides have exactly one row
+    """KPIs of both windows as one row (already side by side)."""
+    return kpis
 
 
 def period_comparison(unified: DataFrame, win: W.Windows, sku: DataFrame | None = None) -> DataFrame:
@@ -385,7 +395,9 @@ def inventory_status_of(sku: DataFrame) -> DataFrame:
 
 
 def inventory_status(unified: DataFrame, win: W.Windows, sku: DataFrame | None = None) -> DataFrame:
-    return inventory_status_of(current(sku) if sku is not None else sku_table(unified, *win.current))
+    # the average and the per-product rows both read the SKU table: written once
+    return inventory_status_of(current(sku) if sku is not None
+                               else materialize(sku_table(unified, *win.current)))
 
 
 def inventory_summary_of(status: DataFrame) -> DataFrame:
@@ -425,9 +437,13 @@ def inventory_position(unified: DataFrame, win: W.Windows, sku: DataFrame | None
 
 
 def with_total(df: DataFrame, col_name: str) -> DataFrame:
-    """Attach the grand total of ``col_name`` (a one-row aggregate, broadcast)."""
-    total = df.agg(F.sum(col_name).alias("total"))
-    return df.crossJoin(F.broadcast(total))
+    """Attach the grand total of ``col_name`` to every row of a small grouped result.
+
+    ``df`` holds one row per category or portfolio (a few dozen rows), so a
+    window over all of it is cheap, and unlike joining back a separate total
+    it reads its input once.
+    """
+    return df.withColumn("total", F.sum(col_name).over(Window.partitionBy()))
 
 
 def _grouped_performance(sku: DataFrame, dim: str) -> DataFrame:
@@ -479,17 +495,20 @@ def top_products(unified: DataFrame, win: W.Windows, k: int = 5,
 
 def declining_products(unified: DataFrame, win: W.Windows, k: int = 5, as_of=None,
                        sku: DataFrame | None = None) -> DataFrame:
+    """Products of the current window whose revenue fell from last month to this month.
+
+    One grouping of the mart gives each product's presence in the window and
+    its revenue in both calendar months, so the mart is read once.
+    """
     as_of = W.as_date(as_of) or W.DEFAULT_AS_OF
     cm = (W.month_start(as_of), as_of)
     pm = W.prev_month(as_of)
-    candidates = (current(sku) if sku is not None else sku_table(unified, *win.current)) \
-        .select("product_id")
     d = F.col("date")
-    monthly = (unified.where((d >= F.lit(pm[0])) & (d <= F.lit(as_of)))
-               .groupBy("product_id").agg(
-                   F.sum(F.when(in_range(d, cm), F.col("revenue_net"))).alias("cm"),
-                   F.sum(F.when(in_range(d, pm), F.col("revenue_net"))).alias("pm")))
-    joined = candidates.join(monthly, "product_id", "left").select(
+    per = unified.groupBy("product_id").agg(
+        F.count_if(in_range(d, win.current)).alias("in_window"),
+        F.sum(F.when(in_range(d, cm), F.col("revenue_net"))).alias("cm"),
+        F.sum(F.when(in_range(d, pm), F.col("revenue_net"))).alias("pm"))
+    joined = per.where(F.col("in_window") > 0).select(
         "product_id", F.coalesce(dbl("cm"), F.lit(0.0)).alias("cm_revenue"),
         F.coalesce(dbl("pm"), F.lit(0.0)).alias("pm_revenue"))
     g = joined.withColumn("mom_growth", growth("cm_revenue", "pm_revenue")) \

@@ -246,17 +246,17 @@ FROM ({UNIFIED_MART}) GROUP BY product_id
 
 KPI_ROW = f"""
 WITH s AS ({SKU_TABLE}),
-t AS (SELECT coalesce(sum(revenue), 0)::DOUBLE AS revenue,
-             coalesce(sum(az_revenue), 0)::DOUBLE AS az_revenue,
-             coalesce(sum(fk_revenue), 0)::DOUBLE AS fk_revenue,
+t AS (SELECT coalesce(sum(CAST(revenue AS DECIMAL(38,4))), 0)::DOUBLE AS revenue,
+             coalesce(sum(CAST(az_revenue AS DECIMAL(38,4))), 0)::DOUBLE AS az_revenue,
+             coalesce(sum(CAST(fk_revenue AS DECIMAL(38,4))), 0)::DOUBLE AS fk_revenue,
              coalesce(sum(orders), 0)::BIGINT AS orders, coalesce(sum(az_orders), 0)::BIGINT AS az_orders,
              coalesce(sum(fk_orders), 0)::BIGINT AS fk_orders,
              coalesce(sum(units), 0)::BIGINT AS units, coalesce(sum(az_units), 0)::BIGINT AS az_units,
              coalesce(sum(fk_units), 0)::BIGINT AS fk_units,
              coalesce(sum(pageviews), 0)::BIGINT AS pageviews,
-             coalesce(sum(total_spend), 0)::DOUBLE AS spend,
-             coalesce(sum(az_spend), 0)::DOUBLE AS az_spend,
-             coalesce(sum(fk_spend), 0)::DOUBLE AS fk_spend,
+             coalesce(sum(CAST(total_spend AS DECIMAL(38,4))), 0)::DOUBLE AS spend,
+             coalesce(sum(CAST(az_spend AS DECIMAL(38,4))), 0)::DOUBLE AS az_spend,
+             coalesce(sum(CAST(fk_spend AS DECIMAL(38,4))), 0)::DOUBLE AS fk_spend,
              count(*)::BIGINT AS active_skus,
              count(*) FILTER (WHERE total_spend > 0)::BIGINT AS ad_spend_sku_count,
              count(*) FILTER (WHERE orders > 0)::BIGINT AS selling_sku_count,
