@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from souk.operators.dedupe import latest_by
 
@@ -77,3 +78,29 @@ class TableStore:
     def latest_before(self, name: str, batch: int) -> DataFrame | None:
         """The newest version older than ``batch`` (micro-batches are numbered densely)."""
         return self.read(name, batch - 1)
+
+
+def upsert_partitions(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str],
+                      partition_col: str, order: str = "row_seq") -> DataFrame:
+    """Upsert into a table laid out by ``partition_col``, rewriting only touched partitions.
+
+    Only the partitions the incoming rows touch are read (a semi-join on the
+    partition column, pruned to those folders), merged last-line-wins with
+    the incoming rows, and written back with dynamic partition overwrite, so
+    a batch costs what it touches rather than the whole table. The merged rows
+    are checkpointed first because the write replaces folders they were read
+    from; re-applying a batch reads rows that already hold it and writes the
+    same result.
+    """
+    from souk.operators.materialize import materialize
+
+    # the touched partition values are few (days of one batch), so they are broadcast
+    touched = F.broadcast(incoming.select(partition_col).distinct())
+    try:
+        current = spark.read.parquet(path).join(touched, partition_col, "left_semi")
+    except AnalysisException:
+        current = None
+    merged = materialize(merge_latest(current, incoming, keys, order))
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+    return spark.read.parquet(path)

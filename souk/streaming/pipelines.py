@@ -1,11 +1,12 @@
 """Structured Streaming jobs over arriving report files.
 
 Every job reads report files as a file stream and applies each micro-batch
-with ``foreachBatch`` into a :class:`~souk.operators.upsert.TableStore`
-versioned by the micro-batch id. The stream checkpoint records which files
-were consumed; together with the versioned store this makes a stop, crash or
-replay harmless: a restarted query continues after the last committed batch,
-and a replayed batch recomputes its own version from the previous one.
+with ``foreachBatch``. Day-keyed tables (sales, spend, the mart, the trend)
+are laid out per report day and each batch rewrites only the days it
+touches, so a batch costs what it carries rather than the whole table. The
+stream checkpoint records which files were consumed; since a re-applied
+batch merges into rows that already hold it and writes the same result, a
+stop, crash or replay is harmless.
 
 Late files are never dropped: instead of a watermark, each batch re-derives
 the days it touches from the upserted tables (a restated day replaces the old
@@ -16,11 +17,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.operators.upsert import TableStore
+from souk.operators.upsert import upsert_partitions
 from souk.plans import ingest, marts, validation
 from souk.sources.tables import SCHEMAS
 
@@ -49,16 +49,6 @@ def run_until_caught_up(df: DataFrame, handler: Callable[[DataFrame, int], None]
     query.awaitTermination()
 
 
-def latest(store: TableStore, name: str) -> DataFrame | None:
-    """Newest committed version of a stored table (largest batch number)."""
-    try:
-        versions = store.spark.read.parquet(f"{store.root}/{name}")
-    except AnalysisException:
-        return None
-    head = versions.agg(F.max("batch").alias("b")).collect()[0]["b"]
-    return None if head is None else store.read(name, head)
-
-
 # ------------------------------------------------------------------ sales ingest
 
 def sales_ingest(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> DataFrame:
@@ -66,15 +56,16 @@ def sales_ingest(spark: SparkSession, source: str, root: str, max_files: int | N
 
     Returns the sales table after everything available has been applied.
     """
-    store = TableStore(spark, root)
+    table = f"{root}/sales"
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        store.upsert("sales", epoch, ingest.clean_asin_daily(batch, keep_seq=True),
-                     ingest.KEYS["sales"])
+        # only the report days the batch carries are rewritten
+        upsert_partitions(spark, table, ingest.clean_asin_daily(batch, keep_seq=True),
+                          ingest.KEYS["sales"], "date")
 
     run_until_caught_up(read_stream(spark, source, "asin_daily", max_files), apply,
                         f"{root}/_checkpoints/sales", "sales_ingest")
-    return latest(store, "sales").drop("row_seq", "batch")
+    return spark.read.parquet(table).drop("row_seq")
 
 
 # ------------------------------------------------------------------ mart refresh
@@ -91,7 +82,6 @@ def mart_refresh(spark: SparkSession, sales_source: str, spend_source: str, stat
     and trend only for the report days those lines touch and overwrites just
     those date partitions. Returns (mart, trend) after all available input.
     """
-    store = TableStore(spark, root)
     mart_path, trend_path = f"{root}/mart_a", f"{root}/trend_a"
     listing = spark.read.schema(SCHEMAS["listing_reports"]).parquet(
         f"{static_base.rstrip('/')}/listing_reports.parquet")
@@ -110,8 +100,8 @@ def mart_refresh(spark: SparkSession, sales_source: str, spend_source: str, stat
         new_spend = ingest.clean_asin_ad_spend(
             batch.where(F.col("kind") == "spend").select(*spend_cols), keep_seq=True)
         touched = new_sales.select("date").unionByName(new_spend.select("date")).distinct()
-        sales = store.upsert("sales", epoch, new_sales, ingest.KEYS["sales"])
-        spend = store.upsert("spend", epoch, new_spend, ingest.KEYS["spend"])
+        sales = upsert_partitions(spark, f"{root}/sales", new_sales, ingest.KEYS["sales"], "date")
+        spend = upsert_partitions(spark, f"{root}/spend", new_spend, ingest.KEYS["spend"], "date")
         # only the touched days are recomputed; the touched-day list is tiny (days)
         days = F.broadcast(touched)
         mart = marts.build_mart_a(sales.join(days, "date", "left_semi").drop("row_seq"),

@@ -142,3 +142,19 @@ def test_dashboard_on_stored_marts(spark, base, tmp_path):
     want = jobs.kpi_row(spark, base, "2026-04-01", "2026-04-30")
     ok, msg = same_rows([tuple(got.first())], [tuple(want.first())])
     assert ok, msg
+
+
+def test_partition_upsert_rewrites_touched_days_and_is_idempotent(spark, base, tmp_path):
+    from souk.operators.upsert import upsert_partitions
+    raw = Tables(spark, base).asin_daily
+    cut = raw.approxQuantile("row_seq", [0.5], 0.0)[0]
+    path = str(tmp_path / "sales")
+    keys = ingest.KEYS["sales"]
+    first = ingest.clean_asin_daily(raw.where(F.col("row_seq") <= cut), keep_seq=True)
+    second = ingest.clean_asin_daily(raw.where(F.col("row_seq") > cut), keep_seq=True)
+    upsert_partitions(spark, path, first, keys, "date")
+    upsert_partitions(spark, path, second, keys, "date")
+    out = upsert_partitions(spark, path, second, keys, "date")  # the same batch again
+    cols = ["date", "asin", "pageviews", "units", "orders", "revenue"]
+    ok, msg = same_rows(rows(out, cols), rows(ingest.clean_asin_daily(raw), cols))
+    assert ok, msg
