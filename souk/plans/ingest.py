@@ -178,9 +178,11 @@ def clean_fsn_traffic(raw: DataFrame, keep_seq: bool = False) -> DataFrame:
 
 
 def _campaign_lines(campaign_rows: DataFrame, report: str) -> DataFrame:
+    """Lines of one campaign report with cleaned campaign and FSN keys (both present)."""
     return (campaign_rows.where(F.col("report") == report)
-            .withColumn("campaign_id", C.key(C.unquote("campaign_id")))
-            .withColumn("fsn_id", C.key(C.unquote("fsn_id")))
+            .select(C.key(C.unquote("campaign_id")).alias("campaign_id"),
+                    C.key(C.unquote("fsn_id")).alias("fsn_id"),
+                    "campaign_name", "report_date", "ad_spend", "row_seq")
             .where(F.col("campaign_id").isNotNull() & F.col("fsn_id").isNotNull()))
 
 
