@@ -12,8 +12,6 @@ referenced are removed by Spark's cleaner
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame
 
 from souk.session import ensure_checkpoint_dir
@@ -22,8 +20,7 @@ from souk.session import ensure_checkpoint_dir
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder now and return the written copy.
 
-    Only when the session names no checkpoint folder (a laptop or a test) is
-    a private scratch folder set for it.
+    A cluster session that names no checkpoint folder is an error.
     """
-    ensure_checkpoint_dir(df.sparkSession, tempfile.mkdtemp(prefix="souk-checkpoint-"))
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -2,13 +2,14 @@
 
 Jobs never pick a machine-local scratch folder themselves: lineage is cut by
 checkpointing into the folder the cluster names in ``spark.checkpoint.dir``.
-Only where that setting is absent (a laptop or a unit test) does
-:func:`ensure_checkpoint_dir` fall back to a folder the caller passes in.
+Only where that setting is absent in a local session (a laptop or a unit test)
+does :func:`ensure_checkpoint_dir` set a temporary folder.
 """
 
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -63,11 +64,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Return the configured checkpoint folder, setting ``fallback`` only when none is set."""
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """The folder that intermediate results are written to.
+
+    It is the one the session names in ``spark.checkpoint.dir``. Where none is set, a local
+    session gets ``fallback`` (or a new temporary folder); on a cluster the executors could
+    not share such a folder, so the missing setting is an error there.
+    """
     current = checkpoint_dir(spark)
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    fallback = fallback or tempfile.mkdtemp(prefix="souk-checkpoint-")
     os.makedirs(fallback, exist_ok=True)
     spark.sparkContext.setCheckpointDir(fallback)
     spark.conf.set("spark.checkpoint.dir", fallback)
