@@ -6,11 +6,13 @@ from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 #: Texts are worked on in groups of about so many bytes, which bounds a task's memory.
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -43,25 +45,23 @@ class SubstringHashes:
         return mix((self.sums[end] - self.sums[start]) * self.inverse[start])
 
 
-def groups(texts: Sequence[str | None], most: int = 1000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def groups(texts: pa.Array | Sequence[str | None], most: int = 1000, size: int = GROUP_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Consecutive texts as (index of the first, their UTF-8 bytes in one buffer, their starts and the end).
 
-    A group holds at most ``most`` texts and about GROUP_BYTES, or one longer text. Null is empty.
+    A group holds at most ``most`` texts and ``size`` bytes, or one longer text. Null is empty. The bytes
+    of an Arrow array are not copied.
     """
-    first, parts, size = 0, [], 0
-    for i, text in enumerate(texts):
-        data = (text or "").encode()
-        if parts and (size + len(data) > GROUP_BYTES or len(parts) == most):
-            yield first, *_joined(parts)
-            first, parts, size = i, [], 0
-        parts.append(data)
-        size += len(data)
-    if parts:
-        yield first, *_joined(parts)
-
-
-def _joined(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(b"".join(parts), np.uint8), np.concatenate(([0], np.cumsum([len(p) for p in parts])))
+    texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    starts = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    data = np.frombuffer(data, np.uint8) if data and data.size else np.zeros(0, np.uint8)
+    first = 0
+    while first < len(texts):
+        end = int(np.searchsorted(starts, starts[first] + size, side="right")) - 1
+        end = min(max(end, first + 1), first + most, len(texts))
+        yield first, data[starts[first]:starts[end]], starts[first:end + 1] - starts[first]
+        first = end
 
 
 def shingle_cells(data: np.ndarray, starts: np.ndarray, width: int = 5) -> tuple[np.ndarray, np.ndarray]:

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,9 +53,9 @@ def throw(text: np.ndarray, cell: np.ndarray, n_texts: int, coordinates: int) ->
     return out.reshape(n_texts, coordinates)
 
 
-def band_keys(texts: list[str | None], bands: int, rows: int) -> np.ndarray:
+def band_keys(texts: pa.Array, bands: int, rows: int) -> np.ndarray:
     out = np.zeros((len(texts), bands), np.uint64)
-    for first, data, starts in groups(texts):
+    for first, data, starts in groups(texts, size=1 << 20):  # the shortest texts set the number of steps
         n = len(starts) - 1
         signature = throw(*shingle_cells(data, starts), n, bands * rows).reshape(n, bands, rows)
         key = np.zeros((n, bands), np.uint64)
@@ -81,7 +82,7 @@ def near_duplicates(documents: DataFrame, least: float = SIMILARITY, bands: int
     """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = band_keys([t and t.lower() for t in batch.column("text").to_pylist()], bands, rows).view(np.int64)
+            keys = band_keys(pc.utf8_lower(batch.column("text")), bands, rows).view(np.int64)
             lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32), keys.ravel())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), lists], ["doc_id", "key", "bands"])
 
@@ -98,7 +99,7 @@ def near_duplicates(documents: DataFrame, least: float = SIMILARITY, bands: int
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = [similarity(x, y) >= least for x, y in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist())]
+            near = [similarity(x.as_py(), y.as_py()) >= least for x, y in zip(batch.column("text_a"), batch.column("text_b"))]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()

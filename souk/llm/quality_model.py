@@ -25,7 +25,7 @@ HIDDEN = 12
 SAMPLE, SAMPLE_PASSAGES = 4000, 16
 
 
-def passages(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def passages(texts: pa.Array | Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each group of texts, the text of every passage and the passage's features: the square
     roots of the shares of the kinds of three-byte runs, and how much few kinds prevail.
 
@@ -97,7 +97,7 @@ def learn(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> dict
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             quality = batch.column("quality").to_numpy(zero_copy_only=False)
-            for text, x in passages(batch.column("text").to_pylist()):
+            for text, x in passages(batch.column("text")):
                 for i in np.unique(text):
                     yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(i, 1), pa.array([float(quality[i])]), pa.array([x[text == i][:SAMPLE_PASSAGES].tobytes()])],
                                                      ["doc_id", "quality", "x"])

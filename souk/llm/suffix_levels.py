@@ -13,7 +13,8 @@ The levels are bucketed tables, so that merging them needs no shuffle of what th
 
 A place stands for the run of windows that chose it, and the array also keeps a hash of their
 bytes. Runs that repeat as a whole are settled by it. Only where runs begin alike but differ, at the edges of
-repeats, are the windows themselves compared, by 64-bit hashes.
+repeats, are their windows themselves compared, by 64-bit hashes. Of each run, only the first copy
+takes part in that.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def least_places(hashes: np.ndarray, width: int) -> np.ndarray:
     return best
 
 
-def sampled_suffixes(texts: list[str | None]) -> Iterator[tuple[np.ndarray, ...]]:
+def sampled_suffixes(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
     """``text, lead, run, at, windows`` of each place: the hash of its leading bytes, the hash of
     its run of windows together with the place in it, where the run starts, and how many it has."""
     for first, data, starts in groups(texts):
@@ -83,7 +84,7 @@ class SuffixLevels:
     def add(self, documents: DataFrame) -> None:
         def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for text, lead, run, at, windows in sampled_suffixes(batch.column("text").to_pylist()):
+                for text, lead, run, at, windows in sampled_suffixes(batch.column("text")):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(lead), pa.array(run), batch.column("doc_id").take(pa.array(text)), pa.array(at, pa.int32()), pa.array(windows, pa.int32())],
                         ["lead", "run", "doc_id", "at", "windows"])
@@ -119,34 +120,63 @@ class SuffixLevels:
         self.levels = []
 
 
-def repeated_windows(documents: DataFrame, index: SuffixLevels) -> DataFrame:
+def window_hashes(runs: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The run, the place in it and the hash of every window of runs of bytes."""
+    sizes = np.array([len(r) for r in runs], np.int64)
+    starts, counts = np.cumsum(sizes) - sizes, np.maximum(sizes - WINDOW + 1, 0)
+    run = np.repeat(np.arange(len(runs)), counts)
+    at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    begin = starts[run] + at
+    return run, at, SubstringHashes(np.frombuffer(b"".join(runs), np.uint8)).of(begin, begin + WINDOW)
+
+
+def repeated_windows(texts: DataFrame, index: SuffixLevels) -> DataFrame:
     """``doc_id, at, windows``: runs of 100-byte windows that also start earlier, in any indexed text."""
-    place = F.struct("doc_id", "at")
+    place, id_type = F.struct("doc_id", "at"), index.id_type
     matches = stored(index.matches(), "suffix-matches")
     index.drop()
     firsts = stored(matches.groupBy("lead", "run").agg(F.min(place).alias("first"), F.first("windows").alias("windows")), "first-runs")
     whole = matches.join(firsts.select("lead", "run", "first"), ["lead", "run"]).filter(place > F.col("first")).select("doc_id", "at", "windows")
 
     # runs that begin alike and differ
-    mixed = firsts.groupBy("lead").agg(F.count("*").alias("n")).filter("n > 1").select("lead")
+    mixed = firsts.groupBy("lead").count().filter("count > 1").select("lead")
     edges = (firsts.join(mixed, "lead", "left_semi").groupBy("first.doc_id")
-             .agg(F.collect_list(F.struct("first.at", "windows")).alias("runs")))
+             .agg(F.collect_list(F.struct("lead", "first.at", "windows")).alias("runs")))
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, (text, runs) in enumerate(zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist())):
-                data = np.frombuffer((text or "").encode(), np.uint8)
-                start = np.concatenate([np.arange(r["at"], r["at"] + r["windows"]) for r in runs])
-                start = start[start + WINDOW <= len(data)]
-                window = SubstringHashes(data).of(start, start + WINDOW)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(np.full(len(start), i))), pa.array(start, pa.int32()), pa.array(window.view(np.int64))],
-                                                 ["doc_id", "at", "window"])
-
-    texts = documents.select("doc_id", "text").join(edges, "doc_id")
-    windows = stored(map_batches(texts, hashed, f"doc_id {index.id_type}, at int, window bigint"), "windows")
-    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    single = windows.join(first, "window").filter(place > F.col("first")).select("doc_id", "at", F.lit(1).alias("windows"))
-    return whole.union(single)
+            for i, (text, runs) in enumerate(zip(batch.column("text"), batch.column("runs"))):
+                data, runs = (text.as_py() or "").encode(), runs.as_py()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([r["lead"] for r in runs], pa.int64()), batch.column("doc_id").take(pa.array([i] * len(runs))),
+                     pa.array([r["at"] for r in runs], pa.int32()), pa.array([data[r["at"]:r["at"] + r["windows"] + WINDOW - 1] for r in runs], pa.binary())],
+                    ["lead", "doc_id", "at", "bytes"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lead, seen = None, np.zeros(0, np.uint64)  # the windows of the last group, which may go on
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            leads = batch.column("lead").to_numpy()
+            run, at, window = window_hashes(batch.column("bytes").to_pylist())
+            order = np.argsort(window, kind="stable")  # rows come in the order of places
+            repeat = np.zeros(len(window), bool)
+            repeat[order[1:]] = window[order][1:] == window[order][:-1]
+            if leads[0] == lead:
+                repeat |= np.isin(window, seen)
+            last = window[leads[run] == leads[-1]]
+            seen = np.union1d(seen, last) if leads[-1] == lead else np.unique(last)
+            lead = leads[-1]
+            repeat = np.flatnonzero(repeat)
+            new = np.flatnonzero((np.diff(run[repeat], prepend=-1) != 0) | (np.diff(at[repeat], prepend=-2) != 1))
+            begin = repeat[new]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(run[begin])), pa.array(batch.column("at").to_numpy()[run[begin]] + at[begin], pa.int32()),
+                 pa.array(np.diff(np.append(new, len(repeat))), pa.int32())], ["doc_id", "at", "windows"])
+
+    runs = map_batches(texts.join(edges, "doc_id"), cut_out, f"lead bigint, doc_id {id_type}, at int, bytes binary")
+    in_groups = runs.repartition("lead").sortWithinPartitions("lead", "doc_id", "at")
+    return whole.union(map_batches(in_groups, compare, f"doc_id {id_type}, at int, windows int"))
 
 
 def without_repeats(documents: DataFrame, batches: int = 3) -> DataFrame:
@@ -158,18 +188,19 @@ def without_repeats(documents: DataFrame, batches: int = 3) -> DataFrame:
     same text, and get equal rows. Documents without an id are left as they are.
     """
     spark, id_type = documents.sparkSession, documents.schema["doc_id"].dataType.simpleString()
-    texts = documents.select("doc_id", "text")
+    named = F.col("doc_id").isNotNull()
+    texts = documents.select("doc_id", "text").filter(named)
     index = SuffixLevels(spark, id_type)
     for i in range(batches):
-        index.add(texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == i).filter("doc_id is not null"))
+        index.add(texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == i))
     removed = (repeated_windows(texts, index).groupBy("doc_id")
                .agg(F.collect_set(F.struct("at", "windows")).alias("runs")).withColumnRenamed("doc_id", "of"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, runs in zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist()):
-                data = (text or "").encode()
+            for text, runs in zip(batch.column("text"), batch.column("runs")):
+                data, runs = (text.as_py() or "").encode(), runs.as_py()
                 change = np.zeros(len(data) + 1, np.int64)
                 if runs:
                     start = np.array([r["at"] for r in runs])
@@ -185,4 +216,5 @@ def without_repeats(documents: DataFrame, batches: int = 3) -> DataFrame:
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     joined = texts.join(removed, F.col("doc_id") == F.col("of"), "left").select("doc_id", "text", "runs")
+    joined = joined.union(documents.filter(~named).select("doc_id", "text", F.lit(None).cast(joined.schema["runs"].dataType)))
     return map_batches(joined, cut, f"doc_id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
