@@ -64,12 +64,11 @@ def neighbourhood(lines: DataFrame) -> DataFrame:
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id, text_hash, line``: the places of all lines that go."""
     text = F.coalesce("text", F.lit(""))
-    texts = documents.select(F.struct("doc_id", F.xxhash64(text).alias("text_hash")).alias("of"), text.alias("text"))
-    lines = texts.select("of", F.posexplode(F.split("text", "\n")).alias("line", "body"))
-    long_ones = lines.withColumn("w", words(F.col("body"))).filter(F.size("w") >= MIN_WORDS)
-    place = F.struct("of.doc_id", "line", "of.text_hash")
-    marked = stored(long_ones.select(place.alias("at"), F.xxhash64("w").alias("a"), F.xxhash64(F.lit(1), "w").alias("b"),
-                                     bound(F.col("w"), half_keys).alias("halves")), "lines")
+    texts = documents.select(F.struct("doc_id", F.hash(text).alias("text_hash")).alias("of"), text.alias("text"))
+    keys = lambda line: bound(words(line, " "), lambda w: F.when(F.size(w) >= MIN_WORDS, F.struct(
+        F.xxhash64(F.trim(line)).alias("a"), F.hash(F.trim(line)).alias("b"), half_keys(w).alias("halves"))))
+    lines = texts.select("of", F.posexplode(F.transform(F.split("text", "\n"), keys)).alias("line", "keys")).filter("keys is not null")
+    marked = stored(lines.select(F.struct("of.doc_id", "line", "of.text_hash").alias("at"), "keys.*"), "lines")
     first = marked.groupBy("a", "b").agg(F.min("at").alias("first"))
     copies = marked.select("at", "a", "b").join(first, ["a", "b"])
 
@@ -82,8 +81,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     body = bound(F.split("text", "\n"), lambda all_: F.transform("wanted", lambda i: F.struct(i.alias("line"), all_[i].alias("body"))))
     near = stored(texts.join(wanted, "of").dropDuplicates(["of"])
                   .select("of", F.explode(body).alias("l"))
-                  .select(F.struct("of.doc_id", "l.line", "of.text_hash").alias("at"), words(F.col("l.body")).alias("w")), "near-lines")
-    keys = neighbourhood(near)
+                  .select(F.struct("of.doc_id", "l.line", "of.text_hash").alias("at"), words(F.col("l.body"), " ").alias("w")), "near-lines")
+    keys = stored(neighbourhood(near), "neighbourhoods")
     earliest = keys.groupBy("gap", "rest").agg(F.min("at").alias("earlier"), F.count("*").alias("n")).filter("n > 1").drop("n")
     pairs = keys.join(earliest, ["gap", "rest"]).filter("earlier < at").select("at", "earlier").distinct()
     other = near.select(F.col("at").alias("earlier"), F.col("w").alias("earlier_w"))
@@ -104,7 +103,7 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     gone = gone.select(F.col("doc_id").alias("_of"), F.col("text_hash").alias("_hash"), F.col("gone").alias("_gone"))
     rest = bound(F.split("text", "\n"), lambda all_: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(all_) - 1), F.col("_gone")), lambda i: all_[i]), "\n"))
-    here = F.xxhash64(F.coalesce("text", F.lit("")))
+    here = F.hash(F.coalesce("text", F.lit("")))
     joined = documents.join(gone, F.col("doc_id").eqNullSafe(F.col("_of")) & (here == F.col("_hash")), "left")
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(rest)
     columns = [text.alias("text") if c == "text" else F.col(c) for c in documents.columns]

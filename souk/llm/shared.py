@@ -58,7 +58,7 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def words(text: Column, separator: str = r"\s+") -> Column:
     """The words of a text as an array; null counts as the empty text."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), separator), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), separator), "")
 
 
 def shingles(word_array: Column) -> Column:
