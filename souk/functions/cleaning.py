@@ -56,18 +56,27 @@ def money(c: str | Column) -> Column:
     return F.coalesce(cleaned.try_cast(MONEY), F.lit(0).cast(MONEY))
 
 
+# What counts as a number: plain decimals, with or without exponent. Casts alone would also take
+# "12d", "0x1p3" and "Infinity".
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def plain_number(cleaned: Column) -> Column:
+    """Text as a double, or NULL where it isn't a plain number."""
+    return F.when(cleaned.rlike(NUMBER), cleaned.try_cast("double"))
+
+
 def count(c: str | Column) -> Column:
     """Count rule: drop commas, parse a number, truncate toward zero; junk gives 0."""
     cleaned = F.regexp_replace(col(c), ",", "")
-    parsed = cleaned.try_cast("double").try_cast("bigint")
+    parsed = plain_number(cleaned).try_cast("bigint")
     return F.coalesce(parsed, F.lit(0).cast("bigint"))
 
 
 def number(c: str | Column) -> Column:
     """Plain numeric coerce to double (commas removed); blank or junk gives 0."""
     cleaned = F.regexp_replace(strip(c), ",", "")
-    parsed = cleaned.try_cast("double")
-    return F.when(F.isnan(parsed) | parsed.isNull(), F.lit(0.0)).otherwise(parsed)
+    return F.coalesce(plain_number(cleaned), F.lit(0.0))
 
 
 def date_of(c: str | Column, *formats: str) -> Column:

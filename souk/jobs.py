@@ -340,14 +340,12 @@ def replenishment_plan(spark, base, as_of=None, p0: int = 15, p1: int = 30, p2:
 def work_root(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run under the shared checkpoint folder of the cluster.
 
-    Only when the session names no checkpoint folder (a laptop, a test) is a
-    private scratch folder created for it.
+    A local session (a laptop, a test) that names none gets a temporary folder.
     """
-    import tempfile
     import uuid
 
     from souk.session import ensure_checkpoint_dir
-    root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="souk-"))
+    root = ensure_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
@@ -424,28 +422,28 @@ def master_report(spark, base, as_of=None, p0: int = 15, p1: int = 30, p2: int =
 def run_replenishment(spark, base, out: str, as_of=None, p0: int = 15, p1: int = 30,
                       p2: int = 60, progress=None) -> DataFrame:
     """Entry job: validate the inputs, write the error report, then write the plan
-    (with its column dictionary) and the master report. Returns the plan as written."""
+    (with its column dictionary) and the master report. Returns the plan."""
     import logging
 
     from souk.operators import sinks
+    from souk.operators.materialize import materialize
     from souk.plans import master as MR
     from souk.plans import validation as V
     say = progress or logging.getLogger(__name__).info
-    errors = validation_errors(spark, base, as_of)
+    errors = materialize(validation_errors(spark, base, as_of))
     say("validating sales, shipment and stock inputs")
     sinks.write_by_report(errors, f"{out}/validation_errors")
-    summary = V.validation_summary(spark.read.option("header", True)
-                                   .csv(f"{out}/validation_errors"))
-    sinks.write_csv(summary, f"{out}/validation_summary")
+    sinks.write_csv(V.validation_summary(errors), f"{out}/validation_summary")
     say("validation report written")
     rep = replenishment(spark, base, as_of, p0, p1, p2)
+    plan = materialize(rep.plan)
     dictionary = spark.createDataFrame(MR.PLAN_DICTIONARY, "column string, meaning string")
-    sinks.write_export(rep.plan, f"{out}/plan", dictionary, "column_dictionary")
+    sinks.write_export(plan, f"{out}/plan", dictionary, "column_dictionary")
     say("replenishment plan written")
     sinks.write_export(edge(MR.master_report(rep, marts(spark, base).sales)), f"{out}/master_report",
                        dictionary, "column_dictionary", headers=MR.MASTER_HEADERS)
     say("master report written")
-    return spark.read.option("header", True).schema(rep.plan.schema).csv(f"{out}/plan/data")
+    return plan
 
 
 def replenishment_plan_run(spark, base):

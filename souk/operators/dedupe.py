@@ -41,8 +41,3 @@ def first_by(df: DataFrame, keys: Sequence[str], order: str = "row_seq",
 def distinct_lines(df: DataFrame, line_id: str = "row_seq") -> DataFrame:
     """Count a line read twice once: rows sharing ``line_id`` are copies."""
     return df.dropDuplicates([line_id])
-
-
-def first_non_null(value: Column, order: Column) -> Column:
-    """Aggregate: the non-null ``value`` with the smallest ``order``."""
-    return F.min_by(value, F.when(value.isNotNull(), order))

@@ -1,7 +1,7 @@
 """Keyed upsert into tables stored as one Parquet folder per committed batch.
 
-A table lives under ``<root>/<name>/batch=<n>``: version ``n`` is version
-``n - 1`` merged with batch ``n`` (the line with the largest ``row_seq`` wins
+A table lives under ``<root>/<name>/batch=<n>``: version ``n`` is the newest
+version before it merged with batch ``n`` (the line with the largest ``row_seq`` wins
 per key). Writing a new folder instead of overwriting the one being read
 keeps every step restartable: re-running batch ``n`` (a retry after a lost
 executor, or a replayed stream micro-batch) recomputes the same folder from
@@ -14,10 +14,11 @@ version folders also cut the lineage of long incremental runs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from souk.operators.dedupe import latest_by
 
@@ -39,14 +40,23 @@ class TableStore:
     def path(self, name: str, batch: int) -> str:
         return f"{self.root}/{name}/batch={batch}"
 
+    def versions(self, name: str) -> list[int]:
+        """The batches whose version of a table was written in full, ascending."""
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(path):
+            return []
+        folders = [f.getPath() for f in files.listStatus(path) if f.getPath().getName().startswith("batch=")]
+        return sorted(int(f.getName().removeprefix("batch=")) for f in folders
+                      if files.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
+
     def read(self, name: str, batch: int) -> DataFrame | None:
-        """Version ``batch`` of a table, or None when it was never written."""
-        if batch < 0:
-            return None
-        try:
-            return self.spark.read.parquet(self.path(name, batch))
-        except AnalysisException:
-            return None
+        """Version ``batch`` of a table, or None when it was never written.
+
+        A version that is there but can't be read is an error, not an empty table.
+        """
+        return self.spark.read.parquet(self.path(name, batch)) if batch in self.versions(name) else None
 
     def write(self, name: str, batch: int, df: DataFrame,
               partition_by: Sequence[str] = ()) -> DataFrame:
@@ -63,44 +73,42 @@ class TableStore:
 
     def upsert(self, name: str, batch: int, incoming: DataFrame, keys: Sequence[str],
                order: str = "row_seq") -> DataFrame:
-        """Version ``batch`` = version ``batch - 1`` with ``incoming`` upserted by ``keys``."""
+        """Version ``batch`` = the newest version before it with ``incoming`` upserted by ``keys``."""
         merged = merge_latest(self.latest_before(name, batch), incoming, keys, order)
         return self.write(name, batch, merged)
 
     def append_distinct(self, name: str, batch: int, incoming: DataFrame,
                         line_id: str = "row_seq") -> DataFrame:
-        """Version ``batch`` = version ``batch - 1`` plus incoming rows of lines not yet held."""
+        """Version ``batch`` = the newest version before it plus incoming rows of lines not yet held."""
         prev = self.latest_before(name, batch)
         rows = incoming if prev is None else prev.unionByName(
             incoming.join(prev.select(line_id).distinct(), line_id, "left_anti"))
         return self.write(name, batch, rows)
 
     def latest_before(self, name: str, batch: int) -> DataFrame | None:
-        """The newest version older than ``batch`` (micro-batches are numbered densely)."""
-        return self.read(name, batch - 1)
+        """The newest version older than ``batch``; batch numbers may have gaps."""
+        older = [v for v in self.versions(name) if v < batch]
+        return self.read(name, older[-1]) if older else None
 
 
-def upsert_partitions(spark: SparkSession, path: str, incoming: DataFrame, keys: Sequence[str],
-                      partition_col: str, order: str = "row_seq") -> DataFrame:
-    """Upsert into a table laid out by ``partition_col``, rewriting only touched partitions.
+class BatchLog:
+    """A keyed table as the lines of each batch, in folders ``batch=<n>/<day column>=<day>``.
 
-    Only the partitions the incoming rows touch are read (a semi-join on the
-    partition column, pruned to those folders), merged last-line-wins with
-    the incoming rows, and written back with dynamic partition overwrite, so
-    a batch costs what it touches rather than the whole table. The merged rows
-    are checkpointed first because the write replaces folders they were read
-    from; re-applying a batch reads rows that already hold it and writes the
-    same result.
+    Writing a batch touches only its own folder, so one that breaks off or is repeated can't harm
+    lines of others. Reading picks the line with the largest ``order`` for each key, and reads only
+    the days asked for.
     """
-    from souk.operators.materialize import materialize
-
-    # the touched partition values are few (days of one batch), so they are broadcast
-    touched = F.broadcast(incoming.select(partition_col).distinct())
-    try:
-        current = spark.read.parquet(path).join(touched, partition_col, "left_semi")
-    except AnalysisException:
-        current = None
-    merged = materialize(merge_latest(current, incoming, keys, order))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
-    return spark.read.parquet(path)
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], day: str = "date",
+                 order: str = "row_seq"):
+        self.spark, self.path, self.keys, self.day, self.order = spark, path, keys, day, order
+
+    def write(self, batch: int, lines: DataFrame) -> None:
+        lines.write.mode("overwrite").partitionBy(self.day).parquet(f"{self.path}/batch={batch}")
+
+    def read(self, schema: StructType, days: Sequence[date] | None = None) -> DataFrame:
+        """The latest line per key, in columns of ``schema``; a table without lines is empty."""
+        stored = self.spark.read.schema(StructType([*schema.fields, StructField("batch", LongType())])).parquet(self.path)
+        if days is not None:
+            stored = stored.where(F.col(self.day).isin(list(days)))
+        return latest_by(stored.select(*schema.names), self.keys, self.order)

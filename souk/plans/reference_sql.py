@@ -361,8 +361,8 @@ x AS (SELECT l.row_seq, l.asin, l.amazon_order_id,
              {_num('l.quantity')} AS qty,
              {_num('l.product_amount')} + {_num('l.shipping_amount')} + {_num('l.gift_amount')} AS amount
       FROM l),
-y AS (SELECT x.*, CASE WHEN p.pin IS NULL THEN 'N/A' ELSE p.fulfilment_cluster END AS cluster,
-             CASE WHEN p.pin IS NULL THEN 'N/A' ELSE p.zone END AS zone
+y AS (SELECT x.*, coalesce(p.fulfilment_cluster, 'N/A') AS cluster,
+             coalesce(p.zone, 'N/A') AS zone
       FROM x LEFT JOIN p ON x.pin = p.pin),
 span AS (SELECT greatest(1, coalesce(date_diff('day', min(d), max(d)), 0))::BIGINT AS span FROM y)
 SELECT asin, cluster, sum(qty)::DOUBLE AS sales_qty, any_value(span.span) AS sales_day_count,

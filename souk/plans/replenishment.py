@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from souk.functions import cleaning as C
 from souk.functions.formatting import percent_text
-from souk.operators.dedupe import first_by, first_non_null
+from souk.operators.dedupe import first_by
 from souk.operators.materialize import materialize
 from souk.plans import windows as W
 
@@ -58,18 +58,6 @@ def fc_map(fc_directory: DataFrame) -> DataFrame:
     return first_by(fc_directory.where(F.col("fc_code").isNotNull()), ["fc_code"]).drop("row_seq")
 
 
-# Zones of the standard clusters, used only when the fulfilment-centre
-# directory lists none at all (cluster code and the zone it is reported under).
-STANDARD_CLUSTER_ZONES = [
-    ("CHN_CLUSTER", "CHENNAI"), ("NAG_CLUSTER", "NAGPUR"), ("GAA_CLUSTER", "GUWAHATI"),
-    ("PAT_CLUSTER", "PATNA"), ("SAT_CLUSTER", "LUDHIANA"), ("PUN_CLUSTER", "PUNE"),
-    ("AMD_CLUSTER", "AHMEDABAD"), ("HRA_CLUSTER", "DELHI"), ("BLR_CLUSTER", "BANGALORE"),
-    ("IND_CLUSTER", "INDORE"), ("BOM_CLUSTER", "MUMBAI"), ("BHU_CLUSTER", "BHUBANESWAR"),
-    ("JAI_CLUSTER", "JAIPUR"), ("COI_CLUSTER", "COIMBATORE"), ("HYD_CLUSTER", "HYDERABAD"),
-    ("LKO_CLUSTER", "LUCKNOW"), ("KOL_CLUSTER", "KOLKATA"), ("HUB_CLUSTER", "HUBLI"),
-]
-
-
 def zone_of_cluster(fc_directory: DataFrame) -> DataFrame:
     """Zone of each cluster name from its first directory line."""
     rows = fc_directory.where(F.col("cluster_name").isNotNull()).select(
@@ -77,19 +65,6 @@ def zone_of_cluster(fc_directory: DataFrame) -> DataFrame:
     return first_by(rows, ["cluster"]).drop("row_seq")
 
 
-def plan_zones(fc_directory: DataFrame) -> DataFrame:
-    """Zones for the plan: the directory's, or the standard table when it has no zones.
-
-    The fallback is chosen inside the plan (a one-row count joined to the
-    18-row table), so no job runs just to decide it.
-    """
-    found = zone_of_cluster(fc_directory).where(F.col("zone").isNotNull())
-    spark = fc_directory.sparkSession
-    standard = spark.createDataFrame(STANDARD_CLUSTER_ZONES, "cluster string, zone string")
-    none_found = found.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 0)
-    return found.unionByName(standard.crossJoin(F.broadcast(none_found)).drop("n"))
-
-
 def master_sets(fc_directory: DataFrame, pin_directory: DataFrame,
                 assortment: DataFrame) -> DataFrame:
     """Reference value lists used by validation and the plan, one row per (set, value)."""
@@ -121,7 +96,7 @@ def master_sets(fc_directory: DataFrame, pin_directory: DataFrame,
 def order_lines(shipped_orders: DataFrame, pins: DataFrame) -> DataFrame:
     """Order lines once each, with date, normalised pin, cluster and zone.
 
-    Unknown pins get cluster and zone 'N/A'. The pin map (one row per pin) is
+    Unknown pins, and pins without one, get cluster and zone 'N/A'. The pin map (one row per pin) is
     broadcast by size, so the order table is not shuffled for this lookup.
     """
     lines = lines_once(shipped_orders, "amazon_order_id", "asin", "customer_shipment_date",
@@ -135,12 +110,11 @@ def order_lines(shipped_orders: DataFrame, pins: DataFrame) -> DataFrame:
         (C.number("product_amount") + C.number("shipping_amount") + C.number("gift_amount"))
         .alias("amount"))
     p = pins.select("pin", F.col("fulfilment_cluster").alias("m_cluster"),
-                    F.col("zone").alias("m_zone"), F.lit(True).alias("matched"))
+                    F.col("zone").alias("m_zone"))
     j = lines.join(p, "pin", "left")
     return j.select(
         "row_seq", "asin", "amazon_order_id", "date", "pin", "qty", "amount",
-        F.when(F.col("matched"), F.col("m_cluster")).otherwise(F.lit("N/A")).alias("cluster"),
-        F.when(F.col("matched"), F.col("m_zone")).otherwise(F.lit("N/A")).alias("zone"))
+        F.coalesce("m_cluster", F.lit("N/A")).alias("cluster"), F.coalesce("m_zone", F.lit("N/A")).alias("zone"))
 
 
 def sales_cluster_summary(shipped_orders: DataFrame, pin_directory: DataFrame) -> DataFrame:
@@ -155,7 +129,7 @@ def sales_cluster_summary(shipped_orders: DataFrame, pin_directory: DataFrame) -
          .agg(F.sum("qty").alias("sales_qty"), F.sum("amount").alias("amount"),
               F.count_distinct("amazon_order_id").alias("unique_order_count"),
               F.count_distinct("pin").alias("unique_pincode_count"),
-              first_non_null(F.col("zone"), F.col("row_seq")).alias("demand_zone")))
+              F.min_by("zone", "row_seq").alias("demand_zone")))
     # the span is a one-row aggregate, so broadcasting it is bounded by construction
     out = g.crossJoin(F.broadcast(span))
     return out.select(
@@ -405,7 +379,7 @@ class Replenishment:
         ASIN's cluster rows (a few dozen per ASIN), so no second aggregate is
         joined back."""
         def build():
-            zones = plan_zones(self.t.fc_directory)
+            zones = zone_of_cluster(self.t.fc_directory)
             per_asin = Window.partitionBy("asin")
             d = self.demand.select(
                 "*", national_doc(F.sum("stock_qty").over(per_asin),

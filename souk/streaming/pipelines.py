@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.operators.upsert import upsert_partitions
+from souk.operators.upsert import BatchLog
 from souk.plans import ingest, marts, validation
 from souk.sources.tables import SCHEMAS
 
@@ -56,16 +56,15 @@ def sales_ingest(spark: SparkSession, source: str, root: str, max_files: int | N
 
     Returns the sales table after everything available has been applied.
     """
-    table = f"{root}/sales"
+    table = BatchLog(spark, f"{root}/sales", ingest.KEYS["sales"])
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        # only the report days the batch carries are rewritten
-        upsert_partitions(spark, table, ingest.clean_asin_daily(batch, keep_seq=True),
-                          ingest.KEYS["sales"], "date")
+        table.write(epoch, ingest.clean_asin_daily(batch, keep_seq=True))
 
     run_until_caught_up(read_stream(spark, source, "asin_daily", max_files), apply,
                         f"{root}/_checkpoints/sales", "sales_ingest")
-    return spark.read.parquet(table).drop("row_seq")
+    lines = spark.createDataFrame([], SCHEMAS["asin_daily"])
+    return table.read(ingest.clean_asin_daily(lines, keep_seq=True).schema).drop("row_seq")
 
 
 # ------------------------------------------------------------------ mart refresh
@@ -78,7 +77,7 @@ def mart_refresh(spark: SparkSession, sales_source: str, spend_source: str, stat
                  root: str, max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Keep channel-A mart and its daily trend current as sales and spend files arrive.
 
-    Each micro-batch upserts the lines it carries, then recomputes the mart
+    Each micro-batch stores the lines it carries, then recomputes the mart
     and trend only for the report days those lines touch and overwrites just
     those date partitions. Returns (mart, trend) after all available input.
     """
@@ -87,6 +86,8 @@ def mart_refresh(spark: SparkSession, sales_source: str, spend_source: str, stat
         f"{static_base.rstrip('/')}/listing_reports.parquet")
     category = ingest.clean_category_map(listing)
     price = ingest.clean_price_list(listing)
+    sales_log = BatchLog(spark, f"{root}/sales", ingest.KEYS["sales"])
+    spend_log = BatchLog(spark, f"{root}/spend", ingest.KEYS["spend"])
     stream = _as_lines(read_stream(spark, sales_source, "asin_daily", max_files), "sales") \
         .unionByName(_as_lines(read_stream(spark, spend_source, "asin_ad_spend", max_files), "spend"),
                      allowMissingColumns=True)
@@ -99,17 +100,15 @@ def mart_refresh(spark: SparkSession, sales_source: str, spend_source: str, stat
                                             keep_seq=True)
         new_spend = ingest.clean_asin_ad_spend(
             batch.where(F.col("kind") == "spend").select(*spend_cols), keep_seq=True)
-        touched = new_sales.select("date").unionByName(new_spend.select("date")).distinct()
-        sales = upsert_partitions(spark, f"{root}/sales", new_sales, ingest.KEYS["sales"], "date")
-        spend = upsert_partitions(spark, f"{root}/spend", new_spend, ingest.KEYS["spend"], "date")
-        # only the touched days are recomputed; the touched-day list is tiny (days)
-        days = F.broadcast(touched)
-        mart = marts.build_mart_a(sales.join(days, "date", "left_semi").drop("row_seq"),
-                                  spend.join(days, "date", "left_semi").drop("row_seq"),
-                                  category, price)
+        sales_log.write(epoch, new_sales)
+        spend_log.write(epoch, new_spend)
+        # the report days of one batch are few; as literals they prune the folders that are read
+        days = [r.date for r in new_sales.select("date").union(new_spend.select("date")).distinct().collect()]
+        mart = marts.build_mart_a(sales_log.read(new_sales.schema, days).drop("row_seq"),
+                                  spend_log.read(new_spend.schema, days).drop("row_seq"), category, price)
         (mart.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(mart_path))
-        fresh = spark.read.parquet(mart_path).join(days, "date", "left_semi")
+        fresh = spark.read.schema(mart.schema).parquet(mart_path).where(F.col("date").isin(days))
         trend = fresh.groupBy("date").agg(
             F.sum("revenue").alias("revenue"), F.sum("total_spend").alias("spend"),
             F.sum("pageviews").alias("pageviews"), F.sum("orders").alias("orders"))

@@ -144,17 +144,35 @@ def test_dashboard_on_stored_marts(spark, base, tmp_path):
     assert ok, msg
 
 
-def test_partition_upsert_rewrites_touched_days_and_is_idempotent(spark, base, tmp_path):
-    from souk.operators.upsert import upsert_partitions
+def test_batch_log_keeps_latest_lines_and_repeats_are_harmless(spark, base, tmp_path):
+    from souk.operators.upsert import BatchLog
     raw = Tables(spark, base).asin_daily
     cut = raw.approxQuantile("row_seq", [0.5], 0.0)[0]
-    path = str(tmp_path / "sales")
-    keys = ingest.KEYS["sales"]
+    log = BatchLog(spark, str(tmp_path / "sales"), ingest.KEYS["sales"])
     first = ingest.clean_asin_daily(raw.where(F.col("row_seq") <= cut), keep_seq=True)
     second = ingest.clean_asin_daily(raw.where(F.col("row_seq") > cut), keep_seq=True)
-    upsert_partitions(spark, path, first, keys, "date")
-    upsert_partitions(spark, path, second, keys, "date")
-    out = upsert_partitions(spark, path, second, keys, "date")  # the same batch again
+    for batch, lines in ((0, first.limit(0)), (1, first), (2, second), (2, second)):
+        log.write(batch, lines)
     cols = ["date", "asin", "pageviews", "units", "orders", "revenue"]
-    ok, msg = same_rows(rows(out, cols), rows(ingest.clean_asin_daily(raw), cols))
+    ok, msg = same_rows(rows(log.read(first.schema), cols), rows(ingest.clean_asin_daily(raw), cols))
     assert ok, msg
+    day = first.first().date
+    one_day = log.read(first.schema, [day])
+    assert {r.date for r in one_day.select("date").collect()} == {day}
+    assert "PartitionFilters: []" not in one_day._jdf.queryExecution().executedPlan().toString()
+
+
+def test_gap_in_batches_and_unreadable_version_lose_nothing(spark, tmp_path):
+    import pytest
+
+    from souk.operators.upsert import TableStore
+    store = TableStore(spark, str(tmp_path))
+    line = lambda k, n: spark.createDataFrame([(k, n)], "k string, row_seq long")
+    store.upsert("t", 1, line("a", 1), ["k"])
+    assert {r.k for r in store.upsert("t", 7, line("b", 2), ["k"]).collect()} == {"a", "b"}
+    for part in (tmp_path / "t" / "batch=7").glob("part-*"):
+        part.write_bytes(b"broken for this test")
+    for crc in (tmp_path / "t" / "batch=7").glob(".part-*"):
+        crc.unlink()
+    with pytest.raises(Exception):
+        store.upsert("t", 8, line("c", 3), ["k"]).collect()
