@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Money is held as an exact fixed-point decimal: sums then do not depend on the
 # order rows arrive in, so re-runs on a different partitioning agree to the paisa.
-MONEY = "decimal(18,4)"
+MONEY = "decimal(28,4)"
 
 # The Unicode white-space characters (those Python's str.strip removes), so the
 # no-break spaces spreadsheets leave behind are trimmed like ordinary spaces.

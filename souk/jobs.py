@@ -31,50 +31,74 @@ def marts(spark: SparkSession, base: str) -> M.Marts:
 
 # ---------------------------------------------------------------- ingest
 
-def ingest_asin_daily(spark, base):
-    return edge(marts(spark, base).sales)
+def _ingest(spark, base, table: str, store_root: str | None, batch: int) -> DataFrame:
+    """Upserts the raw lines of one report into its stored table and returns that table."""
+    from souk.plans import upload
+    stored = upload.ingest_report(Tables(spark, base), _store(spark, store_root), table, batch)
+    return edge(stored.drop("row_seq"))
+
+
+def _store(spark, root: str | None):
+    """The table store under ``root``, or a new one under the shared checkpoint folder."""
+    from souk.operators.upsert import TableStore
+    return TableStore(spark, root or work_root(spark, "tables"))
 
 
-def ingest_asin_ad_spend(spark, base):
-    return edge(marts(spark, base).spend)
+def ingest_asin_daily(spark, base, store_root: str | None = None, batch: int = 1):
+    """Channel-A daily sales per day and ASIN, with this batch upserted."""
+    return _ingest(spark, base, "sales", store_root, batch)
 
 
-def ingest_category_map(spark, base):
-    return marts(spark, base).category
+def ingest_asin_ad_spend(spark, base, store_root: str | None = None, batch: int = 1):
+    """Channel-A ad spend per day, ASIN, account and ad type, with this batch upserted."""
+    return _ingest(spark, base, "spend", store_root, batch)
 
 
-def ingest_price_list(spark, base):
-    return edge(marts(spark, base).price)
+def ingest_category_map(spark, base, store_root: str | None = None, batch: int = 1):
+    """Product categories of both channels, with this batch upserted."""
+    return _ingest(spark, base, "category", store_root, batch)
 
 
-def ingest_coupons(spark, base):
-    return edge(marts(spark, base).coupons)
+def ingest_price_list(spark, base, store_root: str | None = None, batch: int = 1):
+    """Product prices of both channels, with this batch upserted."""
+    return _ingest(spark, base, "price", store_root, batch)
 
 
-def ingest_fsn_traffic(spark, base):
-    return edge(marts(spark, base).traffic)
+def ingest_coupons(spark, base, store_root: str | None = None, batch: int = 1):
+    """Channel-B coupon values per FSN, with this batch upserted."""
+    return _ingest(spark, base, "coupons", store_root, batch)
 
 
-def ingest_campaign_map(spark, base):
-    return marts(spark, base).campaign_map
+def ingest_fsn_traffic(spark, base, store_root: str | None = None, batch: int = 1):
+    """Channel-B search traffic per FSN and day, with this batch upserted."""
+    return _ingest(spark, base, "traffic", store_root, batch)
 
 
-def ingest_campaign_spend(spark, base):
-    return edge(marts(spark, base).campaign_spend)
+def ingest_campaign_map(spark, base, store_root: str | None = None, batch: int = 1):
+    """Channel-B campaigns and the products they advertise, with this batch upserted."""
+    return _ingest(spark, base, "campaign_map", store_root, batch)
 
 
-def ingest_invoices(spark, base):
-    return edge(marts(spark, base).invoices)
+def ingest_campaign_spend(spark, base, store_root: str | None = None, batch: int = 1):
+    """Channel-B ad spend per campaign and FSN, with this batch upserted."""
+    return _ingest(spark, base, "campaign_spend", store_root, batch)
+
+
+def ingest_invoices(spark, base, store_root: str | None = None, batch: int = 1):
+    """Channel-B invoices per order item, with this batch upserted."""
+    return _ingest(spark, base, "invoices", store_root, batch)
 
 
 # ---------------------------------------------------------------- marts
 
-def build_mart_a(spark, base):
-    return edge(marts(spark, base).mart_a)
+def build_mart_a(spark, base, store_root: str | None = None, batch: int = 1):
+    """Replaces the channel-A mart, one row per day and ASIN, and returns what is stored."""
+    return edge(_store(spark, store_root).write("mart_a", batch, marts(spark, base).mart_a))
 
 
-def build_mart_b(spark, base):
-    return edge(marts(spark, base).mart_b)
+def build_mart_b(spark, base, store_root: str | None = None, batch: int = 1):
+    """Replaces the channel-B mart, one row per day and FSN, and returns what is stored."""
+    return edge(_store(spark, store_root).write("mart_b", batch, marts(spark, base).mart_b))
 
 
 def fsn_spend_chain(spark, base):
@@ -86,6 +110,13 @@ def fsn_invoice_totals(spark, base):
     return edge(M.fsn_invoice_totals(marts(spark, base).invoices))
 
 
+def campaign_performance(spark, base):
+    """Spend, products, sales and return on ad spend of every channel-B campaign."""
+    from souk.plans import campaigns
+    m = marts(spark, base)
+    return campaigns.campaign_performance(m.campaign_map, m.campaign_spend, m.traffic)
+
+
 def coupon_mismatches(spark, base):
     m = marts(spark, base)
     j = m.coupons.join(M.fsn_invoice_totals(m.invoices), "fsn", "inner")
@@ -206,6 +237,11 @@ def inventory_position(spark, base, **window):
     return D.inventory_position(marts(spark, base).unified(), _win(**window))
 
 
+def growth_opportunities(spark, base, as_of=None):
+    """Subcategories to expand: more page views than last month, revenue below average."""
+    return D.growth_opportunities(marts(spark, base).unified(), as_of)
+
+
 def business_health_score(spark, base, **window):
     return D.business_health_score(marts(spark, base).unified(), _win(**window))
 
@@ -224,15 +260,29 @@ def documented_days_of_cover(spark, base, start=None, end=None):
 
 # ---------------------------------------------------------------- exports
 
-def sku_export(spark, base, window: dict | None = None, **filters):
+def _exported(table: DataFrame, out: str) -> DataFrame:
+    """Writes ``table`` with the metric annexure beside it, and returns it."""
+    from souk.operators import sinks
+    from souk.operators.materialize import materialize
+    from souk.plans import export as X
+    table = materialize(table)
+    sinks.write_export(table, out, X.annexure(table.sparkSession), "annexure")
+    return table
+
+
+def sku_export(spark, base, out: str | None = None, window: dict | None = None, **filters):
+    """The per-product table of both channels, written as CSV under ``out`` with its metric annexure."""
     from souk.plans import export as X
-    return X.sku_export(marts(spark, base).unified(), _win(**(window or {})), **filters)
+    table = X.sku_export(marts(spark, base).unified(), _win(**(window or {})), **filters)
+    return _exported(table, out or work_root(spark, "sku-export"))
 
 
-def monthly_sku_report(spark, base, month: str = "2026-03"):
+def monthly_sku_report(spark, base, month: str = "2026-03", out: str | None = None):
+    """The monthly channel-A report, written as CSV under ``out`` with its metric annexure."""
     from souk.plans import export as X
     t = Tables(spark, base)
-    return X.monthly_sku_report(t.asin_daily, t.asin_ad_spend, t.listing_reports, month)
+    table = X.monthly_sku_report(t.asin_daily, t.asin_ad_spend, t.listing_reports, month)
+    return _exported(table, out or work_root(spark, "monthly-report"))
 
 
 def asin_conversion(spark, base, start=None, end=None):
@@ -299,10 +349,15 @@ def _masters(t):
     return V.Masters(t.fc_directory, t.pin_directory, t.assortment)
 
 
-def validate_order_lines(spark, base, as_of=None):
+def validate_order_lines(spark, base, as_of=None, out: str | None = None):
+    """Failed checks of order lines, written as CSV under ``out`` for download."""
+    from souk.operators import sinks
+    from souk.operators.materialize import materialize
     from souk.plans import validation as V
     t = Tables(spark, base)
-    return V.validate_order_lines(t.shipped_orders, _masters(t), as_of)
+    errors = materialize(V.validate_order_lines(t.shipped_orders, _masters(t), as_of))
+    sinks.write_by_report(errors, out or work_root(spark, "order-line-errors"))
+    return errors
 
 
 def validate_inbound_shipments(spark, base, as_of=None):
@@ -359,6 +414,21 @@ def report_upload_batch(spark, base, store_root: str | None = None, batch: int =
                                "units"))
 
 
+def load_report_files(spark, base, store_root: str | None = None, batch: int = 1):
+    """Entry job: parses uploaded report files, rejects bad ones with a reason, and loads the rest.
+
+    The files are one upload batch: their lines are upserted into the report tables, then both marts
+    are rebuilt and returned stacked. Rejected files are listed in table ``rejected_files``.
+    """
+    from souk.plans import upload
+    from souk.sources import uploads
+    store = _store(spark, store_root)
+    files, layouts = (spark.read.parquet(f"{base}/{name}.parquet") for name in ("report_files", "report_layouts"))
+    lines = store.write("uploaded_lines", batch, uploads.parse_files(files, layouts))
+    store.write("rejected_files", batch, lines.where("error is not null").select("file_id", "file_name", "report", "error"))
+    return edge(upload.run_upload_batch(uploads.as_report_tables(lines), store, batch))
+
+
 def stream_sales_ingest(spark, base, root: str | None = None, max_files: int | None = None):
     """Channel-A daily report files streamed into the keyed sales table."""
     from souk.streaming import pipelines as P
@@ -416,20 +486,25 @@ def lis_by_cluster(spark, base):
 def master_report(spark, base, as_of=None, p0: int = 15, p1: int = 30, p2: int = 60):
     from souk.plans import master as MR
     rep = replenishment(spark, base, as_of, p0, p1, p2)
-    return edge(MR.master_report(rep, marts(spark, base).sales))
+    return edge(MR.master_report(rep, marts(spark, base).sales, Tables(spark, base).flex_quantity))
 
 
 def run_replenishment(spark, base, out: str, as_of=None, p0: int = 15, p1: int = 30,
-                      p2: int = 60, progress=None) -> DataFrame:
+                      p2: int = 60, progress=None, sheet: DataFrame | None = None) -> DataFrame:
     """Entry job: validate the inputs, write the error report, then write the plan
-    (with its column dictionary) and the master report. Returns the plan."""
+    (with its column dictionary) and the master report. Returns the plan.
+
+    A planning ``sheet`` (row_seq, particular, value), if given, sets the horizons p0, p1 and p2."""
     import logging
 
     from souk.operators import sinks
     from souk.operators.materialize import materialize
     from souk.plans import master as MR
+    from souk.plans import parameters
     from souk.plans import validation as V
     say = progress or logging.getLogger(__name__).info
+    if sheet is not None:
+        p0, p1, p2 = parameters.plan_days(sheet)
     errors = materialize(validation_errors(spark, base, as_of))
     say("validating sales, shipment and stock inputs")
     sinks.write_by_report(errors, f"{out}/validation_errors")
@@ -440,8 +515,9 @@ def run_replenishment(spark, base, out: str, as_of=None, p0: int = 15, p1: int =
     dictionary = spark.createDataFrame(MR.PLAN_DICTIONARY, "column string, meaning string")
     sinks.write_export(plan, f"{out}/plan", dictionary, "column_dictionary")
     say("replenishment plan written")
-    sinks.write_export(edge(MR.master_report(rep, marts(spark, base).sales)), f"{out}/master_report",
-                       dictionary, "column_dictionary", headers=MR.MASTER_HEADERS)
+    report = MR.master_report(rep, marts(spark, base).sales, Tables(spark, base).flex_quantity)
+    meanings = spark.createDataFrame([(h, MR.MASTER_MEANINGS[c]) for c, h in MR.MASTER_HEADERS], "column string, meaning string")
+    sinks.write_export(materialize(edge(report)), f"{out}/master_report", meanings, "column_dictionary", headers=MR.MASTER_HEADERS)
     say("master report written")
     return plan
 
@@ -449,19 +525,3 @@ def run_replenishment(spark, base, out: str, as_of=None, p0: int = 15, p1: int =
 def replenishment_plan_run(spark, base):
     """The replenishment entry job run end to end into a fresh shared folder."""
     return run_replenishment(spark, base, work_root(spark, "replenishment"))
-
-
-def export_sku_table(spark, base, out: str, window: dict | None = None, **filters) -> dict:
-    """Write the SKU export and its metric annexure under ``out``."""
-    from souk.operators import sinks
-    from souk.plans import export as X
-    return sinks.write_export(sku_export(spark, base, window, **filters), out,
-                              X.annexure(spark), "annexure")
-
-
-def export_monthly_report(spark, base, out: str, month: str = "2026-03") -> dict:
-    """Write the monthly channel-A report and its annexure under ``out``."""
-    from souk.operators import sinks
-    from souk.plans import export as X
-    return sinks.write_export(monthly_sku_report(spark, base, month), out, X.annexure(spark),
-                              "annexure")

@@ -12,6 +12,8 @@ referenced are removed by Spark's cleaner
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from souk.session import ensure_checkpoint_dir
@@ -24,3 +26,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` as Parquet in the shared folder, for readers that need only some columns or days of it."""
+    path = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -63,13 +63,16 @@ class TableStore:
         """Write version ``batch`` (replacing a partial earlier attempt) and read it back.
 
         ``partition_by`` lays the version out in folders per value (e.g. per
-        day for marts) so readers filtering on it skip whole folders.
+        day for marts) so readers filtering on it skip whole folders. Rows of a
+        folder are brought together first, in pieces of even size, so that a
+        folder gets few files and a busy day is still written by many tasks.
         """
         writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            together = self.spark.sql(f"SELECT /*+ REBALANCE({', '.join(partition_by)}) */ * FROM {{df}}", df=df)
+            writer = together.write.mode("overwrite").partitionBy(*partition_by)
         writer.parquet(self.path(name, batch))
-        return self.spark.read.parquet(self.path(name, batch))
+        return self.spark.read.schema(df.schema).parquet(self.path(name, batch)).select(*df.columns)
 
     def upsert(self, name: str, batch: int, incoming: DataFrame, keys: Sequence[str],
                order: str = "row_seq") -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from souk.functions import formatting as fmt
 from souk.functions.metrics import (clamp, conversion, dbl, growth, ratio, roas, tacos)
 from souk.operators.materialize import materialize
+from souk.operators.totals import totals_with_labels
 from souk.plans import windows as W
 
 CUR, PREV = "current", "previous"
@@ -54,21 +55,15 @@ def tag_windows(unified: DataFrame, periods: dict[str, W.Range | None]) -> DataF
     return unified.where(any_window).withColumn("period", F.explode(tags))
 
 
-def _split(measure: str, channel: str) -> Column:
-    return F.sum(F.when(F.col("channel") == channel, F.col(measure)))
-
-
 def sku_table_by_period(unified: DataFrame, periods: dict[str, W.Range | None]) -> DataFrame:
     """SKU table per window: one row per (period, product_id) present in it."""
     tagged = tag_windows(unified, periods).withColumn("revenue", F.col("revenue_net"))
-    zero = F.lit(0)
-    aggs = [F.max("category").alias("category"), F.max("portfolio").alias("portfolio")]
-    aggs += [F.sum(m).alias(m) for m in MEASURES]
-    for m, name, typ in [("revenue", "revenue", "decimal(38,4)"), ("orders", "orders", "bigint"),
-                         ("units", "units", "bigint"), ("total_spend", "spend", "decimal(38,4)")]:
-        aggs.append(F.coalesce(_split(m, "A"), zero.cast(typ)).alias(f"az_{name}"))
-        aggs.append(F.coalesce(_split(m, "B"), zero.cast(typ)).alias(f"fk_{name}"))
-    return tagged.groupBy("period", "product_id").agg(*aggs)
+    sums = {m: F.col(m) for m in MEASURES}
+    split = {f"{prefix}_{name}": F.when(F.col("channel") == channel, F.col(m))
+             for m, name in (("revenue", "revenue"), ("orders", "orders"), ("units", "units"), ("total_spend", "spend"))
+             for channel, prefix in (("A", "az"), ("B", "fk"))}
+    totals = totals_with_labels(tagged, ["period", "product_id"], ["category", "portfolio"], **sums, **split)
+    return totals.withColumns({c: F.coalesce(c, F.lit(0).cast(totals.schema[c].dataType)) for c in split})
 
 
 SKU_COLUMNS = ["product_id", "category", "portfolio", "revenue", "total_spend", "orders",
@@ -277,18 +272,11 @@ def _trend_exact(unified: DataFrame, start=None, end=None) -> DataFrame:
 def trend_bucketed(unified: DataFrame, n: int = 7, start=None, end=None) -> DataFrame:
     """Daily trend regrouped into buckets of ``n`` consecutive data points.
 
-    The position of a day is its rank within its month plus the number of
-    data days in earlier months; only the month counts (a few rows per year)
-    pass through an unpartitioned window, the days are ranked per month.
+    Days are numbered after they are summed: one row per calendar day, a few
+    thousand in ten years of data, passes through the window.
     """
-    daily = _trend_exact(unified, start, end).withColumn("month", F.trunc("date", "MM"))
-    per_month = daily.groupBy("month").agg(F.count(F.lit(1)).alias("days"))
-    offsets = per_month.select(
-        "month", (F.sum("days").over(Window.orderBy("month")) - F.col("days")).alias("before"))
-    ranked = (daily.join(offsets, "month")
-              .withColumn("pos", F.row_number().over(Window.partitionBy("month").orderBy("date"))
-                          + F.col("before") - 1))
-    b = ranked.withColumn("bucket", F.floor(F.col("pos") / n).cast("bigint"))
+    pos = F.row_number().over(Window.orderBy("date")) - 1
+    b = _trend_exact(unified, start, end).withColumn("bucket", F.floor(pos / n).cast("bigint"))
     g = b.groupBy("bucket").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         F.sum("revenue").alias("revenue"), F.sum("spend").alias("spend"),
@@ -504,7 +492,8 @@ def declining_products(unified: DataFrame, win: W.Windows, k: int = 5, as_of=Non
     cm = (W.month_start(as_of), as_of)
     pm = W.prev_month(as_of)
     d = F.col("date")
-    per = unified.groupBy("product_id").agg(
+    wanted = in_range(d, win.current) | in_range(d, cm) | in_range(d, pm)
+    per = unified.where(wanted).groupBy("product_id").agg(
         F.count_if(in_range(d, win.current)).alias("in_window"),
         F.sum(F.when(in_range(d, cm), F.col("revenue_net"))).alias("cm"),
         F.sum(F.when(in_range(d, pm), F.col("revenue_net"))).alias("pm"))
@@ -517,6 +506,26 @@ def declining_products(unified: DataFrame, win: W.Windows, k: int = 5, as_of=Non
             .select("rank", "product_id", "cm_revenue", "pm_revenue", "mom_growth").orderBy("rank"))
 
 
+def growth_opportunities(unified: DataFrame, as_of=None) -> DataFrame:
+    """Subcategories with more page views than last month and less revenue than the average one.
+
+    Both months are summed in one pass; the average runs over the rows of all subcategories.
+    """
+    as_of = W.as_date(as_of) or W.DEFAULT_AS_OF
+    month, before = (W.month_start(as_of), as_of), W.prev_month(as_of)
+    d = F.col("date")
+    name = F.when(F.col("subcategory").isNull() | (F.col("subcategory") == ""), F.lit("Unknown")).otherwise(F.col("subcategory"))
+    of = lambda rng, c: F.coalesce(F.sum(F.when(in_range(d, rng), F.col(c))), F.lit(0))
+    g = (unified.where(in_range(d, month) | in_range(d, before)).groupBy(name.alias("subcategory"))
+         .agg(F.count_if(in_range(d, month)).alias("rows"), of(month, "pageviews").cast("bigint").alias("pageviews"),
+              of(before, "pageviews").cast("bigint").alias("previous_pageviews"), of(month, "revenue_net").alias("exact"))
+         .where(F.col("rows") > 0).withColumn("mean", F.avg("exact").over(Window.partitionBy())))
+    return (g.withColumn("pageview_growth", growth("pageviews", "previous_pageviews"))
+            .where((F.col("pageview_growth") > 0) & (F.col("exact") < F.col("mean")))
+            .select("subcategory", "pageviews", "previous_pageviews", "pageview_growth", dbl("exact").alias("revenue"))
+            .orderBy(F.col("pageview_growth").desc(), "subcategory"))
+
+
 def business_health_score(unified: DataFrame, win: W.Windows, sku: DataFrame | None = None) -> DataFrame:
     # the SKU tables feed both the KPI rows and the inventory counts: written once
     sku, kpis = _both(unified, win, sku if sku is not None else materialize(sku_tables(unified, win)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from souk.functions import cleaning as C
 from souk.functions.metrics import REVENUE_FACTOR, dbl, ratio
 from souk.operators.dedupe import first_by
+from souk.operators.totals import totals_with_labels
 from souk.plans.dashboard import apply_entity_filters, in_range
 from souk.plans.marts import TOTAL
 from souk.plans import windows as W
@@ -68,14 +69,12 @@ EXPORT_COLUMNS = ["platform", "product_id", "portfolio", "category", "subcategor
 def sku_export(unified: DataFrame, win: W.Windows, **filters) -> DataFrame:
     """Both channels' products after the dashboard filters, with export metrics."""
     rows = apply_entity_filters(unified, **filters).where(in_range(F.col("date"), win.current))
-    g = rows.groupBy("product_id").agg(
-        F.max("channel").alias("platform"),
-        *[F.coalesce(F.max(c), F.lit("Unknown")).alias(c) for c in ("portfolio", "category", "subcategory")],
-        F.max("price").alias("price"),
-        F.sum("pageviews").alias("page_views"), F.sum("units").alias("units"),
-        F.sum("orders").alias("orders"), F.sum("revenue_gross").alias("revenue"),
-        F.sum("total_spend").alias("spend"), F.sum("spend_sp").alias("spend_sp"),
-        F.sum("spend_sb").alias("spend_sb"), F.sum("spend_sd").alias("spend_sd"))
+    names = ["portfolio", "category", "subcategory"]
+    g = totals_with_labels(
+        rows.withColumnRenamed("channel", "platform"), ["product_id"], ["platform", *names, "price"],
+        page_views=F.col("pageviews"), units=F.col("units"), orders=F.col("orders"), revenue=F.col("revenue_gross"),
+        spend=F.col("total_spend"), spend_sp=F.col("spend_sp"), spend_sb=F.col("spend_sb"), spend_sd=F.col("spend_sd"))
+    g = g.fillna("Unknown", names)
     out = g.select(
         "platform", "product_id", "portfolio", "category", "subcategory", "page_views", "units",
         "orders", F.round(dbl("revenue"), 2).alias("revenue"), dbl("price").alias("price"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from souk.functions import cleaning as C
 from souk.operators.dedupe import latest_by
+from souk.sources.tables import MissingColumns
 
 # Required columns per raw report; a file missing any of them is rejected
 # before its rows are read.
@@ -49,10 +50,6 @@ KEYS: dict[str, list[str]] = {
 }
 
 
-class MissingColumns(ValueError):
-    """A report lacks columns its cleaning needs."""
-
-
 def require_columns(df: DataFrame, report: str) -> DataFrame:
     """Fail fast (plan time, no data read) when a report misses required columns."""
     missing = [c for c in REQUIRED_COLUMNS[report] if c not in df.columns]

@@ -26,7 +26,7 @@ def _zero():
     return F.lit(0).cast(MONEY)
 
 # Type of money sums (a sum of MONEY values widens by ten digits).
-TOTAL = "decimal(28,4)"
+TOTAL = "decimal(38,4)"
 
 
 def spend_pivot(spend: DataFrame) -> DataFrame:
@@ -112,14 +112,14 @@ def fsn_dimension(category: DataFrame, price: DataFrame, spend_chain: DataFrame,
         category.where(F.col("channel") == "B").select(
             F.col("product_id").alias("fsn"), "portfolio", "category", "subcategory",
             n.cast(MONEY).alias("price"), n.cast(TOTAL).alias("total_spend"),
-            n.cast("decimal(28,4)").alias("taxable_value"),
-            n.cast("decimal(28,4)").alias("invoice_amount"),
+            n.cast(TOTAL).alias("taxable_value"),
+            n.cast(TOTAL).alias("invoice_amount"),
             n.cast("bigint").alias("item_quantity"), n.cast(MONEY).alias("coupon_value")),
     ]
     blank = {"portfolio": n.cast("string"), "category": n.cast("string"),
              "subcategory": n.cast("string"), "price": n.cast(MONEY),
-             "total_spend": n.cast(TOTAL), "taxable_value": n.cast("decimal(28,4)"),
-             "invoice_amount": n.cast("decimal(28,4)"), "item_quantity": n.cast("bigint"),
+             "total_spend": n.cast(TOTAL), "taxable_value": n.cast(TOTAL),
+             "invoice_amount": n.cast(TOTAL), "item_quantity": n.cast("bigint"),
              "coupon_value": n.cast(MONEY)}
     order = list(blank)
 

@@ -82,8 +82,8 @@ MASTER_HEADERS = [
 def master_report(rep: R.Replenishment, sales: DataFrame, flex: DataFrame | None = None) -> DataFrame:
     """The master report of a replenishment run.
 
-    ``flex`` (asin, cluster, qty) is optional: without a flex-quantity report
-    the column stays empty.
+    ``flex`` holds quantities planned by hand (asin, cluster, qty; the first line of a key counts).
+    Without a cluster column they apply to all of an ASIN's clusters. What has none gets 0.
     """
     t = rep.t
     product = first_by(t.assortment.where(F.col("asin").isNotNull())
@@ -104,10 +104,11 @@ def master_report(rep: R.Replenishment, sales: DataFrame, flex: DataFrame | None
          .join(product, "asin", "left")
          .join(business_totals(sales), "asin", "left"))
     if flex is not None:
-        fq = flex.groupBy("asin", "cluster").agg(F.sum("qty").alias("flex_qty"))
-        j = j.join(fq, ["asin", "cluster"], "left")
+        keys = [c for c in ("asin", "cluster") if c in flex.columns]
+        planned = first_by(flex.select(*keys, C.number("qty").alias("flex_qty"), "row_seq"), keys).drop("row_seq")
+        j = j.join(planned, keys, "left")
     else:
-        j = j.withColumn("flex_qty", F.lit(None).cast("double"))
+        j = j.withColumn("flex_qty", F.lit(0.0))
     zero = F.lit(0.0)
     fill = {c: zero for c in ("dfc_pending_qty", "dfc_upcoming_qty", "dfc_intransit_qty",
                               "ixd_pending_qty", "ixd_upcoming_qty", "ixd_receiving_intransit_qty",
@@ -117,7 +118,7 @@ def master_report(rep: R.Replenishment, sales: DataFrame, flex: DataFrame | None
     out = j.select(
         F.lit("").alias("bsr"), "asin", "cluster",
         *[F.coalesce(F.col(c), fill[c]).alias(c) for c in PRODUCT_COLUMNS],
-        "zone", F.col("cluster").alias("lis_cluster"), "flex_qty", "national_doc", "drr",
+        "zone", F.col("cluster").alias("lis_cluster"), F.coalesce("flex_qty", zero).alias("flex_qty"), "national_doc", "drr",
         "sales_qty", "stock_qty", "receiving_qty", "transfer_qty", "shipment_qty", "p0_qty",
         "p1_qty", "p2_qty", "stock_out_date", "cover_alert",
         F.coalesce("page_views_total", F.lit(0).cast("bigint")).alias("page_views_total"),
@@ -132,6 +133,56 @@ def master_report(rep: R.Replenishment, sales: DataFrame, flex: DataFrame | None
     return out.select(*[c for c, _ in MASTER_HEADERS])
 
 
+# What each column of the master report means, written beside it.
+MASTER_MEANINGS = {
+    "bsr": "Best-seller rank; filled in by hand.",
+    "asin": "Product (channel-A ASIN).",
+    "cluster": "Warehouse cluster the row plans for.",
+    "sku": "Seller's own product code.",
+    "hsn_code": "Tax classification of the product.",
+    "vendor_name": "Supplier of the product.",
+    "product_status": "Whether the product is still sold.",
+    "act_weight": "Weight of the packed product.",
+    "volumetric_weight": "Weight that carriers charge for its volume.",
+    "product_type": "Kind of product.",
+    "product_size": "Size class for storage and transport.",
+    "portfolio": "Portfolio the product belongs to.",
+    "category": "Category of the product.",
+    "brand": "Brand of the product.",
+    "zone": "Zone of the cluster from the fulfilment-centre directory.",
+    "lis_cluster": "Cluster under which local shipments are counted.",
+    "flex_qty": "Extra units planned by hand.",
+    "national_doc": "Days of cover over all clusters: stock divided by run rate.",
+    "drr": "Daily run rate: units sold to the cluster per day.",
+    "sales_qty": "Units sold to the cluster in the days the sales cover.",
+    "stock_qty": "Sellable units in the cluster's fulfilment centres.",
+    "receiving_qty": "Direct inbound units being received.",
+    "transfer_qty": "Units on their way between warehouses.",
+    "shipment_qty": "Direct inbound units pending, upcoming or in transit.",
+    "p0_qty": "Units to send to cover the first planning horizon.",
+    "p1_qty": "Further units to cover the second horizon.",
+    "p2_qty": "Further units to cover the third horizon.",
+    "stock_out_date": "Day on which stock is expected to run out.",
+    "cover_alert": "Cover bucket, from under 30 to over 120 days.",
+    "page_views_total": "Page views of the product in the business report.",
+    "units_ordered": "Units ordered in the business report.",
+    "total_order_items": "Order items in the business report.",
+    "conversion_pct": "Order items per page view, in percent.",
+    "ordered_product_sales": "Sales value in the business report.",
+    "lis_local_qty": "Units shipped from the buyer's own cluster.",
+    "lis_total_qty": "Units shipped to the cluster from anywhere.",
+    "dfc_pending_qty": "Units sent directly that await an appointment.",
+    "dfc_upcoming_qty": "Units sent directly with an appointment ahead.",
+    "dfc_intransit_qty": "Units sent directly that are on the road.",
+    "dfc_shipment_ids": "Direct shipments with their quantities.",
+    "dfc_next_arrival": "Next day a direct shipment arrives.",
+    "ixd_pending_qty": "Units sent through a cross-dock that await an appointment.",
+    "ixd_upcoming_qty": "Units sent through a cross-dock with an appointment ahead.",
+    "ixd_receiving_intransit_qty": "Units sent through a cross-dock that are on the road or being received.",
+    "ixd_shipment_ids": "Cross-dock shipments with their quantities.",
+}
+
+
 # Column dictionary written beside the plan (column, meaning).
 PLAN_DICTIONARY = [
     ("asin", "Product (channel-A ASIN)."),

@@ -18,11 +18,11 @@ HORIZONS = {"P0 Demand DOC": 15, "P1 Demand DOC": 30, "P2 Demand DOC": 60}
 
 
 def plan_days(sheet: DataFrame) -> tuple[int, int, int]:
-    """P0/P1/P2 horizons from a (particular, value) sheet, defaults where absent or zero.
+    """P0/P1/P2 horizons from a (row_seq, particular, value) sheet, defaults where absent or zero.
 
-    The sheet is a handful of parameter rows; one aggregate row is fetched.
+    If a name repeats, its first line counts. The sheet is a handful of parameter rows; one aggregate row is fetched.
     """
-    aggs = [F.max(F.when(strip("particular") == name, day_count("value"))).alias(f"h{i}")
+    aggs = [F.min_by(day_count("value"), F.when(strip("particular") == name, F.col("row_seq"))).alias(f"h{i}")
             for i, name in enumerate(HORIZONS)]
     row = sheet.agg(*aggs).first()
     out = []

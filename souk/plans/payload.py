@@ -11,11 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from souk.operators.materialize import materialize
+from souk.operators.materialize import materialize, written
 from souk.plans import dashboard as D
 from souk.plans import windows as W
 
 
+FULL_LIST = 100  # products in the lists behind "show all"
+
+
+def filter_lists(mart: DataFrame) -> DataFrame:
+    """The choices each filter offers, whatever is filtered at present."""
+    channel = lambda code, key: mart.where(F.col("channel") == code).withColumnRenamed("product_id", key)
+    return D.filter_values(channel("A", "asin"), channel("B", "fsn"))
+
+
 def sections(unified: DataFrame, win: W.Windows, as_of=None, top_k: int = 5,
              sku: DataFrame | None = None) -> dict[str, DataFrame]:
     c = win.current
@@ -37,7 +46,10 @@ def sections(unified: DataFrame, win: W.Windows, as_of=None, top_k: int = 5,
         "categories": D.category_performance(unified, win, sku),
         "portfolios": D.portfolio_performance(unified, win, sku),
         "top_products": D.top_products(unified, win, top_k, sku),
+        "top_products_full": D.top_products(unified, win, FULL_LIST, sku),
         "declining_products": D.declining_products(unified, win, top_k, as_of, sku),
+        "declining_products_full": D.declining_products(unified, win, FULL_LIST, as_of, sku),
+        "inventory": D.inventory_status(unified, win, sku),
         "inventory_position": D.inventory_position(unified, win, sku),
         "inventory_summary": D.inventory_summary(unified, win, sku),
         "health": D.business_health_score(unified, win, sku),
@@ -48,16 +60,16 @@ def dashboard_payload(unified: DataFrame, win: W.Windows, as_of=None, top_k: int
                       **filters) -> DataFrame:
     """All sections of one request stacked as (section, row, data JSON).
 
-    The filtered mart and its SKU tables are written once (checkpoint folder)
-    and every section reads them, instead of each section re-deriving them
-    from the raw reports.
+    The mart and its SKU tables are written once, and each section reads the
+    columns and days it needs of them, instead of re-deriving them from the raw reports.
     """
-    rows = materialize(D.apply_entity_filters(unified, **filters))
+    mart = written(unified, "dashboard-mart")
+    rows = D.apply_entity_filters(mart, **filters)
     sku = materialize(D.sku_tables(rows, win))
     parts = []
-    for name, df in sections(rows, win, as_of, top_k, sku).items():
+    for name, df in ({"filters": filter_lists(mart)} | sections(rows, win, as_of, top_k, sku)).items():
         data = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
-        # sections are small (at most k rows, one row per day, category or portfolio);
+        # sections are small (one row per product, day, category or portfolio at most);
         # numbering keeps their presentation order
         parts.append(df.select(F.lit(name).alias("section"), data.alias("data"))
                      .withColumn("row", F.row_number().over(Window.orderBy(F.monotonically_increasing_id()))))

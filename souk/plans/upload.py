@@ -74,6 +74,15 @@ class StoredMarts(marts.Marts):
             self._memo[name] = df.drop("row_seq")
 
 
+def ingest_report(tables, store: TableStore, name: str, batch: int = 1) -> DataFrame:
+    """Upserts one batch of report lines into table ``name`` and returns the stored table."""
+    raw_name, clean, keys = ROUTES[name]
+    incoming = clean(getattr(tables, raw_name))
+    if keys is None:
+        return _campaign_map_merge(store, batch, incoming)
+    return store.upsert(name, batch, incoming, keys)
+
+
 def run_upload_batch(tables, store: TableStore, batch: int = 1,
                      progress: Callable[[str], None] | None = None) -> DataFrame:
     """Ingest one batch of raw report tables and rebuild the marts.
@@ -82,13 +91,9 @@ def run_upload_batch(tables, store: TableStore, batch: int = 1,
     """
     say = progress or log.info
     stored: dict[str, DataFrame] = {}
-    for name, (raw_name, clean, keys) in ROUTES.items():
-        incoming = clean(getattr(tables, raw_name))
-        if keys is None:
-            stored[name] = _campaign_map_merge(store, batch, incoming)
-        else:
-            stored[name] = store.upsert(name, batch, incoming, keys)
-        say(f"batch {batch}: {name} upserted from {raw_name}")
+    for name in ROUTES:
+        stored[name] = ingest_report(tables, store, name, batch)
+        say(f"batch {batch}: {name} upserted from {ROUTES[name][0]}")
     built = StoredMarts(stored)
     # marts are laid out per day: dashboard windows read only the days they cover
     mart_a = store.write("mart_a", batch, built.mart_a, partition_by=["date"])

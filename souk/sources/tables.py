@@ -3,7 +3,8 @@
 Every report cell is kept as the text found in the file; only ``row_seq`` (the
 upload-then-line order that decides "last wins" and "first wins") is typed.
 Schemas are declared, never inferred, so a file with a drifting header cannot
-change a column type silently, and Spark prunes unread columns at the scan.
+change a column type silently, and Spark prunes unread columns at the scan. A
+table that lacks a declared column is rejected, as its cells would read as blanks.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ SCHEMAS: dict[str, StructType] = {
                           "act_weight", "volumetric_weight", "product_type", "product_size",
                           "portfolio", "category", "brand"),
     "fc_directory": _report("fc_code", "fc_type", "cluster_name", "zone"),
+    "flex_quantity": _report("asin", "cluster", "qty"),
+    "planning_sheet": _report("particular", "value"),
     "pin_directory": _report("pin_code", "fulfilment_cluster", "ideal_cluster", "zone"),
 }
 
@@ -48,8 +51,19 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+class MissingColumns(ValueError):
+    """A report lacks columns its cleaning needs."""
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one report table stored as ``<base>/<name>.parquet``."""
+    """Read one report table stored as ``<base>/<name>.parquet``; raises MissingColumns.
+
+    The check reads the footer of one file, no data.
+    """
+    found = spark.read.parquet(table_path(base, name)).columns
+    missing = [c for c in SCHEMAS[name].names if c not in found]
+    if missing:
+        raise MissingColumns(f"{name}: missing required columns {missing}")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 

@@ -14,8 +14,8 @@ def test_day_count(spark):
 
 
 def test_plan_days(spark):
-    sheet = spark.createDataFrame([("P0 Demand DOC", "10 days"), ("P2 Demand DOC", "junk"),
-                                   ("Sale Report Days", "30 days")], "particular string, value string")
+    sheet = spark.createDataFrame([(1, "P0 Demand DOC", "10 days"), (2, "P2 Demand DOC", "junk"), (3, "P0 Demand DOC", "20 days"),
+                                   (4, "Sale Report Days", "30 days")], "row_seq long, particular string, value string")
     assert plan_days(sheet) == (10, 30, 60)
     assert plan_days(sheet.where(F.lit(False))) == (15, 30, 60)
 
@@ -27,13 +27,11 @@ def test_tenant_scope(spark):
     assert [r.v for r in tenant_scope(rows, users, 2).collect()] == ["b"]
 
 
-def test_plan_zones_fall_back_only_without_directory_zones(spark):
-    from souk.plans.replenishment import plan_zones
+def test_zones_come_from_the_directory_alone(spark):
+    from souk.plans.replenishment import zone_of_cluster
     from souk.sources.tables import SCHEMAS
     # made-up directory rows for the test
     fc = spark.createDataFrame([(1, "AB1", "AMAZON", "NORTH_CLUSTER", "NORTH"),
                                 (2, "AB2", "AMAZON", "NORTH_CLUSTER", "EAST")], SCHEMAS["fc_directory"])
-    assert [tuple(r) for r in plan_zones(fc).collect()] == [("NORTH_CLUSTER", "NORTH")]
-    empty = spark.createDataFrame([], SCHEMAS["fc_directory"])
-    zones = dict(tuple(r) for r in plan_zones(empty).collect())
-    assert len(zones) == 18 and zones["BLR_CLUSTER"] == "BANGALORE"
+    assert [(r.cluster, r.zone) for r in zone_of_cluster(fc).collect()] == [("NORTH_CLUSTER", "NORTH")]
+    assert zone_of_cluster(spark.createDataFrame([], SCHEMAS["fc_directory"])).isEmpty()

@@ -89,10 +89,11 @@ def test_forecast_early_month_uses_last_week(spark, base):
 
 def test_exports_write_files(spark, base, tmp_path):
     out = str(tmp_path / "sku")
-    written = jobs.export_sku_table(spark, base, out)
-    data = spark.read.option("header", True).csv(written["data"])
-    assert data.count() == jobs.sku_export(spark, base).count()
-    assert spark.read.option("header", True).csv(written["annexure"]).count() == 8
-    empty = jobs.export_sku_table(spark, base, str(tmp_path / "none"), category="no such category")
-    msg = spark.read.option("header", True).csv(empty["data"]).collect()
+    table = jobs.sku_export(spark, base, out)
+    data = spark.read.option("header", True).csv(f"{out}/data")
+    assert data.count() == table.count() > 0
+    assert spark.read.option("header", True).csv(f"{out}/annexure").count() == 8
+    none = str(tmp_path / "none")
+    assert jobs.sku_export(spark, base, none, category="no such category").isEmpty()
+    msg = spark.read.option("header", True).csv(f"{none}/data").collect()
     assert len(msg) == 1 and msg[0].message.startswith("No data")
