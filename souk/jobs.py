@@ -414,6 +414,13 @@ def report_upload_batch(spark, base, store_root: str | None = None, batch: int =
                                "units"))
 
 
+def check_report_files(spark, base):
+    """Uploaded report files, one row each: encoding, preamble, report lines, and why a bad one can't be loaded."""
+    from souk.sources import uploads
+    files, layouts = (spark.read.parquet(f"{base}/{name}.parquet") for name in ("report_files", "report_layouts"))
+    return uploads.check_files(files, layouts)
+
+
 def load_report_files(spark, base, store_root: str | None = None, batch: int = 1):
     """Entry job: parses uploaded report files, rejects bad ones with a reason, and loads the rest.
 

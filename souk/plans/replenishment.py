@@ -213,19 +213,20 @@ def shipment_summary(inbound_shipments: DataFrame, fc_directory: DataFrame, as_o
         F.when(_in(s, INTRANSIT), qty).otherwise(0.0).alias("intransit"),
         F.when((typ == "DFC") & (appt >= F.lit(as_of)), appt).alias("dfc_arrival"))
     keys = ["asin", "cluster", "type"]
-    # Distinct shipment details are reduced per group before they are collected,
-    # so a group carries only its distinct entries (the list it must print).
-    details = (rows.groupBy(*keys, "detail").agg(F.min("row_seq").alias("first_seq"))
-               .groupBy(*keys)
-               .agg(F.array_sort(F.collect_list(F.struct("first_seq", "detail"))).alias("d")))
-    sums = rows.groupBy(*keys).agg(
+    # Quantities are summed per distinct shipment detail first, so a group gathers
+    # only its distinct entries (the list it must print).
+    figures = ["pending", "upcoming", "recv_transit", "receiving", "intransit"]
+    by_detail = rows.groupBy(*keys, "detail").agg(
+        F.min("row_seq").alias("first_seq"), F.min("dfc_arrival").alias("dfc_arrival"),
+        *[F.sum(c).alias(c) for c in figures])
+    out = by_detail.groupBy(*keys).agg(
         F.sum("pending").alias("pending_qty"), F.sum("upcoming").alias("upcoming_qty"),
         F.sum("recv_transit").alias("receiving_intransit_qty"),
         F.sum("receiving").alias("receiving_qty"), F.sum("intransit").alias("intransit_qty"),
-        F.min("dfc_arrival").alias("next_dfc"))
-    out = sums.join(details, [sums[k].eqNullSafe(details[k]) for k in keys], "left")
+        F.min("dfc_arrival").alias("next_dfc"),
+        F.array_sort(F.collect_list(F.struct("first_seq", "detail"))).alias("d"))
     return out.select(
-        *[sums[k] for k in keys], "pending_qty", "upcoming_qty", "receiving_intransit_qty",
+        *keys, "pending_qty", "upcoming_qty", "receiving_intransit_qty",
         "receiving_qty", "intransit_qty",
         F.concat(F.lit("["), F.array_join(F.transform("d", lambda x: x["detail"]), ", "),
                  F.lit("]")).alias("details"),

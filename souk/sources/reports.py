@@ -47,7 +47,8 @@ REQUIRED_HEADERS: dict[str, list[str]] = {
 # Reports exported with lines above the header.
 PREAMBLE_LINES = {"campaign_map": 2, "campaign_spend": 2, "coupons": 2}
 
-LEADING_LINES = 5
+# The header is looked for in so many lines of a file.
+LEADING_LINES = 100
 
 
 def _report_headers(spark: SparkSession) -> DataFrame:
@@ -165,8 +166,7 @@ def report_lines(spark: SparkSession, folder: str, checks: DataFrame, report: st
                .select(F.col("_c0").alias("line"), plain_path(F.col("_metadata.file_path")).alias("file"),
                        F.col("_metadata.file_block_start").alias("block"),
                        F.monotonically_increasing_id().alias("id")))
-        # the file list is upload metadata (one row per file), so it is broadcast
-        rows = raw.join(F.broadcast(good.where(F.col("encoding") == encoding)), "file", "inner")
+        rows = raw.join(good.where(F.col("encoding") == encoding), "file", "inner")
         start = rows.where(F.col("block") == 0).groupBy("file").agg(F.min("id").alias("first_id"))
         rows = rows.join(start, "file", "left").where(
             (F.col("block") > 0) | (F.col("id") > F.col("first_id") + F.col("preamble_lines")))

@@ -22,23 +22,28 @@ from pyspark.sql import functions as F
 from souk.sources.tables import SCHEMAS
 
 LINES_PER_BATCH = 5000
+CHECKED = ("file_id bigint, file_name string, report string, readable boolean, bytes bigint, encoding string, preamble_lines int, "
+           "data_lines bigint, error string")
+CHECKED_ARROW = pa.schema([
+    ("file_id", pa.int64()), ("file_name", pa.string()), ("report", pa.string()), ("readable", pa.bool_()), ("bytes", pa.int64()),
+    ("encoding", pa.string()), ("preamble_lines", pa.int32()), ("data_lines", pa.int64()), ("error", pa.string())])
 PARSED = "file_id bigint, file_name string, report string, error string, table_name string, line bigint, cells map<string,string>"
 
 
-def decoded(content: bytes) -> str:
-    """The text of a file without byte order mark; what isn't UTF-8 is ISO-8859-1."""
+def decoded(content: bytes) -> tuple[str, str]:
+    """The text of a file without byte order mark, and its encoding; what isn't UTF-8 is ISO-8859-1."""
     content = content.removeprefix(BOM_UTF8)
     try:
-        return content.decode("utf-8")
+        return content.decode("utf-8"), "UTF-8"
     except UnicodeDecodeError:
-        return content.decode("iso-8859-1")
+        return content.decode("iso-8859-1"), "ISO-8859-1"
 
 
 def read_report(content: bytes | None, preamble: int | None, columns: list[dict] | None) -> tuple[str | None, Iterator[dict]]:
     """Why a file is rejected, or None and its lines as cells by column name."""
     if columns is None:
         return "Unknown report type", iter(())
-    source = io.StringIO(decoded(content or b""), newline="")
+    source = io.StringIO(decoded(content or b"")[0], newline="")
     for _ in range(preamble):
         source.readline()
     rows = (row for row in csv.reader(source) if row)
@@ -52,15 +57,40 @@ def read_report(content: bytes | None, preamble: int | None, columns: list[dict]
     return None, ({name: row[i] for name, i in places if i < len(row)} for row in rows)
 
 
+def with_layout(files: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Each file once, with the preamble, table_name and columns of its type; null for unknown types."""
+    layout = layouts.groupBy("report").agg(
+        F.max("preamble_lines").cast("int").alias("preamble"), F.first("table_name").alias("table_name"),
+        F.array_sort(F.collect_list(F.struct("layout_id", "header", "required", "column_name"))).alias("columns"))
+    return files.dropDuplicates(["file_id"]).join(layout, "report", "left")
+
+
+def check_files(files: DataFrame, layouts: DataFrame) -> DataFrame:
+    """One row per file: whether it can be read, its encoding, preamble and number of report lines.
+
+    ``error`` says why a file can't be loaded: unknown type, no header line, or required columns missing.
+    """
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(sys.maxsize)
+        for batch in batches:
+            for i in range(batch.num_rows):
+                file = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
+                content = file["content"] or b""
+                error, rows = read_report(content, file["preamble"], file["columns"])
+                row = {"file_id": file["file_id"], "file_name": file["file_name"], "report": file["report"], "readable": bool(content),
+                       "bytes": len(content), "encoding": decoded(content)[1] if content else None, "preamble_lines": file["preamble"],
+                       "data_lines": sum(1 for _ in rows), "error": error}
+                yield pa.RecordBatch.from_pylist([row], schema=CHECKED_ARROW)
+
+    known = with_layout(files, layouts).select("file_id", "file_name", "report", "content", "preamble", "columns")
+    return known.mapInArrow(check, CHECKED)
+
+
 def parse_files(files: DataFrame, layouts: DataFrame) -> DataFrame:
     """One row per report line of each good file, and one with ``error`` for each rejected file.
 
     ``files`` has file_id, file_name, report and content; ``layouts`` a row per report and column.
     """
-    layout = layouts.groupBy("report").agg(
-        F.max("preamble_lines").alias("preamble"), F.first("table_name").alias("table_name"),
-        F.array_sort(F.collect_list(F.struct("layout_id", "header", "required", "column_name"))).alias("columns"))
-
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(sys.maxsize)  # a quote that is never closed makes the rest of a file one cell
         types = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.map_(pa.string(), pa.string())]
@@ -77,10 +107,10 @@ def parse_files(files: DataFrame, layouts: DataFrame) -> DataFrame:
 
     # a sales file tells its day only by its name
     undated = (F.col("table_name") == "asin_daily") & F.try_to_date(F.substring("file_name", 1, 10), "dd-MM-yyyy").isNull()
-    files = files.dropDuplicates(["file_id"]).join(layout, "report", "left")
+    files = with_layout(files, layouts)
     rejected = files.where(undated).select("file_id", "file_name", "report", F.lit("File name does not begin with a date").alias("error"), "table_name")
     dated = files.where(F.coalesce(~undated, F.lit(True))).select(
-        "file_id", "file_name", "report", "table_name", "content", F.col("preamble").cast("int").alias("preamble"), "columns")
+        "file_id", "file_name", "report", "table_name", "content", "preamble", "columns")
     return dated.mapInArrow(parse, PARSED).unionByName(rejected, allowMissingColumns=True)
 
 

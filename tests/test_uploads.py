@@ -36,11 +36,24 @@ FILES = [
 
 
 @pytest.fixture(scope="module")
-def lines(spark):
-    return uploads.parse_files(
-        spark.createDataFrame(FILES, "file_id long, file_name string, report string, content binary"),
-        spark.createDataFrame(LAYOUTS, "layout_id long, report string, preamble_lines long, header string, required boolean, "
-                                       "table_name string, column_name string"))
+def uploaded(spark):
+    return (spark.createDataFrame(FILES, "file_id long, file_name string, report string, content binary"),
+            spark.createDataFrame(LAYOUTS, "layout_id long, report string, preamble_lines long, header string, required boolean, "
+                                           "table_name string, column_name string"))
+
+
+@pytest.fixture(scope="module")
+def lines(uploaded):
+    return uploads.parse_files(*uploaded)
+
+
+def test_each_file_is_checked(uploaded):
+    got = {r.file_id: (r.readable, r.encoding, r.preamble_lines, r.data_lines, r.error) for r in uploads.check_files(*uploaded).collect()}
+    assert got == {
+        1: (True, "UTF-8", 0, 2, None), 2: (True, "UTF-8", 0, 1, None), 3: (True, "ISO-8859-1", 2, 1, None),
+        4: (True, "UTF-8", 2, 0, "File is empty or unreadable"), 5: (False, None, 0, 0, "File is empty or unreadable"),
+        6: (False, None, 0, 0, "File is empty or unreadable"), 7: (True, "UTF-8", 0, 0, "Missing required columns: Sales"),
+        8: (True, "UTF-8", 0, 1, None), 9: (True, "UTF-8", None, 0, "Unknown report type")}
 
 
 def test_bad_files_are_rejected_whole(lines):
