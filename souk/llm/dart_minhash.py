@@ -7,10 +7,12 @@ hit any document, and keeps the earliest dart of each coordinate. Two documents
 with the probability of their weighted Jaccard similarity. The work per document is its length
 plus a fixed number of darts, not their product.
 
-Equal texts are joined first. Different texts that agree in all coordinates of a band are compared
-with one pivot of that band's bucket, so a bucket of a million texts makes a million comparisons.
-Each band picks its pivots anew, and the 20 bands together link what belongs together. A pair
-counts if the exact weighted similarity of its texts is high enough.
+Equal texts are joined first. Different texts that agree in all coordinates of a band share that
+band's bucket and are candidates. A pair counts if the exact weighted similarity of its texts is
+high enough. All texts of a bucket are first compared with its pivot, the text that meets the most
+others over all bands, as the original of many edited copies does. This mostly makes one class of a
+large bucket. Where it doesn't, each text outside the bucket's largest class is compared with all
+others, in blocks. So every two candidates have been compared or are in one class anyway.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from souk.llm.shared import map_batches, stored, text_key
 
 BANDS, ROWS = 20, 5
 SIMILARITY = 0.8
+#: About as much of a bucket is compared with as much of it in one piece, which bounds a task's memory and time.
+BLOCK_TEXTS, BLOCK_BYTES = 1000, 1 << 22
 
 
 def throw(text: np.ndarray, cell: np.ndarray, n_texts: int, coordinates: int) -> np.ndarray:
@@ -74,6 +78,56 @@ def similarity(left: str | None, right: str | None) -> float:
     return common / (len(a) + len(b) - common)
 
 
+def joining_links(block: pa.Table, least: float) -> pa.Table:
+    """``a, b``: similar pairs of a text marked as pivot and one that is not, as few as join all classes that such pairs connect."""
+    block = block.sort_by([("pivot", "descending")])
+    ids, n_pivots = block.column("id"), pc.sum(block.column("pivot")).as_py() or 0
+    parts = [(first + text, cell) for first, data, starts in groups([(t or "").lower() for t in block.column("text").to_pylist()])
+             for text, cell in [shingle_cells(data, starts)]]
+    text, cell = (np.concatenate(x) for x in zip(*parts))
+    size = np.bincount(text, minlength=len(ids))
+    by_text = np.argsort(text, kind="stable")
+    of_pivot = np.split(cell[by_text], np.cumsum(size)[:n_pivots])[:n_pivots]
+    by_cell = np.argsort(cell)
+    by_cell = by_cell[text[by_cell] >= n_pivots]
+    text, cell = text[by_cell] - n_pivots, cell[by_cell]
+    label = pc.dictionary_encode(block.column("label").combine_chunks()).indices.to_numpy().copy()
+    a, b = [], []
+    for pivot, own in enumerate(of_pivot):
+        begin = np.searchsorted(cell, own)
+        n = np.searchsorted(cell, own, side="right") - begin
+        common = np.bincount(text[np.repeat(begin - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=len(ids) - n_pivots)
+        either = size[pivot] + size[n_pivots:] - common
+        near = n_pivots + np.flatnonzero((common / np.maximum(either, 1) >= least) | (either == 0))
+        near = near[label[near] != label[pivot]]
+        joined, one = np.unique(label[near], return_index=True)
+        a += [pivot] * len(one)
+        b += near[one].tolist()
+        label[np.isin(label, joined)] = label[pivot]
+    return pa.table({"a": ids.take(pa.array(a, pa.int64())), "b": ids.take(pa.array(b, pa.int64()))})
+
+
+def mixed_blocks(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """The texts of buckets that hold several classes, dealt to blocks: ``id, label, band, bucket, row, column, pivot``.
+
+    Each text outside its bucket's largest class is a pivot and meets every text of the bucket in one block.
+    """
+    texts = stored(texts.join(labels, F.col("id") == F.col("node"), "left").select("id", "size", "band", "bucket", F.coalesce("label", "id").alias("label")), "labelled")
+    classes = texts.groupBy("band", "bucket", "label").agg(F.count("*").alias("n"), F.sum("size").alias("size"), F.bit_xor(F.xxhash64("id")).alias("ids"))
+    mixed = (classes.groupBy("band", "bucket").agg(F.max(F.struct("n", "size", "label")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"),
+                                                   F.bit_xor("ids").alias("ids"))
+             .filter("main.n < n").dropDuplicates(["ids", "n", "size"]))  # bands often share a bucket's texts
+    pieces = lambda n, size: F.ceil(n / BLOCK_TEXTS + size / BLOCK_BYTES).cast("int")
+    mixed = mixed.select("band", "bucket", F.col("main.label").alias("main"), pieces(F.col("n"), F.col("size")).alias("columns"),
+                         pieces(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("rows"))
+    placed = texts.join(mixed, ["band", "bucket"])
+    one = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    keys = ["id", "label", "band", "bucket"]
+    return (placed.select(*keys, each("rows").alias("row"), one("columns").alias("column"), F.lit(False).alias("pivot"))
+            .union(placed.filter("label <> main").select(*keys, one("rows").alias("row"), each("columns").alias("column"), F.lit(True).alias("pivot"))))
+
+
 def near_duplicates(documents: DataFrame, least: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """``doc_id, text_hash, class_id`` for every row: class_id is the smallest document id of its class.
 
@@ -84,18 +138,22 @@ def near_duplicates(documents: DataFrame, least: float = SIMILARITY, bands: int
         for batch in batches:
             keys = band_keys(pc.utf8_lower(batch.column("text")), bands, rows).view(np.int64)
             lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32), keys.ravel())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), lists], ["doc_id", "key", "bands"])
+            size = pc.binary_length(batch.column("text")).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), size, lists], ["doc_id", "key", "size", "bands"])
 
     texts = documents.select("doc_id", text_key(F.col("text")).alias("key"), F.coalesce("text", F.lit("")).alias("text")).filter("doc_id is not null")
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    signed = stored(map_batches(texts, sign, f"doc_id {id_type}, key struct<a: bigint, b: bigint>, bands array<bigint>"), "signatures")
-    distinct = stored(signed.groupBy("key").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "distinct-texts")
-
-    buckets = distinct.select("id", F.posexplode("bands").alias("band", "bucket"))
-    pivots = (buckets.groupBy("band", "bucket").agg(F.min(F.struct(F.xxhash64("band", "id").alias("draw"), "id")).alias("pivot"), F.count("*").alias("n"))
-              .filter("n > 1").select("band", "bucket", F.col("pivot.id").alias("pivot")))
-    pairs = stored(buckets.join(pivots, ["band", "bucket"]).filter("id <> pivot")
-                   .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct(), "pairs")
+    signed = stored(map_batches(texts, sign, f"doc_id {id_type}, key struct<a: bigint, b: bigint>, size bigint, bands array<bigint>"), "signatures")
+    distinct = stored(signed.groupBy("key").agg(F.min("doc_id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands")), "distinct-texts")
+
+    buckets = distinct.select("id", "size", F.posexplode("bands").alias("band", "bucket"))
+    shared = buckets.groupBy("band", "bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    members = stored(buckets.join(shared, ["band", "bucket"]), "members")
+    meets = members.groupBy("id").agg(F.sum("n").alias("meets"))
+    pivots = (members.join(meets, "id").groupBy("band", "bucket")
+              .agg(F.max(F.struct("meets", F.xxhash64("band", "id").alias("draw"), "id")).alias("pivot")).select("band", "bucket", F.col("pivot.id").alias("pivot")))
+    others = stored(members.join(pivots, ["band", "bucket"]).filter("id <> pivot").drop("n"), "bucket-texts")
+    pairs = stored(others.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct(), "pairs")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,6 +165,10 @@ def near_duplicates(documents: DataFrame, least: float = SIMILARITY, bands: int
     side = lambda c: bodies.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
     links = map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), compare, f"a {id_type}, b {id_type}")
     labels = components(links)
+    blocks = mixed_blocks(others, labels).join(bodies.withColumnRenamed("doc_id", "id"), "id")
+    more = stored(blocks.groupBy("band", "bucket", "row", "column").applyInArrow(lambda block: joining_links(block, least), f"a {id_type}, b {id_type}"), "more-links")
+    if not more.isEmpty():
+        labels = components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(more))
     classes = stored(distinct.join(labels, F.col("id") == F.col("node"), "left").select("key", F.coalesce("label", "id").alias("class_id")), "classes")
     return signed.select("doc_id", "key").join(classes, "key").select("doc_id", F.col("key.a").alias("text_hash"), "class_id")
 

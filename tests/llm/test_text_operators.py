@@ -99,6 +99,39 @@ def test_near_duplicates(docs):
     assert sorted(r.doc_id for r in dart_minhash.one_of_each(docs).collect()) == sorted(set(want.values()))
 
 
+def edited_copies(text: str, n: int, seed: int) -> list[str]:
+    """Copies with three changed words each: all near the text, but mostly not near each other."""
+    draw, copies = random.Random(seed), []
+    for i in range(n):
+        words = text.split()
+        for at in draw.sample(range(len(words)), 3):
+            words[at] = f"edit{i}x{at}"
+        copies.append(" ".join(words))
+    return copies
+
+
+def test_many_edited_copies_are_one_class(spark):
+    draw = random.Random(1)
+    original = " ".join(draw.choices(WORDS, k=200))
+    texts = edited_copies(original, 1000, 2)
+    texts.insert(500, original)
+    got = dart_minhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(got) == 1001 and {r.class_id for r in got} == {0}
+
+
+@pytest.mark.parametrize("block", [1000, 20])
+def test_edited_copies_without_their_original(spark, monkeypatch, block):
+    monkeypatch.setattr(dart_minhash, "BLOCK_TEXTS", block)
+    texts = edited_copies(" ".join(random.Random(3).choices(WORDS, k=200)), 90, 4)
+    want = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if dart_minhash.similarity(texts[a], texts[b]) >= 0.8:
+            low, high = sorted((want[a], want[b]))
+            want = [low if v == high else v for v in want]
+    got = dart_minhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == dict(enumerate(want))
+
+
 def test_fingerprints(docs):
     got = scaled_sketch.fingerprint_report(docs, 3).collect()
     assert len(got) == len(ROWS)
