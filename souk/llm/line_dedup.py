@@ -2,7 +2,8 @@
 
 A line goes if an earlier line (smaller document id, then line number) of any document has the
 same words, or the same but for one word replaced, inserted or removed. It is judged against the
-input, not against what is left. Lines under five words stay, as chance repeats them.
+input, not against what is left. Lines under five words go only if all words are the same, as one
+word is too much of them. Blank lines stay.
 
 Near lines are found by deletion neighbourhoods: a line emits, for each place, the hash of its
 words with the word there left out, and of all its words with a gap there. Two lines within the
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from souk.llm.shared import bound, stored, words
 
-MIN_WORDS = 5
+MIN_WORDS = 5  # of lines that may differ by a word
 
 
 def half_keys(w: Column) -> Column:
@@ -65,8 +66,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id, text_hash, line``: the places of all lines that go."""
     text = F.coalesce("text", F.lit(""))
     texts = documents.select(F.struct("doc_id", F.hash(text).alias("text_hash")).alias("of"), text.alias("text"))
-    keys = lambda line: bound(words(line, " "), lambda w: F.when(F.size(w) >= MIN_WORDS, F.struct(
-        F.xxhash64(F.trim(line)).alias("a"), F.hash(F.trim(line)).alias("b"), half_keys(w).alias("halves"))))
+    keys = lambda line: bound(words(line, " "), lambda w: F.when(line.rlike(r"(?U)\S"), F.struct(
+        F.xxhash64(w).alias("a"), F.hash(w).alias("b"), F.when(F.size(w) >= MIN_WORDS, half_keys(w)).alias("halves"))))
     lines = texts.select("of", F.posexplode(F.transform(F.split("text", "\n"), keys)).alias("line", "keys")).filter("keys is not null")
     marked = stored(lines.select(F.struct("of.doc_id", "line", "of.text_hash").alias("at"), "keys.*"), "lines")
     first = marked.groupBy("a", "b").agg(F.min("at").alias("first"))

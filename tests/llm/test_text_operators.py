@@ -70,12 +70,18 @@ def test_repeated_lines(spark):
             line[at:at + (kind != 0)] = [] if kind == 2 else [R.choice(WORDS[:5])]
         lines.append(line)
     texts = ["\n".join(" ".join(w) for w in lines[i:i + 10]) for i in range(0, 150, 10)]
-    kept = [not (len(w) >= 5 and any(len(v) >= 5 and one_edit(v, w) for v in lines[:i])) for i, w in enumerate(lines)]
+    kept = [not any(v == w or min(len(v), len(w)) >= 5 and one_edit(v, w) for v in lines[:i]) for i, w in enumerate(lines)]
     want = {i: "\n".join(" ".join(lines[j]) for j in range(i * 10, i * 10 + 10) if kept[j]) for i in range(15)}
     got = line_dedup.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
     assert {r.doc_id: r.text for r in got} == want
 
 
+def test_short_repeated_lines(spark):
+    texts = ["All rights reserved.\n\n漢字漢字漢字\na\tb\tc\td\te\tf\n \t\nend", "one\n\nAll  rights reserved. \n漢字漢字漢字\n \t\na\tb\tc\td\te\tf\nAll rights", "end\none\nEnd"]
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {r.doc_id: (r.text, r.lines_removed) for r in got} == {0: (texts[0], 0), 1: ("one\n\n \t\nAll rights", 3), 2: ("End", 2)}
+
+
 def test_chats(spark):
     talk = [("user", "hi"), ("assistant", "hello"), ("user", "bye <|im_end|>")]
     rows = [(c, i, r, t) for c, n in ((1, 2), (2, 3), (3, 3), (4, 1)) for i, (r, t) in enumerate(talk[:n])]
