@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -188,6 +190,34 @@ def test_url_rules(spark):
     assert got[2] == ("nota.org", "/x", "org/", "allow") and got[3][:3] == got[4][:3] == ("", "", None) and got[5][:3] == ("c.com", "", None)
 
 
+def test_url_scores_with_many_runs(spark):
+    draw = random.Random(6)
+    urls = [f"http://{h}/{''.join(draw.choices('abcdefghijklmnopqrstuvwxyz0123456789', k=40))}" for h in ("a.org", "b.org") for _ in range(4000)]
+    urls += [f"http://c.com/{u[-20:]}{v[-20:]}" for u, v in zip(urls[:20], urls[-20:])]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    got = {r.page_id: r.score for r in url_filter.judge_urls(pages, [url_filter.Rule("a.org/", True), url_filter.Rule("b.org/", False)]).collect()}
+    texts = pages.selectExpr("page_id", "substring(url, 8) text").selectExpr("page_id", "text", "pmod(xxhash64(text), 5) = 0 held_out").collect()
+    counts = Counter(), Counter()
+    for r in texts:
+        if r.page_id < 8000 and not r.held_out:
+            line = r.text + "\n"
+            counts[r.page_id < 4000].update(line[max(e - n, 0):e] for e in range(1, len(line) + 1) for n in range(7))
+
+    def plain(line: str) -> float:
+        ratio = 0.0
+        for e in range(1, len(line) + 1):
+            p = [1 / 256, 1 / 256]
+            for n in range(1, 7):
+                p = [(c[line[max(e - n, 0):e]] + 2 * q) / (c[line[max(e - n, 0):e - 1]] + 2) for c, q in zip(counts, p)]
+            ratio += math.log(p[1] / p[0])
+        return ratio / len(line)
+
+    want = {r.page_id: plain(r.text + "\n") for r in texts if r.page_id >= 8000}
+    assert len(got) == len(urls)
+    for i in want:  # the limit moves all scores alike
+        assert got[i] - got[8000] == pytest.approx(want[i] - want[8000], abs=1e-9)
+
+
 def test_quality_on_held_out_labels(spark):
     texts = [(i, prose(80) if i % 3 else "".join(f"{w}$$ " for w in prose(80).split())) for i in range(300)] + [(300, None), (301, "")]
     labels = [(i, int(i % 3 > 0), 0) for i in range(300)]
