@@ -21,8 +21,7 @@ from souk.llm.shared import map_batches, send_package
 PASSAGE_BYTES = 1000
 KINDS = 512  # kinds of three-byte runs that are told apart
 HIDDEN = 12
-#: At most so many labelled documents, and so many passages of each, are learnt from.
-SAMPLE, SAMPLE_PASSAGES = 4000, 16
+SAMPLE = 4000  # labelled documents that are learnt from at most, each with all its passages
 
 
 def passages(texts: pa.Array | Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -99,7 +98,7 @@ def learn(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> dict
             quality = batch.column("quality").to_numpy(zero_copy_only=False)
             for text, x in passages(batch.column("text")):
                 for i in np.unique(text):
-                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(i, 1), pa.array([float(quality[i])]), pa.array([x[text == i][:SAMPLE_PASSAGES].tobytes()])],
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(i, 1), pa.array([float(quality[i])]), pa.array([x[text == i].tobytes()])],
                                                      ["doc_id", "quality", "x"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()

@@ -227,6 +227,16 @@ def test_quality_on_held_out_labels(spark):
     assert len(got) == 302 and sum(r.predicted == int(r.doc_id % 3 > 0) for r in held_out) >= 0.95 * len(held_out) > 50
 
 
+def test_quality_that_shows_late_in_a_document(spark):
+    draw = random.Random(8)
+    clean = lambda n: " ".join(draw.choices(WORDS, k=n))
+    texts = [(i, clean(3000) + " " + (clean(3000) if i % 2 else clean(3000).replace(" ", "$$ "))) for i in range(120)]
+    got = quality_model.quality_report(spark.createDataFrame(texts, "doc_id int, text string"),
+                                       spark.createDataFrame([(i, i % 2) for i in range(120)], "doc_id int, quality int")).collect()
+    held_out = [r for r in got if r.held_out]
+    assert sum(r.predicted == r.doc_id % 2 for r in held_out) >= 0.95 * len(held_out) > 20
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id int, text string")
