@@ -6,6 +6,8 @@ are seen as overlapping windows twice as wide as the class's largest item, so th
 occurs lies wholly in one of them. An item's MinHash signature holds its smallest shingle
 hashes; a window that holds enough of them is a candidate, and the exact share of the item's
 shingles in the window decides.
+
+Items of fewer than five words are looked for as one run of their own length, word for word.
 """
 
 from __future__ import annotations
@@ -19,23 +21,45 @@ SIGNATURE = 16
 CONTAINMENT = 0.8
 
 
+def plain_words(text: Column) -> Column:
+    """The words of a text, regardless of case and punctuation."""
+    return words(F.lower(text), r"[^\p{L}\p{N}]+")
+
+
 def shingled(text: Column) -> Column:
-    """Shingle hashes of the words of a text, regardless of case and punctuation."""
-    return bound(words(F.lower(text), r"[^\p{L}\p{N}]+"), shingles)
+    """Shingle hashes of the plain words of a text."""
+    return bound(plain_words(text), shingles)
 
 
 def signatures(benchmark: DataFrame, size: int = SIGNATURE) -> DataFrame:
     """``item_id, all_hashes, width, signature`` of the items; width is the size class's power of two.
 
-    Items of fewer than five words have no shingle that a longer text could hold and are left out.
+    Items of fewer than five words have no shingle that a longer text could hold and are left to ``short_leaks``.
     """
-    enough = F.size(words(F.lower("text"), r"[^\p{L}\p{N}]+")) >= SHINGLE_WORDS
+    enough = F.size(plain_words(F.col("text"))) >= SHINGLE_WORDS
     items = (benchmark.filter(enough).select("item_id", F.array_sort(F.array_distinct(shingled(F.col("text")))).alias("all_hashes"))
              .distinct())
     return (items.withColumn("width", F.pow(F.lit(2), F.ceil(F.log2(F.size("all_hashes")))).cast("int"))
             .withColumn("signature", F.slice("all_hashes", 1, size)))
 
 
+def short_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """``doc_id, item_id, containment``: the documents that hold an item of one to four words. None without such items."""
+    items = (benchmark.select("item_id", plain_words(F.col("text")).alias("w")).filter(F.size("w").between(1, SHINGLE_WORDS - 1))
+             .select("item_id", F.size("w").alias("n"), F.xxhash64("w").alias("hash")).distinct())
+    lengths = sorted(r.n for r in items.select("n").distinct().collect())
+    if not lengths:
+        return None
+
+    def runs(w: Column, n: int) -> Column:
+        starts = F.when(F.size(w) >= n, F.sequence(F.lit(1), F.greatest(F.size(w) - (n - 1), F.lit(1)))).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(w, i, n)))
+
+    hashes = bound(plain_words(F.col("text")), lambda w: F.array_distinct(F.flatten(F.array(*(runs(w, n) for n in lengths)))))
+    found = documents.select("doc_id", F.explode(hashes).alias("hash")).join(items, "hash")
+    return found.select("doc_id", "item_id", F.lit(1.0).alias("containment")).distinct()
+
+
 def leaks(documents: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT,
           size: int = SIGNATURE) -> DataFrame:
     """``doc_id, item_id, containment``: every document that holds at least this share of an item.
@@ -56,11 +80,13 @@ def leaks(documents: DataFrame, benchmark: DataFrame, containment: float = CONTA
     texts = documents.select("doc_id", F.col("text").alias("body"))
     inside = lambda w: F.size(F.array_intersect("all_hashes", F.slice(
         "body_hashes", F.greatest(w * F.col("width"), F.lit(0)) + 1, F.col("width") * 2))) / F.size("all_hashes")
-    return (candidates.join(texts, "doc_id").join(items.drop("signature"), "item_id")
+    long = (candidates.join(texts, "doc_id").join(items.drop("signature"), "item_id")
             .withColumn("body_hashes", shingled(F.col("body")))
             .select("doc_id", "item_id", F.array_max(F.transform("windows", inside)).alias("containment"))
             .filter(F.col("containment") >= containment)
             .groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment")))
+    short = short_leaks(documents, benchmark)
+    return long if short is None else long.union(short)
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -177,8 +177,14 @@ def test_pieces(docs):
 
 def test_benchmark_leaks(spark, docs):
     items = spark.createDataFrame([(1, PASSAGE.upper()), (2, prose(40)), (3, "one"), (4, None)], "item_id int, text string")
-    assert {(r.doc_id, r.item_id) for r in decontaminate.leaks(docs, items).collect()} == {(3, 1), (4, 1)}
-    assert {r.doc_id for r in decontaminate.without_leaks(docs, items).collect()} == set(dict(ROWS)) - {3, 4}
+    assert {(r.doc_id, r.item_id) for r in decontaminate.leaks(docs, items).collect()} == {(3, 1), (4, 1), (8, 3)}
+    assert {r.doc_id for r in decontaminate.without_leaks(docs, items).collect()} == set(dict(ROWS)) - {3, 4, 8}
+
+
+def test_short_benchmark_items(spark):
+    items = spark.createDataFrame([(1, "Who was first?"), (2, "漢字漢字"), (3, "?!"), (4, "was who")], "item_id int, text string")
+    texts = spark.createDataFrame([(1, "They asked: who was first, and why"), (2, "x 漢字漢字。"), (3, "who was the first"), (4, "was"), (5, None)], "doc_id int, text string")
+    assert sorted(map(tuple, decontaminate.leaks(texts, items).collect())) == [(1, 1, 1.0), (2, 2, 1.0)]
 
 
 def test_url_rules(spark):
