@@ -1,10 +1,10 @@
 """Removal of repeated passages with a hash index of suffixes, kept in levels.
 
 Texts come in batches. Each batch gets an array of its suffixes, dealt and sorted by a hash of
-their leading bytes, as repeats need only be equal, not in order. The index is a family of such arrays, its levels. A new batch is merged against
-every level, which shows where both hold the same leading bytes; then it becomes a level itself,
-and levels of equal size are merged, so n batches leave at most log n levels and each suffix is
-rewritten log n times.
+their leading bytes, as repeats need only be equal, not in order. The index is a family of such
+arrays, its levels. A new batch is merged against every level, which shows where both hold the
+same leading bytes; then it becomes a level itself, and levels of equal size are merged, so n
+batches leave at most log n levels and each suffix is rewritten log n times.
 
 The arrays hold only some suffixes. In each window of 100 bytes, the place with the smallest hash
 of its next 24 bytes is chosen, which picks the same place wherever the same 100 bytes stand, so
