@@ -163,7 +163,8 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
 
     listed = slots.groupBy("anchor_id").agg(F.array_sort(F.collect_list(F.struct("slot", (-F.col("score")).alias("down"), "vec_id"))).alias("slots"))
     first = F.slice(F.filter("slots", lambda s: s["slot"] >= F.col("place") - 1), 1, negatives)
-    reaching = F.filter(first, lambda s: -s["down"] * 100 >= F.col("positive_score") * least_percent)
+    wide = lambda score: score.cast("decimal(20,0)")  # a hundred times a score may exceed a long
+    reaching = F.filter(first, lambda s: -wide(s["down"]) * 100 >= wide(F.col("positive_score")) * least_percent)
     return (near.join(listed, "anchor_id").select("anchor_id", "positive_id", "positive_score", F.posexplode(reaching).alias("rank", "negative"))
             .select("anchor_id", "positive_id", (F.col("rank") + 1).alias("rank"), F.col("negative.vec_id").alias("negative_id"),
                     "positive_score", (-F.col("negative.down")).alias("negative_score")))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm import (chat_format, dart_minhash, decontaminate, line_dedup, piece_encoding, quality_model,
+from souk.llm import (chat_format, dart_minhash, decontaminate, line_dedup, personal_data, piece_encoding, quality_model,
                       scaled_sketch, suffix_levels, token_files, url_filter)
 
 URL_RULES = [url_filter.Rule("org/", True), url_filter.Rule("example.org/es/", False), url_filter.Rule("example.org/en/1", False),
@@ -74,3 +74,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learnt from the labelled ones."""
     return quality_model.quality_report(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def personal_data_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Where all documents hold email and network addresses, card and phone numbers."""
+    return personal_data.personal_data_report(table(spark, folder, "documents"))
