@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from souk.llm.bytehash import BASE, groups, mix, shingle_cells
 from souk.llm.components import components
-from souk.llm.shared import map_batches, stored, text_key
+from souk.llm.shared import map_batches, stored, text_key, unused
 
 BANDS, ROWS = 20, 5
 SIMILARITY = 0.8
@@ -69,15 +69,6 @@ def band_keys(texts: pa.Array, bands: int, rows: int) -> np.ndarray:
     return out
 
 
-def similarity(left: str | None, right: str | None) -> float:
-    """The weighted Jaccard similarity of two texts' runs of five words, regardless of case."""
-    a, b = (shingle_cells(*next(groups([(t or "").lower()]))[1:])[1] for t in (left, right))
-    if not len(a) and not len(b):
-        return 1.0
-    common = len(np.intersect1d(a, b, assume_unique=True))
-    return common / (len(a) + len(b) - common)
-
-
 def joining_links(block: pa.Table, least: float) -> pa.Table:
     """``a, b``: similar pairs of a text marked as pivot and one that is not, as few as join all classes that such pairs connect."""
     block = block.sort_by([("pivot", "descending")])
@@ -107,6 +98,20 @@ def joining_links(block: pa.Table, least: float) -> pa.Table:
     return pa.table({"a": ids.take(pa.array(a, pa.int64())), "b": ids.take(pa.array(b, pa.int64()))})
 
 
+def pivot_blocks(others: DataFrame) -> DataFrame:
+    """The texts that meet a pivot, and pivots, dealt to blocks: ``id, label, group, block, pivot``.
+
+    A pivot's texts are split into blocks of a bounded size, and the pivot is sent once to each.
+    """
+    meets = others.select("id", "size", F.col("pivot").alias("group")).distinct()
+    sizes = meets.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_TEXTS + F.sum("size") / BLOCK_BYTES).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    texts = meets.join(sizes, "group").select("id", F.col("id").alias("label"), "group", block.alias("block"), F.lit(False).alias("pivot"))
+    pivots = sizes.select(F.col("group").alias("id"), F.col("group").alias("label"), "group",
+                          F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("pivot"))
+    return texts.union(pivots)
+
+
 def mixed_blocks(texts: DataFrame, labels: DataFrame) -> DataFrame:
     """The texts of buckets that hold several classes, dealt to blocks: ``id, label, band, bucket, row, column, pivot``.
 
@@ -153,20 +158,18 @@ def near_duplicates(documents: DataFrame, least: float = SIMILARITY, bands: int
     pivots = (members.join(meets, "id").groupBy("band", "bucket")
               .agg(F.max(F.struct("meets", F.xxhash64("band", "id").alias("draw"), "id")).alias("pivot")).select("band", "bucket", F.col("pivot.id").alias("pivot")))
     others = stored(members.join(pivots, ["band", "bucket"]).filter("id <> pivot").drop("n"), "bucket-texts")
-    pairs = stored(others.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct(), "pairs")
+    placed = stored(pivot_blocks(others), "placed")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = [similarity(x.as_py(), y.as_py()) >= least for x, y in zip(batch.column("text_a"), batch.column("text_b"))]
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
-
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    bodies = stored(texts.join(needed, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text"), "bodies")
-    side = lambda c: bodies.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
-    links = map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), compare, f"a {id_type}, b {id_type}")
-    labels = components(links)
-    blocks = mixed_blocks(others, labels).join(bodies.withColumnRenamed("doc_id", "id"), "id")
-    more = stored(blocks.groupBy("band", "bucket", "row", "column").applyInArrow(lambda block: joining_links(block, least), f"a {id_type}, b {id_type}"), "more-links")
+    # all whole texts are dealt out once here; what is compared with each other is then brought together
+    bodies = stored(texts.join(placed.select(F.col("id").alias("doc_id")).distinct().hint("merge"), "doc_id")
+                    .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), "text"), "bodies")
+
+    def links(blocks: DataFrame, *keys: str) -> DataFrame:
+        together = blocks.hint("merge").join(bodies, "id").groupBy(*keys)
+        return stored(together.applyInArrow(lambda block: joining_links(block, least), f"a {id_type}, b {id_type}"), "links")
+
+    labels = components(links(placed, "group", "block"))
+    more = links(mixed_blocks(others, labels), "band", "bucket", "row", "column")
     if not more.isEmpty():
         labels = components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(more))
     classes = stored(distinct.join(labels, F.col("id") == F.col("node"), "left").select("key", F.coalesce("label", "id").alias("class_id")), "classes")
@@ -175,8 +178,9 @@ def near_duplicates(documents: DataFrame, least: float = SIMILARITY, bands: int
 
 def one_of_each(documents: DataFrame, **options) -> DataFrame:
     """The documents without near-duplicates of a document with a smaller id, and with repeated rows once."""
+    of, text, here = (unused(documents, name) for name in ("of", "text_hash", "here"))
     gone = (near_duplicates(documents, **options).filter("doc_id <> class_id")
-            .select(F.col("doc_id").alias("_gone"), F.col("text_hash").alias("_hash")).distinct())
-    here = F.xxhash64(F.coalesce("text", F.lit("")))
-    rest = documents.join(gone, (F.col("doc_id") == F.col("_gone")) & (here == F.col("_hash")), "left_anti")
-    return rest.withColumn("_hash", here).dropDuplicates(["doc_id", "_hash"]).select(*documents.columns)
+            .select(F.col("doc_id").alias(of), F.col("text_hash").alias(text)).distinct())
+    hashed = documents.withColumn(here, F.xxhash64(F.coalesce("text", F.lit(""))))
+    rest = hashed.join(gone, (F.col("doc_id") == F.col(of)) & (F.col(here) == F.col(text)), "left_anti")
+    return rest.dropDuplicates(["doc_id", here]).select(*documents.columns)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from souk.llm.shared import bound, stored, words
+from souk.llm.shared import bound, dealt, stored, unused, words
 
 MIN_WORDS = 5  # of lines that may differ by a word
 
@@ -62,27 +62,26 @@ def neighbourhood(lines: DataFrame) -> DataFrame:
             .select("at", "v.gap", "v.rest"))
 
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, line``: the places of all lines that go."""
-    text = F.coalesce("text", F.lit(""))
-    texts = documents.select(F.struct("doc_id", F.hash(text).alias("text_hash")).alias("of"), text.alias("text"))
+def repeated_lines(texts: DataFrame) -> DataFrame:
+    """``a, b, line``: the places of all lines that go. ``texts`` has doc_id, text and the key a, b of both."""
     keys = lambda line: bound(words(line, " "), lambda w: F.when(line.rlike(r"(?U)\S"), F.struct(
-        F.xxhash64(w).alias("a"), F.hash(w).alias("b"), F.when(F.size(w) >= MIN_WORDS, half_keys(w)).alias("halves"))))
-    lines = texts.select("of", F.posexplode(F.transform(F.split("text", "\n"), keys)).alias("line", "keys")).filter("keys is not null")
-    marked = stored(lines.select(F.struct("of.doc_id", "line", "of.text_hash").alias("at"), "keys.*"), "lines")
-    first = marked.groupBy("a", "b").agg(F.min("at").alias("first"))
-    copies = marked.select("at", "a", "b").join(first, ["a", "b"])
+        F.xxhash64(w).alias("h"), F.hash(w).alias("i"), F.when(F.size(w) >= MIN_WORDS, half_keys(w)).alias("halves"))))
+    each = F.posexplode(F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), keys)).alias("line", "keys")
+    lines = texts.select("doc_id", "a", "b", each).filter("keys is not null")
+    marked = stored(lines.select(F.struct("doc_id", "line", "a", "b").alias("at"), "keys.*"), "lines")
+    first = marked.groupBy("h", "i").agg(F.min("at").alias("first"))
+    copies = marked.select("at", "h", "i").join(first, ["h", "i"])
 
     # distinct lines that share a half with another distinct line
-    halves = (marked.groupBy("a", "b").agg(F.min("at").alias("at"), F.first("halves").alias("halves"))
-              .select("at", F.explode("halves").alias("half")))
+    halves = (marked.groupBy("h", "i").agg(F.min_by(F.struct("at.a", "at.b", "at.line"), "at").alias("first"), F.first("halves").alias("halves"))
+              .select("first", F.explode("halves").alias("half")))
     shared = halves.groupBy("half").count().filter("count > 1").select("half")
-    close = halves.join(shared, "half", "left_semi").select("at").distinct()
-    wanted = close.groupBy(F.struct("at.doc_id", "at.text_hash").alias("of")).agg(F.collect_set("at.line").alias("wanted"))
+    close = halves.join(shared, "half", "left_semi").select("first").distinct()
+    wanted = close.select("first.*").groupBy("a", "b").agg(F.collect_set("line").alias("wanted"))
     body = bound(F.split("text", "\n"), lambda all_: F.transform("wanted", lambda i: F.struct(i.alias("line"), all_[i].alias("body"))))
-    near = stored(texts.join(wanted, "of").dropDuplicates(["of"])
-                  .select("of", F.explode(body).alias("l"))
-                  .select(F.struct("of.doc_id", "l.line", "of.text_hash").alias("at"), words(F.col("l.body"), " ").alias("w")), "near-lines")
+    near = stored(texts.join(wanted.hint("merge"), ["a", "b"]).dropDuplicates(["a", "b"])
+                  .select("doc_id", "a", "b", F.explode(body).alias("l"))
+                  .select(F.struct("doc_id", "l.line", "a", "b").alias("at"), words(F.col("l.body"), " ").alias("w")), "near-lines")
     keys = stored(neighbourhood(near), "neighbourhoods")
     earliest = keys.groupBy("gap", "rest").agg(F.min("at").alias("earlier"), F.count("*").alias("n")).filter("n > 1").drop("n")
     pairs = keys.join(earliest, ["gap", "rest"]).filter("earlier < at").select("at", "earlier").distinct()
@@ -91,22 +90,28 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
     # a distinct line that is near an earlier one goes with all its copies
     near_first = edited.distinct().select(F.col("at").alias("first"), F.lit(True).alias("near"))
-    return (copies.join(near_first, "first", "left").filter("near or first < at").select("at.doc_id", "at.text_hash", "at.line"))
+    return copies.join(near_first, "first", "left").filter("near or first < at").select("at.a", "at.b", "at.line")
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
-    """The documents with their remaining lines, ``n_chars`` adapted, and ``lines_removed`` added.
+    """The documents with their remaining lines, ``n_chars`` adapted, and ``lines_removed`` and ``share_left`` added.
 
+    ``share_left`` is the part of a text's characters that stays, 1 for empty texts.
     Null texts stay null. Repeated rows of one document are one document and keep the same lines;
-    documents that share an id but not a text are told apart.
+    documents that share an id but not a text are told apart. Other columns are kept, whatever their names.
+    Whole texts are dealt out once, by document; both joins that need them go by that.
     """
-    gone = repeated_lines(documents).groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("gone"))
-    gone = gone.select(F.col("doc_id").alias("_of"), F.col("text_hash").alias("_hash"), F.col("gone").alias("_gone"))
+    a, b, of_a, of_b, lines = (unused(documents, name) for name in ("key_a", "key_b", "of_a", "of_b", "gone"))
+    of = [F.col("doc_id"), F.coalesce("text", F.lit(""))]
+    dealt_out = dealt(documents.select("*", F.xxhash64(*of).alias(a), F.xxhash64(F.lit(1), *of).alias(b)), "documents", a, b)
+    gone = (repeated_lines(dealt_out.select("doc_id", "text", F.col(a).alias("a"), F.col(b).alias("b")))
+            .groupBy(F.col("a").alias(of_a), F.col("b").alias(of_b)).agg(F.collect_set("line").alias(lines)))
     rest = bound(F.split("text", "\n"), lambda all_: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(all_) - 1), F.col("_gone")), lambda i: all_[i]), "\n"))
-    here = F.hash(F.coalesce("text", F.lit("")))
-    joined = documents.join(gone, F.col("doc_id").eqNullSafe(F.col("_of")) & (here == F.col("_hash")), "left")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(rest)
-    columns = [text.alias("text") if c == "text" else F.col(c) for c in documents.columns]
-    out = joined.select(*columns, F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("lines_removed"))
+        F.array_except(F.sequence(F.lit(0), F.size(all_) - 1), F.col(lines)), lambda i: all_[i]), "\n"))
+    joined = dealt_out.join(gone.hint("merge"), (F.col(a) == F.col(of_a)) & (F.col(b) == F.col(of_b)), "left")
+    text = F.when(F.col(lines).isNull(), F.col("text")).otherwise(rest)
+    columns = [text.alias("text") if c == "text" else F.col(c) for c in documents.columns if c not in ("lines_removed", "share_left")]
+    changed = F.col(lines).isNotNull()
+    out = joined.select(*columns, F.when(changed, F.size(lines)).otherwise(0).alias("lines_removed"),
+                        F.when(changed, F.length(text) / F.length("text")).otherwise(1.0).alias("share_left"))
     return out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)) if "n_chars" in documents.columns else out

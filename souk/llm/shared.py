@@ -48,6 +48,27 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` has it."""
+    while name.lower() in (c.lower() for c in df.columns):
+        name = f"_{name}"
+    return name
+
+
+def dealt(df: DataFrame, purpose: str, *keys: str, sort: bool = False) -> DataFrame:
+    """``df`` dealt out by hashes of ``keys`` and written to the shared folder, as a table that knows it.
+
+    Joins and groupings by these keys then don't shuffle what it holds, however many there are. The name of the
+    table, ``souk_<purpose>_...``, goes with the session unless it has a lasting catalogue.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"souk_{purpose.replace('-', '_')}_{uuid.uuid4().hex}"
+    writer = df.repartition(buckets, *keys).write.format("parquet").option("path", new_folder(spark, purpose)).bucketBy(buckets, *keys)
+    (writer.sortBy(*keys) if sort else writer).saveAsTable(name)
+    return spark.table(name)
+
+
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once for each row, however often ``use`` names it.
 

@@ -84,6 +84,17 @@ def test_short_repeated_lines(spark):
     assert {r.doc_id: (r.text, r.lines_removed) for r in got} == {0: (texts[0], 0), 1: ("one\n\n \t\nAll rights", 3), 2: ("End", 2)}
 
 
+def test_columns_with_helper_names(spark):
+    """Columns of the caller's may have any name, also those that the operators use themselves."""
+    names = ["gone", "_gone", "_of", "_hash", "of", "of_a", "of_b", "key_a", "here", "text_hash", "line", "id", "label", "block", "pivot"]
+    rows = [(i, t, *range(len(names))) for i, t in ((1, LONG), (2, " ".join(near)), (3, f"{BOILERPLATE}\nx y z"), (4, f"{BOILERPLATE}\nz y x w"))]
+    frame = spark.createDataFrame(rows, f"doc_id long, text string, {', '.join(f'{n} int' for n in names)}")
+    assert sorted(dart_minhash.one_of_each(frame).collect()) == [rows[0], *rows[2:]]
+    out = line_dedup.without_repeated_lines(frame).drop("lines_removed", "share_left")
+    assert out.columns == frame.columns
+    assert sorted(out.collect()) == [*rows[:3], (4, "z y x w", *range(len(names)))]
+
+
 def test_chats(spark):
     talk = [("user", "hi"), ("assistant", "hello"), ("user", "bye <|im_end|>")]
     rows = [(c, i, r, t) for c, n in ((1, 2), (2, 3), (3, 3), (4, 1)) for i, (r, t) in enumerate(talk[:n])]
@@ -95,11 +106,21 @@ def test_chats(spark):
     assert got[5][0] == 1
 
 
+def similarity(left: str | None, right: str | None) -> float:
+    """The weighted Jaccard similarity of two texts' runs of five words, regardless of case."""
+    bags = []
+    for text in (left, right):
+        words = (text or "").lower().split()
+        bags.append(Counter(tuple(words[i:i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))))
+    either = sum((bags[0] | bags[1]).values())
+    return sum((bags[0] & bags[1]).values()) / either if either else 1.0
+
+
 def test_near_duplicates(docs):
     texts = dict(ROWS)
     want = {i: i for i in texts}
     for a, b in combinations(sorted(texts), 2):
-        if dart_minhash.similarity(texts[a], texts[b]) >= 0.8:
+        if similarity(texts[a], texts[b]) >= 0.8:
             want = {k: want[a] if v == want[b] else v for k, v in want.items()}
     got = dart_minhash.near_duplicates(docs).collect()
     assert len(got) == len(ROWS) and {r.doc_id: r.class_id for r in got} == want
@@ -133,7 +154,7 @@ def test_edited_copies_without_their_original(spark, monkeypatch, block):
     texts = edited_copies(" ".join(random.Random(3).choices(WORDS, k=200)), 90, 4)
     want = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if dart_minhash.similarity(texts[a], texts[b]) >= 0.8:
+        if similarity(texts[a], texts[b]) >= 0.8:
             low, high = sorted((want[a], want[b]))
             want = [low if v == high else v for v in want]
     got = dart_minhash.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
