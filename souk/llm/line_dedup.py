@@ -63,25 +63,26 @@ def neighbourhood(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(texts: DataFrame) -> DataFrame:
-    """``a, b, line``: the places of all lines that go. ``texts`` has doc_id, text and the key a, b of both."""
+    """``doc_id, text_hash, line``: the places of all lines that go. ``texts`` has doc_id, text and, dealt out by them, a and b."""
+    key = lambda place: (F.xxhash64(f"{place}doc_id").alias("a"), F.col(f"{place}text_hash").alias("b"))
     keys = lambda line: bound(words(line, " "), lambda w: F.when(line.rlike(r"(?U)\S"), F.struct(
         F.xxhash64(w).alias("h"), F.hash(w).alias("i"), F.when(F.size(w) >= MIN_WORDS, half_keys(w)).alias("halves"))))
     each = F.posexplode(F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), keys)).alias("line", "keys")
-    lines = texts.select("doc_id", "a", "b", each).filter("keys is not null")
-    marked = stored(lines.select(F.struct("doc_id", "line", "a", "b").alias("at"), "keys.*"), "lines")
+    lines = texts.select("doc_id", F.col("b").alias("text_hash"), each).filter("keys is not null")
+    marked = stored(lines.select(F.struct("doc_id", "line", "text_hash").alias("at"), "keys.*"), "lines")
     first = marked.groupBy("h", "i").agg(F.min("at").alias("first"))
     copies = marked.select("at", "h", "i").join(first, ["h", "i"])
 
     # distinct lines that share a half with another distinct line
-    halves = (marked.groupBy("h", "i").agg(F.min_by(F.struct("at.a", "at.b", "at.line"), "at").alias("first"), F.first("halves").alias("halves"))
-              .select("first", F.explode("halves").alias("half")))
+    halves = (marked.groupBy("h", "i").agg(F.min("at").alias("at"), F.first("halves").alias("halves"))
+              .select("at", F.explode("halves").alias("half")))
     shared = halves.groupBy("half").count().filter("count > 1").select("half")
-    close = halves.join(shared, "half", "left_semi").select("first").distinct()
-    wanted = close.select("first.*").groupBy("a", "b").agg(F.collect_set("line").alias("wanted"))
+    close = halves.join(shared, "half", "left_semi").select("at").distinct()
+    wanted = close.groupBy(F.struct("at.doc_id", "at.text_hash").alias("of")).agg(F.collect_set("at.line").alias("wanted")).select(*key("of."), "wanted")
     body = bound(F.split("text", "\n"), lambda all_: F.transform("wanted", lambda i: F.struct(i.alias("line"), all_[i].alias("body"))))
     near = stored(texts.join(wanted.hint("merge"), ["a", "b"]).dropDuplicates(["a", "b"])
-                  .select("doc_id", "a", "b", F.explode(body).alias("l"))
-                  .select(F.struct("doc_id", "l.line", "a", "b").alias("at"), words(F.col("l.body"), " ").alias("w")), "near-lines")
+                  .select("doc_id", F.col("b").alias("text_hash"), F.explode(body).alias("l"))
+                  .select(F.struct("doc_id", "l.line", "text_hash").alias("at"), words(F.col("l.body"), " ").alias("w")), "near-lines")
     keys = stored(neighbourhood(near), "neighbourhoods")
     earliest = keys.groupBy("gap", "rest").agg(F.min("at").alias("earlier"), F.count("*").alias("n")).filter("n > 1").drop("n")
     pairs = keys.join(earliest, ["gap", "rest"]).filter("earlier < at").select("at", "earlier").distinct()
@@ -90,7 +91,7 @@ def repeated_lines(texts: DataFrame) -> DataFrame:
 
     # a distinct line that is near an earlier one goes with all its copies
     near_first = edited.distinct().select(F.col("at").alias("first"), F.lit(True).alias("near"))
-    return copies.join(near_first, "first", "left").filter("near or first < at").select("at.a", "at.b", "at.line")
+    return copies.join(near_first, "first", "left").filter("near or first < at").select("at.*")
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -102,10 +103,10 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     Whole texts are dealt out once, by document; both joins that need them go by that.
     """
     a, b, of_a, of_b, lines = (unused(documents, name) for name in ("key_a", "key_b", "of_a", "of_b", "gone"))
-    of = [F.col("doc_id"), F.coalesce("text", F.lit(""))]
-    dealt_out = dealt(documents.select("*", F.xxhash64(*of).alias(a), F.xxhash64(F.lit(1), *of).alias(b)), "documents", a, b)
+    keyed = documents.select("*", F.xxhash64("doc_id").alias(a), F.hash(F.coalesce("text", F.lit(""))).alias(b))
+    dealt_out = documents.sparkSession.table(dealt(keyed, "documents", a, b))
     gone = (repeated_lines(dealt_out.select("doc_id", "text", F.col(a).alias("a"), F.col(b).alias("b")))
-            .groupBy(F.col("a").alias(of_a), F.col("b").alias(of_b)).agg(F.collect_set("line").alias(lines)))
+            .groupBy(F.xxhash64("doc_id").alias(of_a), F.col("text_hash").alias(of_b)).agg(F.collect_set("line").alias(lines)))
     rest = bound(F.split("text", "\n"), lambda all_: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(all_) - 1), F.col(lines)), lambda i: all_[i]), "\n"))
     joined = dealt_out.join(gone.hint("merge"), (F.col(a) == F.col(of_a)) & (F.col(b) == F.col(of_b)), "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 import tempfile
 import uuid
@@ -55,18 +56,25 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
-def dealt(df: DataFrame, purpose: str, *keys: str, sort: bool = False) -> DataFrame:
-    """``df`` dealt out by hashes of ``keys`` and written to the shared folder, as a table that knows it.
+def table_space(spark: SparkSession) -> str:
+    """A database for this application's own tables, whose files lie in the shared folder and go with the tables."""
+    name = "souk_" + re.sub(r"\W", "_", spark.sparkContext.applicationId)
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE DATABASE {name} LOCATION '{new_folder(spark, 'tables')}'")
+    return name
+
 
-    Joins and groupings by these keys then don't shuffle what it holds, however many there are. The name of the
-    table, ``souk_<purpose>_...``, goes with the session unless it has a lasting catalogue.
+def dealt(df: DataFrame, purpose: str, *keys: str) -> str:
+    """Writes ``df`` as a table dealt out by hashes of ``keys`` and sorted by them; returns the table's name.
+
+    Joins and groupings by these keys don't shuffle what the table holds, however many there are.
     """
     spark = df.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = f"souk_{purpose.replace('-', '_')}_{uuid.uuid4().hex}"
-    writer = df.repartition(buckets, *keys).write.format("parquet").option("path", new_folder(spark, purpose)).bucketBy(buckets, *keys)
-    (writer.sortBy(*keys) if sort else writer).saveAsTable(name)
-    return spark.table(name)
+    name = f"{table_space(spark)}.{purpose}_{uuid.uuid4().hex}"
+    (df.repartition(buckets, *keys).write.format("parquet").option("compression", "zstd")
+     .bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name))
+    return name
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -20,7 +20,6 @@ takes part in that.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.llm.bytehash import SubstringHashes, groups
-from souk.llm.shared import map_batches, stored
+from souk.llm.shared import dealt, map_batches, stored
 
 WINDOW, LEAD = 100, 24
 ENTRY = "lead bigint, run bigint, doc_id {id}, at int, windows int"
@@ -71,16 +70,9 @@ class SuffixLevels:
 
     def __init__(self, spark: SparkSession, id_type: str = "bigint"):
         self.spark, self.id_type = spark, id_type
-        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[tuple[int, str]] = []  # number of batches and table
         self.repeated: list[DataFrame] = []
 
-    def write(self, entries: DataFrame) -> str:
-        name = f"suffix_level_{uuid.uuid4().hex}"
-        (entries.repartition(self.buckets, "lead").write.bucketBy(self.buckets, "lead").sortBy("lead")
-         .format("parquet").saveAsTable(name))
-        return name
-
     def add(self, documents: DataFrame) -> None:
         def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -91,10 +83,10 @@ class SuffixLevels:
 
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (n, last), (_, other) = self.levels.pop(), self.levels.pop()
-            self.levels.append((2 * n, self.write(self.spark.table(last).union(self.spark.table(other)))))
+            self.levels.append((2 * n, dealt(self.spark.table(last).union(self.spark.table(other)), "suffix_level", "lead")))
             for table in (last, other):
                 self.spark.sql(f"DROP TABLE {table}")
-        new = self.write(map_batches(documents.select("doc_id", "text"), suffixes, ENTRY.format(id=self.id_type)))
+        new = dealt(map_batches(documents.select("doc_id", "text"), suffixes, ENTRY.format(id=self.id_type)), "suffix_level", "lead")
         leads = self.spark.table(new).groupBy("lead").count()
         again = leads.filter("count > 1").select("lead")
         for _, table in self.levels:
@@ -174,7 +166,8 @@ def repeated_windows(texts: DataFrame, index: SuffixLevels) -> DataFrame:
                 [batch.column("doc_id").take(pa.array(run[begin])), pa.array(batch.column("at").to_numpy()[run[begin]] + at[begin], pa.int32()),
                  pa.array(np.diff(np.append(new, len(repeat))), pa.int32())], ["doc_id", "at", "windows"])
 
-    runs = map_batches(texts.join(edges, "doc_id"), cut_out, f"lead bigint, doc_id {id_type}, at int, bytes binary")
+    once = texts.join(edges, "doc_id").dropDuplicates(["doc_id"])  # a repeated row is no repeat of the document's text
+    runs = map_batches(once, cut_out, f"lead bigint, doc_id {id_type}, at int, bytes binary")
     in_groups = runs.repartition("lead").sortWithinPartitions("lead", "doc_id", "at")
     return whole.union(map_batches(in_groups, compare, f"doc_id {id_type}, at int, windows int"))
 

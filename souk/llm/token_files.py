@@ -34,7 +34,6 @@ def encoder(tokenizer_json: str) -> WordEncoder:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
     opens = np.zeros(tokenizer.get_vocab_size(), bool)  # tokens that begin with a blank
     for token, i in tokenizer.get_vocab().items():
         opens[i] = token[0] == "Ġ"

@@ -55,6 +55,13 @@ def test_repeated_passages(docs):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == want
 
 
+def test_a_repeated_row_is_no_repeated_passage(spark):
+    rows = [(1, f"{prose(80)} {PASSAGE} {prose(60)}"), (2, f"{prose(50)} {PASSAGE} {prose(40)}")]
+    once, twice = ({r.doc_id: tuple(r) for r in suffix_levels.without_repeats(spark.createDataFrame(rows + again, "doc_id long, text string")).collect()}
+                   for again in ([], rows[:1]))
+    assert once == twice and once[1][2] == 0 < once[2][2]
+
+
 def one_edit(a: list[str], b: list[str]) -> bool:
     if a == b or len(a) == len(b) and sum(x != y for x, y in zip(a, b)) == 1:
         return True
@@ -176,12 +183,14 @@ def test_fingerprints(docs):
     assert prints[1] == prints[5] != prints[3]
 
 
-def test_token_files(docs):
+def test_token_files(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
+    rows = ROWS + [(20, "one<|endoftext|> two <|endoftext|>"), (21, "<|endoftext|>three<|endoftext|><|endoftext|>\n\n end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
     start, want = 0, []
-    for doc_id, text in sorted(ROWS, key=lambda r: r[0]):
+    for doc_id, text in sorted(rows, key=lambda r: r[0]):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         want.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
