@@ -19,9 +19,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops repeated lines, and documents that had nothing else."""
+    """Drops repeated lines, and documents that had little else.
+
+    What is left of a near copy is a scrap of lines that differ. Where it is no more of the text than two near-duplicates
+    may differ by, the document goes as a near-duplicate would.
+    """
     rest = line_dedup.without_repeated_lines(docs)
-    return rest.filter(~((F.col("lines_removed") > 0) & (F.trim("text") == ""))).select(*docs.columns)
+    return rest.filter((F.col("lines_removed") == 0) | (F.col("share_left") > 1 - dart_minhash.SIMILARITY)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
