@@ -24,12 +24,10 @@ MIN_WORDS = 5  # of lines that may differ by a word
 
 def half_keys(w: Column) -> Column:
     """Hashes of the halves, of which two lines within one edit share at least one."""
-    n = F.size(w)
-    whole = lambda x: F.floor(x).cast("int")
+    m = F.shiftright(F.size(w), 1)
     first = lambda h: F.xxhash64(F.lit(0), F.slice(w, F.lit(1), h))
-    last = lambda h: F.xxhash64(F.lit(1), F.slice(w, n - h + 1, h))
-    return F.array_distinct(F.array(first(whole((n + 1) / 2)), first(whole(n / 2)),
-                                    last(whole(n / 2)), last(whole((n - 1) / 2))))
+    last = lambda h: F.xxhash64(F.lit(1), F.slice(w, F.size(w) - h + 1, h))
+    return F.array(first(m), last(m), F.when(F.size(w) % 2 == 0, last(m - 1)).otherwise(first(m + 1)))
 
 
 def within_one_edit(a: Column, b: Column) -> Column:
@@ -84,8 +82,10 @@ def repeated_lines(texts: DataFrame) -> DataFrame:
                   .select("doc_id", F.col("b").alias("text_hash"), F.explode(body).alias("l"))
                   .select(F.struct("doc_id", "l.line", "text_hash").alias("at"), words(F.col("l.body"), " ").alias("w")), "near-lines")
     keys = stored(neighbourhood(near), "neighbourhoods")
-    earliest = keys.groupBy("gap", "rest").agg(F.min("at").alias("earlier"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    pairs = keys.join(earliest, ["gap", "rest"]).filter("earlier < at").select("at", "earlier").distinct()
+    common = keys.groupBy("gap", "rest").count().filter("count > 1").select("gap", "rest")  # few are, which spares sorting all
+    alike = stored(keys.join(common, ["gap", "rest"]), "common-neighbourhoods")
+    earliest = alike.groupBy("gap", "rest").agg(F.min("at").alias("earlier"))
+    pairs = alike.join(earliest, ["gap", "rest"]).filter("earlier < at").select("at", "earlier").distinct()
     other = near.select(F.col("at").alias("earlier"), F.col("w").alias("earlier_w"))
     edited = pairs.join(near, "at").join(other, "earlier").filter(within_one_edit(F.col("w"), F.col("earlier_w"))).select("at")
 
