@@ -117,6 +117,21 @@ def campaign_performance(spark, base):
     return campaigns.campaign_performance(m.campaign_map, m.campaign_spend, m.traffic)
 
 
+def fsn_costs_by_day(spark, base):
+    """Channel-B ad spend and invoices divided over each FSN's days, so that sums over dates count them once."""
+    from souk.plans import fsn_costs
+    m = marts(spark, base)
+    return fsn_costs.fsn_costs_by_day(m.traffic, m.campaign_spend, m.invoices)
+
+
+def period_rollups(spark, base, out: str | None = None):
+    """Totals per day, month and year, stored under ``out``; later runs rewrite only periods that changed."""
+    from souk.plans.rollups import Rollups
+    totals = Rollups(spark, out or work_root(spark, "rollups"))
+    totals.update(marts(spark, base).unified())
+    return edge(totals.read())
+
+
 def coupon_mismatches(spark, base):
     m = marts(spark, base)
     j = m.coupons.join(M.fsn_invoice_totals(m.invoices), "fsn", "inner")
@@ -390,6 +405,32 @@ def replenishment_plan(spark, base, as_of=None, p0: int = 15, p1: int = 30, p2:
     return replenishment(spark, base, as_of, p0, p1, p2).plan
 
 
+# ---------------------------------------------------------------- what to do next
+
+def vendor_purchase_list(spark, base, as_of=None):
+    """What to order from each vendor, from the master report with the planning sheet's horizons."""
+    from souk.plans import parameters, purchasing
+    return purchasing.vendor_purchase_list(master_report(spark, base, as_of, *parameters.plan_days(Tables(spark, base).planning_sheet)))
+
+
+def lost_revenue(spark, base, start=None, end=None):
+    """Revenue missed while products were out of stock."""
+    from souk.plans import purchasing
+    return purchasing.lost_revenue(marts(spark, base).sales, start, end)
+
+
+def ads_without_stock(spark, base, as_of=None, days: int = 7):
+    """Products that are advertised although no warehouse holds sellable stock."""
+    from souk.plans import purchasing
+    return purchasing.ads_without_stock(marts(spark, base).spend, stock_by_cluster(spark, base), shipment_summary(spark, base, as_of), as_of, days)
+
+
+def bought_together(spark, base):
+    """Products that customers buy in the same order."""
+    from souk.plans import purchasing
+    return purchasing.bought_together(Tables(spark, base).shipped_orders)
+
+
 # ---------------------------------------------------------------- stateful jobs
 
 def work_root(spark: SparkSession, purpose: str) -> str:
@@ -432,7 +473,7 @@ def load_report_files(spark, base, store_root: str | None = None, batch: int = 1
     store = _store(spark, store_root)
     files, layouts = (spark.read.parquet(f"{base}/{name}.parquet") for name in ("report_files", "report_layouts"))
     lines = store.write("uploaded_lines", batch, uploads.parse_files(files, layouts))
-    store.write("rejected_files", batch, lines.where("error is not null").select("file_id", "file_name", "report", "error"))
+    store.write("rejected_files", batch, uploads.file_results(lines).where("error is not null").select("file_id", "file_name", "report", "error"))
     return edge(upload.run_upload_batch(uploads.as_report_tables(lines), store, batch))
 
 

@@ -38,6 +38,3 @@ def first_by(df: DataFrame, keys: Sequence[str], order: str = "row_seq",
     return _pick(df, keys, order, values, F.min_by)
 
 
-def distinct_lines(df: DataFrame, line_id: str = "row_seq") -> DataFrame:
-    """Count a line read twice once: rows sharing ``line_id`` are copies."""
-    return df.dropDuplicates([line_id])

@@ -1,65 +1,125 @@
-"""Keyed upsert into tables stored as one Parquet folder per committed batch.
+"""Stored tables that batches of report lines are upserted into.
 
-A table lives under ``<root>/<name>/batch=<n>``: version ``n`` is the newest
-version before it merged with batch ``n`` (the line with the largest ``row_seq`` wins
-per key). Writing a new folder instead of overwriting the one being read
-keeps every step restartable: re-running batch ``n`` (a retry after a lost
-executor, or a replayed stream micro-batch) recomputes the same folder from
-the same inputs, so applying a batch twice changes nothing.
+A batch writes its own lines and nothing else. What a table holds is the latest line per key over the folders that
+its newest version names, and a small file says which these are. So a batch of one day writes one day, however large the
+table is, and a version, once written, never changes.
 
-The root is a shared folder (by default the cluster's ``spark.checkpoint.dir``);
-version folders also cut the lineage of long incremental runs.
+So that a reader doesn't meet ever more folders, a folder is merged with the one before it as soon as it holds at
+least half as many lines. Folders then at least double in size from the newest to the oldest: a thousand equal batches
+leave about ten, and a line is rewritten about ten times.
+
+Every step can be repeated: a batch that breaks off, or that a stream sends again, writes the same folders from the
+same older version. The root is a folder that the driver and all executors share.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from souk.operators.dedupe import latest_by
 
 
-def merge_latest(existing: DataFrame | None, incoming: DataFrame, keys: Sequence[str],
-                 order: str = "row_seq") -> DataFrame:
-    """Upsert ``incoming`` into ``existing``: per key, the row with the largest ``order``."""
-    rows = incoming if existing is None else existing.unionByName(incoming)
-    return latest_by(rows, keys, order)
+class SmallFile:
+    """A short JSON file that readers see whole: the old content or the new."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.jvm, self.name = spark._jvm, path
+        self.path = self.jvm.org.apache.hadoop.fs.Path(path)
+        self.files = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def write(self, content: object) -> None:
+        context = self.jvm.org.apache.hadoop.fs.FileContext.getFileContext(self.path.toUri(), self.files.getConf())
+        new = self.jvm.org.apache.hadoop.fs.Path(f"{self.name}.new")
+        out = self.files.create(new, True)
+        out.write(bytearray(json.dumps(content).encode()))
+        out.close()
+        replace = self.jvm.java.lang.reflect.Array.newInstance(self.jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE.getClass(), 1)
+        self.jvm.java.lang.reflect.Array.set(replace, 0, self.jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE)
+        context.rename(new, self.path, replace)
+
+    def read(self) -> object | None:
+        if not self.files.exists(self.path):
+            return None
+        source = self.files.open(self.path)
+        try:
+            return json.loads(self.jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8"))
+        finally:
+            source.close()
+
+
+class BatchedTable:
+    """One keyed table. ``day``, if given, is the column whose values get folders of their own."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], day: str | None = None, order: str = "row_seq"):
+        self.spark, self.path, self.keys, self.day, self.order = spark, path.rstrip("/"), list(keys), day, order
+
+    def versions(self) -> list[int]:
+        """The batches that were stored in full, ascending."""
+        listing = SmallFile(self.spark, f"{self.path}/versions")
+        if not listing.files.exists(listing.path):
+            return []
+        names = [f.getPath().getName() for f in listing.files.listStatus(listing.path)]
+        return sorted(int(n.removesuffix(".json")) for n in names if n.endswith(".json") and not n.startswith("."))
+
+    def folders(self, version: int | None = None) -> list[dict]:
+        """Folder and number of lines of each part of a version, oldest first; the newest version by default."""
+        known = self.versions()
+        version = known[-1] if version is None and known else version
+        return SmallFile(self.spark, f"{self.path}/versions/{version}.json").read() if version in known else []
+
+    def _store(self, folder: str, lines: DataFrame) -> dict:
+        writer = lines.write.mode("overwrite")
+        (writer.partitionBy(self.day) if self.day else writer).parquet(f"{self.path}/{folder}")
+        return {"folder": folder, "lines": self._rows(lines.schema, folder).count()}
+
+    def _rows(self, schema: StructType, folder: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}").select(*schema.names)
+
+    def upsert(self, batch: int, lines: DataFrame) -> None:
+        """Adds the lines of a batch; the same batch again changes nothing."""
+        older = [v for v in self.versions() if v < batch]
+        parts = self.folders(older[-1]) if older else []
+        parts.append(self._store(f"batch={batch}", latest_by(lines, self.keys, self.order).select(*lines.columns)))
+        merges = 0
+        while len(parts) > 1 and 2 * parts[-1]["lines"] >= parts[-2]["lines"]:
+            new, old = parts.pop(), parts.pop()
+            both = self._rows(lines.schema, old["folder"]).union(self._rows(lines.schema, new["folder"]))
+            merges += 1
+            parts.append(self._store(f"merged={batch}-{merges}", latest_by(both, self.keys, self.order).select(*lines.columns)))
+        SmallFile(self.spark, f"{self.path}/versions/{batch}.json").write(parts)
+
+    def read(self, schema: StructType, version: int | None = None, days: Sequence[date] | None = None) -> DataFrame:
+        """The latest line per key, in columns of ``schema``; of some days only, if given. Without batches it is empty."""
+        rows = None
+        for part in self.folders(version):
+            more = self._rows(schema, part["folder"])
+            more = more if days is None else more.where(F.col(self.day).isin(list(days)))
+            rows = more if rows is None else rows.union(more)
+        if rows is None:
+            return self.spark.createDataFrame([], schema)
+        return latest_by(rows, self.keys, self.order).select(*schema.names)
 
 
 class TableStore:
-    """Batch-versioned tables under one shared root folder."""
+    """The tables of one root folder: keyed ones that grow by batches, and ones that every batch replaces."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, name: str, batch: int) -> str:
-        return f"{self.root}/{name}/batch={batch}"
-
-    def versions(self, name: str) -> list[int]:
-        """The batches whose version of a table was written in full, ascending."""
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
-        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not files.exists(path):
-            return []
-        folders = [f.getPath() for f in files.listStatus(path) if f.getPath().getName().startswith("batch=")]
-        return sorted(int(f.getName().removeprefix("batch=")) for f in folders
-                      if files.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS")))
-
-    def read(self, name: str, batch: int) -> DataFrame | None:
-        """Version ``batch`` of a table, or None when it was never written.
+    def upsert(self, name: str, batch: int, incoming: DataFrame, keys: Sequence[str], order: str = "row_seq") -> DataFrame:
+        """Version ``batch`` of a table: the newest version before it with ``incoming`` upserted by ``keys``."""
+        table = BatchedTable(self.spark, f"{self.root}/{name}", keys, order=order)
+        table.upsert(batch, incoming)
+        return table.read(incoming.schema, batch)
 
-        A version that is there but can't be read is an error, not an empty table.
-        """
-        return self.spark.read.parquet(self.path(name, batch)) if batch in self.versions(name) else None
-
-    def write(self, name: str, batch: int, df: DataFrame,
-              partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, name: str, batch: int, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write version ``batch`` (replacing a partial earlier attempt) and read it back.
 
         ``partition_by`` lays the version out in folders per value (e.g. per
@@ -67,51 +127,23 @@ class TableStore:
         folder are brought together first, in pieces of even size, so that a
         folder gets few files and a busy day is still written by many tasks.
         """
+        path = f"{self.root}/{name}/batch={batch}"
         writer = df.write.mode("overwrite")
         if partition_by:
             together = self.spark.sql(f"SELECT /*+ REBALANCE({', '.join(partition_by)}) */ * FROM {{df}}", df=df)
             writer = together.write.mode("overwrite").partitionBy(*partition_by)
-        writer.parquet(self.path(name, batch))
-        return self.spark.read.schema(df.schema).parquet(self.path(name, batch)).select(*df.columns)
-
-    def upsert(self, name: str, batch: int, incoming: DataFrame, keys: Sequence[str],
-               order: str = "row_seq") -> DataFrame:
-        """Version ``batch`` = the newest version before it with ``incoming`` upserted by ``keys``."""
-        merged = merge_latest(self.latest_before(name, batch), incoming, keys, order)
-        return self.write(name, batch, merged)
-
-    def append_distinct(self, name: str, batch: int, incoming: DataFrame,
-                        line_id: str = "row_seq") -> DataFrame:
-        """Version ``batch`` = the newest version before it plus incoming rows of lines not yet held."""
-        prev = self.latest_before(name, batch)
-        rows = incoming if prev is None else prev.unionByName(
-            incoming.join(prev.select(line_id).distinct(), line_id, "left_anti"))
-        return self.write(name, batch, rows)
-
-    def latest_before(self, name: str, batch: int) -> DataFrame | None:
-        """The newest version older than ``batch``; batch numbers may have gaps."""
-        older = [v for v in self.versions(name) if v < batch]
-        return self.read(name, older[-1]) if older else None
-
-
-class BatchLog:
-    """A keyed table as the lines of each batch, in folders ``batch=<n>/<day column>=<day>``.
-
-    Writing a batch touches only its own folder, so one that breaks off or is repeated can't harm
-    lines of others. Reading picks the line with the largest ``order`` for each key, and reads only
-    the days asked for.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], day: str = "date",
-                 order: str = "row_seq"):
-        self.spark, self.path, self.keys, self.day, self.order = spark, path, keys, day, order
-
-    def write(self, batch: int, lines: DataFrame) -> None:
-        lines.write.mode("overwrite").partitionBy(self.day).parquet(f"{self.path}/batch={batch}")
-
-    def read(self, schema: StructType, days: Sequence[date] | None = None) -> DataFrame:
-        """The latest line per key, in columns of ``schema``; a table without lines is empty."""
-        stored = self.spark.read.schema(StructType([*schema.fields, StructField("batch", LongType())])).parquet(self.path)
-        if days is not None:
-            stored = stored.where(F.col(self.day).isin(list(days)))
-        return latest_by(stored.select(*schema.names), self.keys, self.order)
+        writer.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+    def read(self, name: str, batch: int) -> DataFrame:
+        """Version ``batch`` of a table that is replaced as a whole."""
+        return self.spark.read.parquet(f"{self.root}/{name}/batch={batch}")
+
+    def publish(self, batch: int) -> None:
+        """Lets readers see version ``batch`` of all tables at once."""
+        SmallFile(self.spark, f"{self.root}/current.json").write({"batch": batch})
+
+    def published(self) -> int | None:
+        """The version that readers see."""
+        current = SmallFile(self.spark, f"{self.root}/current.json").read()
+        return current and current["batch"]

@@ -391,13 +391,13 @@ x AS (SELECT o.row_seq, o.asin,
              CASE WHEN {strip('o.fc')} IN {_IXD} THEN 'IXD'
                   WHEN f.fc_type = 'AMAZON' THEN 'DFC' ELSE '' END AS type,
              {strip('o.status')} AS s, {_num('o.final_qty')} AS qty,
-             '"' || coalesce({strip('o.shipment_id')}, '') || '":"'
-                 || coalesce(split_part({strip('o.appointment_date')}, ' ', 1), '') || '"' AS detail,
+             '"' || nullif({strip('o.shipment_id')}, '') || '":"'
+                 || nullif(split_part({strip('o.appointment_date')}, ' ', 1), '') || '"' AS detail,
              try_strptime(split_part({strip('o.appointment_date')}, ' ', 1), '%Y-%m-%d')::DATE AS appt
       FROM o LEFT JOIN f ON {strip('o.fc')} = f.fc_code),
 d AS (SELECT asin, cluster, type, detail, min(row_seq) AS first_seq FROM x
       GROUP BY asin, cluster, type, detail),
-dl AS (SELECT asin, cluster, type, '[' || string_agg(detail, ', ' ORDER BY first_seq) || ']' AS details
+dl AS (SELECT asin, cluster, type, '[' || coalesce(string_agg(detail, ', ' ORDER BY first_seq), '') || ']' AS details
        FROM d GROUP BY asin, cluster, type)
 SELECT x.asin, x.cluster, x.type,
        sum(CASE WHEN s = 'Appointment Pending' THEN qty ELSE 0 END) AS pending_qty,

@@ -200,8 +200,9 @@ def shipment_summary(inbound_shipments: DataFrame, fc_directory: DataFrame, as_o
     s = C.strip("status")
     qty = C.number("final_qty")
     appt_text = F.split(C.strip("appointment_date"), " ").getItem(0)
-    detail = F.concat(F.lit('"'), F.coalesce(C.strip("shipment_id"), F.lit("")), F.lit('":"'),
-                      F.coalesce(appt_text, F.lit("")), F.lit('"'))
+    # a line without shipment or appointment counts in the quantities, but adds no entry to the list
+    detail = F.when((C.strip("shipment_id") != "") & (appt_text != ""),
+                    F.concat(F.lit('"'), C.strip("shipment_id"), F.lit('":"'), appt_text, F.lit('"')))
     appt = F.try_to_date(appt_text, "yyyy-MM-dd")
     cluster = F.when(C.strip("cluster") == "", F.lit(None)).otherwise(F.col("cluster"))
     rows = j.select(
@@ -224,7 +225,7 @@ def shipment_summary(inbound_shipments: DataFrame, fc_directory: DataFrame, as_o
         F.sum("recv_transit").alias("receiving_intransit_qty"),
         F.sum("receiving").alias("receiving_qty"), F.sum("intransit").alias("intransit_qty"),
         F.min("dfc_arrival").alias("next_dfc"),
-        F.array_sort(F.collect_list(F.struct("first_seq", "detail"))).alias("d"))
+        F.array_sort(F.collect_list(F.when(F.col("detail").isNotNull(), F.struct("first_seq", "detail")))).alias("d"))
     return out.select(
         *keys, "pending_qty", "upcoming_qty", "receiving_intransit_qty",
         "receiving_qty", "intransit_qty",

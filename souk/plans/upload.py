@@ -5,9 +5,8 @@ A batch is any set of raw report lines (each table holds one report family;
 listing, campaign and invoice tables carry a column naming the report or
 sheet, which decides the ingest a line goes to). Report tables are upserted
 into a :class:`~souk.operators.upsert.TableStore` under the batch number;
-the marts are rebuilt from the stored tables after the last report, and a
-one-row version marker is written so cached dashboard results keyed by the
-data version become stale.
+the marts are rebuilt from the stored tables after the last report and published
+together, so cached dashboard results keyed by the published version become stale.
 """
 
 from __future__ import annotations
@@ -18,15 +17,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.operators.dedupe import latest_by
 from souk.operators.upsert import TableStore
 from souk.plans import ingest, marts
 
 log = logging.getLogger(__name__)
 
-# report table -> (raw table, cleaning with row_seq kept, key); the campaign
-# map has no key (undated lines never conflict), so it is appended per line.
-ROUTES: dict[str, tuple[str, Callable[[DataFrame], DataFrame], list[str] | None]] = {
+def campaign_lines(raw: DataFrame) -> DataFrame:
+    """The campaign map with a key for each undated line, and how often that line was read."""
+    cleaned = ingest.clean_campaign_map(raw, keep_seq=True)
+    return cleaned.groupBy(*cleaned.columns, F.when(F.col("date").isNull(), F.col("row_seq")).alias("undated")).agg(F.count("*").alias("copies"))
+
+
+# report table -> (raw table, cleaning with row_seq kept, key)
+ROUTES: dict[str, tuple[str, Callable[[DataFrame], DataFrame], list[str]]] = {
     "sales": ("asin_daily", lambda raw: ingest.clean_asin_daily(raw, keep_seq=True),
               ingest.KEYS["sales"]),
     "spend": ("asin_ad_spend", lambda raw: ingest.clean_asin_ad_spend(raw, keep_seq=True),
@@ -39,8 +42,10 @@ ROUTES: dict[str, tuple[str, Callable[[DataFrame], DataFrame], list[str] | None]
                 ingest.KEYS["coupons"]),
     "traffic": ("fsn_traffic", lambda raw: ingest.clean_fsn_traffic(raw, keep_seq=True),
                 ingest.KEYS["traffic"]),
-    "campaign_map": ("campaign_rows", lambda raw: ingest.clean_campaign_map(raw, keep_seq=True),
-                     None),
+    # undated lines of the campaign map never replace each other, so each is a key of its own
+    "campaign_map": ("campaign_rows",
+                     campaign_lines,
+                     ["campaign_id", "fsn_id", "date", "undated"]),
     "campaign_spend": ("campaign_rows",
                        lambda raw: ingest.clean_campaign_spend(raw, keep_seq=True),
                        ingest.KEYS["campaign_spend"]),
@@ -49,22 +54,6 @@ ROUTES: dict[str, tuple[str, Callable[[DataFrame], DataFrame], list[str] | None]
 }
 
 
-def _campaign_map_merge(store: TableStore, batch: int, incoming: DataFrame) -> DataFrame:
-    """Dated map rows upsert by (campaign, fsn, date); undated rows are kept per line."""
-    prev = store.latest_before("campaign_map", batch)
-    rows = incoming if prev is None else prev.unionByName(incoming)
-    dated = rows.where(F.col("date").isNotNull())
-    dated = latest_by(dated, ["campaign_id", "fsn_id", "date"], values=["campaign_name"])
-    undated = rows.where(F.col("date").isNull())
-    if prev is not None:
-        # a replayed line must not add a second row: keep incoming undated lines not yet held
-        held = prev.where(F.col("date").isNull()).select("row_seq").distinct()
-        undated = prev.where(F.col("date").isNull()).unionByName(
-            incoming.where(F.col("date").isNull()).join(held, "row_seq", "left_anti"))
-    cols = ["campaign_id", "fsn_id", "date", "campaign_name", "row_seq"]
-    return store.write("campaign_map", batch, dated.select(*cols).unionByName(undated.select(*cols)))
-
-
 class StoredMarts(marts.Marts):
     """Marts built from stored (already cleaned) report tables."""
 
@@ -77,10 +66,10 @@ class StoredMarts(marts.Marts):
 def ingest_report(tables, store: TableStore, name: str, batch: int = 1) -> DataFrame:
     """Upserts one batch of report lines into table ``name`` and returns the stored table."""
     raw_name, clean, keys = ROUTES[name]
-    incoming = clean(getattr(tables, raw_name))
-    if keys is None:
-        return _campaign_map_merge(store, batch, incoming)
-    return store.upsert(name, batch, incoming, keys)
+    stored = store.upsert(name, batch, clean(getattr(tables, raw_name)), keys)
+    if name == "campaign_map":
+        stored = stored.select("*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("undated", "copies", "col")
+    return stored
 
 
 def run_upload_batch(tables, store: TableStore, batch: int = 1,
@@ -99,20 +88,19 @@ def run_upload_batch(tables, store: TableStore, batch: int = 1,
     mart_a = store.write("mart_a", batch, built.mart_a, partition_by=["date"])
     mart_b = store.write("mart_b", batch, built.mart_b, partition_by=["date"])
     say(f"batch {batch}: marts rebuilt")
-    store.write("data_version", batch,
-                store.spark.range(1).select(F.lit(batch).alias("batch"),
-                                            F.current_timestamp().alias("built_at")))
-    say(f"batch {batch}: cached dashboard results marked stale")
+    # readers go on with both marts of the version before until this switches them to both new ones
+    store.publish(batch)
+    say(f"batch {batch}: marts published, cached dashboard results marked stale")
     return marts.unify(mart_a, mart_b)
 
 
-def stored_unified(store: TableStore, batch: int, platform: str | None = None) -> DataFrame:
-    """The unified mart of the marts written by upload batch ``batch``.
+def stored_unified(store: TableStore, batch: int | None = None, platform: str | None = None) -> DataFrame:
+    """The unified mart of the marts written by upload batch ``batch``, by default the published one.
 
     Dashboard sections run on it exactly as on marts built from raw reports;
     their date windows become partition filters on the per-day folders.
     """
-    mart_a, mart_b = store.read("mart_a", batch), store.read("mart_b", batch)
-    if mart_a is None or mart_b is None:
-        raise FileNotFoundError(f"no marts written for batch {batch} under {store.root}")
-    return marts.unify(mart_a, mart_b, platform)
+    batch = store.published() if batch is None else batch
+    if batch is None:
+        raise FileNotFoundError(f"no marts published under {store.root}")
+    return marts.unify(store.read("mart_a", batch), store.read("mart_b", batch), platform)

@@ -68,7 +68,7 @@ def validate_order_lines(shipped_orders: DataFrame, masters: Masters, as_of=None
     lines = lines_once(shipped_orders, "asin", "fc_code", "shipment_to_postal_code",
                        "customer_shipment_date")
     postal = F.col("shipment_to_postal_code")
-    lines = lines.withColumn("pin_number", C.strip(postal).try_cast("double"))
+    lines = lines.withColumn("pin_number", C.plain_number(C.strip(postal)))
     lines = _flag(lines, F.col("fc_code"), masters.fc_codes, "fc_ok")
     lines = _flag(lines, F.col("pin_number"), masters.pin_numbers, "pin_ok")
     lines = _flag(lines, F.col("asin"), masters.asins, "asin_ok")

@@ -1,16 +1,20 @@
 """Uploaded report files, one row per file, taken apart into lines of the raw report tables.
 
 A file is comma-separated text in UTF-8 or ISO-8859-1. Its type's layout says how many lines stand
-before the header, which header names must occur (spelt exactly so), and which raw table and column
-the cells below each belong to. Spark deals the files out; each is parsed as a stream of lines.
+before the header, which header names must occur, and which raw table and column the cells below each belong to.
+
+A file may have hundreds of megabytes, far more than others, and a line break in quotes doesn't end a report line. So
+a first pass follows the quotes of each file, which is quick, and cuts it between two report lines into pieces of a few
+megabytes. Spark deals out the pieces, and each is parsed by itself, with the same lines as the whole file.
 """
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
+import re
 import sys
-from codecs import BOM_UTF8
 from collections.abc import Iterator
 from itertools import islice
 from types import SimpleNamespace
@@ -22,106 +26,175 @@ from pyspark.sql import functions as F
 from souk.sources.tables import SCHEMAS
 
 LINES_PER_BATCH = 5000
-CHECKED = ("file_id bigint, file_name string, report string, readable boolean, bytes bigint, encoding string, preamble_lines int, "
-           "data_lines bigint, error string")
-CHECKED_ARROW = pa.schema([
-    ("file_id", pa.int64()), ("file_name", pa.string()), ("report", pa.string()), ("readable", pa.bool_()), ("bytes", pa.int64()),
-    ("encoding", pa.string()), ("preamble_lines", pa.int32()), ("data_lines", pa.int64()), ("error", pa.string())])
-PARSED = "file_id bigint, file_name string, report string, error string, table_name string, line bigint, cells map<string,string>"
+PIECE_BYTES = 4 << 20
+
+OPENING = re.compile(rb'(?<![^,\r\n])"')  # quotes elsewhere in a cell are text
+QUOTED = re.compile(rb'"[^"]*+(?:""[^"]*+)*+"')
+LINE_END = re.compile(rb"\r\n|\r|\n")
+
+FILE_COLUMNS = "file_id bigint, file_name string, report string, table_name string, encoding string, error string"
+PIECES = f"{FILE_COLUMNS}, columns array<string>, place bigint, piece binary"
+PARSED = f"{FILE_COLUMNS}, line bigint, cells map<string,string>"
+PIECE_FIELDS = [("columns", pa.list_(pa.string())), ("place", pa.int64()), ("piece", pa.binary())]
+LINE_FIELDS = [("line", pa.int64()), ("cells", pa.map_(pa.string(), pa.string()))]
+FILE_FIELDS = [("file_id", pa.int64()), *((c, pa.string()) for c in ("file_name", "report", "table_name", "encoding", "error"))]
 
 
-def decoded(content: bytes) -> tuple[str, str]:
-    """The text of a file without byte order mark, and its encoding; what isn't UTF-8 is ISO-8859-1."""
-    content = content.removeprefix(BOM_UTF8)
+def encoding_of(content: memoryview) -> str:
+    """UTF-8 if all of it is, else ISO-8859-1."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
     try:
-        return content.decode("utf-8"), "UTF-8"
+        for i in range(0, len(content), PIECE_BYTES):
+            decoder.decode(content[i:i + PIECE_BYTES])
+        decoder.decode(b"", final=True)
     except UnicodeDecodeError:
-        return content.decode("iso-8859-1"), "ISO-8859-1"
+        return "ISO-8859-1"
+    return "UTF-8"
 
 
-def read_report(content: bytes | None, preamble: int | None, columns: list[dict] | None) -> tuple[str | None, Iterator[dict]]:
-    """Why a file is rejected, or None and its lines as cells by column name."""
-    if columns is None:
-        return "Unknown report type", iter(())
-    source = io.StringIO(decoded(content or b"")[0], newline="")
+def after_preamble(content: memoryview, preamble: int) -> memoryview:
+    """The content from the header on: without byte order mark, preamble lines (whose quotes mean nothing) and blank lines."""
+    start = len(codecs.BOM_UTF8) if bytes(content[:3]) == codecs.BOM_UTF8 else 0
     for _ in range(preamble):
-        source.readline()
-    rows = (row for row in csv.reader(source) if row)
-    header = next(rows, None)
-    if header is None:
-        return "File is empty or unreadable", iter(())
-    missing = [c["header"] for c in columns if c["required"] and c["header"] not in header]
+        end = LINE_END.search(content, start)
+        start = end.end() if end else len(content)
+    return content[re.compile(rb"[\r\n]*").match(content, start).end():]
+
+
+def pieces(body: memoryview, size: int) -> Iterator[tuple[int, memoryview]] | None:
+    """Start and bytes of pieces of about ``size``, cut between report lines; None if the text ends inside quotes."""
+    cuts, at = [0], 0
+    while True:
+        opening = OPENING.search(body, at)
+        outside = opening.start() if opening else len(body)
+        while (end := LINE_END.search(body, max(at, cuts[-1] + size), outside) if cuts[-1] + size < outside else None):
+            cuts.append(end.end())
+        if not opening:
+            return ((a, body[a:b]) for a, b in zip(cuts, [*cuts[1:], len(body)]))
+        closing = QUOTED.match(body, outside)
+        if not closing:
+            return None
+        at = closing.end()
+
+
+def csv_lines(piece: bytes, encoding: str) -> Iterator[list[str]]:
+    csv.field_size_limit(sys.maxsize)
+    return (row for row in csv.reader(io.StringIO(piece.decode(encoding), newline="")) if row)
+
+
+def cut_file(content: memoryview, encoding: str, preamble: int | None, layout: list[dict] | None) -> tuple[str | None, list[str], Iterator[tuple[int, memoryview]]]:
+    """Why a file is rejected or None, the column name below each header (blank for ignored ones), and the file's pieces."""
+    if layout is None:
+        return "Unknown report type", [], iter(())
+    body = after_preamble(content, preamble or 0)
+    if not body:
+        return "File is empty or unreadable", [], iter(())
+    parts = pieces(body, PIECE_BYTES)
+    if parts is None:
+        return "File ends inside quotes", [], iter(())
+    parts = list(parts)
+    header = next(csv_lines(bytes(parts[0][1]), encoding))
+    missing = [c["header"] for c in layout if c["required"] and c["header"] not in header]
     if missing:
-        return f"Missing required columns: {', '.join(missing)}", iter(())
-    places = [(c["column_name"], header.index(c["header"])) for c in columns if c["header"] in header]
-    return None, ({name: row[i] for name, i in places if i < len(row)} for row in rows)
+        return f"Missing required columns: {', '.join(missing)}", [], iter(())
+    names = {header.index(c["header"]): c["column_name"] for c in layout if c["header"] in header}
+    return None, [names.get(i, "") for i in range(len(header))], iter(parts)
 
 
-def with_layout(files: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Each file once, with the preamble, table_name and columns of its type; null for unknown types."""
+def cut_files(files: DataFrame, layouts: DataFrame) -> DataFrame:
+    """One row for each file, with ``error`` if it is rejected, and one for each piece of the others."""
     layout = layouts.groupBy("report").agg(
         F.max("preamble_lines").cast("int").alias("preamble"), F.first("table_name").alias("table_name"),
-        F.array_sort(F.collect_list(F.struct("layout_id", "header", "required", "column_name"))).alias("columns"))
-    return files.dropDuplicates(["file_id"]).join(layout, "report", "left")
-
-
-def check_files(files: DataFrame, layouts: DataFrame) -> DataFrame:
-    """One row per file: whether it can be read, its encoding, preamble and number of report lines.
+        F.array_sort(F.collect_list(F.struct("layout_id", "header", "required", "column_name"))).alias("layout"))
+    # a row for each type of report
+    known = files.join(F.broadcast(layout), "report", "left").select("file_id", "file_name", "report", "table_name", "content", "preamble", "layout")
 
-    ``error`` says why a file can't be loaded: unknown type, no header line, or required columns missing.
-    """
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(sys.maxsize)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema(FILE_FIELDS + PIECE_FIELDS)
         for batch in batches:
             for i in range(batch.num_rows):
-                file = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
-                content = file["content"] or b""
-                error, rows = read_report(content, file["preamble"], file["columns"])
-                row = {"file_id": file["file_id"], "file_name": file["file_name"], "report": file["report"], "readable": bool(content),
-                       "bytes": len(content), "encoding": decoded(content)[1] if content else None, "preamble_lines": file["preamble"],
-                       "data_lines": sum(1 for _ in rows), "error": error}
-                yield pa.RecordBatch.from_pylist([row], schema=CHECKED_ARROW)
+                file = {c: batch.column(c)[i].as_py() for c in ("file_id", "file_name", "report", "table_name", "preamble", "layout")}
+                content = memoryview(batch.column("content")[i].as_buffer() or b"")
+                encoding = encoding_of(content)
+                error, columns, parts = cut_file(content, encoding, file["preamble"], file["layout"])
+                row = {c: file.get(c) for c, _ in FILE_FIELDS} | {"encoding": encoding if content else None, "error": error}
+                yield pa.RecordBatch.from_pylist([row], schema)
+                for place, part in parts:
+                    yield pa.RecordBatch.from_pylist([row | {"columns": columns, "place": place, "piece": bytes(part)}], schema)
 
-    known = with_layout(files, layouts).select("file_id", "file_name", "report", "content", "preamble", "columns")
-    return known.mapInArrow(check, CHECKED)
+    return known.mapInArrow(cut, PIECES)
 
 
 def parse_files(files: DataFrame, layouts: DataFrame) -> DataFrame:
-    """One row per report line of each good file, and one with ``error`` for each rejected file.
+    """One row per report line of each readable file, and one per file, whose ``line`` is null.
 
-    ``files`` has file_id, file_name, report and content; ``layouts`` a row per report and column.
+    ``files`` has file_id, file_name, report and content; ``layouts`` a row per report and column. A file that is
+    rejected has an ``error`` in a row without line; if a line has too many cells, other lines of the file
+    may have been parsed, so take them by :func:`accepted_lines`.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(sys.maxsize)  # a quote that is never closed makes the rest of a file one cell
-        types = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.map_(pa.string(), pa.string())]
-        names = ["file_id", "file_name", "report", "error", "table_name", "line", "cells"]
+        schema = pa.schema(FILE_FIELDS + LINE_FIELDS)
         for batch in batches:
-            for i in range(batch.num_rows):
-                file = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
-                error, rows = read_report(file["content"], file["preamble"], file["columns"])
-                lines = enumerate([{}] if error else rows)
+            for row in batch.to_pylist():
+                piece, place, columns = row.pop("piece"), row.pop("place"), row.pop("columns")
+                if piece is None:
+                    yield pa.RecordBatch.from_pylist([row], schema)
+                    continue
+                lines = enumerate(csv_lines(piece, row["encoding"]), place)
+                if not place:
+                    next(lines)  # the header
+                used = [(i, c) for i, c in enumerate(columns) if c]
                 while some := list(islice(lines, LINES_PER_BATCH)):
-                    same = [[file["file_id"]], [file["file_name"]], [file["report"]], [error], [file["table_name"]]]
-                    columns = [*(x * len(some) for x in same), [n for n, _ in some], [list(cells.items()) for _, cells in some]]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+                    if any(len(cells) > len(columns) for _, cells in some):
+                        yield pa.RecordBatch.from_pylist([row | {"error": "More cells than columns in a line"}], schema)
+                        break
+                    same = [pa.array([row[c]] * len(some), t) for c, t in FILE_FIELDS]
+                    cells = [[(c, cells[i]) for i, c in used if i < len(cells)] for _, cells in some]
+                    yield pa.RecordBatch.from_arrays([*same, pa.array([n for n, _ in some], pa.int64()), pa.array(cells, LINE_FIELDS[1][1])], schema=schema)
 
     # a sales file tells its day only by its name
-    undated = (F.col("table_name") == "asin_daily") & F.try_to_date(F.substring("file_name", 1, 10), "dd-MM-yyyy").isNull()
-    files = with_layout(files, layouts)
-    rejected = files.where(undated).select("file_id", "file_name", "report", F.lit("File name does not begin with a date").alias("error"), "table_name")
-    dated = files.where(F.coalesce(~undated, F.lit(True))).select(
-        "file_id", "file_name", "report", "table_name", "content", "preamble", "columns")
-    return dated.mapInArrow(parse, PARSED).unionByName(rejected, allowMissingColumns=True)
+    sales = layouts.where(F.col("table_name") == "asin_daily").select("report").distinct()
+    sale_file = F.col("report").isin([r.report for r in sales.collect()])  # a name or two
+    undated = F.coalesce(sale_file & F.try_to_date(F.substring("file_name", 1, 10), "dd-MM-yyyy").isNull(), F.lit(False))
+    rejected = files.where(undated).select("file_id", "file_name", "report", F.lit("File name does not begin with a date").alias("error"))
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # parsing takes longer than reading so many bytes
+    cut = cut_files(files.where(~undated), layouts).repartition(tasks, "file_id", "place")
+    return cut.mapInArrow(parse, PARSED).unionByName(rejected, allowMissingColumns=True)
+
+
+def file_results(lines: DataFrame) -> DataFrame:
+    """``file_id, file_name, report, encoding, data_lines, error`` per file of :func:`parse_files`."""
+    return lines.groupBy("file_id", "file_name", "report").agg(F.max("encoding").alias("encoding"), F.count("line").alias("data_lines"), F.max("error").alias("error"))
+
+
+def check_files(files: DataFrame, layouts: DataFrame) -> DataFrame:
+    """One row per file: whether it can be read, its encoding, preamble and number of report lines.
+
+    ``error`` says why a file can't be loaded: unknown type, no date in its name, no header line, required columns
+    missing, a line with too many cells, or an end inside quotes. Such files have no report lines.
+    """
+    preamble = layouts.groupBy("report").agg(F.max("preamble_lines").cast("int").alias("preamble_lines"))
+    size = F.coalesce(F.octet_length("content"), F.lit(0)).cast("long")
+    known = files.select("file_id", size.alias("bytes"))
+    results = file_results(parse_files(files, layouts)).join(known, "file_id").join(F.broadcast(preamble), "report", "left")
+    return results.select("file_id", "file_name", "report", (F.col("bytes") > 0).alias("readable"), "bytes", "encoding", "preamble_lines",
+                          F.when(F.col("error").isNull(), F.col("data_lines")).otherwise(0).alias("data_lines"), "error")
+
+
+def accepted_lines(lines: DataFrame) -> DataFrame:
+    """The report lines of files that aren't rejected."""
+    rejected = lines.where(F.col("line").isNull() & F.col("error").isNotNull()).select("file_id").distinct()
+    return lines.where(F.col("line").isNotNull()).join(rejected, "file_id", "left_anti")
 
 
 def as_report_tables(lines: DataFrame) -> SimpleNamespace:
     """The raw report tables that parsed lines make up; cells a file doesn't have are blank.
 
-    ``row_seq`` orders lines by upload, then place in the file (up to 2^32 lines each).
+    ``row_seq`` orders lines by upload, then place in the file (up to 2^32 bytes each).
     """
     kind = F.substring("report", 3, 100)  # after the channel's letter
     from_file = {"file_name": F.col("file_name"), "channel": F.substring("report", 1, 1), "report": kind, "sheet": kind}
-    good = lines.where(F.col("error").isNull())
+    good = accepted_lines(lines)
 
     def table(name: str) -> DataFrame:
         cell = lambda c: F.coalesce(F.try_element_at("cells", F.lit(c)), F.lit(""))

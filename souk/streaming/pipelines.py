@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.operators.upsert import BatchLog
+from souk.operators.upsert import BatchedTable
 from souk.plans import ingest, marts, validation
 from souk.sources.tables import SCHEMAS
 
@@ -56,10 +56,10 @@ def sales_ingest(spark: SparkSession, source: str, root: str, max_files: int | N
 
     Returns the sales table after everything available has been applied.
     """
-    table = BatchLog(spark, f"{root}/sales", ingest.KEYS["sales"])
+    table = BatchedTable(spark, f"{root}/sales", ingest.KEYS["sales"], day="date")
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        table.write(epoch, ingest.clean_asin_daily(batch, keep_seq=True))
+        table.upsert(epoch, ingest.clean_asin_daily(batch, keep_seq=True))
 
     run_until_caught_up(read_stream(spark, source, "asin_daily", max_files), apply,
                         f"{root}/_checkpoints/sales", "sales_ingest")
@@ -86,8 +86,8 @@ def mart_refresh(spark: SparkSession, sales_source: str, spend_source: str, stat
         f"{static_base.rstrip('/')}/listing_reports.parquet")
     category = ingest.clean_category_map(listing)
     price = ingest.clean_price_list(listing)
-    sales_log = BatchLog(spark, f"{root}/sales", ingest.KEYS["sales"])
-    spend_log = BatchLog(spark, f"{root}/spend", ingest.KEYS["spend"])
+    sales_log = BatchedTable(spark, f"{root}/sales", ingest.KEYS["sales"], day="date")
+    spend_log = BatchedTable(spark, f"{root}/spend", ingest.KEYS["spend"], day="date")
     stream = _as_lines(read_stream(spark, sales_source, "asin_daily", max_files), "sales") \
         .unionByName(_as_lines(read_stream(spark, spend_source, "asin_ad_spend", max_files), "spend"),
                      allowMissingColumns=True)
@@ -100,12 +100,12 @@ def mart_refresh(spark: SparkSession, sales_source: str, spend_source: str, stat
                                             keep_seq=True)
         new_spend = ingest.clean_asin_ad_spend(
             batch.where(F.col("kind") == "spend").select(*spend_cols), keep_seq=True)
-        sales_log.write(epoch, new_sales)
-        spend_log.write(epoch, new_spend)
+        sales_log.upsert(epoch, new_sales)
+        spend_log.upsert(epoch, new_spend)
         # the report days of one batch are few; as literals they prune the folders that are read
         days = [r.date for r in new_sales.select("date").union(new_spend.select("date")).distinct().collect()]
-        mart = marts.build_mart_a(sales_log.read(new_sales.schema, days).drop("row_seq"),
-                                  spend_log.read(new_spend.schema, days).drop("row_seq"), category, price)
+        mart = marts.build_mart_a(sales_log.read(new_sales.schema, epoch, days).drop("row_seq"),
+                                  spend_log.read(new_spend.schema, epoch, days).drop("row_seq"), category, price)
         (mart.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(mart_path))
         fresh = spark.read.schema(mart.schema).parquet(mart_path).where(F.col("date").isin(days))
@@ -126,8 +126,8 @@ def order_line_quarantine(spark: SparkSession, source: str, static_base: str, ro
                           as_of=None, max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Validate arriving order lines; clean lines to ``accepted``, failures to ``quarantine``.
 
-    Returns (accepted lines, quarantine error rows) after all available input;
-    lines seen again in a later batch are counted once on read.
+    Returns (accepted lines, quarantine error rows) after all available input. Both tables hold
+    each line once: a line that an earlier batch stored is left out when it arrives again.
     """
     base = static_base.rstrip("/")
 
@@ -138,18 +138,24 @@ def order_line_quarantine(spark: SparkSession, source: str, static_base: str, ro
                                  static("assortment"))
     accepted_path, quarantine_path = f"{root}/accepted", f"{root}/quarantine"
 
+    def seen(path: str, line_id: str, epoch: int, first: int, last: int) -> DataFrame:
+        """Lines that batches before this one stored; the range of ids spares reading most files."""
+        stored = spark.read.schema(f"`{line_id}` bigint, batch bigint").parquet(path)
+        return stored.where((F.col("batch") < epoch) & F.col(line_id).between(first, last)).select(F.col(line_id).alias("row_seq"))
+
     def apply(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        errors = validation.validate_order_lines(batch, masters, as_of).persist()
+        batch = batch.dropDuplicates(["row_seq"]).persist()
+        first, last = batch.agg(F.min("row_seq"), F.max("row_seq")).first()
+        new = batch
+        if epoch and first is not None:
+            new = batch.join(seen(accepted_path, "row_seq", epoch, first, last).union(seen(quarantine_path, "row", epoch, first, last)), "row_seq", "left_anti")
+        errors = validation.validate_order_lines(new, masters, as_of).persist()
         errors.write.mode("overwrite").parquet(f"{quarantine_path}/batch={epoch}")
-        clean = batch.join(errors.select(F.col("row").alias("row_seq")).distinct(), "row_seq",
-                           "left_anti").distinct()
+        clean = new.join(errors.select(F.col("row").alias("row_seq")).distinct(), "row_seq", "left_anti")
         clean.write.mode("overwrite").parquet(f"{accepted_path}/batch={epoch}")
         errors.unpersist()
         batch.unpersist()
 
     run_until_caught_up(read_stream(spark, source, "shipped_orders", max_files), apply,
                         f"{root}/_checkpoints/quarantine", "order_line_quarantine")
-    accepted = spark.read.parquet(accepted_path).drop("batch").distinct()
-    quarantine = spark.read.parquet(quarantine_path).drop("batch").distinct()
-    return accepted, quarantine
+    return spark.read.parquet(accepted_path).drop("batch"), spark.read.parquet(quarantine_path).drop("batch")

@@ -7,6 +7,7 @@ meanwhile, including lines for old days.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from conftest import same_rows
 from souk import jobs
-from souk.operators.upsert import TableStore
-from souk.plans import ingest, marts, validation
+from souk.operators.upsert import BatchedTable, TableStore
+from souk.plans import ingest, marts, upload, validation
 from souk.sources.tables import Tables, read_table
 from souk.streaming import pipelines as P
 
@@ -132,7 +133,6 @@ def test_upload_batch_equals_unified_mart(spark, base, tmp_path):
 
 def test_dashboard_on_stored_marts(spark, base, tmp_path):
     from souk.plans import dashboard as D
-    from souk.plans import upload
     root = str(tmp_path / "upload")
     jobs.report_upload_batch(spark, base, root, batch=1)
     stored = upload.stored_unified(TableStore(spark, root), 1)
@@ -144,35 +144,86 @@ def test_dashboard_on_stored_marts(spark, base, tmp_path):
     assert ok, msg
 
 
-def test_batch_log_keeps_latest_lines_and_repeats_are_harmless(spark, base, tmp_path):
-    from souk.operators.upsert import BatchLog
+def test_batched_table(spark, base, tmp_path):
+    """Batches in any division give the latest lines, repeats are harmless, and one day is read alone."""
     raw = Tables(spark, base).asin_daily
-    cut = raw.approxQuantile("row_seq", [0.5], 0.0)[0]
-    log = BatchLog(spark, str(tmp_path / "sales"), ingest.KEYS["sales"])
-    first = ingest.clean_asin_daily(raw.where(F.col("row_seq") <= cut), keep_seq=True)
-    second = ingest.clean_asin_daily(raw.where(F.col("row_seq") > cut), keep_seq=True)
-    for batch, lines in ((0, first.limit(0)), (1, first), (2, second), (2, second)):
-        log.write(batch, lines)
+    cuts = raw.approxQuantile("row_seq", [0.2, 0.4, 0.6, 0.8], 0.0)
+    table = BatchedTable(spark, str(tmp_path / "sales"), ingest.KEYS["sales"], day="date")
+    schema = ingest.clean_asin_daily(raw, keep_seq=True).schema
+    assert table.read(schema).collect() == []
+    for batch, (low, high) in enumerate(zip([0, 0, *cuts], [0, *cuts, 1e18])):
+        for _ in range(1 + batch % 2):
+            table.upsert(batch, ingest.clean_asin_daily(raw.where((F.col("row_seq") > low) & (F.col("row_seq") <= high)), keep_seq=True))
     cols = ["date", "asin", "pageviews", "units", "orders", "revenue"]
-    ok, msg = same_rows(rows(log.read(first.schema), cols), rows(ingest.clean_asin_daily(raw), cols))
+    ok, msg = same_rows(rows(table.read(schema), cols), rows(ingest.clean_asin_daily(raw), cols))
     assert ok, msg
-    day = first.first().date
-    one_day = log.read(first.schema, [day])
+    assert len(table.folders()) <= 3
+    day = table.read(schema).first().date
+    one_day = table.read(schema, days=[day])
     assert {r.date for r in one_day.select("date").collect()} == {day}
     assert "PartitionFilters: []" not in one_day._jdf.queryExecution().executedPlan().toString()
 
 
-def test_gap_in_batches_and_unreadable_version_lose_nothing(spark, tmp_path):
-    import pytest
+def files_under(path) -> set[str]:
+    return {str(p) for p in path.rglob("*.parquet")}
+
+
+def test_a_batch_of_one_day_writes_one_day(spark, tmp_path):
+    days = [dt.date(2026, 1, 1) + dt.timedelta(i) for i in range(40)]
+    frame = lambda lines: spark.createDataFrame(lines, "date date, asin string, units long, row_seq long")
+    table = BatchedTable(spark, str(tmp_path), ["date", "asin"], day="date")
+    table.upsert(1, frame([(d, a, 1, i) for i, d in enumerate(days) for a in "xyz"]))
+    before = files_under(tmp_path)
+    late = frame([(days[3], "x", 7, 1000)])
+    table.upsert(2, late)
+    new = files_under(tmp_path) - before
+    assert len(new) == 1 and "date=2026-01-04" in new.pop()
+    table.upsert(2, late)
+    got = {(r.date, r.asin): r.units for r in table.read(late.schema).collect()}
+    assert len(got) == 120 and {k for k, units in got.items() if units == 7} == {(days[3], "x")}
+    assert all(r.units == 1 for r in table.read(late.schema, version=1).collect())
 
-    from souk.operators.upsert import TableStore
+
+def test_gap_in_batches_and_unreadable_version_lose_nothing(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     line = lambda k, n: spark.createDataFrame([(k, n)], "k string, row_seq long")
     store.upsert("t", 1, line("a", 1), ["k"])
     assert {r.k for r in store.upsert("t", 7, line("b", 2), ["k"]).collect()} == {"a", "b"}
-    for part in (tmp_path / "t" / "batch=7").glob("part-*"):
+    for part in (tmp_path / "t").glob("merged=7-1/part-*"):
         part.write_bytes(b"broken for this test")
-    for crc in (tmp_path / "t" / "batch=7").glob(".part-*"):
+    for crc in (tmp_path / "t").glob("merged=7-1/.part-*"):
         crc.unlink()
     with pytest.raises(Exception):
         store.upsert("t", 8, line("c", 3), ["k"]).collect()
+
+
+def test_readers_see_both_marts_of_one_version(spark, base, tmp_path, monkeypatch):
+    """While a later batch is under way, and after it broke off, readers go on with the marts before."""
+    root, seen = str(tmp_path / "upload"), []
+    store = TableStore(spark, root)
+    jobs.report_upload_batch(spark, base, root, batch=1)
+    upload.run_upload_batch(Tables(spark, base), store, 2, progress=lambda _: seen.append(store.published()))
+    assert set(seen[:-1]) == {1} and seen[-1] == store.published() == 2
+    write = TableStore.write
+
+    def broken(self, name, *args, **options):
+        if name == "mart_b":
+            raise OSError("broken for this test")
+        return write(self, name, *args, **options)
+
+    monkeypatch.setattr(TableStore, "write", broken)
+    with pytest.raises(OSError):
+        jobs.report_upload_batch(spark, base, root, batch=3)
+    assert store.published() == 2 and upload.stored_unified(store).count() == upload.stored_unified(store, 1).count()
+
+
+def test_order_lines_that_arrive_again_are_stored_once(spark, base, tmp_path):
+    arrive, root = str(tmp_path / "orders"), str(tmp_path / "state")
+    first, second = split_files(spark, base, "shipped_orders", str(tmp_path / "o"), 2)
+    move_in(first, arrive)
+    once, errors = (df.count() for df in P.order_line_quarantine(spark, arrive, base, root))
+    os.rename(first, again := str(tmp_path / "again"))
+    move_in(again, arrive)
+    accepted, quarantine = P.order_line_quarantine(spark, arrive, base, root)
+    assert (accepted.count(), quarantine.count()) == (once, errors)
+    assert accepted.select("row_seq").distinct().count() == once

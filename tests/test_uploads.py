@@ -5,7 +5,10 @@ All file contents and figures are made up for these tests.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
+import random
 from decimal import Decimal
 
 import pytest
@@ -24,7 +27,7 @@ LAYOUTS = [
 ]
 FILES = [
     (1, "01-02-2026.csv", "A sales", "Sales,Title,(Child) ASIN\r\n\"1,200.50\",\"Shelf\r\n\"\"wide\"\", oak\",B01\r\n\r\n7,x\r\n".encode()),
-    (2, "01-02-2026 (1).csv", "A sales", b"\xef\xbb\xbf(Child) ASIN,Sales\nB01,\xe2\x82\xb95,9,9"),
+    (2, "01-02-2026 (1).csv", "A sales", b"\xef\xbb\xbf(Child) ASIN,Sales,x,y\nB01,\xe2\x82\xb95,9,9"),
     (3, "coupons.csv", "B coupon", "Start,\"1\nEnd,2\nNumber,Value,Title\nF01,25,Décor\n".encode("iso-8859-1")),
     (4, "coupons.csv", "B coupon", b"Number,Value\nF01,25\n"),
     (5, "02-02-2026.csv", "A sales", b""),
@@ -32,6 +35,8 @@ FILES = [
     (7, "04-02-2026.csv", "A sales", b"(Child) ASIN,Sale\nB01,5\n"),
     (8, "Report.csv", "A sales", b"(Child) ASIN,Sales\nB01,5\n"),
     (9, "x.csv", "C stock", b"a,b\n1,2\n"),
+    (10, "05-02-2026.csv", "A sales", b"(Child) ASIN,Sales\nB01,5\nB02,6,7\n"),
+    (11, "06-02-2026.csv", "A sales", b"(Child) ASIN,Sales\nB01,5\nB02,\"6\n"),
 ]
 
 
@@ -53,13 +58,15 @@ def test_each_file_is_checked(uploaded):
         1: (True, "UTF-8", 0, 2, None), 2: (True, "UTF-8", 0, 1, None), 3: (True, "ISO-8859-1", 2, 1, None),
         4: (True, "UTF-8", 2, 0, "File is empty or unreadable"), 5: (False, None, 0, 0, "File is empty or unreadable"),
         6: (False, None, 0, 0, "File is empty or unreadable"), 7: (True, "UTF-8", 0, 0, "Missing required columns: Sales"),
-        8: (True, "UTF-8", 0, 1, None), 9: (True, "UTF-8", None, 0, "Unknown report type")}
+        8: (True, None, 0, 0, "File name does not begin with a date"), 9: (True, "UTF-8", None, 0, "Unknown report type"),
+        10: (True, "UTF-8", 0, 0, "More cells than columns in a line"), 11: (True, "UTF-8", 0, 0, "File ends inside quotes")}
 
 
 def test_bad_files_are_rejected_whole(lines):
     errors = {r.file_id: r.error for r in lines.where("error is not null").collect()}
     assert errors == {4: "File is empty or unreadable", 5: "File is empty or unreadable", 6: "File is empty or unreadable",
-                      7: "Missing required columns: Sales", 8: "File name does not begin with a date", 9: "Unknown report type"}
+                      7: "Missing required columns: Sales", 8: "File name does not begin with a date", 9: "Unknown report type",
+                      10: "More cells than columns in a line", 11: "File ends inside quotes"}
 
 
 def test_lines_of_good_files(lines):
@@ -72,6 +79,34 @@ def test_lines_of_good_files(lines):
     assert [(r.date, r.asin, r.revenue) for r in kept] == [(dt.date(2026, 2, 1), "B01", Decimal("5.0000"))]
 
 
+def test_cuts_between_lines():
+    """Made-up texts of few signs meet every state of quotes; pieces hold the same lines as the whole."""
+    draw = random.Random(4)
+    for _ in range(20_000):
+        text = "".join(draw.choices('a",\n\r"é', k=draw.randint(0, 25))).encode()
+        parts = uploads.pieces(memoryview(text), draw.choice([1, 3, 8]))
+        try:
+            list(csv.reader(io.StringIO(text.decode(), newline=""), strict=True))
+        except csv.Error as error:
+            if "end of data" in str(error):
+                assert parts is None
+        if parts is not None:
+            parts = list(parts)
+            assert b"".join(bytes(part) for _, part in parts) == text
+            assert [row for _, part in parts for row in uploads.csv_lines(bytes(part), "utf-8")] == list(uploads.csv_lines(text, "utf-8"))
+
+
+def test_a_large_file_is_parsed_in_pieces(spark, uploaded, monkeypatch):
+    """A made-up file with quoted line breaks gives the same lines whole and in pieces, and the pieces are dealt out."""
+    content = "(Child) ASIN,Note,Sales\n" + "".join(f'B{i},"a, ""b""\n\nB{i},,9\n",{i}\n' for i in range(20_000))
+    files = spark.createDataFrame([(1, "01-02-2026.csv", "A sales", content.encode())], "file_id long, file_name string, report string, content binary")
+    monkeypatch.setattr(uploads, "PIECE_BYTES", 20_000)
+    lines = uploads.parse_files(files, uploaded[1])
+    assert lines.where("line is not null").select(F.spark_partition_id()).distinct().count() > 1
+    sales = uploads.as_report_tables(lines).asin_daily.orderBy("row_seq").select("child_asin", "ordered_product_sales").collect()
+    assert [tuple(r) for r in sales] == [(f"B{i}", str(i)) for i in range(20_000)]
+
+
 def test_missing_column_is_an_error(spark, tmp_path):
     spark.createDataFrame([(1, "2026-01-01")], "row_seq long, report_date string").write.parquet(str(tmp_path / "asin_ad_spend.parquet"))
     with pytest.raises(MissingColumns, match="spend"):
