@@ -8,10 +8,11 @@ request instead of once per section. The result stacks the sections as (section,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.operators.materialize import materialize, written
+from souk.operators.numbering import numbered, with_place
 from souk.plans import dashboard as D
 from souk.plans import windows as W
 
@@ -69,11 +70,8 @@ def dashboard_payload(unified: DataFrame, win: W.Windows, as_of=None, top_k: int
     parts = []
     for name, df in ({"filters": filter_lists(mart)} | sections(rows, win, as_of, top_k, sku)).items():
         data = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
-        # sections are small (one row per product, day, category or portfolio at most);
-        # numbering keeps their presentation order
-        parts.append(df.select(F.lit(name).alias("section"), data.alias("data"))
-                     .withColumn("row", F.row_number().over(Window.orderBy(F.monotonically_increasing_id()))))
+        parts.append(with_place(df.select(F.lit(name).alias("section"), data.alias("data"))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("section", F.col("row").cast("int"), "data")
+    return numbered(out, "section").select("section", F.col("row").cast("int"), "data")

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from souk.operators.numbering import numbered, with_place
 from souk.plans import fsn_costs, purchasing
 from souk.plans.rollups import COUNTS, MONEY, Rollups
 
@@ -42,6 +43,16 @@ def test_rollups_follow_the_mart(spark, tmp_path):
     assert totals.window(DAY, DAY + dt.timedelta(364)).select("start").distinct().count() == 12
 
 
+def test_numbers_follow_the_order(spark):
+    """Rows of two sorted frames, in several partitions each, get numbers in that order without one task for all."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sides = [with_place(spark.range(1000).select(F.lit(name).alias("side"), (F.col("id") * 7919 % 1000).alias("v")).orderBy(order)) for name, order in (("up", F.col("v")), ("down", F.desc("v")))]
+    out = numbered(sides[0].union(sides[1]), "side")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert {(r.side, r.row, r.v) for r in out.collect()} == {("up", i + 1, i) for i in range(1000)} | {("down", i + 1, 999 - i) for i in range(1000)}
+    assert "Exchange SinglePartition" not in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_divided_costs_add_up(spark):
     traffic = spark.createDataFrame([("f1", DAY + dt.timedelta(i)) for i in (4, 0, 2)] + [("f2", DAY), ("f3", DAY)], "fsn string, date date")
     spend = spark.createDataFrame([("c1", "f1", Decimal("10.004")), ("c2", "f1", Decimal("0.001")), ("c1", "f4", Decimal(5))],
