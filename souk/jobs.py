@@ -25,8 +25,13 @@ def edge(df: DataFrame) -> DataFrame:
                        for f in df.schema.fields])
 
 
-def marts(spark: SparkSession, base: str) -> M.Marts:
-    return M.Marts(Tables(spark, base))
+def tables(spark: SparkSession, base):
+    """The report tables of a folder; tables that were opened otherwise are taken as they are."""
+    return Tables(spark, base) if isinstance(base, str) else base
+
+
+def marts(spark: SparkSession, base) -> M.Marts:
+    return M.Marts(tables(spark, base))
 
 
 # ---------------------------------------------------------------- ingest
@@ -34,7 +39,7 @@ def marts(spark: SparkSession, base: str) -> M.Marts:
 def _ingest(spark, base, table: str, store_root: str | None, batch: int) -> DataFrame:
     """Upserts the raw lines of one report into its stored table and returns that table."""
     from souk.plans import upload
-    stored = upload.ingest_report(Tables(spark, base), _store(spark, store_root), table, batch)
+    stored = upload.ingest_report(tables(spark, base), _store(spark, store_root), table, batch)
     return edge(stored.drop("row_seq"))
 
 
@@ -295,7 +300,7 @@ def sku_export(spark, base, out: str | None = None, window: dict | None = None,
 def monthly_sku_report(spark, base, month: str = "2026-03", out: str | None = None):
     """The monthly channel-A report, written as CSV under ``out`` with its metric annexure."""
     from souk.plans import export as X
-    t = Tables(spark, base)
+    t = tables(spark, base)
     table = X.monthly_sku_report(t.asin_daily, t.asin_ad_spend, t.listing_reports, month)
     return _exported(table, out or work_root(spark, "monthly-report"))
 
@@ -309,7 +314,7 @@ def asin_conversion(spark, base, start=None, end=None):
 
 def replenishment(spark, base, as_of=None, p0: int = 15, p1: int = 30, p2: int = 60):
     from souk.plans import replenishment as R
-    return R.Replenishment(Tables(spark, base), as_of, p0, p1, p2)
+    return R.Replenishment(tables(spark, base), as_of, p0, p1, p2)
 
 
 def sales_cluster_summary(spark, base):
@@ -326,7 +331,7 @@ def shipment_summary(spark, base, as_of=None):
 
 def ideal_cluster_map(spark, base):
     from souk.plans import replenishment as R
-    t = Tables(spark, base)
+    t = tables(spark, base)
     return R.ideal_cluster_map(t.shipped_orders, t.pin_directory)
 
 
@@ -350,12 +355,12 @@ def stockout_alerts(spark, base, as_of=None):
 
 def zone_of_cluster(spark, base):
     from souk.plans import replenishment as R
-    return R.zone_of_cluster(Tables(spark, base).fc_directory)
+    return R.zone_of_cluster(tables(spark, base).fc_directory)
 
 
 def master_sets(spark, base):
     from souk.plans import replenishment as R
-    t = Tables(spark, base)
+    t = tables(spark, base)
     return R.master_sets(t.fc_directory, t.pin_directory, t.assortment)
 
 
@@ -369,7 +374,7 @@ def validate_order_lines(spark, base, as_of=None, out: str | None = None):
     from souk.operators import sinks
     from souk.operators.materialize import materialize
     from souk.plans import validation as V
-    t = Tables(spark, base)
+    t = tables(spark, base)
     errors = materialize(V.validate_order_lines(t.shipped_orders, _masters(t), as_of))
     sinks.write_by_report(errors, out or work_root(spark, "order-line-errors"))
     return errors
@@ -377,19 +382,19 @@ def validate_order_lines(spark, base, as_of=None, out: str | None = None):
 
 def validate_inbound_shipments(spark, base, as_of=None):
     from souk.plans import validation as V
-    t = Tables(spark, base)
+    t = tables(spark, base)
     return V.validate_inbound_shipments(t.inbound_shipments, _masters(t), as_of)
 
 
 def validate_fc_stock(spark, base, as_of=None):
     from souk.plans import validation as V
-    t = Tables(spark, base)
+    t = tables(spark, base)
     return V.validate_fc_stock(t.fc_stock, _masters(t), as_of)
 
 
 def validation_errors(spark, base, as_of=None):
     from souk.plans import validation as V
-    t = Tables(spark, base)
+    t = tables(spark, base)
     m = _masters(t)
     return (V.validate_order_lines(t.shipped_orders, m, as_of)
             .unionByName(V.validate_inbound_shipments(t.inbound_shipments, m, as_of))
@@ -410,7 +415,7 @@ def replenishment_plan(spark, base, as_of=None, p0: int = 15, p1: int = 30, p2:
 def vendor_purchase_list(spark, base, as_of=None):
     """What to order from each vendor, from the master report with the planning sheet's horizons."""
     from souk.plans import parameters, purchasing
-    return purchasing.vendor_purchase_list(master_report(spark, base, as_of, *parameters.plan_days(Tables(spark, base).planning_sheet)))
+    return purchasing.vendor_purchase_list(master_report(spark, base, as_of, *parameters.plan_days(tables(spark, base).planning_sheet)))
 
 
 def lost_revenue(spark, base, start=None, end=None):
@@ -428,7 +433,7 @@ def ads_without_stock(spark, base, as_of=None, days: int = 7):
 def bought_together(spark, base):
     """Products that customers buy in the same order."""
     from souk.plans import purchasing
-    return purchasing.bought_together(Tables(spark, base).shipped_orders)
+    return purchasing.bought_together(tables(spark, base).shipped_orders)
 
 
 # ---------------------------------------------------------------- stateful jobs
@@ -450,7 +455,7 @@ def report_upload_batch(spark, base, store_root: str | None = None, batch: int =
     from souk.operators.upsert import TableStore
     from souk.plans import upload
     store = TableStore(spark, store_root or work_root(spark, "upload"))
-    unified = upload.run_upload_batch(Tables(spark, base), store, batch)
+    unified = upload.run_upload_batch(tables(spark, base), store, batch)
     return edge(unified.select("channel", "date", "product_id", "revenue_net", "total_spend",
                                "units"))
 
@@ -527,14 +532,14 @@ def dashboard_payload(spark, base, window: dict | None = None, top_k: int = 5, *
 
 def lis_by_cluster(spark, base):
     from souk.plans import master as MR
-    t = Tables(spark, base)
+    t = tables(spark, base)
     return MR.lis_by_cluster(t.shipped_orders, t.pin_directory, t.fc_directory)
 
 
 def master_report(spark, base, as_of=None, p0: int = 15, p1: int = 30, p2: int = 60):
     from souk.plans import master as MR
     rep = replenishment(spark, base, as_of, p0, p1, p2)
-    return edge(MR.master_report(rep, marts(spark, base).sales, Tables(spark, base).flex_quantity))
+    return edge(MR.master_report(rep, marts(spark, base).sales, tables(spark, base).flex_quantity))
 
 
 def run_replenishment(spark, base, out: str, as_of=None, p0: int = 15, p1: int = 30,
@@ -563,13 +568,24 @@ def run_replenishment(spark, base, out: str, as_of=None, p0: int = 15, p1: int =
     dictionary = spark.createDataFrame(MR.PLAN_DICTIONARY, "column string, meaning string")
     sinks.write_export(plan, f"{out}/plan", dictionary, "column_dictionary")
     say("replenishment plan written")
-    report = MR.master_report(rep, marts(spark, base).sales, Tables(spark, base).flex_quantity)
+    report = MR.master_report(rep, marts(spark, base).sales, tables(spark, base).flex_quantity)
     meanings = spark.createDataFrame([(h, MR.MASTER_MEANINGS[c]) for c, h in MR.MASTER_HEADERS], "column string, meaning string")
     sinks.write_export(materialize(edge(report)), f"{out}/master_report", meanings, "column_dictionary", headers=MR.MASTER_HEADERS)
     say("master report written")
     return plan
 
 
+def plan_from_files(spark, folder, out: str | None = None, as_of=None):
+    """The replenishment entry job on exported files: a folder of comma-separated files for each table.
+
+    Headers may vary from file to file. A file that lacks a column stops the job before any line is read.
+    """
+    from souk.sources.exports import Exports
+    files = Exports(spark, folder, ["shipped_orders", "pin_directory", "fc_stock", "fc_directory", "inbound_shipments", "asin_daily", "assortment",
+                                    "planning_sheet", "flex_quantity"])
+    return run_replenishment(spark, files, out or work_root(spark, "replenishment"), as_of, sheet=files.planning_sheet)
+
+
 def replenishment_plan_run(spark, base):
     """The replenishment entry job run end to end into a fresh shared folder."""
     return run_replenishment(spark, base, work_root(spark, "replenishment"))
