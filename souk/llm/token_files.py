@@ -33,14 +33,17 @@ def encoder(tokenizer_json: str) -> WordEncoder:
     """An encoder for a byte-level tokenizer file; a worker keeps it from task to task."""
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer, marking = Tokenizer.from_str(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+    marks = [t.content for t in tokenizer.get_added_tokens_decoder().values() if t.special]
+    tokenizer.encode_special_tokens = True  # spares looking for them; the few units that hold one go to the other
     opens = np.zeros(tokenizer.get_vocab_size(), bool)  # tokens that begin with a blank
     for token, i in tokenizer.get_vocab().items():
         opens[i] = token[0] == "Ġ"
 
     def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # units with their only blank in front are encoded many at a time, as one text
-        plain = np.array([u[:1] == " " and len(u) > 1 and not u[1].isspace() and " " not in u[1:] for u in units])
+        plain = np.array([u[:1] == " " and len(u) > 1 and not u[1].isspace() and " " not in u[1:]
+                          and not any(m in u for m in marks) for u in units])
         together = [u for u, p in zip(units, plain) if p]
         lots = ["".join(together[i:i + 500]) for i in range(0, len(together), 500)]
         ids = [e.ids for e in tokenizer.encode_batch_fast(lots, add_special_tokens=False)]
@@ -50,7 +53,7 @@ def encoder(tokenizer_json: str) -> WordEncoder:
         if plain.all():
             return ids, np.diff(np.append(begin, len(ids)))
         shared = iter(np.split(ids, begin[1:]))
-        single = iter(tokenizer.encode_batch_fast([u for u, p in zip(units, plain) if not p], add_special_tokens=False))
+        single = iter(marking.encode_batch_fast([u for u, p in zip(units, plain) if not p], add_special_tokens=False))
         each = [next(shared) if p else np.array(next(single).ids, np.uint32) for p in plain]
         return np.concatenate(each), np.array([len(x) for x in each])
 
