@@ -42,8 +42,8 @@ def encoder(tokenizer_json: str) -> WordEncoder:
 
     def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # units with their only blank in front are encoded many at a time, as one text
-        plain = np.array([u[:1] == " " and len(u) > 1 and not u[1].isspace() and " " not in u[1:]
-                          and not any(m in u for m in marks) for u in units])
+        marked = {u for m in marks if m in "\n".join(units) for u in units if m in u}  # mostly none
+        plain = np.array([u[:1] == " " and len(u) > 1 and not u[1].isspace() and " " not in u[1:] and u not in marked for u in units])
         together = [u for u, p in zip(units, plain) if p]
         lots = ["".join(together[i:i + 500]) for i in range(0, len(together), 500)]
         ids = [e.ids for e in tokenizer.encode_batch_fast(lots, add_special_tokens=False)]
