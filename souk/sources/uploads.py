@@ -82,14 +82,14 @@ def csv_lines(piece: bytes, encoding: str) -> Iterator[list[str]]:
     return (row for row in csv.reader(io.StringIO(piece.decode(encoding), newline="")) if row)
 
 
-def cut_file(content: memoryview, encoding: str, preamble: int | None, layout: list[dict] | None) -> tuple[str | None, list[str], Iterator[tuple[int, memoryview]]]:
+def cut_file(content: memoryview, encoding: str, preamble: int | None, layout: list[dict] | None, size: int) -> tuple[str | None, list[str], Iterator[tuple[int, memoryview]]]:
     """Why a file is rejected or None, the column name below each header (blank for ignored ones), and the file's pieces."""
     if layout is None:
         return "Unknown report type", [], iter(())
     body = after_preamble(content, preamble or 0)
     if not body:
         return "File is empty or unreadable", [], iter(())
-    parts = pieces(body, PIECE_BYTES)
+    parts = pieces(body, size)
     if parts is None:
         return "File ends inside quotes", [], iter(())
     parts = list(parts)
@@ -101,7 +101,7 @@ def cut_file(content: memoryview, encoding: str, preamble: int | None, layout: l
     return None, [names.get(i, "") for i in range(len(header))], iter(parts)
 
 
-def cut_files(files: DataFrame, layouts: DataFrame) -> DataFrame:
+def cut_files(files: DataFrame, layouts: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """One row for each file, with ``error`` if it is rejected, and one for each piece of the others."""
     layout = layouts.groupBy("report").agg(
         F.max("preamble_lines").cast("int").alias("preamble"), F.first("table_name").alias("table_name"),
@@ -116,7 +116,7 @@ def cut_files(files: DataFrame, layouts: DataFrame) -> DataFrame:
                 file = {c: batch.column(c)[i].as_py() for c in ("file_id", "file_name", "report", "table_name", "preamble", "layout")}
                 content = memoryview(batch.column("content")[i].as_buffer() or b"")
                 encoding = encoding_of(content)
-                error, columns, parts = cut_file(content, encoding, file["preamble"], file["layout"])
+                error, columns, parts = cut_file(content, encoding, file["preamble"], file["layout"], piece_bytes)
                 row = {c: file.get(c) for c, _ in FILE_FIELDS} | {"encoding": encoding if content else None, "error": error}
                 yield pa.RecordBatch.from_pylist([row], schema)
                 for place, part in parts:
@@ -125,7 +125,7 @@ def cut_files(files: DataFrame, layouts: DataFrame) -> DataFrame:
     return known.mapInArrow(cut, PIECES)
 
 
-def parse_files(files: DataFrame, layouts: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, layouts: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """One row per report line of each readable file, and one per file, whose ``line`` is null.
 
     ``files`` has file_id, file_name, report and content; ``layouts`` a row per report and column. A file that is
@@ -158,7 +158,7 @@ def parse_files(files: DataFrame, layouts: DataFrame) -> DataFrame:
     undated = F.coalesce(sale_file & F.try_to_date(F.substring("file_name", 1, 10), "dd-MM-yyyy").isNull(), F.lit(False))
     rejected = files.where(undated).select("file_id", "file_name", "report", F.lit("File name does not begin with a date").alias("error"))
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # parsing takes longer than reading so many bytes
-    cut = cut_files(files.where(~undated), layouts).repartition(tasks, "file_id", "place")
+    cut = cut_files(files.where(~undated), layouts, piece_bytes).repartition(tasks, "file_id", "place")
     return cut.mapInArrow(parse, PARSED).unionByName(rejected, allowMissingColumns=True)
 
 

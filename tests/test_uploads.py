@@ -14,6 +14,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from souk import jobs
 from souk.functions import cleaning as C
 from souk.plans import campaigns, dashboard, ingest
 from souk.sources import uploads
@@ -79,6 +80,15 @@ def test_lines_of_good_files(lines):
     assert [(r.date, r.asin, r.revenue) for r in kept] == [(dt.date(2026, 2, 1), "B01", Decimal("5.0000"))]
 
 
+def test_good_files_end_in_the_mart(spark, uploaded, tmp_path):
+    for name, table in zip(("report_files", "report_layouts"), uploaded):
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = jobs.load_report_files(spark, str(tmp_path), store_root=str(tmp_path / "store")).collect()
+    assert [(r.channel, r.date, r.product_id, r.revenue_net) for r in got] == [("A", dt.date(2026, 2, 1), "B01", 5.0)]
+    rejected = spark.read.parquet(str(tmp_path / "store" / "rejected_files" / "batch=1")).collect()
+    assert sorted(r.file_id for r in rejected) == [4, 5, 6, 7, 8, 9, 10, 11]
+
+
 def test_cuts_between_lines():
     """Made-up texts of few signs meet every state of quotes; pieces hold the same lines as the whole."""
     draw = random.Random(4)
@@ -96,12 +106,11 @@ def test_cuts_between_lines():
             assert [row for _, part in parts for row in uploads.csv_lines(bytes(part), "utf-8")] == list(uploads.csv_lines(text, "utf-8"))
 
 
-def test_a_large_file_is_parsed_in_pieces(spark, uploaded, monkeypatch):
+def test_a_large_file_is_parsed_in_pieces(spark, uploaded):
     """A made-up file with quoted line breaks gives the same lines whole and in pieces, and the pieces are dealt out."""
     content = "(Child) ASIN,Note,Sales\n" + "".join(f'B{i},"a, ""b""\n\nB{i},,9\n",{i}\n' for i in range(20_000))
     files = spark.createDataFrame([(1, "01-02-2026.csv", "A sales", content.encode())], "file_id long, file_name string, report string, content binary")
-    monkeypatch.setattr(uploads, "PIECE_BYTES", 20_000)
-    lines = uploads.parse_files(files, uploaded[1])
+    lines = uploads.parse_files(files, uploaded[1], piece_bytes=20_000)
     assert lines.where("line is not null").select(F.spark_partition_id()).distinct().count() > 1
     sales = uploads.as_report_tables(lines).asin_daily.orderBy("row_seq").select("child_asin", "ordered_product_sales").collect()
     assert [tuple(r) for r in sales] == [(f"B{i}", str(i)) for i in range(20_000)]
