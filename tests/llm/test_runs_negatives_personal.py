@@ -7,6 +7,8 @@ import math
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,9 +84,8 @@ def plain_negatives(rows: list[tuple], anchor, positives: int, negatives: int) -
 
 @pytest.mark.parametrize("values", [[0.0, 0.25, 0.5], [-1.0, 0.3, 0.7, 1.0], [-3e4, 2e4, 7e5]])
 def test_hard_negatives(spark, monkeypatch, values):
-    """Few different components make many ties; small blocks and tiles make many cells."""
+    """Few different components make many ties; small blocks make many cells."""
     monkeypatch.setattr(hard_negatives, "BLOCK_COMPONENTS", (1000, 60))
-    monkeypatch.setattr(hard_negatives, "TILE", 200)
     rows = [(i, R.randrange(3), [R.choice(values) for _ in range(5)]) for i in range(400)]
     rows += [(400, 1, None), (410, None, rows[0][2]), (420, 1, [math.nan] * 5), (430, 1, [None, 1.0]), (None, 1, rows[0][2]), (440, 2, rows[1][2][:3]), (450, 7, rows[2][2])]
     vectors = spark.createDataFrame([(*r, 0) for r in rows + rows[:50]], "vec_id long, label int, embedding array<double>, score int")
@@ -92,6 +93,22 @@ def test_hard_negatives(spark, monkeypatch, values):
     assert sorted(map(tuple, got.collect())) == plain_negatives(rows, lambda i: i % 10 == 0, 3, 4)
 
 
+@pytest.mark.parametrize("same_label", [True, False])
+def test_tiles_of_a_cell(monkeypatch, same_label):
+    """A cell gives the same, however many scores are computed at a time."""
+    draw = np.random.default_rng(5)
+    table = lambda first, n: pa.table({"vec_id": np.arange(first, first + n), "label": draw.integers(0, 3, n),
+                                       "embedding": pa.array(list(draw.choice([-0.5, 0.25, 1.0], (n, 6))))})
+    anchors, vectors = table(0, 40), table(20, 900)
+    limits = [sorted(map(int, draw.integers(0, 300_000, 3)), reverse=True) for _ in range(40)]
+    anchors = anchors.append_column("limits", pa.array(limits)).append_column("least", pa.array([x[-1] * 4 // 5 for x in limits]))
+    found = []
+    for tile in (1 << 20, 4000, 40):
+        monkeypatch.setattr(hard_negatives, "TILE", tile)
+        found.append(sorted(map(tuple, hard_negatives.best_in_cell(anchors, vectors, 4, same_label).to_pandas().to_numpy().tolist())))
+    assert found[0] == found[1] == found[2] and len(found[0]) > 100
+
+
 def test_no_vectors(spark):
     vectors = spark.createDataFrame([], "vec_id long, label int, embedding array<float>")
     assert hard_negatives.hard_negatives(vectors, F.col("vec_id") % 10 == 0).collect() == []
