@@ -473,15 +473,29 @@ def load_report_files(spark, base, store_root: str | None = None, batch: int = 1
     The files are one upload batch: their lines are upserted into the report tables, then both marts
     are rebuilt and returned stacked. Rejected files are listed in table ``rejected_files``.
     """
+    files, layouts = (spark.read.parquet(f"{base}/{name}.parquet") for name in ("report_files", "report_layouts"))
+    return _load_files(_store(spark, store_root), files, layouts, batch)
+
+
+def _load_files(store, files: DataFrame, layouts: DataFrame, batch: int) -> DataFrame:
     from souk.plans import upload
     from souk.sources import uploads
-    store = _store(spark, store_root)
-    files, layouts = (spark.read.parquet(f"{base}/{name}.parquet") for name in ("report_files", "report_layouts"))
     lines = store.write("uploaded_lines", batch, uploads.parse_files(files, layouts))
-    store.write("rejected_files", batch, uploads.file_results(lines).where("error is not null").select("file_id", "file_name", "report", "error"))
+    rejected = uploads.file_results(lines).where("error is not null").drop("encoding", "data_lines")
+    store.write("rejected_files", batch, rejected)
     return edge(upload.run_upload_batch(uploads.as_report_tables(lines), store, batch))
 
 
+def load_tenant_files(spark, files: DataFrame, layouts: DataFrame, users: DataFrame, store_root: str | None = None, batch: int = 1):
+    """Entry job: loads the files of all tenants' users in one run, as :func:`load_report_files` does for one tenant.
+
+    ``files`` have a ``user_id``; ``users`` (user_id, created_by) tells who created whom. A user that another one created
+    works on that one's data. Tenants' lines never meet, and each tenant has folders of its own in every table and mart.
+    """
+    from souk.plans.parameters import with_tenant
+    return _load_files(_store(spark, store_root), with_tenant(files, users), layouts, batch)
+
+
 def stream_sales_ingest(spark, base, root: str | None = None, max_files: int | None = None):
     """Channel-A daily report files streamed into the keyed sales table."""
     from souk.streaming import pipelines as P

@@ -4,6 +4,8 @@ Implemented as hash aggregates with ``max_by`` / ``min_by`` over a struct of
 the value columns instead of a sort-based ``row_number`` window: the partial
 aggregate runs map-side, so a key that holds a third of all lines is reduced
 to one row per map task before the shuffle and never lands whole on one task.
+
+Lines with a tenant column are compared within their tenant.
 """
 
 from __future__ import annotations
@@ -13,9 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from souk.sources.tables import tenant
+
 
 def _pick(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[str] | None,
           chooser) -> DataFrame:
+    keys = [*(c for c in tenant(df) if c not in keys), *keys]
     # One max_by/min_by per value column: all of them pick the same line (the
     # order column is unique per line, and copies of a line are identical), and
     # fixed-width values keep the aggregate hash-based.

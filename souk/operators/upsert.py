@@ -18,11 +18,22 @@ import json
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from souk.operators.dedupe import latest_by
+from souk.sources.tables import tenant
+
+
+def in_folders(df: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
+    """A writer that gives each value of ``columns`` a folder.
+
+    Rows of a folder are brought together first, in pieces of even size, so that it gets few files and a busy day
+    or a large tenant is still written by many tasks.
+    """
+    together = df.sparkSession.sql(f"SELECT /*+ REBALANCE({', '.join(columns)}) */ * FROM {{df}}", df=df)
+    return together.write.mode("overwrite").partitionBy(*columns)
 
 
 class SmallFile:
@@ -54,7 +65,10 @@ class SmallFile:
 
 
 class BatchedTable:
-    """One keyed table. ``day``, if given, is the column whose values get folders of their own."""
+    """One keyed table. ``day``, if given, is the column whose values get folders of their own.
+
+    If lines have a tenant, each tenant's lie in folders of their own, too.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], day: str | None = None, order: str = "row_seq"):
         self.spark, self.path, self.keys, self.day, self.order = spark, path.rstrip("/"), list(keys), day, order
@@ -74,8 +88,8 @@ class BatchedTable:
         return SmallFile(self.spark, f"{self.path}/versions/{version}.json").read() if version in known else []
 
     def _store(self, folder: str, lines: DataFrame) -> dict:
-        writer = lines.write.mode("overwrite")
-        (writer.partitionBy(self.day) if self.day else writer).parquet(f"{self.path}/{folder}")
+        columns = [*tenant(lines), *([self.day] if self.day else [])]
+        (in_folders(lines, columns) if columns else lines.write.mode("overwrite")).parquet(f"{self.path}/{folder}")
         return {"folder": folder, "lines": self._rows(lines.schema, folder).count()}
 
     def _rows(self, schema: StructType, folder: str) -> DataFrame:
@@ -123,21 +137,18 @@ class TableStore:
         """Write version ``batch`` (replacing a partial earlier attempt) and read it back.
 
         ``partition_by`` lays the version out in folders per value (e.g. per
-        day for marts) so readers filtering on it skip whole folders. Rows of a
-        folder are brought together first, in pieces of even size, so that a
-        folder gets few files and a busy day is still written by many tasks.
+        day for marts) so readers filtering on it skip whole folders.
         """
         path = f"{self.root}/{name}/batch={batch}"
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            together = self.spark.sql(f"SELECT /*+ REBALANCE({', '.join(partition_by)}) */ * FROM {{df}}", df=df)
-            writer = together.write.mode("overwrite").partitionBy(*partition_by)
-        writer.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+        (in_folders(df, partition_by) if partition_by else df.write.mode("overwrite")).parquet(path)
+        # an empty table laid out in folders has no file that tells its columns
+        SmallFile(self.spark, f"{self.root}/{name}/schemas/{batch}.json").write(df.schema.jsonValue())
+        return self.read(name, batch)
 
     def read(self, name: str, batch: int) -> DataFrame:
         """Version ``batch`` of a table that is replaced as a whole."""
-        return self.spark.read.parquet(f"{self.root}/{name}/batch={batch}")
+        schema = StructType.fromJson(SmallFile(self.spark, f"{self.root}/{name}/schemas/{batch}.json").read())
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/batch={batch}").select(*schema.names)
 
     def publish(self, batch: int) -> None:
         """Lets readers see version ``batch`` of all tables at once."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from souk.functions import cleaning as C
 from souk.operators.dedupe import latest_by
-from souk.sources.tables import MissingColumns
+from souk.sources.tables import MissingColumns, tenant
 
 # Required columns per raw report; a file missing any of them is rejected
 # before its rows are read.
@@ -75,7 +75,7 @@ def asin_daily_lines(raw: DataFrame) -> DataFrame:
     """
     require_columns(raw, "asin_daily")
     return (raw.select(
-        report_day("file_name").alias("date"),
+        *tenant(raw), report_day("file_name").alias("date"),
         C.key("child_asin").alias("asin"),
         C.count("page_views_total").alias("pageviews"),
         C.count("units_ordered").alias("units"),
@@ -94,7 +94,7 @@ def asin_ad_spend_lines(raw: DataFrame) -> DataFrame:
     """Cleaned channel-A spend lines with normalised ad types (with ``row_seq``)."""
     require_columns(raw, "asin_ad_spend")
     return (raw.select(
-        C.date_of("report_date", "yyyy-MM-dd", "MMM dd, yyyy").alias("date"),
+        *tenant(raw), C.date_of("report_date", "yyyy-MM-dd", "MMM dd, yyyy").alias("date"),
         C.key("asin").alias("asin"),
         C.strip("ad_account").alias("ad_account"),
         C.ad_type("ad_type").alias("ad_type"),
@@ -111,7 +111,7 @@ def clean_asin_ad_spend(raw: DataFrame, keep_seq: bool = False) -> DataFrame:
 def clean_category_map(listing: DataFrame, keep_seq: bool = False) -> DataFrame:
     """Category lines of both channels -> one row per (channel, product_id)."""
     lines = (listing.where(F.col("report") == "category").select(
-        F.col("channel"),
+        *tenant(listing), F.col("channel"),
         C.key("product_id").alias("product_id"),
         F.when(F.col("channel") == "A", F.lit("")).otherwise(C.text("sku")).alias("sku"),
         C.text("portfolio").alias("portfolio"),
@@ -126,7 +126,7 @@ def clean_price_list(listing: DataFrame, keep_seq: bool = False) -> DataFrame:
     """Price lines of both channels -> one row per (channel, product_id)."""
     pid = F.when(F.col("channel") == "B", C.unquote("product_id")).otherwise(F.col("product_id"))
     lines = (listing.where(F.col("report") == "price").select(
-        F.col("channel"),
+        *tenant(listing), F.col("channel"),
         C.key(pid).alias("product_id"),
         C.money("amount").alias("price"),
         "row_seq")
@@ -137,6 +137,7 @@ def clean_price_list(listing: DataFrame, keep_seq: bool = False) -> DataFrame:
 def clean_coupons(listing: DataFrame, keep_seq: bool = False) -> DataFrame:
     """Channel-B coupon lines -> one coupon value per FSN."""
     lines = (listing.where((F.col("channel") == "B") & (F.col("report") == "coupon")).select(
+        *tenant(listing),
         C.key(C.unquote("product_id")).alias("fsn"),
         C.money("amount").alias("coupon_value"),
         "row_seq")
@@ -161,7 +162,7 @@ def clean_fsn_traffic(raw: DataFrame, keep_seq: bool = False) -> DataFrame:
     require_columns(raw, "fsn_traffic")
     clicks = C.count("product_clicks")
     lines = (raw.select(
-        fsn_of_listing("listing_id").alias("fsn"),
+        *tenant(raw), fsn_of_listing("listing_id").alias("fsn"),
         C.date_of("impression_date", "yyyy-MM-dd", "dd-MMM-yyyy").alias("date"),
         clean_sku("sku_id").alias("sku"),
         C.strip("vertical").alias("vertical"),
@@ -177,7 +178,7 @@ def clean_fsn_traffic(raw: DataFrame, keep_seq: bool = False) -> DataFrame:
 def _campaign_lines(campaign_rows: DataFrame, report: str) -> DataFrame:
     """Lines of one campaign report with cleaned campaign and FSN keys (both present)."""
     return (campaign_rows.where(F.col("report") == report)
-            .select(C.key(C.unquote("campaign_id")).alias("campaign_id"),
+            .select(*tenant(campaign_rows), C.key(C.unquote("campaign_id")).alias("campaign_id"),
                     C.key(C.unquote("fsn_id")).alias("fsn_id"),
                     "campaign_name", "report_date", "ad_spend", "row_seq")
             .where(F.col("campaign_id").isNotNull() & F.col("fsn_id").isNotNull()))
@@ -190,6 +191,7 @@ def clean_campaign_map(campaign_rows: DataFrame, keep_seq: bool = False) -> Data
     is missing or unparsable never collide with anything, so each one stays.
     """
     lines = _campaign_lines(campaign_rows, "PCA").select(
+        *tenant(campaign_rows),
         "campaign_id", "fsn_id",
         C.date_of("report_date", "yyyy-MM-dd").alias("date"),
         F.coalesce(C.strip("campaign_name"), F.lit("")).alias("campaign_name"),
@@ -197,13 +199,14 @@ def clean_campaign_map(campaign_rows: DataFrame, keep_seq: bool = False) -> Data
     dated = latest_by(lines.where(F.col("date").isNotNull()),
                       ["campaign_id", "fsn_id", "date"], values=["campaign_name"])
     undated = lines.where(F.col("date").isNull())
-    cols = ["campaign_id", "fsn_id", "date", "campaign_name"] + (["row_seq"] if keep_seq else [])
+    cols = [*tenant(lines), "campaign_id", "fsn_id", "date", "campaign_name"] + (["row_seq"] if keep_seq else [])
     return dated.select(*cols).unionByName(undated.select(*cols))
 
 
 def clean_campaign_spend(campaign_rows: DataFrame, keep_seq: bool = False) -> DataFrame:
     """PLA lines -> ad spend per (campaign, FSN), last line wins."""
     lines = _campaign_lines(campaign_rows, "PLA").select(
+        *tenant(campaign_rows),
         "campaign_id", "fsn_id", C.money("ad_spend").alias("ad_spend"), "row_seq")
     return _finish(latest_by(lines, ["campaign_id", "fsn_id"]), keep_seq)
 
@@ -216,13 +219,15 @@ def clean_invoices(invoice_lines: DataFrame, keep_seq: bool = False) -> DataFram
     sides grow with the data, so this is a shuffle join on the item id.
     """
     sales = (invoice_lines.where(F.col("sheet") == "Sales Report").select(
-        C.key(C.unquote("order_item_id")).alias("item_id"),
+        *tenant(invoice_lines),
+        C.key(C.unquote("order_item_id")).alias("order_item_id"),
         C.key(C.unquote("fsn")).alias("fsn"),
         C.count("item_quantity").alias("item_quantity"),
         "row_seq")
-        .where(F.col("item_id").isNotNull() & F.col("fsn").isNotNull()))
-    lookup = latest_by(sales, ["item_id"]).drop("row_seq")
+        .where(F.col("order_item_id").isNotNull() & F.col("fsn").isNotNull()))
+    lookup = latest_by(sales, ["order_item_id"]).drop("row_seq")
     cash = (invoice_lines.where(F.col("sheet") == "Cash Back Report").select(
+        *tenant(invoice_lines),
         C.key("order_id").alias("order_id"),
         C.strip("order_item_id").alias("order_item_id"),
         C.money("taxable_value").alias("taxable_value"),
@@ -230,9 +235,9 @@ def clean_invoices(invoice_lines: DataFrame, keep_seq: bool = False) -> DataFram
         "row_seq")
         .where(F.col("order_id").isNotNull()))
     invoices = latest_by(cash, ["order_id", "order_item_id"])
-    joined = invoices.join(lookup, invoices.order_item_id == lookup.item_id, "left")
+    joined = invoices.join(lookup, [*tenant(lookup), "order_item_id"], "left")
     return joined.select(
-        "order_id", "order_item_id",
-        F.coalesce(lookup.fsn, F.lit("")).alias("fsn"),
-        F.coalesce(lookup.item_quantity, F.lit(0).cast("bigint")).alias("item_quantity"),
+        *tenant(joined), "order_id", "order_item_id",
+        F.coalesce("fsn", F.lit("")).alias("fsn"),
+        F.coalesce("item_quantity", F.lit(0).cast("bigint")).alias("item_quantity"),
         "taxable_value", "invoice_amount", *(["row_seq"] if keep_seq else []))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from souk.functions.cleaning import MONEY
 from souk.plans import ingest
+from souk.sources.tables import tenant
 
 
 
@@ -35,7 +36,7 @@ def spend_pivot(spend: DataFrame) -> DataFrame:
     Keys with only other ad types still appear (with zero spend)."""
     def part(code: str):
         return F.sum(F.when(F.col("ad_type") == code, F.col("spend")).otherwise(_zero()))
-    return (spend.groupBy("date", "asin")
+    return (spend.groupBy(*tenant(spend), "date", "asin")
             .agg(part("SP").alias("spend_sp"), part("SB").alias("spend_sb"),
                  part("SD").alias("spend_sd")))
 
@@ -44,18 +45,19 @@ def build_mart_a(sales: DataFrame, spend: DataFrame, category: DataFrame,
                  price: DataFrame) -> DataFrame:
     """Mart A from cleaned tables (sales, spend, category map, price list)."""
     pivot = spend_pivot(spend)
-    merged = sales.join(pivot, ["date", "asin"], "full")
+    of = tenant(sales)
+    merged = sales.join(pivot, [*of, "date", "asin"], "full")
     cat = category.where(F.col("channel") == "A").select(
-        F.col("product_id").alias("asin"), "portfolio", "category", "subcategory")
+        *of, F.col("product_id").alias("asin"), "portfolio", "category", "subcategory")
     prc = price.where(F.col("channel") == "A").select(
-        F.col("product_id").alias("asin"), "price")
+        *of, F.col("product_id").alias("asin"), "price")
     # Category and price are catalogue-sized: the planner broadcasts them when
     # their estimated size (an upper bound taken from the files) is under the
     # broadcast threshold, and falls back to a sort-merge join otherwise.
-    out = merged.join(cat, "asin", "left").join(prc, "asin", "left")
+    out = merged.join(cat, [*of, "asin"], "left").join(prc, [*of, "asin"], "left")
     sp, sb, sd = (F.coalesce(F.col(c), _zero()) for c in ("spend_sp", "spend_sb", "spend_sd"))
     return out.select(
-        "date", "asin", text0("portfolio"), text0("category"), text0("subcategory"),
+        *of, "date", "asin", text0("portfolio"), text0("category"), text0("subcategory"),
         money0("price"), long0("pageviews"), long0("units"), long0("orders"),
         money0("revenue"), sp.alias("spend_sp"), sb.alias("spend_sb"), sd.alias("spend_sd"),
         (sp + sb + sd).cast(TOTAL).alias("total_spend"))
@@ -79,16 +81,17 @@ def fsn_spend_chain(campaign_map: DataFrame, campaign_spend: DataFrame) -> DataF
     The map is pre-aggregated to a row count per (campaign, FSN) pair, so the
     join never fans out: spend x count equals summing the joined rows.
     """
-    pairs = campaign_map.groupBy("campaign_id", "fsn_id").agg(F.count(F.lit(1)).alias("n"))
-    joined = campaign_spend.join(pairs, ["campaign_id", "fsn_id"], "inner")
-    return (joined.groupBy(F.col("fsn_id").alias("fsn"))
+    of = tenant(campaign_map)
+    pairs = campaign_map.groupBy(*of, "campaign_id", "fsn_id").agg(F.count(F.lit(1)).alias("n"))
+    joined = campaign_spend.join(pairs, [*of, "campaign_id", "fsn_id"], "inner")
+    return (joined.groupBy(*of, F.col("fsn_id").alias("fsn"))
             .agg(F.sum(F.col("ad_spend") * F.col("n")).cast(TOTAL).alias("total_spend")))
 
 
 def fsn_invoice_totals(invoices: DataFrame) -> DataFrame:
     """Invoice sums per FSN (rows with no FSN left out)."""
     return (invoices.where(F.col("fsn").isNotNull() & (F.col("fsn") != ""))
-            .groupBy("fsn")
+            .groupBy(*tenant(invoices), "fsn")
             .agg(F.sum("taxable_value").alias("taxable_value"),
                  F.sum("invoice_amount").alias("invoice_amount"),
                  F.sum("item_quantity").alias("item_quantity")))
@@ -107,10 +110,10 @@ def fsn_dimension(category: DataFrame, price: DataFrame, spend_chain: DataFrame,
     Each input has at most one row per FSN, so stacking them and taking ``max``
     per column merges them exactly.
     """
-    n = F.lit(None)
+    n, of = F.lit(None), tenant(category)
     parts = [
         category.where(F.col("channel") == "B").select(
-            F.col("product_id").alias("fsn"), "portfolio", "category", "subcategory",
+            *of, F.col("product_id").alias("fsn"), "portfolio", "category", "subcategory",
             n.cast(MONEY).alias("price"), n.cast(TOTAL).alias("total_spend"),
             n.cast(TOTAL).alias("taxable_value"),
             n.cast(TOTAL).alias("invoice_amount"),
@@ -124,7 +127,7 @@ def fsn_dimension(category: DataFrame, price: DataFrame, spend_chain: DataFrame,
     order = list(blank)
 
     def as_part(df: DataFrame, **given) -> DataFrame:
-        cols = [F.col("fsn")] + [(given[c] if c in given else blank[c]).alias(c) for c in order]
+        cols = [*of, F.col("fsn")] + [(given[c] if c in given else blank[c]).alias(c) for c in order]
         return df.select(*cols)
 
     parts.append(as_part(price.where(F.col("channel") == "B")
@@ -137,7 +140,7 @@ def fsn_dimension(category: DataFrame, price: DataFrame, spend_chain: DataFrame,
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
-    return stacked.groupBy("fsn").agg(*[F.max(c).alias(c) for c in order])
+    return stacked.groupBy(*of, "fsn").agg(*[F.max(c).alias(c) for c in order])
 
 
 def build_mart_b(traffic: DataFrame, category: DataFrame, price: DataFrame,
@@ -146,13 +149,13 @@ def build_mart_b(traffic: DataFrame, category: DataFrame, price: DataFrame,
     """Mart B: traffic rows with FSN-level facts repeated on every date row."""
     dim = fsn_dimension(category, price, fsn_spend_chain(campaign_map, campaign_spend),
                         fsn_invoice_totals(invoices), coupons)
-    out = traffic.join(dim, "fsn", "left")
+    out = traffic.join(dim, [*tenant(traffic), "fsn"], "left")
     z = _zero()
     coupon_total = (F.coalesce(F.col("coupon_value"), z)
                     * F.coalesce(F.col("item_quantity"), F.lit(0).cast("bigint")))
     inv = F.coalesce(F.col("invoice_amount"), z)
     return out.select(
-        "date", "fsn",
+        *tenant(traffic), "date", "fsn",
         F.coalesce("portfolio", F.lit("")).alias("portfolio"),
         F.coalesce("category", F.lit("")).alias("category"),
         F.coalesce("subcategory", F.lit("")).alias("subcategory"),
@@ -180,13 +183,13 @@ def unify(mart_a: DataFrame, mart_b: DataFrame, platform: str | None = None) ->
     """
     m = TOTAL
     a = mart_a.select(
-        F.lit("A").alias("channel"), "date", F.col("asin").alias("product_id"),
+        *tenant(mart_a), F.lit("A").alias("channel"), "date", F.col("asin").alias("product_id"),
         "portfolio", "category", "subcategory", "price", "pageviews", "units", "orders",
         F.col("revenue").cast(m).alias("revenue_gross"), F.col("revenue").cast(m).alias("revenue_net"),
         F.col("total_spend").cast(m).alias("total_spend"), F.col("spend_sp").cast(m).alias("spend_sp"),
         F.col("spend_sb").cast(m).alias("spend_sb"), F.col("spend_sd").cast(m).alias("spend_sd"))
     b = mart_b.select(
-        F.lit("B").alias("channel"), "date", F.col("fsn").alias("product_id"),
+        *tenant(mart_b), F.lit("B").alias("channel"), "date", F.col("fsn").alias("product_id"),
         "portfolio", "category", "subcategory", "price", "pageviews", "units", "orders",
         F.col("revenue").cast(m).alias("revenue_gross"),
         F.col("taxable_value").cast(m).alias("revenue_net"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions.cleaning import day_count, strip
+from souk.sources.tables import TENANT
 
 # Planning horizons (days of demand to cover) and their defaults.
 HORIZONS = {"P0 Demand DOC": 15, "P1 Demand DOC": 30, "P2 Demand DOC": 60}
@@ -32,7 +33,13 @@ def plan_days(sheet: DataFrame) -> tuple[int, int, int]:
     return out[0], out[1], out[2]
 
 
-def tenant_scope(df: DataFrame, users: DataFrame, user_id: int, tenant_col: str = "tenant_id") -> DataFrame:
+def with_tenant(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """``rows``, which have a ``user_id``, with the tenant that the user works for; a user not listed is its own."""
+    owners = users.groupBy("user_id").agg(F.max("created_by").alias("_owner"))
+    return rows.join(owners, "user_id", "left").withColumn(TENANT, F.coalesce("_owner", "user_id").cast("bigint")).drop("_owner")
+
+
+def tenant_scope(df: DataFrame, users: DataFrame, user_id: int, tenant_col: str = TENANT) -> DataFrame:
     """Rows of the tenant that ``user_id`` works for: its creator when it has one, else itself.
 
     ``users`` holds (user_id, created_by). The owner is resolved by a join, so

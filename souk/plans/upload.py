@@ -7,6 +7,8 @@ sheet, which decides the ingest a line goes to). Report tables are upserted
 into a :class:`~souk.operators.upsert.TableStore` under the batch number;
 the marts are rebuilt from the stored tables after the last report and published
 together, so cached dashboard results keyed by the published version become stale.
+
+Lines may have a tenant. Tables and marts then hold all tenants, each in folders of its own, and one run serves all.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 
 from souk.operators.upsert import TableStore
 from souk.plans import ingest, marts
+from souk.plans.parameters import tenant_scope
+from souk.sources.tables import tenant
 
 log = logging.getLogger(__name__)
 
@@ -84,9 +88,9 @@ def run_upload_batch(tables, store: TableStore, batch: int = 1,
         stored[name] = ingest_report(tables, store, name, batch)
         say(f"batch {batch}: {name} upserted from {ROUTES[name][0]}")
     built = StoredMarts(stored)
-    # marts are laid out per day: dashboard windows read only the days they cover
-    mart_a = store.write("mart_a", batch, built.mart_a, partition_by=["date"])
-    mart_b = store.write("mart_b", batch, built.mart_b, partition_by=["date"])
+    # marts are laid out per day: dashboard windows read only the days they cover; with tenants, days would make too many folders
+    mart_a, mart_b = (store.write(name, batch, mart, partition_by=tenant(mart) or ["date"])
+                      for name, mart in (("mart_a", built.mart_a), ("mart_b", built.mart_b)))
     say(f"batch {batch}: marts rebuilt")
     # readers go on with both marts of the version before until this switches them to both new ones
     store.publish(batch)
@@ -94,13 +98,18 @@ def run_upload_batch(tables, store: TableStore, batch: int = 1,
     return marts.unify(mart_a, mart_b)
 
 
-def stored_unified(store: TableStore, batch: int | None = None, platform: str | None = None) -> DataFrame:
+def stored_unified(store: TableStore, batch: int | None = None, platform: str | None = None,
+                   users: DataFrame | None = None, user_id: int | None = None) -> DataFrame:
     """The unified mart of the marts written by upload batch ``batch``, by default the published one.
 
     Dashboard sections run on it exactly as on marts built from raw reports;
-    their date windows become partition filters on the per-day folders.
+    their date windows become partition filters on the per-day folders. On marts of several
+    tenants, ``users`` and ``user_id`` leave the rows that this user may see, and only their folders are read.
     """
     batch = store.published() if batch is None else batch
     if batch is None:
         raise FileNotFoundError(f"no marts published under {store.root}")
-    return marts.unify(store.read("mart_a", batch), store.read("mart_b", batch), platform)
+    mart_a, mart_b = store.read("mart_a", batch), store.read("mart_b", batch)
+    if user_id is not None:
+        mart_a, mart_b = (tenant_scope(mart, users, user_id).drop(*tenant(mart)) for mart in (mart_a, mart_b))
+    return marts.unify(mart_a, mart_b, platform)

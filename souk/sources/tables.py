@@ -47,6 +47,15 @@ SCHEMAS: dict[str, StructType] = {
 }
 
 
+#: Report tables and marts of several tenants have this column. It belongs to every key, so tenants' lines never meet.
+TENANT = "tenant_id"
+
+
+def tenant(df: DataFrame) -> list[str]:
+    """The tenant column, if ``df`` has one."""
+    return [TENANT] if TENANT in df.columns else []
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 

@@ -2,6 +2,7 @@
 
 A file is comma-separated text in UTF-8 or ISO-8859-1. Its type's layout says how many lines stand
 before the header, which header names must occur, and which raw table and column the cells below each belong to.
+Files may have a tenant, who then owns their lines.
 
 A file may have hundreds of megabytes, far more than others, and a line break in quotes doesn't end a report line. So
 a first pass follows the quotes of each file, which is quick, and cuts it between two report lines into pieces of a few
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.sources.tables import SCHEMAS
+from souk.sources.tables import SCHEMAS, TENANT, tenant
 
 LINES_PER_BATCH = 5000
 PIECE_BYTES = 4 << 20
@@ -32,12 +33,12 @@ OPENING = re.compile(rb'(?<![^,\r\n])"')  # quotes elsewhere in a cell are text
 QUOTED = re.compile(rb'"[^"]*+(?:""[^"]*+)*+"')
 LINE_END = re.compile(rb"\r\n|\r|\n")
 
-FILE_COLUMNS = "file_id bigint, file_name string, report string, table_name string, encoding string, error string"
+FILE_COLUMNS = f"{TENANT} bigint, file_id bigint, file_name string, report string, table_name string, encoding string, error string"
 PIECES = f"{FILE_COLUMNS}, columns array<string>, place bigint, piece binary"
 PARSED = f"{FILE_COLUMNS}, line bigint, cells map<string,string>"
 PIECE_FIELDS = [("columns", pa.list_(pa.string())), ("place", pa.int64()), ("piece", pa.binary())]
 LINE_FIELDS = [("line", pa.int64()), ("cells", pa.map_(pa.string(), pa.string()))]
-FILE_FIELDS = [("file_id", pa.int64()), *((c, pa.string()) for c in ("file_name", "report", "table_name", "encoding", "error"))]
+FILE_FIELDS = [(TENANT, pa.int64()), ("file_id", pa.int64()), *((c, pa.string()) for c in ("file_name", "report", "table_name", "encoding", "error"))]
 
 
 def encoding_of(content: memoryview) -> str:
@@ -107,13 +108,14 @@ def cut_files(files: DataFrame, layouts: DataFrame, piece_bytes: int = PIECE_BYT
         F.max("preamble_lines").cast("int").alias("preamble"), F.first("table_name").alias("table_name"),
         F.array_sort(F.collect_list(F.struct("layout_id", "header", "required", "column_name"))).alias("layout"))
     # a row for each type of report
-    known = files.join(F.broadcast(layout), "report", "left").select("file_id", "file_name", "report", "table_name", "content", "preamble", "layout")
+    owner = F.col(TENANT) if tenant(files) else F.lit(None)
+    known = files.join(F.broadcast(layout), "report", "left").select(owner.cast("bigint").alias(TENANT), "file_id", "file_name", "report", "table_name", "content", "preamble", "layout")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema(FILE_FIELDS + PIECE_FIELDS)
         for batch in batches:
             for i in range(batch.num_rows):
-                file = {c: batch.column(c)[i].as_py() for c in ("file_id", "file_name", "report", "table_name", "preamble", "layout")}
+                file = {c: batch.column(c)[i].as_py() for c in (TENANT, "file_id", "file_name", "report", "table_name", "preamble", "layout")}
                 content = memoryview(batch.column("content")[i].as_buffer() or b"")
                 encoding = encoding_of(content)
                 error, columns, parts = cut_file(content, encoding, file["preamble"], file["layout"], piece_bytes)
@@ -156,15 +158,19 @@ def parse_files(files: DataFrame, layouts: DataFrame, piece_bytes: int = PIECE_B
     sales = layouts.where(F.col("table_name") == "asin_daily").select("report").distinct()
     sale_file = F.col("report").isin([r.report for r in sales.collect()])  # a name or two
     undated = F.coalesce(sale_file & F.try_to_date(F.substring("file_name", 1, 10), "dd-MM-yyyy").isNull(), F.lit(False))
-    rejected = files.where(undated).select("file_id", "file_name", "report", F.lit("File name does not begin with a date").alias("error"))
+    error = F.when(undated, "File name does not begin with a date")
+    for owner in tenant(files):
+        error = F.when(F.col(owner).isNull(), "File belongs to nobody").otherwise(error)
+    rejected = files.where(error.isNotNull()).select(*tenant(files), "file_id", "file_name", "report", error.alias("error"))
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # parsing takes longer than reading so many bytes
-    cut = cut_files(files.where(~undated), layouts, piece_bytes).repartition(tasks, "file_id", "place")
-    return cut.mapInArrow(parse, PARSED).unionByName(rejected, allowMissingColumns=True)
+    cut = cut_files(files.where(error.isNull()), layouts, piece_bytes).repartition(tasks, "file_id", "place")
+    parsed = cut.mapInArrow(parse, PARSED)
+    return (parsed if tenant(files) else parsed.drop(TENANT)).unionByName(rejected, allowMissingColumns=True)
 
 
 def file_results(lines: DataFrame) -> DataFrame:
-    """``file_id, file_name, report, encoding, data_lines, error`` per file of :func:`parse_files`."""
-    return lines.groupBy("file_id", "file_name", "report").agg(F.max("encoding").alias("encoding"), F.count("line").alias("data_lines"), F.max("error").alias("error"))
+    """``file_id, file_name, report, encoding, data_lines, error`` per file of :func:`parse_files`, after its tenant if it has one."""
+    return lines.groupBy(*tenant(lines), "file_id", "file_name", "report").agg(F.max("encoding").alias("encoding"), F.count("line").alias("data_lines"), F.max("error").alias("error"))
 
 
 def check_files(files: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -199,6 +205,7 @@ def as_report_tables(lines: DataFrame) -> SimpleNamespace:
     def table(name: str) -> DataFrame:
         cell = lambda c: F.coalesce(F.try_element_at("cells", F.lit(c)), F.lit(""))
         return good.where(F.col("table_name") == name).select(
+            *tenant(good),
             (F.shiftleft("file_id", 32) + F.col("line")).alias("row_seq"),
             *[from_file.get(c, cell(c)).alias(c) for c in SCHEMAS[name].names if c != "row_seq"])
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from souk import jobs
 from souk.functions import cleaning as C
-from souk.plans import campaigns, dashboard, ingest
+from souk.operators.upsert import TableStore
+from souk.plans import campaigns, dashboard, ingest, upload
 from souk.sources import uploads
 from souk.sources.tables import MissingColumns, read_table
 
@@ -89,6 +90,28 @@ def test_good_files_end_in_the_mart(spark, uploaded, tmp_path):
     assert sorted(r.file_id for r in rejected) == [4, 5, 6, 7, 8, 9, 10, 11]
 
 
+def test_tenants_are_kept_apart(spark, uploaded, tmp_path):
+    """Made-up accounts: user 3 works for user 1, user 2 for itself. Both tenants sell B01 on the same day."""
+    users = spark.createDataFrame([(1, None), (2, None), (3, 1)], "user_id long, created_by long")
+    named = lambda rows: spark.createDataFrame([(i, name, "A sales", text.encode(), user) for i, name, text, user in rows],
+                                               "file_id long, file_name string, report string, content binary, user_id long")
+    first = named([(1, "01-02-2026.csv", "(Child) ASIN,Sales\nB01,5\nB02,6\n", 1), (2, "01-02-2026.csv", "(Child) ASIN,Sales\nB01,7\n", 2),
+                   (3, "01-02-2026.csv", "(Child) ASIN,Sales\nB02,8\n", 3), (4, "x.csv", "(Child) ASIN,Sales\nB01,9\n", 3),
+                   (5, "01-02-2026.csv", "(Child) ASIN,Sales\nB01,9\n", None)])
+    root = str(tmp_path / "store")
+    load = lambda files, batch: sorted((r.tenant_id, r.product_id, r.revenue_net) for r in jobs.load_tenant_files(
+        spark, files, uploaded[1], users, root, batch).collect())
+    assert load(first, 1) == [(1, "B01", 5.0), (1, "B02", 8.0), (2, "B01", 7.0)]
+    rejected = spark.read.parquet(f"{root}/rejected_files/batch=1").collect()
+    assert {(r.file_id, r.tenant_id, r.error) for r in rejected} == {(4, 1, "File name does not begin with a date"), (5, None, "File belongs to nobody")}
+    assert load(named([(6, "01-02-2026.csv", "(Child) ASIN,Sales\nB01,1\n", 2)]), 2) == [(1, "B01", 5.0), (1, "B02", 8.0), (2, "B01", 1.0)]
+
+    seen = {user: upload.stored_unified(TableStore(spark, root), platform="A", users=users, user_id=user) for user in (1, 2, 3, 4)}
+    rows = {user: sorted((r.product_id, float(r.revenue_net)) for r in found.collect()) for user, found in seen.items()}
+    assert rows == {1: [("B01", 5.0), ("B02", 8.0)], 2: [("B01", 1.0)], 3: [("B01", 5.0), ("B02", 8.0)], 4: []}
+    assert "dynamicpruning" in seen[3]._jdf.queryExecution().executedPlan().toString()  # other tenants' folders are left out
+
+
 def test_cuts_between_lines():
     """Made-up texts of few signs meet every state of quotes; pieces hold the same lines as the whole."""
     draw = random.Random(4)
