@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -28,27 +29,36 @@ class WordEncoder:
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], blank: str, n_ids: int):
         self.encode, self.blank, self.n_ids = encode, blank, n_ids
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known: dict[str, int] = {}  # in the order of their places
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.again = np.zeros(0, bool)  # units that came again
+
+    def forget_rare(self) -> None:
+        """Keeps only units that came again since this was last done."""
+        counts = np.diff(self.starts)
+        self.ids = self.ids[np.repeat(self.again, counts)]
+        self.starts = np.concatenate(([0], np.cumsum(counts[self.again])))
+        self.known = {u: i for i, u in enumerate(compress(self.known, self.again))}
+        self.again = np.zeros(len(self.known), bool)
 
     def numbers(self, units: list[str]) -> np.ndarray:
         """The places of units in ``starts``."""
         new = list(dict.fromkeys(u for u in units if u not in self.known))
+        first = len(self.starts) - 1
         if new:
             ids, counts = self.encode(new)
-            first = len(self.starts) - 1
             self.known.update(zip(new, range(first, first + len(new))))
             self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(counts)))
             self.ids = np.concatenate((self.ids, ids.astype(np.uint32)))
-        return np.fromiter((self.known[u] for u in units), np.int64, len(units))
+            self.again = np.concatenate((self.again, np.zeros(len(new), bool)))
+        places = np.fromiter(map(self.known.__getitem__, units), np.int64, len(units))
+        self.again[places[places < first]] = True
+        return places
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and where each text's begin, and the end. Null is empty."""
         if len(self.known) > REMEMBERED:
-            self.forget()
+            self.forget_rare()
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         loose = pc.match_substring_regex(texts, LOOSE_BLANK)
         parts = pc.split_pattern(pc.if_else(loose, "", texts), " ")
