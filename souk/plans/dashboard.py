@@ -11,6 +11,8 @@ arithmetic runs on one row per window and never moves data.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -599,24 +601,30 @@ def _listify(v) -> list[str] | None:
 def apply_entity_filters(unified: DataFrame, platform=None, category=None, asin=None, fsn=None,
                          portfolio=None, subcategory=None) -> DataFrame:
     """The dashboard's entity filters; choosing products of one channel only
-    empties the other channel."""
+    empties the other channel.
+
+    A filter is a value, a list of values, or for long lists a table, whose first column counts.
+    """
     out = unified
     if platform:
         out = out.where(F.col("channel") == platform)
     for name, values in (("category", category), ("portfolio", portfolio),
                          ("subcategory", subcategory)):
-        vals = _listify(values)
-        if vals is not None:
+        if isinstance(values, DataFrame):
+            out = out.join(values.select(F.col(values.columns[0]).alias(name)), name, "left_semi").select(*unified.columns)
+        elif (vals := _listify(values)) is not None:
             out = out.where(F.col(name).isin(vals))
-    asins, fsns = _listify(asin), _listify(fsn)
-    if asins is not None:
-        out = out.where((F.col("channel") != "A") | F.col("product_id").isin(asins))
-    if fsns is not None:
-        out = out.where((F.col("channel") != "B") | F.col("product_id").isin(fsns))
-    if asins is not None and fsns is None:
-        out = out.where(F.col("channel") == "A")
-    if fsns is not None and asins is None:
-        out = out.where(F.col("channel") == "B")
+    chosen = {channel: ids for channel, ids in (("A", asin), ("B", fsn)) if ids is not None}
+    if any(isinstance(ids, DataFrame) for ids in chosen.values()):
+        def pairs(channel: str, ids) -> DataFrame:
+            if not isinstance(ids, DataFrame):
+                ids = unified.sparkSession.createDataFrame([(i,) for i in _listify(ids)], "product_id string")
+            return ids.select(F.lit(channel).alias("channel"), F.col(ids.columns[0]).alias("product_id"))
+
+        products = reduce(DataFrame.union, [pairs(*c) for c in chosen.items()])
+        return out.join(products, ["channel", "product_id"], "left_semi").select(*unified.columns)
+    if chosen:
+        out = out.where(reduce(or_, [(F.col("channel") == c) & F.col("product_id").isin(_listify(ids)) for c, ids in chosen.items()]))
     return out
 
 

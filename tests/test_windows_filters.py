@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from souk import jobs
+from souk.plans import dashboard
 from souk.plans import windows as W
 
 
@@ -97,3 +98,15 @@ def test_exports_write_files(spark, base, tmp_path):
     assert jobs.sku_export(spark, base, none, category="no such category").isEmpty()
     msg = spark.read.option("header", True).csv(f"{none}/data").collect()
     assert len(msg) == 1 and msg[0].message.startswith("No data")
+
+
+def test_filters_as_tables(spark):
+    """Long lists come as tables and leave the same rows as lists do."""
+    rows = [(c, p, g, g, g) for c in "AB" for p in ("p1", "p2", "p3") for g in ("x", "y")]
+    unified = spark.createDataFrame(rows, "channel string, product_id string, category string, portfolio string, subcategory string")
+    table = lambda values: spark.createDataFrame([(v,) for v in values + values], "chosen string")
+    for given in ({"asin": ["p1", "p2"]}, {"fsn": ["p3"]}, {"asin": ["p1"], "fsn": ["p2", "p9"]}, {"category": ["x"], "asin": ["p2"]}, {"portfolio": ["y"]}):
+        want = sorted(dashboard.apply_entity_filters(unified, **given).collect())
+        first, *rest = given
+        for as_tables in ({k: table(v) for k, v in given.items()}, {first: table(given[first])} | {k: given[k] for k in rest}):
+            assert sorted(dashboard.apply_entity_filters(unified, **as_tables).collect()) == want and want
