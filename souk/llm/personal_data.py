@@ -33,7 +33,7 @@ Span = tuple[int, int, int]  # start, end, number of the kind
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
 NUMBERS = {  # kind: form, and whether its digits are right
-    1: (re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), lambda found: all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in found.split("."))),
+    1: (re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), lambda found: all(len(part) < 4 and int(part or 0) < 256 for part in re.split(r"\.0*", "." + found)[1:])),
     2: (re.compile(r"[0-9](?:[ -]?[0-9])++"), lambda found: 12 <= len(digits(found)) <= 19 and checksum_holds(digits(found))),
     3: (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda found: 9 <= len(digits(found)) <= 15),
 }
@@ -67,11 +67,12 @@ def by_the_book(text: str) -> list[Span]:
 # ---------------------------------------------------------------- candidates and their features
 
 LONGEST, LEAST_DIGITS = 24, 7
-#: Stretches that may hold something: digits and at-signs, close to each other.
-CLUSTER = re.compile(r"[0-9@](?:[^0-9@\n]{0,12}+[0-9@]++)*+")
-AROUND = 40
 TOKEN = re.compile(r"[A-Za-z0-9]+|[^A-Za-z0-9]")
 BETWEEN = frozenset(" ()./-_%+@[]")
+#: Every candidate lies in a run of these signs, and holds an at-sign or enough digits without letters between them.
+OPEN = string.ascii_letters + string.digits + "".join(sorted(BETWEEN))
+RUN = re.compile(f"[{re.escape(OPEN)}]*+")
+SEED = re.compile(r"@|[0-9](?:[ ()./_%+\[\]-]*+[0-9]){" + str(LEAST_DIGITS - 1) + "}")
 
 
 def class_of(sign: str) -> str:
@@ -80,7 +81,7 @@ def class_of(sign: str) -> str:
 
 @lru_cache(maxsize=1 << 16)
 def features(form: str, before: str, after: str) -> tuple[str, ...]:
-    """What a whole stretch looks like; ``form`` is its text with 9 for each digit but the first."""
+    """What a whole stretch looks like; ``form`` is a number with 9 for each digit but the first, or an address without most of its letters and digits."""
     groups = [str(len(g)) for g in re.findall("[0-9]+", form)]
     signs = "".join(sorted({c for c in form if not c.isalnum()}))
     at = "@" in form
@@ -89,21 +90,21 @@ def features(form: str, before: str, after: str) -> tuple[str, ...]:
             *(() if at else (f"digits {len(digits(form))}", f"groups {len(groups)}", f"opens {form[0]}", f"opens {form[0]} digits {len(digits(form))}")))
 
 
-def candidates(text: str, taken: list[Span]) -> tuple[list[int], list[tuple[int, int, tuple[str, ...]]]]:
+def candidates(text: str, taken: bytes = b"") -> tuple[list[int], list[tuple[int, int, tuple[str, ...]]]]:
     """Token edges, and stretches (first token, token behind, features) that could be personal data.
 
     They begin and end with whole words, have enough digits or an at-sign, letters only with an at-sign, and leave
-    out what is ``taken``.
+    out what is ``taken``, which has a 1 for each such sign of the text.
     """
     tokens = [(m.start(), m.end()) for m in TOKEN.finditer(text)]
     edges = [a for a, _ in tokens] + [len(text)]
-    closed = [any(a < end and start < b for start, end, _ in taken) or not (text[a].isascii() and text[a].isalnum() or text[a] in BETWEEN) for a, b in tokens]
+    closed = [1 in taken[a:b] or not (text[a].isascii() and text[a].isalnum() or text[a] in BETWEEN) for a, b in tokens]
     word = [text[a].isascii() and text[a].isalnum() for a, _ in tokens]
     out = []
     for i in range(len(tokens)):
         if closed[i] or not (word[i] or text[edges[i]] in "+("):
             continue
-        n_digits, letters, at = 0, False, -1
+        n_digits, letters, blank, at = 0, False, False, -1
         for j in range(i, min(i + LONGEST, len(tokens))):
             part = text[edges[j]:edges[j + 1]]
             if closed[j] or (part == "@" and (at >= 0 or " " in text[edges[i]:edges[j]].rstrip(" ["))):
@@ -113,12 +114,17 @@ def candidates(text: str, taken: list[Span]) -> tuple[list[int], list[tuple[int,
             elif word[j]:
                 n_digits += sum(map(str.isdigit, part))
                 letters |= not part.isdigit()
-            elif at >= 0 and part == " " and text[edges[j] - 1] not in "@]":
-                break
+                if letters and blank and at < 0:  # neither a number nor the name before an at-sign
+                    break
+            elif part == " ":
+                if at >= 0 and text[edges[j] - 1] not in "@]":
+                    break
+                blank = True
             if word[j] and (at > i if at >= 0 else n_digits >= LEAST_DIGITS and not letters):
                 span = text[edges[i]:edges[j + 1]]
+                form = re.sub("[A-Za-z0-9](?=.{4})", "", span) if at >= 0 else span[0] + re.sub("[0-9]", "9", span[1:])
                 around = class_of(text[edges[i] - 1:edges[i]] if i else ""), class_of(text[edges[j + 1]:edges[j + 1] + 1])
-                out.append((i, j + 1, features(span[0] + re.sub("[0-9]", "9", span[1:]), *around)))
+                out.append((i, j + 1, features(form, *around)))
     return edges, out
 
 
@@ -236,7 +242,7 @@ def trained_field(examples: int = 1500, rounds: int = 6) -> Field:
         span, kind = example(draw)
         before = draw.choice(["", "a ", "of, ", "is: ", "(", "=", '"'])
         text = before + span + draw.choice(["", " a", ".", ", of", ")", '"', "\n"])
-        edges, found = candidates(text, [])
+        edges, found = candidates(text)
         place = {edge: i for i, edge in enumerate(edges)}
         truth = set() if kind is None else {(place[len(before)], place[len(before) + len(span)], kind)}
         if found:
@@ -251,20 +257,14 @@ def trained_field(examples: int = 1500, rounds: int = 6) -> Field:
 
 def personal_spans(text: str, field: Field) -> tuple[list[Span], list[Span]]:
     """What the patterns find, and what the field adds."""
-    sure, more = by_the_book(text), []
-    behind, end = 0, 0
-    for cluster in CLUSTER.finditer(text):
-        if cluster.start() < end:  # was seen with the cluster before
-            continue
-        while behind < len(sure) and sure[behind][1] <= cluster.start() - AROUND:
-            behind += 1
-        near = [s for s in sure[behind:behind + 50] if s[0] < cluster.end() + AROUND]
-        open_ = "".join(c for i, c in enumerate(cluster[0], cluster.start()) if not any(a <= i < b for a, b, _ in near)) if near else cluster[0]
-        if "@" not in open_ and len(digits(open_)) < LEAST_DIGITS:
-            continue
-        begin, end = max(cluster.start() - AROUND, end), min(cluster.end() + AROUND, len(text))
-        part = text[begin:end]
-        edges, found = candidates(part, [(a - begin, b - begin, k) for a, b, k in near])
+    sure, more, end = by_the_book(text), [], 0
+    taken = bytearray(len(text))
+    for a, b, _ in sure:
+        taken[a:b] = b"\1" * (b - a)
+    while seed := SEED.search(text, end):
+        begin = max(end + len(text[end:seed.start()].rstrip(OPEN)) - 1, 0)  # with the signs around the run
+        end = RUN.match(text, seed.start()).end()
+        edges, found = candidates(text[begin:end + 1], taken[begin:end + 1])
         if found:
             more += [(begin + edges[i], begin + edges[j], kind) for i, j, kind in field.best(len(edges) - 1, found)]
     return sure, more

@@ -161,6 +161,25 @@ def test_neighbours_are_told_apart():
     assert personal_data.personal_spans(text, personal_data.trained_field())[1] == [(5, 22, 3), (23, 39, 2)]
 
 
+def test_every_place_is_looked_at():
+    """Made-up numbers at any distance, or behind many others, are found as if the field judged the text at once."""
+    field, draw = personal_data.trained_field(), random.Random(5)
+    for gap in range(3, 90):
+        text = "7 of 20260110, " + "x" * gap + " 12, a card 8066356210390011 of"
+        assert (len(text) - 19, len(text) - 3, 2) in personal_data.personal_spans(text, field)[1], gap
+    many = "10.0.0.1 " * 80 + "is 8066356210390011 of"
+    assert personal_data.personal_spans(many, field)[1] == [(723, 739, 2)]
+    for _ in range(500):
+        text = "".join(personal_data.example(draw)[0] + draw.choice([" ", ", ", "\n", " é ", " and" * draw.randint(1, 15) + " "]) for _ in range(draw.randint(1, 12)))
+        sure, more = personal_data.personal_spans(text, field)
+        edges, found = personal_data.candidates(text, bytes(any(a <= i < b for a, b, _ in sure) for i in range(len(text))))
+        assert more == [(edges[i], edges[j], kind) for i, j, kind in field.best(len(edges) - 1, found)], text
+
+
+def test_long_numbers():
+    assert personal_data.by_the_book("0" * 5000 + ".0.00255.1 00256.1.1.1") == [(0, 5010, 1)]
+
+
 def test_personal_data_of_documents(spark):
     made_up = "é mail a.b@mail5.example.com or 10.0.0.1, not 999.1.1.1"
     rows = [(1, made_up, "x"), (1, made_up, "x"), (2, None, None), (3, "", ""), (4, "7" * 50_000, ""), (5, "a" * 200_000 + "@", ""), (None, "10.0.0.1", "")]
