@@ -569,16 +569,19 @@ def run_replenishment(spark, base, out: str, as_of=None, p0: int = 15, p1: int =
     from souk.plans import master as MR
     from souk.plans import parameters
     from souk.plans import validation as V
+    from souk.plans.replenishment import LargeTablesOnce
     say = progress or logging.getLogger(__name__).info
     if sheet is not None:
         p0, p1, p2 = parameters.plan_days(sheet)
+    base = LargeTablesOnce(tables(spark, base))
     errors = materialize(validation_errors(spark, base, as_of))
     say("validating sales, shipment and stock inputs")
     sinks.write_by_report(errors, f"{out}/validation_errors")
     sinks.write_csv(V.validation_summary(errors), f"{out}/validation_summary")
     say("validation report written")
     rep = replenishment(spark, base, as_of, p0, p1, p2)
-    plan = materialize(rep.plan)
+    rep.write_plan()
+    plan = rep.plan
     dictionary = spark.createDataFrame(MR.PLAN_DICTIONARY, "column string, meaning string")
     sinks.write_export(plan, f"{out}/plan", dictionary, "column_dictionary")
     say("replenishment plan written")

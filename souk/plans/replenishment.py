@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from souk.functions import cleaning as C
 from souk.functions.formatting import percent_text
 from souk.operators.dedupe import first_by
-from souk.operators.materialize import materialize
+from souk.operators.materialize import materialize, written
 from souk.plans import windows as W
+from souk.sources.tables import ONCE
 
 # Cross-dock (IXD) hubs: stock passes through them to other centres, so their
 # inbound shipments are not counted as direct replenishment.
@@ -41,7 +42,27 @@ def lines_once(df: DataFrame, *cols: str) -> DataFrame:
     Copies share ``row_seq`` and all values, so a distinct over the projected
     columns is a hash aggregate with map-side combine (no sort, skew-safe).
     """
-    return df.select("row_seq", *cols).distinct()
+    lines = df.select("row_seq", *cols)
+    return lines if ONCE in df.columns else lines.distinct()
+
+
+class LargeTablesOnce:
+    """The tables of a run that reads its large ones several times.
+
+    Order lines and the business report are written as Parquet when first used, order lines without copies. Each step then
+    reads only the columns it needs, and exported text is parsed once.
+    """
+
+    def __init__(self, tables):
+        self._tables, self._written = tables, {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in ("shipped_orders", "asin_daily"):
+            return getattr(self._tables, name)
+        if name not in self._written:
+            rows = getattr(self._tables, name)
+            self._written[name] = written(rows.distinct().withColumn(ONCE, F.lit(True)) if name == "shipped_orders" else rows, name)
+        return self._written[name]
 
 
 # ------------------------------------------------------------------ masters
@@ -391,6 +412,10 @@ class Replenishment:
             return d.withColumn("zone", F.coalesce("zone", F.lit("")))
         return self._get("plan_detail", build)
 
+    def write_plan(self) -> None:
+        """Computes the plan rows now, for the plan and the master report to read."""
+        self._memo["plan_detail"] = materialize(self.plan_detail)
+
     @property
     def plan(self):
         return self.plan_detail.select(

@@ -56,7 +56,8 @@ def _error(cond: Column, column: str, value: Column, message: Column | str) -> C
 
 
 def _emit(df: DataFrame, report: str, errors: list[Column]) -> DataFrame:
-    found = df.select("row_seq", "asin", F.explode(F.array_compact(F.array(*errors))).alias("e"))
+    # explode alone makes Spark filter by the array first, which works out every check once more
+    found = df.select("row_seq", "asin", F.explode_outer(F.array(*errors)).alias("e")).where("e is not null")
     return found.select(F.lit(report).alias("report"), F.col("row_seq").alias("row"),
                         F.col("e.column").alias("column"), F.col("e.value").alias("value"),
                         F.col("e.message").alias("message"), "asin")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import csv
 import re
 from collections import defaultdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,15 +43,16 @@ def read_exports(spark: SparkSession, folder: str, table: str) -> DataFrame:
     for file in sorted(files):
         first = spark.read.text(file).first()  # the header line alone
         by_header[tuple(next(csv.reader([first.value])) if first else ())].append(file)
-    out = spark.createDataFrame([], SCHEMAS[table])
+    parts = []
     found = {header: places(list(header), table, same[0]) for header, same in by_header.items()}
     for header, same in by_header.items():
         schema = ", ".join(f"c{i} string" for i in range(len(header)))
         # cells without text are null, and those with "" are empty
         rows = spark.read.option("header", True).option("escape", '"').option("emptyValue", EMPTY).schema(schema).csv(same)
         cell = lambda c: F.when(F.col(f"c{found[header][c]}") == EMPTY, "").otherwise(F.col(f"c{found[header][c]}"))
-        out = out.union(rows.select(*[cell(f.name).try_cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields]))
-    return out
+        parts.append(rows.select(*[cell(f.name).try_cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields]))
+    # files alone have a size that Spark knows, so it broadcasts small tables instead of shuffling large ones to join them
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], SCHEMAS[table])
 
 
 class Exports:

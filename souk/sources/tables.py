@@ -56,6 +56,10 @@ def tenant(df: DataFrame) -> list[str]:
     return [TENANT] if TENANT in df.columns else []
 
 
+#: Lines with this column have no copies among them, so nobody needs to look for copies again.
+ONCE = "read_once"
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
