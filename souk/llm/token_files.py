@@ -9,10 +9,13 @@ A small table says where each document lies.
 
 from __future__ import annotations
 
+import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +29,8 @@ from souk.llm.word_encoding import WordEncoder, slices
 
 END_ID = 0
 SEQUENCE, PER_BATCH = 2048, 64
+#: A unit whose only blank stands in front of other text.
+PLAIN_UNIT = re.compile(r" \S[^ ]*")
 
 
 @lru_cache(maxsize=1)
@@ -33,6 +38,7 @@ def encoder(tokenizer_json: str) -> WordEncoder:
     """An encoder for a byte-level tokenizer file; a worker keeps it from task to task."""
     from tokenizers import Tokenizer
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark fills the cores with tasks; more threads would only wait for each other
     tokenizer, marking = Tokenizer.from_str(tokenizer_json), Tokenizer.from_str(tokenizer_json)
     marks = [t.content for t in tokenizer.get_added_tokens_decoder().values() if t.special]
     tokenizer.encode_special_tokens = True  # spares looking for them; the few units that hold one go to the other
@@ -43,8 +49,10 @@ def encoder(tokenizer_json: str) -> WordEncoder:
     def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # units with their only blank in front are encoded many at a time, as one text
         marked = {u for m in marks if m in "\n".join(units) for u in units if m in u}  # mostly none
-        plain = np.array([u[:1] == " " and len(u) > 1 and not u[1].isspace() and " " not in u[1:] and u not in marked for u in units])
-        together = [u for u, p in zip(units, plain) if p]
+        plain = np.fromiter((m is not None for m in map(PLAIN_UNIT.fullmatch, units)), bool, len(units))
+        if marked:
+            plain &= [u not in marked for u in units]
+        together = list(compress(units, plain))
         lots = ["".join(together[i:i + 500]) for i in range(0, len(together), 500)]
         ids = [e.ids for e in tokenizer.encode_batch_fast(lots, add_special_tokens=False)]
         ids = np.concatenate([np.array(x, np.uint32) for x in ids]) if ids else np.zeros(0, np.uint32)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from itertools import compress
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -41,18 +41,20 @@ class WordEncoder:
         self.known = {u: i for i, u in enumerate(compress(self.known, self.again))}
         self.again = np.zeros(len(self.known), bool)
 
-    def numbers(self, units: list[str]) -> np.ndarray:
+    def numbers(self, units: np.ndarray) -> np.ndarray:
         """The places of units in ``starts``."""
-        new = list(dict.fromkeys(u for u in units if u not in self.known))
-        first = len(self.starts) - 1
-        if new:
+        places = np.fromiter(map(self.known.get, units, repeat(-1)), np.int64, len(units))
+        unknown = places < 0
+        self.again[places[~unknown]] = True
+        if unknown.any():
+            missing = units[unknown].tolist()
+            new, first = list(dict.fromkeys(missing)), len(self.known)
             ids, counts = self.encode(new)
             self.known.update(zip(new, range(first, first + len(new))))
             self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(counts)))
-            self.ids = np.concatenate((self.ids, ids.astype(np.uint32)))
+            self.ids = np.concatenate((self.ids, ids.astype(np.uint32, copy=False)))
             self.again = np.concatenate((self.again, np.zeros(len(new), bool)))
-        places = np.fromiter(map(self.known.__getitem__, units), np.int64, len(units))
-        self.again[places[places < first]] = True
+            places[unknown] = np.fromiter(map(self.known.__getitem__, missing), np.int64, len(missing))
         return places
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,17 +65,17 @@ class WordEncoder:
         loose = pc.match_substring_regex(texts, LOOSE_BLANK)
         parts = pc.split_pattern(pc.if_else(loose, "", texts), " ")
         words = parts.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
         offsets = parts.offsets.to_numpy()
-        units = self.numbers([self.blank + w for w in distinct])[words.indices.to_numpy()]
+        units = self.numbers(self.blank + distinct)[words.indices.to_numpy()]
         first = offsets[:-1]
-        units[first] = self.numbers([distinct[i] for i in words.indices.to_numpy()[first]])
+        units[first] = self.numbers(distinct[words.indices.to_numpy()[first]])
         counts = np.diff(offsets)
         if pc.any(loose).as_py():
             cut = {}
             for i in np.flatnonzero(loose.to_numpy(zero_copy_only=False)):
                 own = UNIT_START.split(texts[i].as_py())
-                cut[i] = self.numbers([own[0], *(self.blank + u[1:] for u in own[1:])])
+                cut[i] = self.numbers(np.array([own[0], *(self.blank + u[1:] for u in own[1:])], object))
             units = np.concatenate([cut.get(i, units[offsets[i]:offsets[i + 1]]) for i in range(len(texts))])
             counts = np.array([len(cut[i]) if i in cut else n for i, n in enumerate(counts)])
         begin = np.concatenate(([0], np.cumsum(counts)))

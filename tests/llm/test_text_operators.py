@@ -6,9 +6,12 @@ import hashlib
 import math
 import os
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -197,6 +200,21 @@ def test_token_files(spark):
     assert sorted(map(tuple, token_files.token_files_report(docs, path).collect())) == want
 
 
+def test_token_encoder_keeps_to_its_thread():
+    script = """
+import os, sys
+from souk.llm.token_files import encoder
+encode = encoder(open(sys.argv[1], encoding="utf-8").read()).encode
+threads = len(os.listdir("/proc/self/task"))
+ids, counts = encode([f" word{i}" for i in range(5000)])
+assert len(counts) == 5000 and len(os.listdir("/proc/self/task")) == threads
+"""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = {k: v for k, v in os.environ.items() if k not in ("TOKENIZERS_PARALLELISM", "RAYON_NUM_THREADS")}
+    root = str(Path(token_files.__file__).parents[2])
+    subprocess.run([sys.executable, "-c", script, path], env=plain | {"PYTHONPATH": root}, check=True)
+
+
 def test_pieces(docs):
     from sentencepiece import SentencePieceProcessor
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
