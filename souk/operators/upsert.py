@@ -15,6 +15,7 @@ same older version. The root is a folder that the driver and all executors share
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -95,6 +96,11 @@ class BatchedTable:
     def _rows(self, schema: StructType, folder: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}").select(*schema.names)
 
+    def days(self, batch: int) -> list[date]:
+        """The days that the lines of a stored batch have, from the names of its folders; no line is read."""
+        files = self.spark.read.schema(f"`{self.day}` date").parquet(f"{self.path}/batch={batch}").inputFiles()
+        return sorted({date.fromisoformat(d) for f in files for d in re.findall(rf"/{self.day}=(\d{{4}}-\d\d-\d\d)/", f)})
+
     def upsert(self, batch: int, lines: DataFrame) -> None:
         """Adds the lines of a batch; the same batch again changes nothing."""
         older = [v for v in self.versions() if v < batch]

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.operators.upsert import BatchedTable
+from souk.operators.upsert import BatchedTable, in_folders
 from souk.plans import ingest, marts, validation
 from souk.sources.tables import SCHEMAS
 
@@ -103,11 +103,10 @@ def mart_refresh(spark: SparkSession, sales_source: str, spend_source: str, stat
         sales_log.upsert(epoch, new_sales)
         spend_log.upsert(epoch, new_spend)
         # the report days of one batch are few; as literals they prune the folders that are read
-        days = [r.date for r in new_sales.select("date").union(new_spend.select("date")).distinct().collect()]
+        days = sorted({*sales_log.days(epoch), *spend_log.days(epoch)})
         mart = marts.build_mart_a(sales_log.read(new_sales.schema, epoch, days).drop("row_seq"),
                                   spend_log.read(new_spend.schema, epoch, days).drop("row_seq"), category, price)
-        (mart.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date").parquet(mart_path))
+        in_folders(mart, ["date"]).option("partitionOverwriteMode", "dynamic").parquet(mart_path)
         fresh = spark.read.schema(mart.schema).parquet(mart_path).where(F.col("date").isin(days))
         trend = fresh.groupBy("date").agg(
             F.sum("revenue").alias("revenue"), F.sum("total_spend").alias("spend"),

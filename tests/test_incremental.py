@@ -17,7 +17,7 @@ from conftest import same_rows
 from souk import jobs
 from souk.operators.upsert import BatchedTable, TableStore
 from souk.plans import ingest, marts, upload, validation
-from souk.sources.tables import Tables, read_table
+from souk.sources.tables import SCHEMAS, Tables, read_table
 from souk.streaming import pipelines as P
 
 
@@ -102,6 +102,26 @@ def test_stream_mart_refresh_and_trend(spark, base, tmp_path):
     assert ok, msg
 
 
+def test_stream_mart_has_few_files_a_day(spark, tmp_path):
+    """Lines made up for this test: repeated ones, late ones, and ones without a product or day."""
+    def put(table, name, lines):
+        spark.createDataFrame(lines, SCHEMAS[table]).repartition(4).write.mode("append").parquet(str(tmp_path / name))
+    put("listing_reports", "listing_reports.parquet", [(1, "A", "price", "B1", None, None, None, None, "10")])
+    put("asin_daily", "sales", [(i, f"0{1 + i % 3}-06-2026.csv", f"B{i}", "5", "1", "10", "1") for i in range(60)] * 2
+        + [(90, "01-06-2026.csv", None, "5", "1", "10", "1"), (91, None, "B1", "5", "1", "10", "1")])
+    put("asin_ad_spend", "spend", [(1, "2026-06-04", "x", "SP", "B1", "3"), (2, None, "x", "SP", "B1", "3")])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)  # small tables are written by several tasks, too
+    for late in ([], [(99, "02-06-2026.csv", "B1", "5", "1", "30", "1")]):  # B1 has its first line on that day
+        if late:
+            put("asin_daily", "sales", late)
+        _, trend = P.mart_refresh(spark, str(tmp_path / "sales"), str(tmp_path / "spend"), str(tmp_path), str(tmp_path / "state"))
+        got = {r.date.day: (int(r.revenue), int(r.spend), r.orders) for r in trend.collect()}
+        assert got == {1: (200, 0, 20), 2: (220 if late else 200, 0, 20), 3: (200, 0, 20), 4: (0, 3, 0)}
+        assert all(len(list(day.glob("*.parquet"))) == 1 for day in (tmp_path / "state/mart_a").glob("date=*"))
+    assert BatchedTable(spark, str(tmp_path / "state/sales"), ["date", "asin"], day="date").days(1) == [dt.date(2026, 6, 2)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+
+
 def test_stream_quarantine(spark, base, tmp_path):
     arrive = str(tmp_path / "orders")
     for p in split_files(spark, base, "shipped_orders", str(tmp_path / "o"), 3):
